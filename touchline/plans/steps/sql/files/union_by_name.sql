@@ -1,0 +1 @@
+SELECT * FROM text_lines
