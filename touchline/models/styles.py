@@ -28,7 +28,8 @@ def _labelled(profiles: DataFrame, styles: int) -> DataFrame:
 def cluster_styles(profiles: DataFrame, centres_folder: str, styles: int = 4) -> JobResult:
     """Give each of the `style_profiles` a ``style`` by k-means on standardised rates; write each centre and size."""
     profiles = materialize(profiles)
-    labelled = profiles.withColumn("style", F.lit(0)) if profiles.isEmpty() else _labelled(profiles, styles)
+    all_alike = not any(profiles.agg(*(F.max(name) > F.min(name) for name in STYLE_RATES)).first())
+    labelled = profiles.withColumn("style", F.lit(0)) if all_alike else _labelled(profiles, styles)
     centres = labelled.groupBy("style").agg(F.count("*").alias("size"), *(F.avg(n).alias(n) for n in STYLE_RATES))
     write_table(centres, centres_folder)
     return reported("playing styles", labelled, sizes=counts_by(labelled, "style"))

@@ -55,11 +55,11 @@ def state_periods(versions: DataFrame) -> DataFrame:
 
 
 def score_corrections(final_scores: DataFrame) -> DataFrame:
-    """Of versions that carry a final score, those whose score differs from the one before."""
+    """Of versions that carry a final score, the deliveries whose score differs from the one before."""
     goals = ["home_goals", "away_goals"]
     old_goals = [f"old.{name}" for name in goals]
     paired = Groups.of(final_scores, ["match_id"]).before(VERSION_ORDER, old=latest(F.struct(*goals))).rows
-    return paired.where(F.col("old") != F.struct(*goals)).select(
+    return paired.where(F.isnotnull("update_id") & (F.col("old") != F.struct(*goals))).select(
         "update_id",
         "match_id",
         F.col("last_updated").alias("corrected_at"),

@@ -4,4 +4,4 @@ SELECT update_id, match_id, last_updated AS corrected_at, lag(home_goals || '-'
 FROM versions
 WHERE status = 'FINISHED' AND home_goals + away_goals IS NOT NULL
 WINDOW scores AS (PARTITION BY match_id ORDER BY version)
-QUALIFY old_score <> new_score
+QUALIFY old_score <> new_score AND update_id IS NOT NULL

@@ -48,4 +48,5 @@ def write_csv(
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder, multiLine=True)
+    # With the default null marker, a quoted empty string would come back as null too.
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder, multiLine=True, nullValue="\0")

@@ -79,19 +79,19 @@ def parse(payloads: DataFrame, provider: Provider) -> DataFrame:
 
     ``elements`` is null unless the body is a complete JSON object that holds the provider's array.
     """
-    count_field = provider.count_field or "results"
-    fields = (
-        f"{provider.array_field} array<struct<{provider.element}>>, {count_field} int, "
-        "errorCode string, errors array<string>"
-    )
+    fields = f"{provider.array_field} array<struct<{provider.element}>>, errorCode string, errors array<string>"
     document = F.col("document")
-    elements, stated_count = document[provider.array_field], document[count_field]
+    elements = document[provider.array_field]
+    stated_count = F.array_size(elements)
+    if provider.count_field:
+        fields += f", {provider.count_field} int"
+        stated_count = document[provider.count_field]
     verdict = (
         F.when(~F.col("has_body"), "no_body")
         .when(document.isNull(), "not_json")
         .when(document["errorCode"].isNotNull() | (F.array_size(document["errors"]) > 0), "refused")
         .when(elements.isNull(), "no_array")
-        .when(F.lit(bool(provider.count_field)) & ~stated_count.eqNullSafe(F.array_size(elements)), "count_mismatch")
+        .when(~stated_count.eqNullSafe(F.array_size(elements)), "count_mismatch")
         .when(F.array_size(elements) == 0, "empty")
         .otherwise("ok")
     )

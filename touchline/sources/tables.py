@@ -41,6 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stream of the Parquet files that appear in a folder, under the named table's schema."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+
+
 def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's matches, flat, with team names as delivered."""
     return flatten_records(read_table(spark, data_dir, "league_matches"))
