@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from touchline import build_session
-from touchline.storage.sizes import GROUP_ROWS_SETTING
+from touchline.storage.sizes import HOT_GROUP_SETTING, TASK_ROWS_SETTING
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -55,7 +55,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def limit_groups(configure) -> Callable[[int], None]:
     """Make groups of more than a few rows count as hot, so that small inputs take the large-scale plans."""
-    return lambda rows: configure(GROUP_ROWS_SETTING, rows)
+
+    def limit(rows: int) -> None:
+        configure(HOT_GROUP_SETTING, rows)
+        configure(TASK_ROWS_SETTING, rows)
+
+    return limit
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

@@ -70,9 +70,10 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, configure):
 
 
 def test_splitting_by_size_loses_no_row(skewed, limit_groups):
-    assert split_by_size(skewed, ["key"])[1] is None
+    assert split_by_size(skewed, ["key"], 3)[1] is None
     limit_groups(3)
-    fitting, oversized = split_by_size(skewed, ["key"])
+    assert split_by_size(skewed, ["key"], 30)[1] is None
+    fitting, oversized = split_by_size(skewed, ["key"], 3)
     assert values(oversized, "id") + values(fitting, "id") == [(n,) for n in range(90)]
     assert oversized.count() == 30
 

@@ -71,9 +71,12 @@ class PerMatchView:
     def __init__(self, versions: BatchLog, view: KeyedTable, compute: Callable[[DataFrame], DataFrame]) -> None:
         self._versions, self._view, self._compute = versions, view, compute
 
-    def is_new(self) -> bool:
-        """Whether nothing has been stored yet."""
-        return self._view.next_batch() == 0
+    def load_listing(self, listing: DataFrame) -> None:
+        """Take the listed matches as the first versions, unless something has been stored already."""
+        if self._view.next_batch() == 0:
+            self._versions.write(0, listed_versions(listing))
+            with scratch_scope(self._view.spark):
+                self._view.write(0, self._compute(self._versions.read_batch(0)))
 
     def add(self, versions: DataFrame) -> None:
         """Log the versions that are not known yet, and revise the view for their matches."""
@@ -107,11 +110,6 @@ class MatchHistory(PerMatchView):
             state_periods,
         )
 
-    def load_listing(self, listing: DataFrame) -> None:
-        """Start each listed match's history, unless the store has been started."""
-        if self.is_new():
-            self.add(listed_versions(listing))
-
 
 class StandingsStore:
     """Every league's table, and the matches behind it. ``refreshed`` marks leagues that updates have touched."""

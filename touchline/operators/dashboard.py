@@ -13,16 +13,16 @@ from touchline.operators import form, standings
 from touchline.operators.groups import Groups, tally
 from touchline.operators.head_to_head import focus_measures
 from touchline.operators.matches import by_matchday, games, team_games, team_rows
-from touchline.operators.names import with_focus_team, with_logo
+from touchline.operators.names import with_focus_flag, with_logo
 from touchline.operators.schedule import next_fixtures
 from touchline.rules import LEAGUE, PLAYING_ORDER, STANDARD, TEAM, Rules
 
-GAME_FACTS = ["opponent", "goals_for", "goals_against", "result", "points"]
+GAME_FACTS = ["goals_for", "goals_against", "result", "points"]
 
 
 def _by_team(rows: DataFrame, focus_teams: DataFrame) -> Groups:
-    teams = Groups.of(rows.select(*TEAM, *PLAYING_ORDER, "matchday", "venue", *GAME_FACTS), TEAM)
-    return teams.transform(lambda narrow: with_focus_team(narrow, focus_teams))
+    teams = Groups.of(rows.select(*TEAM, *PLAYING_ORDER, "matchday", "venue", "opponent", *GAME_FACTS), TEAM)
+    return teams.transform(lambda narrow: with_focus_flag(narrow, focus_teams, "opponent"))
 
 
 def dashboard_measures(matches: DataFrame, focus_teams: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -98,7 +98,7 @@ def standings_as_of(
     ]
     # A game outside a cut is blanked rather than dropped, which keeps its team in that cut's table.
     rows = history.rows.select("*", F.inline(F.array(*places))).withColumns(
-        {name: F.when(F.col("recency").isNotNull(), F.col(name)) for name in GAME_FACTS}
+        {name: F.when(F.col("recency").isNotNull(), F.col(name)) for name in (*GAME_FACTS, "opponent_is_focus")}
     )
     table = rows.groupBy(*TEAM, "cut").agg(
         *standings.total_measures(), *form.form_measures(rules), *focus_measures(rules, focus_goals_first=True)

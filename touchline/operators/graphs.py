@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import Groups, split_by_size
-from touchline.operators.names import with_focus_team
+from touchline.operators.names import with_focus_flag
 from touchline.operators.tasks import map_groups, numbered_ends
 from touchline.rules import LEAGUE, TEAM
 from touchline.storage.scratch import iteration_saver, materialize
-from touchline.storage.sizes import max_group_rows
+from touchline.storage.sizes import hot_group_rows, max_task_rows
 
 
 def _merge_linked_names(links: pa.Table) -> dict[str, pa.Array]:
@@ -59,7 +59,7 @@ def connected_parts(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         merges.append(leaders)
         merged = _relabelled(_relabelled(links, "team", leaders, scope), "opponent", leaders, scope)
         links = materialize(merged.where(F.col("team") != F.col("opponent")).distinct())
-        if links.count() <= max_group_rows(links.sparkSession):
+        if links.count() <= max_task_rows(links.sparkSession):
             break
 
     remainder = links.withColumn("remainder", F.lit(True))
@@ -75,13 +75,14 @@ def independent_parts(links: DataFrame, scope: Sequence[str]) -> tuple[DataFrame
     Returns the links of the parts that fit in one task, and those of the others, or None if all fit. A scope
     that fits as a whole is one part; only the larger ones are searched for separate networks.
     """
-    whole, large = split_by_size(links, scope) if scope else (links.limit(0), materialize(links))
+    spark = links.sparkSession
+    whole, large = split_by_size(links, scope, hot_group_rows(spark)) if scope else (links.limit(0), materialize(links))
     whole = whole.withColumn("part", F.lit(""))
     if large is None:
         return whole, None
     reverse = large.withColumns({"team": F.col("opponent"), "opponent": F.col("team")})
     labelled = large.join(connected_parts(large.unionByName(reverse), scope), [*scope, "team"])
-    fitting, oversized = split_by_size(labelled, [*scope, "part"])
+    fitting, oversized = split_by_size(labelled, [*scope, "part"], max_task_rows(spark))
     return whole.unionByName(fitting), oversized
 
 
@@ -135,7 +136,7 @@ def _search_league(links: pa.Table) -> dict[str, pa.Array]:
     victims = defaultdict(list)
     for team, opponent, beat in zip(*(links[name].to_pylist() for name in ("team", "opponent", "beat")), strict=True):
         victims[team].extend([opponent] if beat else [])
-    frontier = [links["focus_team"][0].as_py()]
+    frontier = links["team"].filter(links["team_is_focus"]).unique().to_pylist()
     reached = {frontier[0]: (0, None)}
     for length in count(1):
         found = {
@@ -160,7 +161,7 @@ def _search_by_joins(links: DataFrame) -> DataFrame:
     """The same search for leagues that are too large for a task: one join per step away from the focus team."""
     save = iteration_saver(links.sparkSession)
     wins = links.where("beat").select(*TEAM, "opponent")
-    start = F.when(F.col("team") == F.col("focus_team"), 0).alias("chain_length")
+    start = F.when(F.col("team_is_focus"), 0).alias("chain_length")
     teams = save(links.select(*TEAM, start, F.lit(None).cast("string").alias("beaten_by")).distinct())
     for length in count(1):
         frontier = teams.where(F.col("chain_length") == length - 1)
@@ -184,8 +185,9 @@ def win_chains(team_games: DataFrame, focus_teams: DataFrame) -> DataFrame:
     ``beaten_by`` is the last team before the row's on such a chain; of several, the first by name.
     """
     pairs = team_games.groupBy(*TEAM, "opponent").agg(F.bool_or(F.col("result") == "W").alias("beat"))
-    links = materialize(with_focus_team(pairs, focus_teams).dropna(subset="focus_team"))
-    covered = links.where(F.col("team") == F.col("focus_team")).select(LEAGUE).distinct()
-    fitting, oversized = split_by_size(links.join(covered, LEAGUE, "left_semi"), LEAGUE)
+    links = materialize(with_focus_flag(pairs, focus_teams, "team"))
+    covered = links.where("team_is_focus").select(LEAGUE).distinct()
+    links = links.join(covered, LEAGUE, "left_semi")
+    fitting, oversized = split_by_size(links, LEAGUE, hot_group_rows(links.sparkSession))
     chains = map_groups(fitting, LEAGUE, _search_league, "team string, chain_length int, beaten_by string")
     return chains if oversized is None else chains.unionByName(_search_by_joins(oversized))

@@ -15,18 +15,30 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, column
 from touchline.storage.scratch import materialize
-from touchline.storage.sizes import is_small, max_group_rows
+from touchline.storage.sizes import hot_group_rows, is_small, shuffle_tasks
 
 Order = Sequence[ColumnOrName]
 
+# Group sizes are estimated. A group right at a limit is seen this often, which is accurate to about 3%.
+SIGHTINGS_AT_LIMIT = 1000
+
 
 @dataclass(frozen=True)
 class Running:
-    """A measure over consecutive rows that can be put together from the measures of shorter stretches."""
+    """A measure over consecutive rows that can be put together from the measures of shorter stretches.
+
+    ``aggregate`` gives the measure of a whole stretch directly, if that does not depend on the order of its rows.
+    """
 
     value: Column
     over_earlier_rows: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    aggregate: Callable[[Column], Column] | None = None
+
+
+def _by_group(*keys: str) -> WindowSpec:
+    """A window per group. Keys run from coarse to fine, and Spark sorts fastest with the finest first."""
+    return Window.partitionBy(*reversed(keys))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -39,6 +51,7 @@ def total(value: ColumnOrName) -> Running:
         column(value),
         lambda values, window: F.zeroifnull(F.sum(values).over(_earlier(window))),
         lambda first, second: F.zeroifnull(first) + F.zeroifnull(second),
+        F.sum,
     )
 
 
@@ -71,7 +84,7 @@ def tail(letter: ColumnOrName, length: int) -> Running:
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by ``keys``. Every method adds columns to ``rows`` and keeps all of them."""
+    """Rows grouped by ``keys``. The measuring methods add columns to ``rows`` and keep every row."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -79,20 +92,21 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Group rows. Unless the input is small, this runs one counting job over the key columns."""
-        return cls(rows, keys, not is_small(rows) and not _hot_keys(rows, keys).isEmpty())
+        """Group rows. Unless the input is small, this runs one job over the key columns to size the groups."""
+        if is_small(rows):
+            return cls(rows, keys, has_hot_group=False)
+        return cls(rows, keys, _keys_above(rows, keys, hot_group_rows(rows.sparkSession)).count() > 0)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply a step that makes no group larger, without measuring the groups again."""
+        """Apply a step that makes no group larger, without sizing the groups again."""
         return replace(self, rows=step(self.rows))
 
     def overall(self, **aggregates: Column) -> Self:
         """Add aggregates over the row's whole group."""
         if self.has_hot_group:
-            summary = self.rows.groupBy(*self.keys).agg(*(a.alias(name) for name, a in aggregates.items()))
-            return replace(self, rows=_join_on_keys(self.rows, summary, self.keys, "left"))
-        window = Window.partitionBy(*self.keys)
-        return replace(self, rows=self.rows.withColumns({n: a.over(window) for n, a in aggregates.items()}))
+            return replace(self, rows=_with_joined_aggregates(self.rows, self.keys, aggregates))
+        window = _by_group(*self.keys)
+        return self.transform(lambda rows: rows.withColumns({n: a.over(window) for n, a in aggregates.items()}))
 
     def before(self, order: Order, **measures: Running) -> Self:
         """Add measures over the group's rows that come before the row."""
@@ -110,47 +124,58 @@ class Groups:
         if self.has_hot_group:
             rows, values = _scan_pieces(self.rows, self.keys, order, measures)
         else:
-            window = Window.partitionBy(*self.keys).orderBy(*order)
-            rows, values = self.rows, {n: m.over_earlier_rows(m.value, window) for n, m in measures.items()}
+            rows, values = self.rows, _over_earlier_rows(measures, _by_group(*self.keys).orderBy(*order))
         if inclusive:
-            values = {name: m.combine(values[name], m.value) for name, m in measures.items()}
+            values = {name: measure.combine(values[name], measure.value) for name, measure in measures.items()}
         return replace(self, rows=rows.withColumns(values).drop("_piece", "_carried"))
 
 
+def _over_earlier_rows(measures: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
+    return {name: measure.over_earlier_rows(measure.value, window) for name, measure in measures.items()}
+
+
 def _scan_pieces(
     rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The rows cut into pieces, and expressions for the measures over all earlier rows of the group."""
-    piece_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Range borders come from a sample. Writing the pieces fixes them for both readers and for retried tasks.
-    pieces = materialize(
-        rows.repartitionByRange(piece_count, *keys, *order).withColumn("_piece", F.spark_partition_id())
-    )
-    in_piece = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    local = {name: m.over_earlier_rows(m.value, in_piece) for name, m in measures.items()}
-
-    summaries = pieces.select(
-        *keys,
-        "_piece",
-        *(m.combine(local[name], m.value).alias(name) for name, m in measures.items()),
-        F.lead("_piece").over(in_piece).isNull().alias("_closes_piece"),
-    ).where("_closes_piece")
-    across_pieces = Window.partitionBy(*keys).orderBy("_piece")
+    # Spark draws range borders at random. Writing the pieces fixes them for both readers and for retried tasks.
+    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
+    pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
+    across_pieces = _by_group(*keys).orderBy("_piece")
     carried = [m.over_earlier_rows(F.col(name), across_pieces).alias(name) for name, m in measures.items()]
-    carries = summaries.select(
-        *keys,
-        "_piece",
-        F.when(F.row_number().over(across_pieces) > 1, F.struct(*carried)).alias("_carried"),
-    ).dropna(subset="_carried")
-
+    carries = _piece_summaries(pieces, keys, order, measures).select(
+        *keys, "_piece", F.when(F.row_number().over(across_pieces) > 1, F.struct(*carried)).alias("_carried")
+    )
     # Only one group can cross each range border, so there are fewer carries than pieces.
-    joined = _join_on_keys(pieces, F.broadcast(carries), [*keys, "_piece"], "left")
-    return joined, {name: m.combine(F.col("_carried")[name], local[name]) for name, m in measures.items()}
+    joined = _join_on_keys(pieces, F.broadcast(carries.dropna(subset="_carried")), [*keys, "_piece"], "left")
+    local = _over_earlier_rows(measures, _by_group("_piece", *keys).orderBy(*order))
+    return joined, {name: measure.combine(F.col("_carried")[name], local[name]) for name, measure in measures.items()}
+
+
+def _piece_summaries(
+    pieces: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]
+) -> DataFrame:
+    """The measures over all the rows that a group has in a piece."""
+    if all(measure.aggregate for measure in measures.values()):
+        return pieces.groupBy(*keys, "_piece").agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
+    in_piece = _by_group("_piece", *keys).orderBy(*order)
+    earlier = _over_earlier_rows(measures, in_piece)
+    so_far = [measure.combine(earlier[name], measure.value).alias(name) for name, measure in measures.items()]
+    is_last = F.lead("_piece").over(in_piece).isNull()
+    return pieces.select(*keys, "_piece", *so_far, is_last.alias("_is_last")).where("_is_last")
+
+
+def _with_joined_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Aggregate each group and join the result back. Adaptive execution splits the hot keys of that join."""
+    summary = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return _join_on_keys(rows, summary, keys, "left")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > max_group_rows(rows.sparkSession))
+def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The groups with more than about ``limit`` rows. The estimate only chooses a plan, never a result."""
+    share = min(1.0, SIGHTINGS_AT_LIMIT / limit)
+    sightings = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_sightings"))
+    return sightings.where(F.col("_sightings") > limit * share).select(*keys)
 
 
 def _join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -160,15 +185,15 @@ def _join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     return rows.join(other.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit in one task, and those of the others, or None if all fit."""
+def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with up to about ``limit`` rows, and those of the larger ones, or None if none is."""
     if is_small(rows):
         return rows, None
     rows = materialize(rows)
-    hot = materialize(_hot_keys(rows, keys))
-    if hot.isEmpty():
+    large = materialize(_keys_above(rows, keys, limit))
+    if large.isEmpty():
         return rows, None
-    return _join_on_keys(rows, hot, keys, "left_anti"), materialize(_join_on_keys(rows, hot, keys, "left_semi"))
+    return _join_on_keys(rows, large, keys, "left_anti"), materialize(_join_on_keys(rows, large, keys, "left_semi"))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
@@ -176,7 +201,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, nam
 
     Spark applies limits of up to 1,000 before the shuffle too, so a hot group sends few rows from each task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(_by_group(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 

@@ -8,7 +8,7 @@ from touchline.functions.results import points_from_result, scoreline
 from touchline.operators.form import newest_first
 from touchline.operators.groups import Groups
 from touchline.operators.matches import has_two_teams, with_pair
-from touchline.operators.names import with_focus_team
+from touchline.operators.names import with_focus_flag
 from touchline.operators.standings import BY_GOALS_SCORED, totals, with_positions
 from touchline.rules import LEAGUE, PLAYING_ORDER, STANDARD, TEAM, Rules
 from touchline.storage.scratch import reusable
@@ -24,12 +24,12 @@ def _points_measures(meetings: Column, taken: Column, rules: Rules) -> list[Colu
 
 
 def focus_measures(rules: Rules = STANDARD, *, focus_goals_first: bool = False) -> list[Column]:
-    """The focus team's record against a team, from that team's rows. Needs ``focus_team`` and ``recency``.
+    """The focus team's record against a team, from that team's rows. Needs ``opponent_is_focus`` and ``recency``.
 
     The points are the focus team's. The two scores are the first meeting at its ground and the first away
     from it, with the home goals first unless ``focus_goals_first`` is set.
     """
-    met = F.col("opponent") == F.col("focus_team")
+    met = F.col("opponent_is_focus")
     focus_points = points_from_result(F.translate("result", "WL", "LW"), rules)
 
     def first_score(venue: str, *goals: str) -> Column:
@@ -49,7 +49,7 @@ def focus_records(
     team_games: DataFrame, focus_teams: DataFrame, rules: Rules = STANDARD, *, focus_goals_first: bool = False
 ) -> DataFrame:
     """The `focus_measures` for every team, including those that the focus team has not met."""
-    history = Groups.of(team_games, TEAM).transform(lambda rows: with_focus_team(rows, focus_teams))
+    history = Groups.of(team_games, TEAM).transform(lambda rows: with_focus_flag(rows, focus_teams, "opponent"))
     teams = history.numbered("recency", newest_first()).rows.groupBy(TEAM)
     return teams.agg(*focus_measures(rules, focus_goals_first=focus_goals_first))
 

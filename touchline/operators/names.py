@@ -42,10 +42,14 @@ def with_logo(rows: DataFrame, logos: DataFrame) -> DataFrame:
     return with_logo_url(rows, logos).withColumn("logo", logo_tag("logo_url")).drop("logo_url")
 
 
-def with_focus_team(rows: DataFrame, focus_teams: DataFrame) -> DataFrame:
-    """Add the ``focus_team`` of each row's competition; null if it has none."""
-    chosen = focus_teams.select("competition", F.col("team").alias("focus_team"))
-    return rows.join(chosen, "competition", "left")
+def with_focus_flag(rows: DataFrame, focus_teams: DataFrame, side: str) -> DataFrame:
+    """Add ``<side>_is_focus``: whether column ``side`` names the focus team of the row's competition.
+
+    The name is part of the join key, so a large competition is not a hot key here.
+    """
+    flag = f"{side}_is_focus"
+    chosen = focus_teams.select("competition", F.col("team").alias(side), F.lit(True).alias(flag))
+    return rows.join(chosen, ["competition", side], "left").fillna({flag: False})
 
 
 def team_appearances(matches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

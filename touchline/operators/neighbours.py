@@ -14,6 +14,7 @@ from touchline.operators.groups import top_rows
 from touchline.operators.standings import totals
 from touchline.rules import TEAM
 from touchline.storage.scratch import materialize
+from touchline.storage.sizes import shuffle_tasks
 
 RATES = {"win_rate": "won", "draw_rate": "drawn", "scoring_rate": "goals_for", "conceding_rate": "goals_against"}
 MIN_PROFILE_GAMES = 10
@@ -52,13 +53,12 @@ def nearest(queries: DataFrame, points: DataFrame, dimensions: Sequence[str], co
 
     Queries in the same spot are searched for once, and of the points in one spot only ``count`` can matter.
     """
-    spark, dimensions = queries.sparkSession, list(dimensions)
+    dimensions = list(dimensions)
     points = materialize(top_rows(points, dimensions, points.columns, count, "copy").drop("copy"))
     wanted, width = min(count, points.count()), _first_width(points, dimensions)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     waiting, answers = queries.select(dimensions).distinct(), []
     while not answers or (wanted and not waiting.isEmpty()):
-        near = _within(waiting.repartition(tasks, *dimensions), points, dimensions, width)
+        near = _within(waiting.repartition(shuffle_tasks(queries.sparkSession), *dimensions), points, dimensions, width)
         found = materialize(top_rows(near, dimensions, ["distance", "point"], count, "place"))
         served = found.where(F.col("place") == wanted).select(dimensions)
         answers.append(found.join(served, dimensions, "left_semi"))

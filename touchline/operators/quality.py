@@ -13,7 +13,7 @@ from touchline.operators.archive import as_results
 from touchline.operators.matches import has_final_score, is_finished
 from touchline.operators.names import with_canonical_names
 from touchline.rules import LEAGUE, STANDARD, Rules
-from touchline.storage.sizes import max_group_rows
+from touchline.storage.sizes import hot_group_rows
 
 OVERDUE_AFTER_HOURS = 24
 # Counts of a result sheet in pairs, of which the first can never exceed the second.
@@ -115,7 +115,7 @@ def accepted_rows(judged: DataFrame) -> DataFrame:
 
 def rejected_rows(judged: DataFrame) -> DataFrame:
     """Every other input row, with its ``reason``: its fault, or ``repeat`` for a further copy of a sound row."""
-    per_task = max_group_rows(judged.sparkSession)
+    per_task = hot_group_rows(judged.sparkSession)
     counted = judged.withColumn("copies", F.col("copies") - F.col("fault").isNull().cast("int"))
     # A row with very many copies is handed out in portions before the copies are made.
     portions = counted.where(F.col("copies") > 0).withColumn(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import archive, matches
 from touchline.operators.groups import first_rows
-from touchline.operators.names import team_appearances, with_focus_team, with_logo_url
+from touchline.operators.names import team_appearances, with_focus_flag, with_logo_url
 from touchline.operators.standings import before_latest_matchday
 from touchline.rules import LEAGUE, TEAM
 from touchline.sources.tables import read_games, read_listing, read_matches, read_table, read_team_games
@@ -45,8 +45,8 @@ def filter_before_latest_matchday(spark: SparkSession, data_dir: str) -> DataFra
 
 def filter_team_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home games of each competition's focus team."""
-    rows = with_focus_team(read_team_games(spark, data_dir), read_table(spark, data_dir, "focus_teams"))
-    hosted = rows.where((F.col("team") == F.col("focus_team")) & (F.col("venue") == "H"))
+    rows = with_focus_flag(read_team_games(spark, data_dir), read_table(spark, data_dir, "focus_teams"), "team")
+    hosted = rows.where(F.col("team_is_focus") & (F.col("venue") == "H"))
     return hosted.select(*TEAM, "match_id", "opponent", "goals_for", "goals_against")
 
 

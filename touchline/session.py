@@ -1,12 +1,18 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. They give the same results in any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+from touchline.storage.sizes import shuffle_tasks
+
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Loops and micro-batches plan the same steps again and again, so planning is kept cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     # Joins carry no hints: Spark broadcasts a side that it has measured as small, and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,11 +24,16 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("touchline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. ``settings`` and those of ``spark-submit`` outrank the `DEFAULT_SETTINGS`."""
+    builder = SparkSession.builder.appName("touchline").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Left alone, Spark lists files with one task for each, up to ten thousand.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_tasks(spark))}
+    for name, value in {**DEFAULT_SETTINGS, **listing}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

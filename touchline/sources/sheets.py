@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import day_first_date, full_year
 from touchline.functions.text import csv_cells, whole_number
 from touchline.sources.files import empty_files, scan_files, scan_lines
-from touchline.storage.sizes import max_group_bytes
+from touchline.storage.sizes import max_task_bytes
 
 # The 24 fields of a result sheet: the name in a file's header, and the column that it becomes.
 SHEET_FIELDS = {
@@ -69,15 +69,14 @@ def _placed_lines(files: DataFrame) -> DataFrame:
 
 def _bound(lines: DataFrame) -> DataFrame:
     def in_field_order(cells: Column) -> Column:
-        return F.transform("places", lambda place: F.get(cells, place))
+        return F.transform("places", lambda place: F.when(F.get(cells, place) != "", F.get(cells, place)))
 
     # Going through a one-element array makes Spark split each line once, however many expressions use its cells.
     split = lines.withColumn("fields", F.explode(F.transform(F.array(csv_cells("line")), in_field_order)))
-    cells = {name: F.col("fields")[index] for index, name in enumerate(SHEET_COLUMNS)}
     return split.where(F.concat_ws("", "fields") != "").select(
         "file_path",
         (F.array_min("places") >= 0).alias("has_all_fields"),
-        *(F.when(cell != "", cell).alias(name) for name, cell in cells.items()),
+        *(F.col("fields")[index].alias(name) for index, name in enumerate(SHEET_COLUMNS)),
     )
 
 
@@ -96,7 +95,7 @@ def _large_file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _small_and_large(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    limit = max_group_bytes(spark)
+    limit = max_task_bytes(spark)
     return scan_files(spark, folder, "csv", max_bytes=limit), scan_lines(spark, folder, "csv", above_bytes=limit)
 
 

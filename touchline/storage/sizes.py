@@ -1,30 +1,45 @@
-"""How much one task may be given. These checks choose between plans; they never change a result."""
+"""How much one task is given. These limits choose between plans; they never change a result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
-DEFAULT_GROUP_ROWS = 200_000
-STORED_BYTES_PER_ROW = 64
+HOT_GROUP_SETTING = "spark.touchline.hotGroupRows"
+TASK_ROWS_SETTING = "spark.touchline.maxTaskRows"
+DEFAULTS = {HOT_GROUP_SETTING: 50_000, TASK_ROWS_SETTING: 1_000_000}
+STORED_BYTES_PER_ROW = 16
 
 
-def max_group_rows(spark: SparkSession) -> int:
+def _limit(spark: SparkSession, setting: str) -> int:
+    rows = int(spark.conf.get(setting, str(DEFAULTS[setting])))
+    if rows < 1:
+        raise ValueError(f"{setting} must be positive")
+    return rows
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows above which a league, team or other group is spread over several tasks."""
-    limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    if limit < 1:
-        raise ValueError(f"{GROUP_ROWS_SETTING} must be positive")
-    return limit
+    return _limit(spark, HOT_GROUP_SETTING)
+
+
+def max_task_rows(spark: SparkSession) -> int:
+    """The most rows that one task takes on where spreading them would cost many more passes."""
+    return _limit(spark, TASK_ROWS_SETTING)
 
 
-def max_group_bytes(spark: SparkSession) -> int:
-    """Roughly what `max_group_rows` rows take up in a file."""
-    return max_group_rows(spark) * STORED_BYTES_PER_ROW
+def max_task_bytes(spark: SparkSession) -> int:
+    """Roughly what `max_task_rows` rows take up in a Parquet file."""
+    return max_task_rows(spark) * STORED_BYTES_PER_ROW
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether each source behind the rows is, as a whole, about the size of one acceptable group or less.
+    """Whether each source behind the rows would, even as a whole, be no burden for one task.
 
     This reads file sizes that Spark already knows and starts no job. A source of unknown size is large.
     """
-    budget = max_group_bytes(rows.sparkSession)
+    budget = max_task_bytes(rows.sparkSession)
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(sources.apply(index).stats().sizeInBytes() <= budget for index in range(sources.size()))

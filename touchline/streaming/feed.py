@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.jobs.stores import PerMatchView
 from touchline.operators import feed
 from touchline.operators.matches import flatten_records, has_final_score
-from touchline.operators.versions import listed_versions, score_corrections
+from touchline.operators.versions import score_corrections
 from touchline.rules import LEAGUE, STANDARD, Rules
 from touchline.storage.batches import BatchLog, KeyedTable
 from touchline.streaming.job import BatchwiseJob, StreamJob
@@ -73,8 +73,7 @@ class ScoreCorrections(BatchwiseJob):
 
     def load_listing(self, listing: DataFrame) -> None:
         """Make the flat listing's final scores known, unless the job has run before."""
-        if self._alerts.is_new():
-            self._alerts.add(listed_versions(listing.where(has_final_score(self.rules))))
+        self._alerts.load_listing(listing.where(has_final_score(self.rules)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return flatten_records(stream).where(has_final_score(self.rules))
