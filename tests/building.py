@@ -15,19 +15,21 @@ from touchline.sources.tables import SCHEMAS
 from touchline.storage.scratch import materialize
 
 OPENING_DAY = datetime(2022, 8, 6, 15)
+WINNER_BY_LEAD = {1: "HOME_TEAM", 0: "DRAW", -1: "AWAY_TEAM"}
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows under a schema, or under that of a named input table. They are stored, so their size is realistic."""
     fields = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
-    return materialize(spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(2))
+    columns = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return materialize(spark.createDataFrame(columns, fields).coalesce(2))
 
 
 def record(match_id: int, home: str | None, away: str | None, score: str | None = None, **changes) -> dict:
     """A nested match record. By default it is played ``match_id`` days into the season, and finished if scored."""
     home_goals, away_goals = map(int, score.split("-")) if score else (None, None)
-    by_goals = score and ("DRAW" if home_goals == away_goals else "HOME_TEAM" if home_goals > away_goals else "AWAY_TEAM")
+    by_goals = score and WINNER_BY_LEAD[(home_goals > away_goals) - (home_goals < away_goals)]
     kickoff = OPENING_DAY + timedelta(days=changes.pop("day", match_id))
     return {
         "match_id": match_id,

@@ -32,7 +32,11 @@ def cedar(spark):
 @pytest.fixture
 def dashboard(spark, cedar):
     logos = table(spark, "team_logos", [("Ash", "https://logos.example/ash.svg?a=1&b=2")])
-    return lambda records, **rules: keyed(league_dashboard(matches(spark, *records), logos, cedar, Rules(**rules)), "team")
+
+    def by_team(records, **rules):
+        return keyed(league_dashboard(matches(spark, *records), logos, cedar, Rules(**rules)), "team")
+
+    return by_team
 
 
 def shown(teams, *columns):

@@ -27,7 +27,8 @@ def test_distinct_counts_on_the_tables(spark, medium_data):
 def test_sketches_skip_missing_names_and_tell_the_two_grounds_apart(spark):
     pairs = [("ab", "c"), ("a", "bc"), ("c", "ab"), ("", "c"), ("ab", None)]
     listing = matches(spark, *(record(n, *pair) for n, pair in enumerate(pairs)), record(9, None, None, season=2021))
-    assert values(distinct_estimates(season_sketches(listing))) == [("2021", 1, 0, 0), ("2022", 5, 5, 4), ("all", 6, 5, 4)]
+    estimates = distinct_estimates(season_sketches(listing))
+    assert values(estimates) == [("2021", 1, 0, 0), ("2022", 5, 5, 4), ("all", 6, 5, 4)]
 
 
 def test_a_team_in_many_seasons_counts_once_overall(spark):

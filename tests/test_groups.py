@@ -11,10 +11,8 @@ from tests.building import table, values
 from touchline.operators.groups import Groups, latest, split_by_size, tail, top_rows, total
 
 SCHEMA = "id int, key string, amount int, letter string"
-ROWS = st.lists(
-    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.none() | st.integers(-5, 5), st.sampled_from("WDL")),
-    max_size=60,
-)
+KEYS = st.sampled_from(["hot", "hot", "hot", "a", None])
+ROWS = st.lists(st.tuples(KEYS, st.none() | st.integers(-5, 5), st.sampled_from("WDL")), max_size=60)
 
 
 def by_loop(rows):

@@ -16,7 +16,8 @@ PROFILE = "team string, shots_pg double, fouls_pg double, corners_pg double"
 
 
 def test_outcome_model_beats_constant_shares(spark, medium_data, tmp_path):
-    played = select(medium_data, "SELECT match_id, kickoff >= '2022-08-01', 1 - sign(home_goals - away_goals) FROM games")
+    outcomes = "SELECT match_id, kickoff >= '2022-08-01', 1 - sign(home_goals - away_goals) FROM games"
+    played = select(medium_data, outcomes)
     held_out = {match_id: actual for match_id, later, actual in played if later}
     shares = np.bincount([actual for _, later, actual in played if not later]) / (len(played) - len(held_out))
     result = outcome.forecast_outcomes(read_team_games(spark, medium_data), date(2022, 8, 1), str(tmp_path / "model"))
@@ -59,7 +60,8 @@ def test_goal_forecast_beats_constant_means(spark, medium_data, tmp_path):
 
 def test_goal_forecasts_do_not_depend_on_held_out_results(spark, tmp_path):
     def forecasts(score):
-        listing = matches(spark, record(1, "Ash", "Birch", "3-0"), record(40, "Ash", "Birch", score), record(41, "Ash", "New"))
+        later = [record(40, "Ash", "Birch", score), record(41, "Ash", "New")]
+        listing = matches(spark, record(1, "Ash", "Birch", "3-0"), *later)
         return values(goals.forecast_goals(listing, date(2022, 9, 1), str(tmp_path / score)).rows)
 
     assert forecasts("9-0") == forecasts("0-9")
@@ -109,7 +111,8 @@ def test_styles_are_tight_and_every_row_is_near_its_own_centre(spark, medium_dat
         )
         WHERE division || team IS NOT NULL AND list_count(counts) = 3 GROUP BY ALL HAVING count(*) >= 5
     """
-    rows = values(styles.cluster_styles(style_profiles(read_table(spark, medium_data, "sheet_rows")), str(tmp_path)).rows)
+    result = styles.cluster_styles(style_profiles(read_table(spark, medium_data, "sheet_rows")), str(tmp_path))
+    rows = values(result.rows)
     assert [row[:-1] for row in rows] == [pytest.approx(row) for row in sorted(select(medium_data, profiles))]
 
     rates, labels = np.array([row[4:7] for row in rows]), np.array([row[-1] for row in rows])

@@ -12,7 +12,10 @@ from touchline.operators import elo, ratings
 from touchline.operators.matches import games, team_games
 from touchline.plans import ratings as plans
 
-GAMES = "SELECT competition, season, home_team, away_team, sign(home_goals - away_goals) FROM games ORDER BY kickoff, match_id"
+GAMES = """
+    SELECT competition, season, home_team, away_team, sign(home_goals - away_goals)
+    FROM games ORDER BY kickoff, match_id
+"""
 
 
 def elo_by_loop(played):

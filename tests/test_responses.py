@@ -3,7 +3,10 @@
 import json
 from datetime import date, timedelta
 
-from tests.building import hours_in, match_body, payload, table, values
+import pytest
+from pyspark.errors import SparkRuntimeException
+
+from tests.building import hours_in, match_body, payload, table, values, write_texts
 from touchline.jobs.exports import export_fixtures, snapshot_results
 from touchline.jobs.ingest import ingest_match_responses, validate_payloads
 from touchline.operators.fetches import changed_results
@@ -67,6 +70,15 @@ def test_a_request_survives_as_a_file_name(spark):
     assert [row[:5] for row in values(read_responses(spark, folder, MATCH_PROVIDER))] == [row[:5] for row in rows]
 
 
+def test_request_parameters_may_name_folders_but_none_may_be_missing(spark, tmp_path):
+    path = "competition=E0/season=2022/payload_id=7,status_filter=FINISHED,fetched_at=2022-08-06.json"
+    folder = write_texts(tmp_path, {path: ONE_MATCH})
+    assert values(read_responses(spark, folder, MATCH_PROVIDER), "competition", "verdict") == [("E0", "ok")]
+    write_texts(tmp_path, {"stray.json": ONE_MATCH})
+    with pytest.raises(SparkRuntimeException, match="no readable payload_id=... in the path stray.json"):
+        read_responses(spark, folder, MATCH_PROVIDER).collect()
+
+
 def test_ingest_takes_nothing_from_a_cut_off_body_and_quarantines_it(spark, tmp_path):
     folder = unpacked(response_files(match_payloads(spark, [ONE_MATCH, ONE_MATCH[:-2], None, '{"matches": [null]}'])))
     result = ingest_match_responses(spark, folder, str(tmp_path))

@@ -67,7 +67,8 @@ def test_alias_candidates_on_the_tables(spark, medium_data):
 @pytest.mark.parametrize("point_count", [0, 2, 900])
 def test_nearest_points_among_copies_clusters_and_outliers(spark, point_count):
     draw = np.random.default_rng(5)
-    points = np.vstack([draw.normal(0, 0.05, (400, 2)), np.zeros((300, 2)), draw.uniform(-2, 2, (200, 2))])[:point_count]
+    cluster, copies, scattered = draw.normal(0, 0.05, (400, 2)), np.zeros((300, 2)), draw.uniform(-2, 2, (200, 2))
+    points = np.vstack([cluster, copies, scattered])[:point_count]
     queries = np.vstack([draw.normal(0, 0.3, (40, 2)), [[0, 0], [0, 0], [4, -4]]])
     queried, searched = (table(spark, POINT, [(n, *xy) for n, xy in enumerate(each)]) for each in (queries, points))
     found = nearest(queried, searched, ["x", "y"], 3)

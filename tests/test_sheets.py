@@ -16,7 +16,11 @@ from touchline.storage.batches import BatchLog
 SHORT_HEADER = "Div,Date,HomeTeam,AwayTeam,FTHG,FTAG\n"
 # These files are made up for the test, and damaged on purpose.
 AWKWARD_FILES = {
-    "9394/E0.csv": '﻿Div,Date,HomeTeam,AwayTeam,FTHG,FTAG,,\r\nE0,14/08/93,"Ash, ""Old""",Birch ,2,1,,\r\n,,,,,,x,\r\n',
+    "9394/E0.csv": (
+        "\N{BYTE ORDER MARK}Div,Date,HomeTeam,AwayTeam,FTHG,FTAG,,\r\n"
+        'E0,14/08/93,"Ash, ""Old""",Birch ,2,1,,\r\n'
+        ",,,,,,x,\r\n"
+    ),
     "0001/E 1+%é.csv": "FTAG,Odds,AwayTeam,HomeTeam,Div,FTHG,Date\nNA,1.5,Dale,Cedar,E10,3,TBC,surplus\n0,2,Elm\n\n",
     "0001/header.csv": SHORT_HEADER,
     "0001/empty.csv": "",
@@ -28,7 +32,7 @@ def full_sheet(*lines: dict) -> str:
     return "\n".join([",".join(SHEET_FIELDS), *(",".join(line.get(f, "") for f in SHEET_FIELDS) for line in lines)])
 
 
-def test_each_file_is_read_under_its_own_header(spark, tmp_path, either_plan, limit_groups):
+def test_each_file_is_read_under_its_own_header(spark, tmp_path, either_plan):
     padded = {name: text + "\n" * 200 if text else text for name, text in AWKWARD_FILES.items()}
     folder = write_texts(tmp_path / "sheet archive", padded)
     result = ingest_sheets(spark, folder, str(tmp_path / "out"))

@@ -27,6 +27,13 @@ def test_keyed_table_replaces_removes_and_remembers(spark, tmp_path):
     assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"snapshot=2", "batch=3"}
 
 
+def test_a_snapshot_never_holds_a_batch_that_may_still_be_redone(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=1)
+    for batch, key in [(0, "a"), (1, "abandoned"), (1, "b"), (2, "abandoned"), (2, "c")]:
+        stored.write(batch, table(spark, PAIR, [(key, batch)]))
+    assert values(stored.read()) == [("a", 0), ("b", 1), ("c", 2)]
+
+
 def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     stored.write(0, table(spark, PAIR, [("a", 1)]))
@@ -50,7 +57,8 @@ def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(
 def test_the_newest_version_wins_whatever_the_order_of_batches(spark, tmp_path):
     store = MatchStore(spark, str(tmp_path))
     store.load_listing(matches(spark, *(record(n, "Ash", "Birch", "1-0") for n in (1, 2, 3))))
-    first = updates(spark, update(8, 0, record(1, None, "Birch", status="CANCELLED")), update(5, 1, record(4, "A", "B")))
+    cancelled = record(1, None, "Birch", status="CANCELLED")
+    first = updates(spark, update(8, 0, cancelled), update(5, 1, record(4, "A", "B")))
     second = updates(
         spark,
         update(7, 0, record(1, "Ash", "Birch", "7-0")),

@@ -123,7 +123,8 @@ def test_an_older_response_that_comes_late_changes_only_when_a_match_was_first_s
         job.catch_up(str(tmp_path / "inbox"))
         return job
 
-    after(payload(1, 5, match_body((1, "A", "B", 1, 0), (1, "A", "B", 2, 0), (None, "C", "D", 0, 0))), payload(2, 6, ""))
+    listed_twice = match_body((1, "A", "B", 1, 0), (1, "A", "B", 2, 0), (None, "C", "D", 0, 0))
+    after(payload(1, 5, listed_twice), payload(2, 6, ""))
     cut_off = match_body((1, "A", "B", 8, 8))[:-2]
     job = after(payload(3, 1, match_body((1, "A", "B", None, None), (2, "C", "D", None, None))), payload(4, 9, cut_off))
     assert values(job.read(), "match_id", "home_goals", "first_seen", "last_seen") == [

@@ -200,7 +200,8 @@ def _parser() -> ArgumentParser:
     add("ingest-responses", _ingest_responses, "--responses --output")
     add("load-sheets", _load_sheets, "--sheets --output")
     add("load-responses", _load_responses, "--responses --output")
-    add("follow", _follow, "--inbox --data --output", "--interval").add_argument("job", choices=[*TEAM_JOBS, *FEED_JOBS])
+    follow = add("follow", _follow, "--inbox --data --output", "--interval")
+    follow.add_argument("job", choices=[*TEAM_JOBS, *FEED_JOBS])
     add("latest-matches", _latest_matches, "--data", "--competition-id --season-id --output")
     add("database", _database, "--url --table --key", "--properties --output")
     return parser

@@ -8,7 +8,14 @@ from touchline.operators import archive, quality
 from touchline.rules import LEAGUE, STANDARD, Rules
 from touchline.sinks.tables import stored_table, write_csv, write_table
 from touchline.sources import sheets
-from touchline.sources.responses import FIXTURE_PROVIDER, MATCH_PROVIDER, match_elements, parse, read_responses, unusable
+from touchline.sources.responses import (
+    FIXTURE_PROVIDER,
+    MATCH_PROVIDER,
+    match_elements,
+    parse,
+    read_responses,
+    unusable,
+)
 from touchline.storage.scratch import cached, materialize
 
 SOUND_VERDICTS = ("ok", "empty")

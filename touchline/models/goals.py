@@ -45,13 +45,16 @@ def fit_strengths(games: DataFrame, as_of: date, home_mean: float, away_mean: fl
     """Each team's ``attack`` and ``leakiness``. A game weighs less the longer before ``as_of`` it was played."""
     age = F.datediff(F.lit(as_of), F.col("kickoff").cast("date"))
     rows = team_rows(games).withColumn("weight", F.pow(F.lit(0.5), age / HALF_LIFE_DAYS))
-    strengths = _strengths(rows.withColumns({f"opponent_{name}": F.lit(1.0) for name in STRENGTHS}), home_mean, away_mean)
+    average_opponents = {f"opponent_{name}": F.lit(1.0) for name in STRENGTHS}
+    strengths = _strengths(rows.withColumns(average_opponents), home_mean, away_mean)
     for _ in range(REFINEMENTS):
         strengths = _strengths(_with_strengths(rows, materialize(strengths), "opponent"), home_mean, away_mean)
     return strengths
 
 
-def forecast_goals(matches: DataFrame, held_out_from: date, strengths_folder: str, rules: Rules = STANDARD) -> JobResult:
+def forecast_goals(
+    matches: DataFrame, held_out_from: date, strengths_folder: str, rules: Rules = STANDARD
+) -> JobResult:
     """Learn strengths from the games before a day, write them, and forecast the later games and all fixtures.
 
     Reports the mean squared error on the later games, and that of always forecasting each venue's average.
@@ -66,8 +69,8 @@ def forecast_goals(matches: DataFrame, held_out_from: date, strengths_folder: st
     home_mean, away_mean = training.agg(*means).first()
     strengths = stored_table(fit_strengths(training, held_out_from, home_mean, away_mean), strengths_folder)
 
-    coming = _with_strengths(_with_strengths(known.where(~for_training), strengths, "home_team"), strengths, "away_team")
-    forecasts = coming.withColumns(
+    coming = _with_strengths(known.where(~for_training), strengths, "home_team")
+    forecasts = _with_strengths(coming, strengths, "away_team").withColumns(
         {
             "held_out": F.col("played"),
             "home_expected": home_mean * F.col("home_team_attack") * F.col("away_team_leakiness"),

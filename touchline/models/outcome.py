@@ -13,6 +13,7 @@ from touchline.functions.results import outcome_from_goals
 from touchline.jobs.result import JobResult, counts_by, reported
 from touchline.operators.groups import Groups, latest, total
 from touchline.operators.matches import own
+from touchline.operators.standings import goal_margin
 from touchline.rules import PLAYING_ORDER
 from touchline.storage.scratch import materialize
 
@@ -28,7 +29,7 @@ SMALLEST_PROBABILITY = 1e-6
 
 def game_features(team_games: DataFrame) -> DataFrame:
     """Each game's outcome and both teams' strength: the damped mean margin of their strictly earlier games."""
-    margin = F.least(F.greatest(F.col("goals_for") - F.col("goals_against"), F.lit(-TELLING_MARGIN)), F.lit(TELLING_MARGIN))
+    margin = F.least(F.greatest(goal_margin(), F.lit(-TELLING_MARGIN)), F.lit(TELLING_MARGIN))
     outcome = outcome_from_goals(own("goals_for", "goals_against"), own("goals_against", "goals_for"))
     rows = team_games.select("team", *PLAYING_ORDER, "venue", margin.alias("margin"), outcome.alias("outcome"))
     strength = F.col("margins_before") / (F.col("games_before") + PRIOR_GAMES)

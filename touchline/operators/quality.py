@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import sum_or_zero
 from touchline.functions.dates import day_first_date
 from touchline.functions.results import outcome_from_goals, scoreline, winner_from_goals
 from touchline.operators.archive import as_results
@@ -43,11 +42,12 @@ def audit_listing(listing: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         "winner_conflicts": is_finished(rules) & (F.col("winner") != winner_from_goals("home_goals", "away_goals")),
         "overdue": undecided & (F.col("kickoff") < overdue_before.scalar()),
     }
-    flagged = listing.select(*LEAGUE, "kickoff", home, away, *(check.alias(name) for name, check in checks.items()))
-    slots = flagged.groupBy(*LEAGUE, "kickoff", home, away).agg(*(F.count_if(name).alias(name) for name in checks))
-    extra_listings = F.when(home.isNotNull() & away.isNotNull(), F.col("match_count") - 1)
-    *faults, overdue = (F.sum(name).alias(name) for name in checks)
-    return slots.groupBy(LEAGUE).agg(*faults, sum_or_zero(extra_listings).alias("double_listed"), overdue)
+    flagged = listing.select(*LEAGUE, *(check.alias(name) for name, check in checks.items()))
+    counts = flagged.groupBy(LEAGUE).agg(*(F.count_if(name).alias(name) for name in checks))
+    slots = listing.dropna(subset=["home_team", "away_team"]).groupBy(*LEAGUE, "kickoff", home, away).count()
+    doubles = slots.where(F.col("count") > 1).groupBy(LEAGUE).agg(F.sum(F.col("count") - 1).alias("double_listed"))
+    *faults, overdue = checks
+    return counts.join(doubles, LEAGUE, "left").fillna(0).select(*LEAGUE, *faults, "double_listed", overdue)
 
 
 def reconcile(listing: DataFrame, sheet_rows: DataFrame, aliases: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -33,12 +33,16 @@ def scan_lines(
 ) -> DataFrame:
     """``file_path`` and each ``line`` of the files larger than ``above_bytes``, split among many tasks.
 
-    ``position`` is unique and ascends through each file.
+    ``block`` is the offset at which a line's split of the file starts, and ``serial`` ascends within a split.
+    Both may differ between two scans of the same files.
     """
     lines = _reader(spark, extension).text(folder, lineSep=separator)
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
-    large = lines.where(F.col("_metadata.file_size") > above_bytes)
-    return large.select(_file_path(spark, folder), F.col("value").alias("line"), position)
+    return lines.where(F.col("_metadata.file_size") > above_bytes).select(
+        _file_path(spark, folder),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
 
 
 def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from touchline.functions.columns import leaves
 from touchline.functions.dates import clock_time
@@ -64,14 +64,15 @@ def response_files(payloads: DataFrame) -> DataFrame:
 
 
 def payloads_of(files: DataFrame, provider: Provider) -> DataFrame:
-    """The inverse of `response_files`. A parameter that a file's name lacks is null."""
+    """The inverse of `response_files`. Parameters may also name folders; a path that lacks one is an error."""
 
-    def parameter(name: str) -> Column:
-        written = F.regexp_substr("file_path", F.lit(rf"(?<![^/,]){name}=[^/,]*?(?=,|\.json\z)"))
-        return F.try_url_decode(F.substring_index(written, "=", -1))
+    def parameter(field: StructField) -> Column:
+        written = F.regexp_substr("file_path", F.lit(rf"(?<![^/,]){field.name}=[^/,]*?(?=[/,]|\.json\z)"))
+        value = F.try_url_decode(F.substring_index(written, "=", -1)).try_cast(field.dataType)
+        complaint = F.concat(F.lit(f"no readable {field.name}=... in the path "), "file_path")
+        return F.coalesce(value, F.raise_error(complaint)).alias(field.name)
 
-    request = StructType.fromDDL(provider.request)
-    return files.select(*(parameter(f.name).try_cast(f.dataType).alias(f.name) for f in request), "body")
+    return files.select(*map(parameter, StructType.fromDDL(provider.request)), "body")
 
 
 def parse(payloads: DataFrame, provider: Provider) -> DataFrame:

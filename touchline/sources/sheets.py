@@ -5,7 +5,7 @@ differ. Here each file's header becomes a list of places, and its lines are boun
 The work does not depend on how many different headers there are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import day_first_date, full_year
@@ -89,9 +89,12 @@ def sheet_lines(files: DataFrame) -> DataFrame:
 
 
 def _large_file_headers(lines: DataFrame) -> DataFrame:
-    opening = lines.where(F.col("position.file_block_start") == 0).groupBy("file_path")
-    first = opening.agg(F.min(F.struct("position", "line")).alias("first"))
-    return first.select("file_path", _header(F.col("first.line")), F.col("first.position").alias("header_position"))
+    return lines.where(F.col("block") == 0).groupBy("file_path").agg(_header(F.min_by("line", "serial")))
+
+
+def _without_first_lines(lines: DataFrame) -> DataFrame:
+    line_no = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("serial"))
+    return lines.withColumn("line_no", line_no).where((F.col("block") > 0) | (F.col("line_no") > 1))
 
 
 def _small_and_large(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +110,7 @@ def read_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     small, large = _small_and_large(spark, folder)
     headers = _large_file_headers(large).withColumn("places", _places())
-    body = large.join(headers, "file_path").where(F.col("position") != F.col("header_position"))
+    body = _without_first_lines(large).join(headers, "file_path")
     return _bound(_placed_lines(small).unionByName(body.select("file_path", "places", "line")))
 
 
@@ -115,8 +118,7 @@ def read_sheet_headers(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and ``header`` of every CSV file under a folder. An empty file has an empty header."""
     small, large = _small_and_large(spark, folder)
     empty = empty_files(spark, folder, "csv").select("file_path", F.array().cast("array<string>").alias("header"))
-    filled = with_header(small).select(empty.columns).unionByName(_large_file_headers(large).select(empty.columns))
-    return filled.unionByName(empty)
+    return with_header(small).drop("body").unionByName(_large_file_headers(large)).unionByName(empty)
 
 
 def typed_cells() -> dict[str, Column]:

@@ -112,6 +112,8 @@ class KeyedTable(BatchLog):
         return untouched.select(self.columns).unionByName(standing.select(self.columns))
 
     def _write_changes(self, batch: int, changes: DataFrame) -> None:
+        # This batch may yet be redone after a stop. Only the one before it is settled enough for a snapshot.
+        settled = batch - 1
+        if settled - max(self._newest("snapshot", before=None), 0) >= self.snapshot_every:
+            write_table(self.read(before=batch), f"{self.folder}/snapshot={settled}", self.partition_by)
         write_table(changes.select(*self.columns, "removed"), f"{self.folder}/batch={batch}", self.partition_by)
-        if batch and batch % self.snapshot_every == 0 and self._newest("snapshot", None) < batch:
-            write_table(self.read(before=batch + 1), f"{self.folder}/snapshot={batch}", self.partition_by)

@@ -39,10 +39,9 @@ class PayloadIngest(BatchwiseJob):
         listed = match_elements(rows, [*LEAGUE, "payload_id", "fetched_at"]).dropna(subset="match_id")
         sightings = listed.withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")})
         stored = self._matches.read(before=batch, matching=sightings.select(MATCH_KEY))
-        latest = (
-            stored.unionByName(sightings.select(stored.columns))
-            .groupBy(MATCH_KEY)
-            .agg(F.min("first_seen").alias("first_seen"), F.max(F.struct(*SIGHTING_ORDER, *MATCH_DETAILS)).alias("last"))
+        by_match = stored.unionByName(sightings.select(stored.columns)).groupBy(MATCH_KEY)
+        latest = by_match.agg(
+            F.min("first_seen").alias("first_seen"), F.max(F.struct(*SIGHTING_ORDER, *MATCH_DETAILS)).alias("last")
         )
         self._matches.write(batch, latest.select(*MATCH_KEY, "first_seen", "last.*"))
 
