@@ -90,6 +90,27 @@ def test_short_histories_and_runs(dashboard):
     assert runs == [(2, 2), (0, 0), (3, 1)]
 
 
+def test_midseason_rates_and_projections(dashboard):
+    seasons = {
+        "Ash": "W" * 13 + "DL" + "WDWWL",
+        "Birch": "W" * 9 + "D" * 6 + "L" + "DDWDD",
+        "Dale": "WWWDDD" + "L" * 10 + "LLWLL",
+    }
+    teams = dashboard([game for n, name in enumerate(seasons) for game in results_of(name, seasons[name], 30 * n)])
+    columns = "played", "points", "win_pct", "form_pct", "points_pg", "max_points", "expected_points"
+    assert shown({name: teams[name] for name in seasons}, *columns) == [
+        "20 | 50 | 80% | 67% | 2.50 | 104 | 95",
+        "21 | 40 | 48% | 47% | 1.90 | 91 | 72",
+        "21 | 15 | 19% | 20% | 0.71 | 66 | 27",
+    ]
+
+
+def test_a_match_without_a_readable_kickoff_comes_last(dashboard):
+    undated = [record(1, "Ash", "Birch", "0-1", utc_date="TBC"), record(3, "Ash", "Dale", utc_date="TBC")]
+    ash = dashboard([*undated, record(2, "Ash", "Birch", "1-0"), record(4, "Elm", "Ash")])["Ash"]
+    assert (ash.f2, ash.f1, ash.next_opponent) == ("W", "L", "Elm (A)")
+
+
 def test_faulty_matches_do_not_count(dashboard):
     teams = dashboard(
         [

@@ -15,12 +15,17 @@ from touchline.sources.tables import read_matches, read_table, read_team_games
 PROFILE = "team string, shots_pg double, fouls_pg double, corners_pg double"
 
 
-def test_outcome_model_beats_constant_shares(spark, medium_data, tmp_path):
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "learned")
+
+
+def test_outcome_model_beats_constant_shares(spark, medium_data, output):
     outcomes = "SELECT match_id, kickoff >= '2022-08-01', 1 - sign(home_goals - away_goals) FROM games"
     played = select(medium_data, outcomes)
     held_out = {match_id: actual for match_id, later, actual in played if later}
     shares = np.bincount([actual for _, later, actual in played if not later]) / (len(played) - len(held_out))
-    result = outcome.forecast_outcomes(read_team_games(spark, medium_data), date(2022, 8, 1), str(tmp_path / "model"))
+    result = outcome.forecast_outcomes(read_team_games(spark, medium_data), date(2022, 8, 1), output)
 
     rows = values(result.rows)
     assert [row[:2] for row in rows] == sorted((match_id, "HDA"[actual]) for match_id, actual in held_out.items())
@@ -41,11 +46,11 @@ def test_outcome_features_ignore_the_game_itself_and_games_at_the_same_kickoff(s
     assert features("9-0") == features("0-9") == [(1, 0, 0), (2, 0.125, 0), (3, -0.125, 0.125)]
 
 
-def test_goal_forecast_beats_constant_means(spark, medium_data, tmp_path):
+def test_goal_forecast_beats_constant_means(spark, medium_data, output):
     played = select(medium_data, "SELECT match_id, kickoff >= '2023-01-01', home_goals, away_goals FROM games")
     scheduled = {match_id for (match_id,) in select(medium_data, "SELECT match_id FROM team_fixtures")}
     held_out = {match_id: score for match_id, later, *score in played if later}
-    result = goals.forecast_goals(read_matches(spark, medium_data), date(2023, 1, 1), str(tmp_path))
+    result = goals.forecast_goals(read_matches(spark, medium_data), date(2023, 1, 1), output)
 
     forecasts = keyed(result.rows, "match_id")
     assert {key: row.held_out for key, row in forecasts.items()} == {n: n in held_out for n in {*held_out, *scheduled}}
@@ -55,7 +60,7 @@ def test_goal_forecast_beats_constant_means(spark, medium_data, tmp_path):
     baseline = np.mean((scores - np.mean([score for _, later, *score in played if not later], axis=0)) ** 2)
     assert error < 0.96 * baseline
     assert result.figures == pytest.approx({"squared_error": error, "baseline_squared_error": baseline}, rel=1e-3)
-    assert spark.read.parquet(str(tmp_path)).columns == ["team", "games", "attack", "leakiness"]
+    assert spark.read.parquet(output).columns == ["team", "games", "attack", "leakiness"]
 
 
 def test_goal_forecasts_do_not_depend_on_held_out_results(spark, tmp_path):
@@ -67,13 +72,13 @@ def test_goal_forecasts_do_not_depend_on_held_out_results(spark, tmp_path):
     assert forecasts("9-0") == forecasts("0-9")
 
 
-def test_final_points_model_beats_the_straight_projection(spark, medium_data, tmp_path):
+def test_final_points_model_beats_the_straight_projection(spark, medium_data, output):
     examples = """
         SELECT competition, season, team, count(*), sum(points) FILTER (game_no <= 10)::INT, sum(points)::INT
         FROM team_games ANTI JOIN running_leagues USING (competition, season)
         WHERE season >= 2021 GROUP BY ALL HAVING count(*) > 10
     """
-    result = final_points.forecast_final_points(read_matches(spark, medium_data), 2021, str(tmp_path / "model"))
+    result = final_points.forecast_final_points(read_matches(spark, medium_data), 2021, output)
     rows = values(result.rows)
     assert [row[:6] for row in rows] == sorted(select(medium_data, examples))
     played, early, final, predicted = np.array([row[3:] for row in rows]).T
@@ -101,7 +106,7 @@ def test_models_still_predict_without_any_training_rows(spark, tmp_path):
     assert 30 < points.first().predicted_points < 36
 
 
-def test_styles_are_tight_and_every_row_is_near_its_own_centre(spark, medium_data, tmp_path):
+def test_styles_are_tight_and_every_row_is_near_its_own_centre(spark, medium_data, output):
     profiles = """
         SELECT division, season, team, count(*), avg(counts[1]), avg(counts[2]), avg(counts[3])
         FROM (
@@ -111,7 +116,7 @@ def test_styles_are_tight_and_every_row_is_near_its_own_centre(spark, medium_dat
         )
         WHERE division || team IS NOT NULL AND list_count(counts) = 3 GROUP BY ALL HAVING count(*) >= 5
     """
-    result = styles.cluster_styles(style_profiles(read_table(spark, medium_data, "sheet_rows")), str(tmp_path))
+    result = styles.cluster_styles(style_profiles(read_table(spark, medium_data, "sheet_rows")), output)
     rows = values(result.rows)
     assert [row[:-1] for row in rows] == [pytest.approx(row) for row in sorted(select(medium_data, profiles))]
 
@@ -120,12 +125,12 @@ def test_styles_are_tight_and_every_row_is_near_its_own_centre(spark, medium_dat
     distances = np.array([((scaled - scaled[labels == style].mean(axis=0)) ** 2).sum(axis=1) for style in range(4)])
     assert distances[labels, range(len(rows))].sum() <= 0.45 * (scaled**2).sum()
     assert np.mean(distances.argmin(axis=0) == labels) >= 0.95
-    assert values(spark.read.parquet(str(tmp_path)), "style", "size", *STYLE_RATES) == [
+    assert values(spark.read.parquet(output), "style", "size", *STYLE_RATES) == [
         pytest.approx((style, np.sum(labels == style), *rates[labels == style].mean(axis=0))) for style in range(4)
     ]
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])
-def test_styles_cope_with_fewer_profiles_than_styles(spark, tmp_path, count):
+def test_styles_cope_with_fewer_profiles_than_styles(spark, output, count):
     profiles = table(spark, PROFILE, [(f"Team {n}", float(n), 10.0, 5.0) for n in range(count)])
-    assert list(styles.cluster_styles(profiles, str(tmp_path)).figures["sizes"].values()) == [1] * count
+    assert list(styles.cluster_styles(profiles, output).figures["sizes"].values()) == [1] * count

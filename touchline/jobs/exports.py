@@ -27,22 +27,22 @@ def export_team_results(
     headers = read_sheet_headers(spark, sheets_folder)
     lacking = headers.select("file_path", F.array_join(missing_fields(), " ").alias("missing_fields"))
     rejected = lacking.where(F.col("missing_fields") != "").hint("rebalance")
-    write_csv(rejected, dated_folder(f"{output_folder}/rejected", run_date))
+    write_csv(rejected, dated_folder(f"{output_folder}/rejected", run_date), replace="folder")
 
-    lines = typed(read_sheet_lines(spark, sheets_folder).where("has_all_fields"))
-    snapshot = stored_table(team_results(lines, rules), dated_folder(f"{output_folder}/parquet", run_date))
+    rows = team_results(typed(read_sheet_lines(spark, sheets_folder).where("has_all_fields")), rules)
+    snapshot = stored_table(rows, dated_folder(f"{output_folder}/parquet", run_date), replace="folder")
     # The further keys let the sort split a date or referee that holds a large share of the rows.
     order = map(F.asc_nulls_last, ("match_date", "referee", "division", "team"))
-    write_csv(snapshot.orderBy(*order), dated_folder(f"{output_folder}/csv", run_date))
+    write_csv(snapshot.orderBy(*order), dated_folder(f"{output_folder}/csv", run_date), replace="folder")
     return reported("team results export", snapshot, rows=snapshot.count())
 
 
 def export_fixtures(spark: SparkSession, responses_folder: str, output_folder: str) -> JobResult:
     """Flatten all saved fixture responses into one export, replacing the last. The rest go to ``unreadable``."""
     with cached(read_responses(spark, responses_folder, FIXTURE_PROVIDER)) as responses:
-        export = stored_table(fixture_elements(responses), f"{output_folder}/parquet")
-        write_csv(unusable(responses).hint("rebalance"), f"{output_folder}/unreadable")
-    write_csv(export, f"{output_folder}/csv")
+        export = stored_table(fixture_elements(responses), f"{output_folder}/parquet", replace="folder")
+        write_csv(unusable(responses).hint("rebalance"), f"{output_folder}/unreadable", replace="folder")
+    write_csv(export, f"{output_folder}/csv", replace="folder")
     per_season = counts_by(export, "league_season")
     seasons = sorted(season for season in per_season if season is not None)
     return reported("fixtures export", export, rows=sum(per_season.values()), seasons=seasons)
@@ -61,9 +61,9 @@ def snapshot_results(responses: DataFrame, output_folder: str, run_date: date |
         days = counts_by(lists.select(day_label("fetched_at").alias("run_date")), "run_date")
         written = dict.fromkeys(days, 0) | counts_by(results, "run_date")
         for folder, write in sinks.items():
-            write(results, folder, ["run_date"], keep_other_partitions=True)
+            write(results, folder, ["run_date"], replace="partitions")
             # A day whose lists are all empty has no row that could overwrite its folder.
             for day in (datetime.strptime(day, "%Y%m%d") for day, rows in written.items() if not rows):
-                write(results.limit(0).drop("run_date"), dated_folder(folder, day))
+                write(results.limit(0).drop("run_date"), dated_folder(folder, day), replace="folder")
     stored = responses.sparkSession.read.schema(results.schema).parquet(f"{output_folder}/parquet")
     return reported("result snapshots", stored.select(results.columns), rows_per_date=written)

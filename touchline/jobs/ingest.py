@@ -1,4 +1,7 @@
-"""Loading delivered files and rows into typed tables, with whatever is unfit set aside and explained."""
+"""Loading delivered files and rows into typed tables, with whatever is unfit set aside and explained.
+
+These jobs replace nothing, so each run needs an output folder of its own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

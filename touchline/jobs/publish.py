@@ -57,7 +57,8 @@ def publish_league_reports(
     """
     reports_folder = f"{output_folder}/reports"
     with cached(read_responses(spark, responses_folder, MATCH_PROVIDER)) as responses:
-        write_csv(unusable(responses).hint("rebalance"), dated_folder(f"{output_folder}/passed_over", run_date))
+        passed_over = unusable(responses).hint("rebalance")
+        write_csv(passed_over, dated_folder(f"{output_folder}/passed_over", run_date), replace="folder")
         results = match_elements(fetches.newest(fetches.result_lists(responses), LEAGUE), LEAGUE)
         # The request asked for finished matches, which outweighs an element's own status.
         finished = with_canonical_names(results.withColumn("status", F.lit(rules.finished_statuses[0])), aliases)

@@ -82,7 +82,7 @@ def forecast_final_points(
     """
     examples = materialize(season_features(matches, rules))
     held_out = F.col("season") >= held_out_from
-    train(examples.where(~held_out), rules).write().overwrite().save(model_folder)
+    train(examples.where(~held_out), rules).save(model_folder)
     predictions = predict(PipelineModel.load(model_folder), examples.where(held_out), rules)
     straight = F.col("early_points") * F.col("played") / EARLY_GAMES
     errors = predictions.agg(

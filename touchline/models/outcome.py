@@ -75,7 +75,7 @@ def forecast_outcomes(team_games: DataFrame, held_out_from: date, model_folder:
     """
     features = materialize(game_features(team_games))
     held_out = F.col("kickoff").cast("date") >= held_out_from
-    train(features.where(~held_out)).write().overwrite().save(model_folder)
+    train(features.where(~held_out)).save(model_folder)
     predictions = materialize(predict(PipelineModel.load(model_folder), features.where(held_out)))
 
     seen = counts_by(_with_one_of_each(features.where(~held_out)), "outcome")

@@ -14,8 +14,8 @@ from touchline.rules import LEAGUE, PLAYING_ORDER, STANDARD, TEAM, Rules
 
 
 def newest_first() -> list[Column]:
-    """The reverse of the playing order."""
-    return [F.desc(name) for name in PLAYING_ORDER]
+    """The reverse of the playing order, in which a match without a known kickoff comes last."""
+    return [F.desc_nulls_first(name) for name in PLAYING_ORDER]
 
 
 def _lost() -> Column:

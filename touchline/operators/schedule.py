@@ -27,7 +27,8 @@ CONGESTION_DAYS = 14
 def next_fixtures(matches: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each team's earliest scheduled match in a league, even if its date has passed."""
     upcoming = sides(fixtures(matches, rules)).select(*TEAM, "match_id", "kickoff", "matchday", "venue", "opponent")
-    return first_rows(upcoming, TEAM, PLAYING_ORDER).withColumn("label", fixture_label("opponent", "venue"))
+    earliest = first_rows(upcoming, TEAM, [F.asc_nulls_last(name) for name in PLAYING_ORDER])
+    return earliest.withColumn("label", fixture_label("opponent", "venue"))
 
 
 def schedule_strength(matches: DataFrame, rules: Rules = STANDARD) -> DataFrame:

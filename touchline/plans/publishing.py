@@ -4,17 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs.publish import publish_dashboard, publish_league_reports
+from touchline.jobs.publish import matches_from_responses, publish_dashboard, publish_league_reports
 from touchline.operators.dashboard import standings_as_of
 from touchline.plans.unpack import unpacked_responses
 from touchline.sources.tables import read_listing, read_matches, read_table
 from touchline.storage.scratch import scratch_path
 
 
-def league_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every league's display table, with movement, form, runs, focus record and projections, published as HTML."""
+def _published_dashboard(listing: DataFrame, data_dir: str) -> DataFrame:
+    spark = listing.sparkSession
     return publish_dashboard(
-        read_listing(spark, data_dir),
+        listing,
         read_table(spark, data_dir, "team_aliases"),
         read_table(spark, data_dir, "team_logos"),
         read_table(spark, data_dir, "focus_teams"),
@@ -23,6 +23,17 @@ def league_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     ).rows
 
 
+def league_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every league's display table, with movement, form, runs, focus record and projections, published as HTML."""
+    return _published_dashboard(read_listing(spark, data_dir), data_dir)
+
+
+def response_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full dashboard straight from JSON files: each league's newest lists of finished and scheduled matches."""
+    listing = matches_from_responses(spark, unpacked_responses(spark, data_dir, "match_payloads"))
+    return _published_dashboard(listing, data_dir)
+
+
 def league_html_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's newest saved list of results as a published HTML table, row by row."""
     return publish_league_reports(

@@ -49,7 +49,7 @@ def write_reports(table: DataFrame, folder: str, run_date: date, rows_per_page:
     ).alias("file_path")
     paged = table.withColumn("page", page)
     index = paged.groupBy(*LEAGUE, "page").agg(F.count("*").alias("teams")).select("*", file_path)
-    write_csv(index, dated_folder(folder, run_date))
+    write_csv(index, dated_folder(folder, run_date), replace="folder")
 
     frames = index.select("file_path", F.explode(_opening_and_closing(columns)).alias("section", "body"))
     rows = paged.select(

@@ -1,11 +1,18 @@
-"""Parquet tables and CSV exports. Writing to a folder replaces what an earlier run put there."""
+"""Parquet tables and CSV exports.
+
+Writing to a folder that exists is an error, unless the caller asks to ``replace`` the whole ``"folder"`` or just
+those ``"partitions"`` that the rows fall in.
+"""
 
 from collections.abc import Sequence
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+Replace = Literal["folder", "partitions"] | None
+
 # Quotes are doubled and spaces kept, so that every value comes back from a CSV file as it went in.
 CSV_OPTIONS = {
     "header": "true",
@@ -13,6 +20,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A finished folder is known by its _SUCCESS file, so that is written even where a cluster has turned it off.
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def dated_folder(folder: str, run_date: date) -> str:
@@ -20,30 +29,28 @@ def dated_folder(folder: str, run_date: date) -> str:
     return f"{folder}/run_date={run_date:%Y%m%d}"
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], keep_other_partitions: bool) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str], replace: Replace) -> DataFrameWriter:
     # Rebalancing gives a small partition one file, yet still splits a large one among many tasks.
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+    if replace:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
+    return writer.option(SUCCESS_MARKER_OPTION, "true")
 
 
-def write_table(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, keep_other_partitions: bool = False
-) -> None:
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), replace: Replace = None) -> None:
     """Write rows as Parquet, which keeps their types."""
-    _writer(rows, partition_by, keep_other_partitions).parquet(folder)
+    _writer(rows, partition_by, replace).parquet(folder)
 
 
-def stored_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stored_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), replace: Replace = None) -> DataFrame:
     """`write_table`, and then the table as read back."""
-    write_table(rows, folder, partition_by)
+    write_table(rows, folder, partition_by, replace)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
-def write_csv(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, keep_other_partitions: bool = False
-) -> None:
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), replace: Replace = None) -> None:
     """Write rows as CSV files with a header. Sorted rows stay sorted when the files are taken by name."""
-    _writer(rows, partition_by, keep_other_partitions).options(**CSV_OPTIONS).csv(folder)
+    _writer(rows, partition_by, replace).options(**CSV_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

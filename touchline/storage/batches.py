@@ -6,6 +6,7 @@ job that stops halfway therefore leaves the table as it was, and repeating a bat
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class BatchLog:
     folder: str
     schema: str
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The column names, in their declared order."""
         return StructType.fromDDL(self.schema).names
@@ -35,7 +36,7 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of one batch."""
-        write_table(rows.select(self.columns), f"{self.folder}/batch={batch}")
+        write_table(rows.select(self.columns), f"{self.folder}/batch={batch}", replace="folder")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that were stored before the given batch."""
@@ -115,5 +116,8 @@ class KeyedTable(BatchLog):
         # This batch may yet be redone after a stop. Only the one before it is settled enough for a snapshot.
         settled = batch - 1
         if settled - max(self._newest("snapshot", before=None), 0) >= self.snapshot_every:
-            write_table(self.read(before=batch), f"{self.folder}/snapshot={settled}", self.partition_by)
-        write_table(changes.select(*self.columns, "removed"), f"{self.folder}/batch={batch}", self.partition_by)
+            self._write_folder(f"snapshot={settled}", self.read(before=batch))
+        self._write_folder(f"batch={batch}", changes.select(*self.columns, "removed"))
+
+    def _write_folder(self, name: str, rows: DataFrame) -> None:
+        write_table(rows, f"{self.folder}/{name}", self.partition_by, replace="folder")
