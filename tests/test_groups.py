@@ -24,16 +24,16 @@ def by_loop(rows):
             summed, last = summed + (amount or 0), last if amount is None else amount
 
 
-@pytest.mark.parametrize("in_pieces", [False, True])
+@pytest.mark.parametrize("kind", ["ordinary", "hot"])
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(ROWS)
 @example([])
 @example([("hot", 1, "W")] + [("hot", None, "L")] * 40)
 @example([(None, n, "WDL"[n % 3]) for n in range(9)])
-def test_running_measures_equal_a_loop(spark, in_pieces, drawn):
+def test_running_measures_equal_a_loop(spark, kind, drawn):
     rows, order = [(row_id, *row) for row_id, row in enumerate(drawn)], [F.desc("id")]
     scanned = (
-        Groups(table(spark, SCHEMA, rows), ["key"], in_pieces)
+        Groups(["key"], **{kind: table(spark, SCHEMA, rows)})
         .before(order, summed=total("amount"), last=latest("amount"))
         .through(order, number=total(F.lit(1)), letters=tail("letter", 3))
     )
@@ -46,10 +46,18 @@ def skewed(spark):
 
 
 def test_a_group_is_hot_only_above_the_limit(skewed, limit_groups):
-    assert not Groups.of(skewed, ["key"]).has_hot_group
+    assert Groups.of(skewed, ["key"]).hot is None
     limit_groups(3)
-    assert Groups.of(skewed, ["key"]).has_hot_group
-    assert not Groups.of(skewed.dropna(), ["key"]).has_hot_group
+    assert values(Groups.of(skewed, ["key"]).hot, "key") == [(None,)] * 30
+    assert Groups.of(skewed.dropna(), ["key"]).hot is None
+
+
+def test_estimated_sizes_set_a_hot_group_apart_with_every_one_of_its_rows(spark, limit_groups):
+    limit_groups(20_000)
+    rows = spark.range(150_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 100).otherwise(-1))
+    groups = Groups.of(rows, ["key"])
+    assert values(groups.hot.groupBy("key").count()) == [(-1, 50_000)]
+    assert groups.ordinary.count() == 100_000
 
 
 def test_whole_group_aggregates_treat_null_as_a_key(skewed, either_plan):
@@ -60,7 +68,7 @@ def test_whole_group_aggregates_treat_null_as_a_key(skewed, either_plan):
 def test_a_hot_group_is_numbered_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(30_000).withColumn("key", F.lit("hot"))
-    numbered = Groups(rows, ["key"], has_hot_group=True).numbered("number", ["id"]).rows
+    numbered = Groups(["key"], hot=rows).numbered("number", ["id"]).rows
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("number") == F.col("id") + 1).alias("right"))
     sizes = [row.right for row in tasks.collect()]
     assert sum(sizes) == 30_000

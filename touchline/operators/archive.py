@@ -55,7 +55,7 @@ def numbered_matches(lines: DataFrame) -> DataFrame:
     # A stored serial tells repeated lines apart, so that even a mass of copies can be split among tasks.
     serial = materialize(lines.select(*TIME_ORDER, F.monotonically_increasing_id().alias("serial")))
     order = [*map(F.asc_nulls_last, TIME_ORDER), "serial"]
-    numbered = Groups(serial, keys=[], has_hot_group=True).numbered("match_no", order).rows
+    numbered = Groups(keys=[], hot=serial).numbered("match_no", order).rows
     return numbered.select((F.col("match_no") - 1).alias("match_no"), *TIME_ORDER)
 
 

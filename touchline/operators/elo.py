@@ -69,7 +69,7 @@ def _rated(games: DataFrame, ratings: DataFrame | None) -> DataFrame:
     fitting, oversized = independent_parts(games, ["competition"])
     ratings = _continued(ratings, fitting)
     if oversized is not None:
-        numbered = Groups(oversized, PART, has_hot_group=True).overall(size=F.count("*")).numbered("no", PLAYING_ORDER)
+        numbered = Groups(PART, hot=oversized).overall(size=F.count("*")).numbered("no", PLAYING_ORDER)
         halves = materialize(numbered.rows.select(*games.columns, (F.col("no") * 2 > F.col("size")).alias("later")))
         for later in (False, True):
             ratings = _rated(halves.where(F.col("later") == later).drop("later"), materialize(ratings))

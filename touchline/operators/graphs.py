@@ -16,7 +16,7 @@ from touchline.operators.groups import Groups, split_by_size
 from touchline.operators.names import with_focus_flag
 from touchline.operators.tasks import map_groups, numbered_ends
 from touchline.rules import LEAGUE, TEAM
-from touchline.storage.scratch import iteration_saver, materialize
+from touchline.storage.scratch import iteration_saver, materialize, reusable
 from touchline.storage.sizes import hot_group_rows, max_task_rows
 
 
@@ -76,7 +76,10 @@ def independent_parts(links: DataFrame, scope: Sequence[str]) -> tuple[DataFrame
     that fits as a whole is one part; only the larger ones are searched for separate networks.
     """
     spark = links.sparkSession
-    whole, large = split_by_size(links, scope, hot_group_rows(spark)) if scope else (links.limit(0), materialize(links))
+    if scope:
+        whole, large = split_by_size(reusable(links), scope, hot_group_rows(spark))
+    else:
+        whole, large = links.limit(0), materialize(links)
     whole = whole.withColumn("part", F.lit(""))
     if large is None:
         return whole, None

@@ -1,13 +1,14 @@
 """Ranks and running measures within groups of any size.
 
 A plain window hands each group to one task. That is the best plan for a league of twenty teams, and the worst
-for an open competition that holds a third of all rows. `Groups` measures the largest group first. If it is
-too large, the rows are range-partitioned on the group and its order, which cuts hot groups into consecutive
-pieces. Each piece is scanned on its own, and then takes over one summary row from the pieces before it.
+for an open competition that holds a third of all rows. `Groups` therefore sizes the groups first and sets the hot
+ones apart. Their rows are range-partitioned on the group and its order, which cuts them into consecutive pieces.
+Each piece is scanned on its own, and then takes over one summary row from the pieces before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,9 +19,12 @@ from touchline.storage.scratch import materialize
 from touchline.storage.sizes import hot_group_rows, is_small, shuffle_tasks
 
 Order = Sequence[ColumnOrName]
+Step = Callable[[DataFrame], DataFrame]
 
 # Group sizes are estimated. A group right at a limit is seen this often, which is accurate to about 3%.
 SIGHTINGS_AT_LIMIT = 1000
+# Up to this many keys of large groups are broadcast; beyond it they are joined like any other table.
+MAX_BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -84,60 +88,61 @@ def tail(letter: ColumnOrName, length: int) -> Running:
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by ``keys``. The measuring methods add columns to ``rows`` and keep every row."""
+    """Rows grouped by ``keys``. The measuring methods add columns and keep every row."""
 
-    rows: DataFrame
     keys: Sequence[str]
-    has_hot_group: bool
+    ordinary: DataFrame | None = None
+    hot: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Group rows. Unless the input is small, this runs one job over the key columns to size the groups."""
-        if is_small(rows):
-            return cls(rows, keys, has_hot_group=False)
-        return cls(rows, keys, _keys_above(rows, keys, hot_group_rows(rows.sparkSession)).count() > 0)
+        """Group rows. Unless the input is small, this runs a job over the key columns to find the hot groups."""
+        return cls(keys, *split_by_size(rows, keys, hot_group_rows(rows.sparkSession)))
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply a step that makes no group larger, without sizing the groups again."""
-        return replace(self, rows=step(self.rows))
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return reduce(DataFrame.unionByName, (part for part in (self.ordinary, self.hot) if part is not None))
+
+    def transform(self, step: Step) -> Self:
+        """Apply a row-by-row step or a look-up that makes no group larger."""
+        return self._apply(step, step)
 
     def overall(self, **aggregates: Column) -> Self:
         """Add aggregates over the row's whole group."""
-        if self.has_hot_group:
-            return replace(self, rows=_with_joined_aggregates(self.rows, self.keys, aggregates))
-        window = _by_group(*self.keys)
-        return self.transform(lambda rows: rows.withColumns({n: a.over(window) for n, a in aggregates.items()}))
+        windowed = {name: aggregate.over(_by_group(*self.keys)) for name, aggregate in aggregates.items()}
+        return self._apply(
+            lambda rows: rows.withColumns(windowed), lambda rows: _with_joined_aggregates(rows, self.keys, aggregates)
+        )
 
     def before(self, order: Order, **measures: Running) -> Self:
         """Add measures over the group's rows that come before the row."""
-        return self._scan(order, measures, inclusive=False)
+        windowed = _over_earlier_rows(measures, _by_group(*self.keys).orderBy(*order))
+        return self._apply(
+            lambda rows: rows.withColumns(windowed), lambda rows: _scan_pieces(rows, self.keys, order, measures)
+        )
 
     def through(self, order: Order, **measures: Running) -> Self:
         """Add measures over the group's rows up to and including the row."""
-        return self._scan(order, measures, inclusive=True)
+        earlier = {f"_before_{name}": measure for name, measure in measures.items()}
+        so_far = {name: m.combine(F.col(f"_before_{name}"), m.value) for name, m in measures.items()}
+        return self.before(order, **earlier).transform(lambda rows: rows.withColumns(so_far).drop(*earlier))
 
     def numbered(self, name: str, order: Order) -> Self:
         """Number each group's rows from 1, without gaps."""
         return self.through(order, **{name: total(F.lit(1))})
 
-    def _scan(self, order: Order, measures: Mapping[str, Running], inclusive: bool) -> Self:
-        if self.has_hot_group:
-            rows, values = _scan_pieces(self.rows, self.keys, order, measures)
-        else:
-            rows, values = self.rows, _over_earlier_rows(measures, _by_group(*self.keys).orderBy(*order))
-        if inclusive:
-            values = {name: measure.combine(values[name], measure.value) for name, measure in measures.items()}
-        return replace(self, rows=rows.withColumns(values).drop("_piece", "_carried"))
+    def _apply(self, to_ordinary: Step, to_hot: Step) -> Self:
+        ordinary = None if self.ordinary is None else to_ordinary(self.ordinary)
+        return replace(self, ordinary=ordinary, hot=None if self.hot is None else to_hot(self.hot))
 
 
 def _over_earlier_rows(measures: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
     return {name: measure.over_earlier_rows(measure.value, window) for name, measure in measures.items()}
 
 
-def _scan_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows cut into pieces, and expressions for the measures over all earlier rows of the group."""
+def _scan_pieces(rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]) -> DataFrame:
+    """`Groups.before` for groups that are too large for one window each."""
     # Spark draws range borders at random. Writing the pieces fixes them for both readers and for retried tasks.
     ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
     pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
@@ -149,7 +154,8 @@ def _scan_pieces(
     # Only one group can cross each range border, so there are fewer carries than pieces.
     joined = _join_on_keys(pieces, F.broadcast(carries.dropna(subset="_carried")), [*keys, "_piece"], "left")
     local = _over_earlier_rows(measures, _by_group("_piece", *keys).orderBy(*order))
-    return joined, {name: measure.combine(F.col("_carried")[name], local[name]) for name, measure in measures.items()}
+    earlier = {name: measure.combine(F.col("_carried")[name], local[name]) for name, measure in measures.items()}
+    return joined.withColumns(earlier).drop("_piece", "_carried")
 
 
 def _piece_summaries(
@@ -189,11 +195,14 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     """The rows of the groups with up to about ``limit`` rows, and those of the larger ones, or None if none is."""
     if is_small(rows):
         return rows, None
-    rows = materialize(rows)
-    large = materialize(_keys_above(rows, keys, limit))
-    if large.isEmpty():
+    large_keys = materialize(_keys_above(rows, keys, limit))
+    count = large_keys.count()
+    if count == 0:
         return rows, None
-    return _join_on_keys(rows, large, keys, "left_anti"), materialize(_join_on_keys(rows, large, keys, "left_semi"))
+    if count <= MAX_BROADCAST_KEYS:
+        large_keys = F.broadcast(large_keys)
+    large = materialize(_join_on_keys(rows, large_keys, keys, "left_semi"))
+    return _join_on_keys(rows, large_keys, keys, "left_anti"), large
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:

@@ -89,7 +89,7 @@ def tiebreak_table(team_games: DataFrame) -> DataFrame:
         )
     )
     ranked = with_positions(table, position=("points", "mini_points", "mini_goal_diff", "goal_diff", "goals_for"))
-    counted = Groups.of(ranked, [*LEAGUE, "points"]).overall(level_teams=F.count("*")).rows
+    counted = Groups.of(reusable(ranked), [*LEAGUE, "points"]).overall(level_teams=F.count("*")).rows
     return counted.select(*TEAM, "points", "goal_diff", "level_teams", "mini_points", "mini_goal_diff", "position")
 
 

@@ -8,6 +8,7 @@ from touchline.operators.groups import Groups, first_rows, top_rows
 from touchline.operators.matches import has_final_score, in_complete_leagues, running_leagues, team_games
 from touchline.operators.standings import BY_GOAL_DIFF, totals, with_positions, with_rates
 from touchline.rules import LEAGUE, PLAYING_ORDER, STANDARD, TEAM, Rules
+from touchline.storage.scratch import reusable
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
@@ -63,7 +64,7 @@ def points_by_position(matches: DataFrame, rules: Rules = STANDARD) -> DataFrame
     """The spread of points per game behind each final place, per size of league."""
     final = in_complete_leagues(totals(team_games(matches, rules)), matches, rules)
     ranked = with_positions(final.select(*TEAM, "played", *BY_GOAL_DIFF), position=BY_GOAL_DIFF)
-    sized = Groups.of(ranked, LEAGUE).overall(league_size=F.count("*")).rows
+    sized = Groups.of(reusable(ranked), LEAGUE).overall(league_size=F.count("*")).rows
     rate = F.col("points") / F.col("played")
     # The exact percentile keeps one counter per distinct rate, and a season allows only so many fractions.
     quartiles = F.percentile(rate, list(QUARTILES.values()))
