@@ -1,12 +1,14 @@
 """Stored tables under updates that are late, tied, repeated or interrupted."""
 
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.building import hours_in, matches, record, table, update, updates, values
 from touchline.jobs.stores import MatchHistory, MatchStore, StandingsStore
-from touchline.storage.batches import KeyedTable
+from touchline.storage.batches import BatchLog, KeyedTable
 from touchline.storage.scratch import materialize, scratch_path, scratch_scope, shared_folder
 
 PAIR = "key string, value int"
@@ -27,8 +29,9 @@ def test_keyed_table_replaces_removes_and_remembers(spark, tmp_path):
     assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"snapshot=2", "batch=3"}
 
 
-def test_a_snapshot_never_holds_a_batch_that_may_still_be_redone(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=1)
+@pytest.mark.parametrize("kind", [BatchLog, partial(KeyedTable, keys=["key"])], ids=["log", "keyed"])
+def test_a_snapshot_never_holds_a_batch_that_may_still_be_redone(spark, tmp_path, kind):
+    stored = kind(spark, str(tmp_path), PAIR, snapshot_every=1)
     for batch, key in [(0, "a"), (1, "abandoned"), (1, "b"), (2, "abandoned"), (2, "c")]:
         stored.write(batch, table(spark, PAIR, [(key, batch)]))
     assert values(stored.read()) == [("a", 0), ("b", 1), ("c", 2)]
@@ -54,6 +57,13 @@ def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(
     assert kept.count() == 3
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_the_newest_version_wins_whatever_the_order_of_batches(spark, tmp_path):
     store = MatchStore(spark, str(tmp_path))
     store.load_listing(matches(spark, *(record(n, "Ash", "Birch", "1-0") for n in (1, 2, 3))))

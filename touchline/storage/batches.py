@@ -1,12 +1,15 @@
 """Parquet tables that grow by one folder per batch.
 
-A batch writes only its own folder, ``batch=N``, and counts once Spark has put its success marker there. A
-job that stops halfway therefore leaves the table as it was, and repeating a batch replaces just that batch.
+A batch writes only its own folder, ``batch=N``, and counts once Spark has put its success marker there. A job
+that stops halfway therefore leaves the table as it was, and repeating a batch replaces just that batch. Now and
+then the whole table is saved as ``snapshot=N``, so that readers never have many folders to merge. Superseded
+folders are left for their owner to expire.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import KW_ONLY, dataclass
+from functools import cached_property, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +22,14 @@ from touchline.storage.folders import Folder
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with the declared ``schema``."""
+    """An append-only table with the declared ``schema``. Set ``snapshot_every`` to None to take no snapshots."""
 
     spark: SparkSession
     folder: str
     schema: str
+    _: KW_ONLY
+    partition_by: tuple[str, ...] = ()
+    snapshot_every: int | None = 24
 
     @cached_property
     def columns(self) -> list[str]:
@@ -36,69 +42,70 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of one batch."""
-        write_table(rows.select(self.columns), f"{self.folder}/batch={batch}", replace="folder")
+        self._write_batch(batch, rows.select(self.columns))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that were stored before the given batch."""
-        return self._scan(self._batch_folders(after=-1, before=before), self.schema)
+        return self._scan(self._current_folders(before), self.schema)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._scan([f"batch={batch}"], self.schema)
 
-    def _numbers(self, kind: str) -> list[int]:
-        names = (name.partition("=") for name in Folder(self.spark, self.folder).children())
-        return sorted(int(number) for prefix, _, number in names if prefix == kind)
-
     def _newest(self, kind: str, before: int | None) -> int:
+        """The number of the last complete batch or snapshot; -1 if there is none."""
         folder = Folder(self.spark, self.folder)
-        numbers = (n for n in reversed(self._numbers(kind)) if before is None or n < before)
-        return next((n for n in numbers if folder.holds(f"{kind}={n}/_SUCCESS")), -1)
+        numbers = (int(name.partition("=")[2]) for name in folder.children() if name.startswith(f"{kind}="))
+        candidates = sorted((number for number in numbers if before is None or number < before), reverse=True)
+        return next((number for number in candidates if folder.holds(f"{kind}={number}/_SUCCESS")), -1)
 
-    def _batch_folders(self, after: int, before: int | None) -> list[str]:
-        return [f"batch={number}" for number in range(after + 1, self._newest("batch", before) + 1)]
+    def _current_folders(self, before: int | None) -> list[str]:
+        snapshot = self._newest("snapshot", before)
+        batches = [f"batch={number}" for number in range(snapshot + 1, self._newest("batch", before) + 1)]
+        return batches if snapshot < 0 else [f"snapshot={snapshot}", *batches]
 
     def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
         fields = StructType.fromDDL(schema)
         if not names:
             return self.spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
         reader = self.spark.read.schema(fields).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/{name}" for name in names)).select(fields.names)
+        by_kind = (group for _, group in groupby(names, key=lambda name: name.partition("=")[0]))
+        scans = (reader.parquet(*(f"{self.folder}/{name}" for name in group)).select(fields.names) for group in by_kind)
+        return reduce(DataFrame.unionByName, scans)
+
+    def _write_batch(self, batch: int, rows: DataFrame) -> None:
+        # This batch may yet be redone after a stop. Only the one before it is settled enough for a snapshot.
+        settled = batch - 1
+        if self.snapshot_every and settled - max(self._newest("snapshot", before=None), 0) >= self.snapshot_every:
+            write_table(self.read(batch), f"{self.folder}/snapshot={settled}", self.partition_by, replace="folder")
+        write_table(rows, f"{self.folder}/batch={batch}", self.partition_by, replace="folder")
 
 
 @dataclass(frozen=True)
 class KeyedTable(BatchLog):
-    """A table with one row per key, in which a later batch replaces or removes earlier rows.
-
-    A batch costs as much as its changes. Every ``snapshot_every`` batches the whole table is saved again, so
-    that a reader never merges more folders than that. Superseded folders are left for their owner to expire.
-    """
+    """A table with one row per key, in which a later batch replaces or removes earlier rows."""
 
     keys: list[str]
-    partition_by: tuple[str, ...] = ()
-    snapshot_every: int = 24
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Insert rows, replacing those with the same keys."""
-        self._write_changes(batch, rows.withColumn("removed", F.lit(False)))
+        self._write_batch(batch, rows.select(*self.columns, F.lit(False).alias("removed")))
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of the stored rows ``old``. Only the differences are written."""
         was, now = (
-            rows.select(*self.keys, F.struct(*self.columns).alias(name))
-            for name, rows in (("was", old), ("now", new))
+            rows.select(*self.keys, F.struct(*self.columns).alias(name)) for name, rows in (("was", old), ("now", new))
         )
-        values = [f"now.{name}" for name in self.columns if name not in self.keys]
+        values = [name if name in self.keys else f"now.{name}" for name in self.columns]
         changed = now.join(was, self.keys, "full").where(~F.col("now").eqNullSafe(F.col("was")))
-        self._write_changes(batch, changed.select(*self.keys, *values, F.isnull("now").alias("removed")))
+        self._write_batch(batch, changed.select(*values, F.isnull("now").alias("removed")))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before the given batch.
 
         ``matching`` holds some or all key columns. It narrows the table before the batches are merged.
         """
-        snapshot = self._newest("snapshot", before)
-        names = ([f"snapshot={snapshot}"] if snapshot >= 0 else []) + self._batch_folders(snapshot, before)
+        names = self._current_folders(before)
 
         def scan(part: Sequence[str], schema: str) -> DataFrame:
             rows = self._scan(part, schema)
@@ -111,13 +118,3 @@ class KeyedTable(BatchLog):
         standing = first_rows(changes, self.keys, [F.desc("batch")]).where(~F.col("removed"))
         untouched = base.join(changes, self.keys, "left_anti")
         return untouched.select(self.columns).unionByName(standing.select(self.columns))
-
-    def _write_changes(self, batch: int, changes: DataFrame) -> None:
-        # This batch may yet be redone after a stop. Only the one before it is settled enough for a snapshot.
-        settled = batch - 1
-        if settled - max(self._newest("snapshot", before=None), 0) >= self.snapshot_every:
-            self._write_folder(f"snapshot={settled}", self.read(before=batch))
-        self._write_folder(f"batch={batch}", changes.select(*self.columns, "removed"))
-
-    def _write_folder(self, name: str, rows: DataFrame) -> None:
-        write_table(rows, f"{self.folder}/{name}", self.partition_by, replace="folder")
