@@ -33,7 +33,7 @@ MATCH_VERDICTS = {
     "{}": "no_array",
     '{"matches": null, "errorCode": null}': "no_array",
     '{"matches": []}': "empty",
-    '{"matches": [null, {}], "complete": false, "results": {"count": 2}}': "ok",
+    '{"matches": [null, {}], "complete": false, "results": {"count": 2}, "errors": 0}': "ok",
     json.dumps(json.loads(ONE_MATCH), indent=2) + "\n": "ok",
 }
 FIXTURE_VERDICTS = {

@@ -76,7 +76,7 @@ def test_the_listed_score_raises_no_alert_against_an_older_delivery(spark, folde
     assert values(deliver(job, update(1, -1, record(1, "Ash", "Birch", "5-5")))) == []
 
 
-def test_a_result_is_overdue_until_one_within_three_hours_is_known(spark, folder, deliver):
+def test_a_result_is_overdue_until_one_within_three_hours_is_known(spark, folder, deliver, either_plan):
     def after(*rows):
         return values(deliver(OverdueResults(spark, folder), *rows), "duration_seconds", "overdue")
 

@@ -85,7 +85,7 @@ class PerMatchView:
         unseen = versions.select(self._versions.columns).distinct().join(known, "update_id", "left_anti")
         self._versions.write(batch, unseen)
         added = self._versions.read_batch(batch)
-        touched = added.select("match_id")
+        touched = added.select("match_id").distinct()
         with scratch_scope(self._view.spark):
             revised = self._compute(known.join(touched, "match_id", "left_semi").unionByName(added))
             self._view.replace(batch, self._view.read(before=batch, matching=touched), revised)

@@ -27,7 +27,8 @@ def _by_team(rows: DataFrame, focus_teams: DataFrame) -> Groups:
 
 def dashboard_measures(matches: DataFrame, focus_teams: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Everything that the dashboard shows, as numbers and nulls: one row per league and team with games."""
-    history = standings.with_last_matchday(form.with_recency(_by_team(team_games(matches, rules), focus_teams)))
+    teams = _by_team(team_games(matches, rules), focus_teams)
+    history = standings.with_last_matchday(form.with_recency(teams))
     table = history.rows.groupBy(TEAM).agg(
         *standings.total_measures(),
         *standings.venue_measures(),

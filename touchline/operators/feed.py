@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import hour_start, seconds_between
+from touchline.operators.groups import Groups
 from touchline.operators.matches import is_finished
 from touchline.rules import STANDARD, Rules
 
@@ -41,14 +42,14 @@ def hourly_health(updates: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def match_durations(updates: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each match's first sign of play and the result that followed it in time; ``overdue`` if none did."""
-    playing = updates.where(F.col("status") == "IN_PLAY")
-    starts = playing.groupBy("match_id").agg(F.min("last_updated").alias("started_at"))
-    whistles = updates.where(is_finished(rules)).select("match_id", "last_updated").distinct()
-    in_time = F.col("last_updated").between(F.col("started_at"), F.col("started_at") + _hours(RESULT_DUE_HOURS))
+    moment, start = F.col("last_updated"), F.col("started_at")
+    matches = Groups.of(updates.select("match_id", "status", moment), ["match_id"])
+    events = matches.overall(started_at=F.min(F.when(F.col("status") == "IN_PLAY", moment))).rows
+    timely_result = is_finished(rules) & moment.between(start, start + _hours(RESULT_DUE_HOURS))
     paired = (
-        starts.join(whistles, "match_id", "left")
-        .groupBy("match_id", "started_at")
-        .agg(F.min(F.when(in_time, F.col("last_updated"))).alias("finished_at"))
+        events.where(start.isNotNull())
+        .groupBy("match_id", start)
+        .agg(F.min(F.when(timely_result, moment)).alias("finished_at"))
     )
     return paired.withColumns(
         {"duration_seconds": seconds_between("started_at", "finished_at"), "overdue": F.isnull("finished_at")}

@@ -36,6 +36,7 @@ def focus_measures(rules: Rules = STANDARD, *, focus_goals_first: bool = False)
         age = F.when(met & (F.col("venue") == venue), F.col("recency"))
         return scoreline(*(F.max_by(name, age) for name in goals))
 
+    # The rows are the other team's: it is away when the focus team hosts, and concedes what that scores.
     focus_first = ("goals_against", "goals_for")
     away_order = focus_first if focus_goals_first else reversed(focus_first)
     return [

@@ -80,7 +80,8 @@ def parse(payloads: DataFrame, provider: Provider) -> DataFrame:
 
     ``elements`` is null unless the body is a complete JSON object that holds the provider's array.
     """
-    fields = f"{provider.array_field} array<struct<{provider.element}>>, errorCode string, errors array<string>"
+    # The two signs of a refusal are read as raw JSON text, so that no type of theirs can spoil a sound body.
+    fields = f"{provider.array_field} array<struct<{provider.element}>>, errorCode string, errors string"
     document = F.col("document")
     elements = document[provider.array_field]
     stated_count = F.array_size(elements)
@@ -90,7 +91,7 @@ def parse(payloads: DataFrame, provider: Provider) -> DataFrame:
     verdict = (
         F.when(~F.col("has_body"), "no_body")
         .when(document.isNull(), "not_json")
-        .when(document["errorCode"].isNotNull() | (F.array_size(document["errors"]) > 0), "refused")
+        .when(document["errorCode"].isNotNull() | (F.json_array_length(document["errors"]) > 0), "refused")
         .when(elements.isNull(), "no_array")
         .when(~stated_count.eqNullSafe(F.array_size(elements)), "count_mismatch")
         .when(F.array_size(elements) == 0, "empty")

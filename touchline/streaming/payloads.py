@@ -38,7 +38,7 @@ class PayloadIngest(BatchwiseJob):
         self._set_aside(rows)
         listed = match_elements(rows, [*LEAGUE, "payload_id", "fetched_at"]).dropna(subset="match_id")
         sightings = listed.withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")})
-        stored = self._matches.read(before=batch, matching=sightings.select(MATCH_KEY))
+        stored = self._matches.read(before=batch, matching=sightings.select(MATCH_KEY).distinct())
         by_match = stored.unionByName(sightings.select(stored.columns)).groupBy(MATCH_KEY)
         latest = by_match.agg(
             F.min("first_seen").alias("first_seen"), F.max(F.struct(*SIGHTING_ORDER, *MATCH_DETAILS)).alias("last")
