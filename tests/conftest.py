@@ -12,8 +12,9 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """A local session that, like a cluster, gives a failed task a second attempt."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -3,7 +3,9 @@
 import re
 from datetime import date
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from tests.building import match_body, matches, payload, record, table, values
@@ -83,6 +85,21 @@ def test_saved_responses_give_the_dashboard_each_match_in_its_newest_state(spark
     assert values(listing, "match_id", "status") == [(1, "FINISHED"), (2, "SCHEDULED")]
 
 
+def test_a_task_that_dies_halfway_leaves_only_whole_files_after_its_retry(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    line = "x" * 100_000 + "\n"
+
+    def parts_then_failure(_):
+        for part in range(90):
+            if part == 80 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("the executor is lost")
+            yield pa.record_batch({"file_path": [f"{part // 30}.html"], "body": [line]})
+
+    files = spark.range(1, numPartitions=1).mapInArrow(parts_then_failure, "file_path string, body string")
+    assert write_files(files, str(tmp_path)) == 3
+    assert reports_in(tmp_path) == {f"{number}.html": line * 30 for number in range(3)}
+
+
 @pytest.mark.parametrize("file_path", ["../outside.csv", "/absolute.csv", "9900/_hidden.csv"])
 def test_a_path_from_the_data_cannot_escape_or_hide(spark, tmp_path, file_path):
     with pytest.raises(PythonException, match="outside the folder or be hidden"):
