@@ -12,63 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.components import connected_parts
 from touchline.operators.groups import Groups, split_by_size
 from touchline.operators.names import with_focus_flag
-from touchline.operators.tasks import map_groups, numbered_ends
+from touchline.operators.tasks import map_groups
 from touchline.rules import LEAGUE, TEAM
 from touchline.storage.scratch import iteration_saver, materialize, reusable
 from touchline.storage.sizes import hot_group_rows, max_task_rows
 
 
-def _merge_linked_names(links: pa.Table) -> dict[str, pa.Array]:
-    """Union-find: one leader for all the names that are linked to each other."""
-    names, teams, opponents = numbered_ends(links, "team", "opponent")
-    parent = list(range(len(names)))
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for team, opponent in zip(teams.tolist(), opponents.tolist(), strict=True):
-        parent[root(team)] = root(opponent)
-    return {"team": names, "part": names.take([root(node) for node in range(len(names))])}
-
-
-def _relabelled(rows: DataFrame, name: str, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
-    mapping = leaders.select(*scope, F.col("team").alias(name), F.col("part").alias("leader"))
-    return rows.join(mapping, [*scope, name], "left").withColumn(name, F.coalesce("leader", name)).drop("leader")
-
-
-def connected_parts(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each ``team`` with a ``part``, a label shared by exactly the teams that it is connected to.
-
-    Links must be given in both directions. In each pass every team merges into the neighbour with the lowest
-    hash (randomised contraction: Bögeholz, Brand and Todor, 2020). The network shrinks by a constant factor
-    each time, however long its chains are, and the last few links are resolved in one task.
-    """
-    links = links.select(*scope, "team", "opponent")
-    merges = []
-    for seed in count():
-        candidates = [
-            F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("name"))
-            for name in ("team", "opponent")
-        ]
-        leaders = materialize(links.groupBy(*scope, "team").agg(F.min(F.least(*candidates))["name"].alias("part")))
-        merges.append(leaders)
-        merged = _relabelled(_relabelled(links, "team", leaders, scope), "opponent", leaders, scope)
-        links = materialize(merged.where(F.col("team") != F.col("opponent")).distinct())
-        if links.count() <= max_task_rows(links.sparkSession):
-            break
-
-    remainder = links.withColumn("remainder", F.lit(True))
-    parts = map_groups(remainder, [*scope, "remainder"], _merge_linked_names, "team string, part string")
-    for leaders in reversed(merges):
-        parts = _relabelled(leaders, "part", parts, scope)
-    return parts.select(*scope, "team", "part")
-
-
 def independent_parts(links: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Label links with a ``part`` such that no team has links in two parts of its scope.
 
@@ -84,7 +36,7 @@ def independent_parts(links: DataFrame, scope: Sequence[str]) -> tuple[DataFrame
     if large is None:
         return whole, None
     reverse = large.withColumns({"team": F.col("opponent"), "opponent": F.col("team")})
-    labelled = large.join(connected_parts(large.unionByName(reverse), scope), [*scope, "team"])
+    labelled = large.join(connected_parts(large.unionByName(reverse), "team", "opponent", scope), [*scope, "team"])
     fitting, oversized = split_by_size(labelled, [*scope, "part"], max_task_rows(spark))
     return whole.unionByName(fitting), oversized
 
@@ -92,7 +44,8 @@ def independent_parts(links: DataFrame, scope: Sequence[str]) -> tuple[DataFrame
 def team_groups(team_games: DataFrame) -> DataFrame:
     """Each team with the group of all teams that chains of games link it to, named after the first of them."""
     links = materialize(team_games.groupBy("team", "opponent").agg(F.count_if(F.col("venue") == "H").alias("hosted")))
-    teams = links.groupBy("team").agg(F.sum("hosted").alias("hosted")).join(connected_parts(links), "team")
+    parts = connected_parts(links, "team", "opponent")
+    teams = links.groupBy("team").agg(F.sum("hosted").alias("hosted")).join(parts, "team")
     groups = Groups.of(teams, ["part"]).overall(
         group_name=F.min("team"), group_teams=F.count("*"), group_games=F.sum("hosted")
     )

@@ -152,7 +152,7 @@ def _scan_pieces(rows: DataFrame, keys: Sequence[str], order: Order, measures: M
         *keys, "_piece", F.when(F.row_number().over(across_pieces) > 1, F.struct(*carried)).alias("_carried")
     )
     # Only one group can cross each range border, so there are fewer carries than pieces.
-    joined = _join_on_keys(pieces, F.broadcast(carries.dropna(subset="_carried")), [*keys, "_piece"], "left")
+    joined = join_on_keys(pieces, F.broadcast(carries.dropna(subset="_carried")), [*keys, "_piece"], "left")
     local = _over_earlier_rows(measures, _by_group("_piece", *keys).orderBy(*order))
     earlier = {name: measure.combine(F.col("_carried")[name], local[name]) for name, measure in measures.items()}
     return joined.withColumns(earlier).drop("_piece", "_carried")
@@ -174,7 +174,7 @@ def _piece_summaries(
 def _with_joined_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Aggregate each group and join the result back. Adaptive execution splits the hot keys of that join."""
     summary = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return _join_on_keys(rows, summary, keys, "left")
+    return join_on_keys(rows, summary, keys, "left")
 
 
 def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -184,16 +184,21 @@ def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return sightings.where(F.col("_sightings") > limit * share).select(*keys)
 
 
-def _join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join the way rows are grouped: a null key equals a null key."""
     renamed = {key: f"_other_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups with up to about ``limit`` rows, and those of the larger ones, or None if none is."""
-    if is_small(rows):
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, *, always: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with up to about ``limit`` rows, and those of the larger ones, or None if none is.
+
+    The groups of a small input are not sized, unless its rows are so costly that this must ``always`` be done.
+    """
+    if not always and is_small(rows):
         return rows, None
     large_keys = materialize(_keys_above(rows, keys, limit))
     count = large_keys.count()
@@ -201,8 +206,8 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
         return rows, None
     if count <= MAX_BROADCAST_KEYS:
         large_keys = F.broadcast(large_keys)
-    large = materialize(_join_on_keys(rows, large_keys, keys, "left_semi"))
-    return _join_on_keys(rows, large_keys, keys, "left_anti"), large
+    large = materialize(join_on_keys(rows, large_keys, keys, "left_semi"))
+    return join_on_keys(rows, large_keys, keys, "left_anti"), large
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for. They give the same results in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +38,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the jobs that are started inside the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -14,10 +14,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import temporary_setting
 from touchline.storage.folders import OwnFolder
 from touchline.storage.sizes import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,7 +59,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _saved(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
+    # Once the table is written, nothing reads the shuffles behind it, so they need not wait for garbage collection.
+    with temporary_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
