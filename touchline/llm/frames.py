@@ -1,4 +1,4 @@
-"""What the corpus operators share on the Spark side: telling rows apart, and running batch functions in tasks."""
+"""Running functions of Arrow batches in tasks, with bounded memory."""
 
 from collections.abc import Callable, Iterator
 
@@ -10,19 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import byte_lengths, chunks
-from touchline.llm.words import text_or_empty
 from touchline.operators.tasks import shipped
+from touchline.storage.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
 # A task works on about this much text at a time, which bounds its memory and keeps its arrays in the CPU's cache.
 CHUNK_BYTES = 1 << 20
 SUM_BLOCK = 4096
+# Narrow look-up tables of up to this many rows are broadcast, which spares the texts a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
-def content_key() -> Column:
-    """Sixteen bytes that are equal for rows with the same ``doc_id`` and ``text``. Never null."""
-    return F.unhex(F.md5(F.concat_ws(":", F.sha2(text_or_empty(), 256), F.col("doc_id").cast("string"))))
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """A few short columns to join texts with: broadcast if they are counted as few, and shuffled otherwise."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
 def text_function(function: Callable[..., pa.Array], returns: str, limit: int = CHUNK_BYTES) -> Callable[..., Column]:

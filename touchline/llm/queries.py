@@ -3,14 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.columns import text_or_empty
+from touchline.llm.decontamination import Decontaminator
+from touchline.llm.language_id import fit_language_identifier, identify_languages
+from touchline.llm.language_model import fit_language_model
+from touchline.llm.mixing import Recipe, plan_mixture
+from touchline.llm.quality import judge_quality
 from touchline.llm.repeats import remove_repeats
 from touchline.llm.sharding import shard_manifest, shard_of
 from touchline.llm.simhash import near_duplicate_groups
-from touchline.llm.words import text_or_empty
+from touchline.llm.toxicity import fit_toxicity, score_toxicity
+from touchline.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, listed_rule, mine_url_rules
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 REPEAT_BYTES = 200
 SHARDS = 16
+TOXIC_FROM = 0.5
+RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
+URL_LIST = (
+    ListedRule(ALLOW, "org"),
+    ListedRule(BLOCK, "example.org", "/es/"),
+    ListedRule(BLOCK, "example.org", "/en/1"),
+    ListedRule(ALLOW, "com", "/fr/"),
+    ListedRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -23,11 +39,43 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a hidden Markov model, and under token counts, of nine tenths of them."""
+    documents, held_out = read_corpus_table(spark, data_dir), _in_fold(10, 0)
+    model = fit_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: that of the list, or else of the rules mined from the URLs that the list labels."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    labelled = pages.select("url", listed_rule(URL_LIST)["verdict"].alias("verdict"))
+    return judge_urls(pages, URL_LIST, mine_url_rules(labelled))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near duplicates."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether it passes the base rules and the cutoffs certified for its language."""
+    judged = judge_quality(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    return judged.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
+        F.array_join("failed_rules", ", ").alias("failed_rules"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the scheduled mix takes from each document, beside its source's size and target."""
+    usage = plan_mixture(read_corpus_table(spark, data_dir), RECIPE).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated passages are removed, and a digest of what it keeps."""
     return remove_repeats(read_corpus_table(spark, data_dir), REPEAT_BYTES).select(
@@ -39,6 +87,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as decoded by classifiers that have learned from three quarters of them."""
+    documents, held_out = read_corpus_table(spark, data_dir), _in_fold(4, 2)
+    languages = identify_languages(documents, fit_language_identifier(documents.where(~held_out)))
+    return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item that occurs in it, as it is or with a few words edited."""
+    return Decontaminator(read_corpus_table(spark, data_dir, "benchmark")).leaks(read_corpus_table(spark, data_dir))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, checksum, shard and slot, and the shard that it would have if one were appended."""
     entries = read_corpus_table(spark, data_dir).select(
@@ -48,3 +108,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     return shard_manifest(entries, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic and its number of toxic passages, learned from four fifths of the labels."""
+    documents, held_out = read_corpus_table(spark, data_dir), _in_fold(5, 0)
+    model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )

@@ -32,8 +32,8 @@ from touchline.llm.arrays import (
     records,
     whole_groups,
 )
-from touchline.llm.frames import Batches, content_key, map_batches, text_chunks
-from touchline.llm.words import text_or_empty
+from touchline.llm.columns import content_key, text_or_empty
+from touchline.llm.frames import Batches, map_batches, text_chunks
 from touchline.operators.groups import split_by_size
 from touchline.storage.scratch import materialize
 

@@ -21,8 +21,9 @@ from xxhash import xxh64_intdigest
 
 from touchline.functions.columns import ColumnOrName
 from touchline.llm.arrays import bounds_of, changes, ranges, whole_groups
-from touchline.llm.frames import Batches, content_key, map_batches, text_function
-from touchline.llm.words import Words, text_or_empty
+from touchline.llm.columns import content_key, text_or_empty
+from touchline.llm.frames import Batches, map_batches, text_function
+from touchline.llm.words import Words
 from touchline.operators.components import connected_parts
 from touchline.operators.groups import first_rows, split_by_size
 from touchline.storage.scratch import materialize

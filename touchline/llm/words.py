@@ -1,4 +1,4 @@
-"""Splitting texts into words, as Spark columns and inside tasks."""
+"""Splitting a batch of texts into words inside a task."""
 
 import string
 from dataclasses import dataclass
@@ -7,34 +7,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from touchline.functions.columns import ColumnOrName, column
 from touchline.llm.arrays import GOLDEN, binary_rows, bounds_of, flat_bytes, numbers_at_each_byte, ranges, scrambled
 
-WORD = r"[^\x20\x09-\x0D]+"
 SPACE = ord(" ")
 ASCII_SIGNS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 OTHER_SIGNS = r"[^\pL\pM\pN\x00-\x7F]"
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def text_or_empty(text: ColumnOrName = "text") -> Column:
-    """A text, with the empty one in place of null."""
-    return F.coalesce(column(text), F.lit(""))
-
-
-def words_of(text: ColumnOrName = "text") -> Column:
-    """The array of everything that stands between ASCII white space."""
-    return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
-
-
-def ascii_lower(text: Column) -> Column:
-    """A text with A to Z, and nothing else, in lower case."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of several texts.
@@ -49,12 +30,12 @@ class Words:
 
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> Self:
-        """The words of `words_of`, with A to Z in lower case."""
+        """Everything that stands between ASCII white space, with A to Z in lower case."""
         return cls._split(texts, string.whitespace)
 
     @classmethod
     def folded(cls, texts: pa.Array) -> Self:
-        """Runs of letters and digits of any script, without regard to case. The texts must be valid UTF-8."""
+        """Runs of letters and digits of any script, without regard to case. Pass the texts through `valid_text`."""
         lower = pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), "ς", "σ")
         return cls._split(pc.replace_substring_regex(lower, OTHER_SIGNS, " "), ASCII_SIGNS)
 
