@@ -13,7 +13,7 @@ from touchline.operators.graphs import independent_parts
 from touchline.operators.groups import Groups
 from touchline.operators.tasks import map_groups
 from touchline.rules import PLAYING_ORDER
-from touchline.storage.scratch import materialize
+from touchline.storage.scratch import materialize, stored_keys
 
 START_RATING = 1500.0
 POINTS_AT_STAKE = 20.0
@@ -71,8 +71,13 @@ def _rated(games: DataFrame, ratings: DataFrame | None) -> DataFrame:
     if oversized is not None:
         numbered = Groups(PART, hot=oversized).overall(size=F.count("*")).numbered("no", PLAYING_ORDER)
         halves = materialize(numbered.rows.select(*games.columns, (F.col("no") * 2 > F.col("size")).alias("later")))
+        # Only the teams of these networks are carried through their halves; all others are set aside until the end.
+        teams = stored_keys(halves.withColumn("team", F.explode(F.array("team", "opponent"))), RATED_TEAM)
+        ratings = materialize(ratings)
+        carried = ratings.join(teams, RATED_TEAM, "left_semi")
         for later in (False, True):
-            ratings = _rated(halves.where(F.col("later") == later).drop("later"), materialize(ratings))
+            carried = _rated(halves.where(F.col("later") == later).drop("later"), materialize(carried))
+        ratings = ratings.join(teams, RATED_TEAM, "left_anti").unionByName(carried)
     return ratings
 
 

@@ -17,7 +17,7 @@ from touchline.operators.groups import Groups, split_by_size
 from touchline.operators.names import with_focus_flag
 from touchline.operators.tasks import map_groups
 from touchline.rules import LEAGUE, TEAM
-from touchline.storage.scratch import iteration_saver, materialize, reusable
+from touchline.storage.scratch import iteration_saver, materialize, reusable, stored_keys
 from touchline.storage.sizes import hot_group_rows, max_task_rows
 
 
@@ -142,7 +142,7 @@ def win_chains(team_games: DataFrame, focus_teams: DataFrame) -> DataFrame:
     """
     pairs = team_games.groupBy(*TEAM, "opponent").agg(F.bool_or(F.col("result") == "W").alias("beat"))
     links = materialize(with_focus_flag(pairs, focus_teams, "team"))
-    covered = links.where("team_is_focus").select(LEAGUE).distinct()
+    covered = stored_keys(links.where("team_is_focus"), LEAGUE)
     links = links.join(covered, LEAGUE, "left_semi")
     fitting, oversized = split_by_size(links, LEAGUE, hot_group_rows(links.sparkSession))
     chains = map_groups(fitting, LEAGUE, _search_league, "team string, chain_length int, beaten_by string")

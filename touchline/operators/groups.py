@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, column
 from touchline.storage.scratch import materialize
-from touchline.storage.sizes import hot_group_rows, is_small, shuffle_tasks
+from touchline.storage.sizes import hot_group_rows, is_small, is_stored, shuffle_tasks
 
 Order = Sequence[ColumnOrName]
 Step = Callable[[DataFrame], DataFrame]
@@ -88,11 +88,15 @@ def tail(letter: ColumnOrName, length: int) -> Running:
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by ``keys``. The measuring methods add columns and keep every row."""
+    """Rows grouped by ``keys``. The measuring methods add columns and keep every row.
+
+    Once the ``hot`` rows have been cut into pieces, ``cut_by`` holds the order, and further measures in it reuse them.
+    """
 
     keys: Sequence[str]
     ordinary: DataFrame | None = None
     hot: DataFrame | None = None
+    cut_by: str | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -102,11 +106,12 @@ class Groups:
     @property
     def rows(self) -> DataFrame:
         """The rows of all groups."""
-        return reduce(DataFrame.unionByName, (part for part in (self.ordinary, self.hot) if part is not None))
+        parts = (part.drop("_piece") for part in (self.ordinary, self.hot) if part is not None)
+        return reduce(DataFrame.unionByName, parts)
 
     def transform(self, step: Step) -> Self:
         """Apply a row-by-row step or a look-up that makes no group larger."""
-        return self._apply(step, step)
+        return replace(self._apply(step, lambda rows: step(rows.drop("_piece"))), cut_by=None)
 
     def overall(self, **aggregates: Column) -> Self:
         """Add aggregates over the row's whole group."""
@@ -118,15 +123,23 @@ class Groups:
     def before(self, order: Order, **measures: Running) -> Self:
         """Add measures over the group's rows that come before the row."""
         windowed = _over_earlier_rows(measures, _by_group(*self.keys).orderBy(*order))
-        return self._apply(
-            lambda rows: rows.withColumns(windowed), lambda rows: _scan_pieces(rows, self.keys, order, measures)
-        )
+        cut_by = repr(list(order))
+
+        def scan(rows: DataFrame) -> DataFrame:
+            pieces = rows if cut_by == self.cut_by else _cut_into_pieces(rows, self.keys, order)
+            return _scan_pieces(pieces, self.keys, order, measures)
+
+        return replace(self._apply(lambda rows: rows.withColumns(windowed), scan), cut_by=cut_by)
 
     def through(self, order: Order, **measures: Running) -> Self:
         """Add measures over the group's rows up to and including the row."""
         earlier = {f"_before_{name}": measure for name, measure in measures.items()}
         so_far = {name: m.combine(F.col(f"_before_{name}"), m.value) for name, m in measures.items()}
-        return self.before(order, **earlier).transform(lambda rows: rows.withColumns(so_far).drop(*earlier))
+
+        def with_own_row(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(so_far).drop(*earlier)
+
+        return self.before(order, **earlier)._apply(with_own_row, with_own_row)
 
     def numbered(self, name: str, order: Order) -> Self:
         """Number each group's rows from 1, without gaps."""
@@ -141,11 +154,14 @@ def _over_earlier_rows(measures: Mapping[str, Running], window: WindowSpec) -> d
     return {name: measure.over_earlier_rows(measure.value, window) for name, measure in measures.items()}
 
 
-def _scan_pieces(rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]) -> DataFrame:
+def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    # Spark draws range borders at random. Writing the pieces fixes them for all readers and for retried tasks.
+    ranges = rows.drop("_piece").repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
+    return materialize(ranges.withColumn("_piece", F.spark_partition_id()))
+
+
+def _scan_pieces(pieces: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]) -> DataFrame:
     """`Groups.before` for groups that are too large for one window each."""
-    # Spark draws range borders at random. Writing the pieces fixes them for both readers and for retried tasks.
-    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
-    pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
     across_pieces = _by_group(*keys).orderBy("_piece")
     carried = [m.over_earlier_rows(F.col(name), across_pieces).alias(name) for name, m in measures.items()]
     carries = _piece_summaries(pieces, keys, order, measures).select(
@@ -155,7 +171,7 @@ def _scan_pieces(rows: DataFrame, keys: Sequence[str], order: Order, measures: M
     joined = join_on_keys(pieces, F.broadcast(carries.dropna(subset="_carried")), [*keys, "_piece"], "left")
     local = _over_earlier_rows(measures, _by_group("_piece", *keys).orderBy(*order))
     earlier = {name: measure.combine(F.col("_carried")[name], local[name]) for name, measure in measures.items()}
-    return joined.withColumns(earlier).drop("_piece", "_carried")
+    return joined.withColumns(earlier).drop("_carried")
 
 
 def _piece_summaries(
@@ -174,7 +190,7 @@ def _piece_summaries(
 def _with_joined_aggregates(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Aggregate each group and join the result back. Adaptive execution splits the hot keys of that join."""
     summary = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return join_on_keys(rows, summary, keys, "left")
+    return join_on_keys(rows, materialize(summary), keys, "left")
 
 
 def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -206,8 +222,8 @@ def split_by_size(
         return rows, None
     if count <= MAX_BROADCAST_KEYS:
         large_keys = F.broadcast(large_keys)
-    large = materialize(join_on_keys(rows, large_keys, keys, "left_semi"))
-    return join_on_keys(rows, large_keys, keys, "left_anti"), large
+    large = join_on_keys(rows, large_keys, keys, "left_semi")
+    return join_on_keys(rows, large_keys, keys, "left_anti"), large if is_stored(rows) else materialize(large)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:

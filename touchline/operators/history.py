@@ -15,11 +15,11 @@ QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
 def all_time_table(matches: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each competition's seasons added up. Titles and best places come from complete seasons only."""
-    seasons = with_positions(totals(team_games(matches, rules)), position=BY_GOAL_DIFF)
     running = running_leagues(matches, rules).withColumn("running", F.lit(True))
+    seasons = totals(team_games(matches, rules)).join(running, LEAGUE, "left")
     final_position = F.when(F.col("running").isNull(), F.col("position"))
     table = (
-        seasons.join(running, LEAGUE, "left")
+        with_positions(seasons, position=BY_GOAL_DIFF)
         .groupBy("competition", "team")
         .agg(
             F.count("*").alias("seasons"),

@@ -14,6 +14,7 @@ from touchline.functions.dates import clock_time
 from touchline.functions.results import points_from_result, result_from_goals, result_from_winner, scoreline
 from touchline.operators.groups import Groups
 from touchline.rules import LEAGUE, PLAYING_ORDER, STANDARD, Rules
+from touchline.storage.scratch import stored_keys
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def by_matchday(matchday: int | None) -> Column:
 
 def running_leagues(matches: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The leagues that still have a scheduled match."""
-    return matches.where(is_scheduled(rules)).select(LEAGUE).distinct()
+    return stored_keys(matches.where(is_scheduled(rules)), LEAGUE)
 
 
 def in_complete_leagues(rows: DataFrame, matches: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -12,6 +12,7 @@ from touchline.operators.archive import as_results
 from touchline.operators.matches import has_final_score, is_finished
 from touchline.operators.names import with_canonical_names
 from touchline.rules import LEAGUE, STANDARD, Rules
+from touchline.storage.scratch import stored_keys
 from touchline.storage.sizes import hot_group_rows
 
 OVERDUE_AFTER_HOURS = 24
@@ -57,7 +58,9 @@ def reconcile(listing: DataFrame, sheet_rows: DataFrame, aliases: DataFrame, rul
     """
     fixture = [*LEAGUE, "match_date", "home_team", "away_team"]
     sheets = as_results(sheet_rows)
-    shared = sheets.select(LEAGUE).distinct().join(listing.select(LEAGUE).distinct(), LEAGUE, "left_semi")
+    leagues = sheets.select(*LEAGUE, F.lit(True).alias("in_sheet")).union(listing.select(*LEAGUE, F.lit(False)))
+    in_both = F.min("in_sheet") != F.max("in_sheet")
+    shared = stored_keys(leagues.groupBy(LEAGUE).agg(in_both.alias("in_both")).where("in_both"), LEAGUE)
 
     def results(matches: DataFrame, source: str, match_date: Column) -> DataFrame:
         dated = matches.withColumn("match_date", match_date)

@@ -5,6 +5,8 @@ Each part that fits in a task is solved there with NumPy. The larger ones are so
 DataFrames, with one join and one aggregation per step.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -96,20 +98,27 @@ def _credit_in_task(pairs: pa.Table) -> dict[str, pa.Array | np.ndarray]:
 
 
 def _credit_by_joins(pairs: DataFrame) -> DataFrame:
-    """The same passing-on for networks that are too large for a task."""
+    """The same passing-on for networks that are too large for a task. Each is retired as soon as it has settled."""
     save = iteration_saver(pairs.sparkSession)
-    teams = save(_summed_records(pairs, ["team"]).withColumns({"rating": F.lit(1.0), "received": F.lit(1.0)}))
-    while not teams.where(F.col("received") / F.col("rating") > TOLERANCE).isEmpty():
+    teams = save(_summed_records(pairs, ["part", "team"]).withColumns({"rating": F.lit(1.0), "received": F.lit(1.0)}))
+    settled, networks = [], teams.select("part").distinct().count()
+    while networks:
         giving = teams.withColumn("per_loss", F.try_divide(DAMPING * F.col("received"), "lost"))
         teams = save(
             _with_opponent_sum(giving, pairs, [], "won", "per_loss").select(
+                "part",
                 "team",
                 *RECORD,
                 (F.col("rating") + F.col("opponent_sum")).alias("rating"),
                 F.col("opponent_sum").alias("received"),
             )
         )
-    return teams.drop("received")
+        moving = teams.where(F.col("received") / F.col("rating") > TOLERANCE).select("part").distinct()
+        if (still_moving := moving.count()) < networks:
+            moving, networks = materialize(moving), still_moving
+            settled.append(materialize(teams.join(moving, "part", "left_anti")))
+            teams, pairs = (materialize(rows.join(moving, "part", "left_semi")) for rows in (teams, pairs))
+    return reduce(DataFrame.unionByName, settled).drop("part", "received")
 
 
 def win_graph_rank(team_games: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ read only the columns they need, and tells the planner its true size. It lasts u
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.session import temporary_setting
 from touchline.storage.folders import OwnFolder
-from touchline.storage.sizes import is_small
+from touchline.storage.sizes import is_small, is_stored
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+    spark.sparkContext.setCheckpointDir(OwnFolder(spark, f"file://{tempfile.gettempdir()}", "touchline").location)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -71,9 +71,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _saved(rows, scratch_path(spark, "table"), spark)
 
 
+def stored_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of rows, for a join in which one key may be hot.
+
+    Spark splits a hot key only where both sides come straight from a shuffle, so the aggregation is stored first.
+    """
+    return materialize(rows.select(*keys).distinct())
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several steps will read: materialized, unless computing them again is the cheaper way."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_stored(rows) or is_small(rows) else materialize(rows)
 
 
 def iteration_saver(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:

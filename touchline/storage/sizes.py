@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 HOT_GROUP_SETTING = "spark.touchline.hotGroupRows"
 TASK_ROWS_SETTING = "spark.touchline.maxTaskRows"
+STORE_BUCKETS_SETTING = "spark.touchline.storeBuckets"
 DEFAULTS = {HOT_GROUP_SETTING: 50_000, TASK_ROWS_SETTING: 1_000_000}
 STORED_BYTES_PER_ROW = 16
 
@@ -20,6 +21,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def store_buckets(spark: SparkSession) -> int:
+    """The number of buckets that a new stored table gets; by default, one for each core."""
+    return max(1, int(spark.conf.get(STORE_BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))))
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows above which a league, team or other group is spread over several tasks."""
     return _limit(spark, HOT_GROUP_SETTING)
@@ -43,3 +49,8 @@ def is_small(rows: DataFrame) -> bool:
     budget = max_task_bytes(rows.sparkSession)
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(sources.apply(index).stats().sizeInBytes() <= budget for index in range(sources.size()))
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are files as they stand, so that storing them again would save nothing."""
+    return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
