@@ -4,18 +4,22 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import hours_in, matches, record, table, update, updates, values
 from touchline.jobs.stores import MatchHistory, MatchStore, StandingsStore
+from touchline.sources.tables import watch_table
 from touchline.storage.batches import BatchLog, KeyedTable
 from touchline.storage.scratch import materialize, scratch_path, scratch_scope, shared_folder
+from touchline.storage.sizes import STORE_BUCKETS_SETTING
+from touchline.streaming.feed import DeliveryLog
 
 PAIR = "key string, value int"
 
 
 def test_keyed_table_replaces_removes_and_remembers(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=2)
+    stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"], bucket_by=["key"], merge_every=2)
     assert values(stored.read()) == []
     stored.write(0, table(spark, PAIR, [("a", 1), ("b", 1), ("c", None)]))
     stored.replace(1, stored.read(), table(spark, PAIR, [("b", None), ("c", None), ("d", 2)]))
@@ -26,15 +30,45 @@ def test_keyed_table_replaces_removes_and_remembers(spark, tmp_path):
     assert values(stored.read(before=2)) == [("b", None), ("c", None), ("d", 2)]
     assert values(stored.read()) == [("a", 4), ("b", None), ("c", None), ("d", 3)]
     assert values(stored.read(matching=table(spark, "key string", [("a",), ("a",), ("z",)]))) == [("a", 4)]
-    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"snapshot=2", "batch=3"}
+    assert {Path(file).parents[1].name for file in stored.read().inputFiles()} == {"batch=0", "merged=1-2", "batch=3"}
 
 
 @pytest.mark.parametrize("kind", [BatchLog, partial(KeyedTable, keys=["key"])], ids=["log", "keyed"])
-def test_a_snapshot_never_holds_a_batch_that_may_still_be_redone(spark, tmp_path, kind):
-    stored = kind(spark, str(tmp_path), PAIR, snapshot_every=1)
-    for batch, key in [(0, "a"), (1, "abandoned"), (1, "b"), (2, "abandoned"), (2, "c")]:
+def test_a_merged_folder_never_holds_a_batch_that_may_still_be_redone(spark, tmp_path, kind):
+    stored = kind(spark, str(tmp_path), PAIR, merge_every=2)
+    for batch, key in enumerate("abcdef"):
+        stored.write(batch, table(spark, PAIR, [("abandoned", batch)]))
         stored.write(batch, table(spark, PAIR, [(key, batch)]))
-    assert values(stored.read()) == [("a", 0), ("b", 1), ("c", 2)]
+    assert values(stored.read()) == [(key, batch) for batch, key in enumerate("abcdef")]
+    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"batch=0", "merged=1-4", "batch=5"}
+
+
+def test_a_batch_of_one_match_opens_only_its_own_buckets(spark, tmp_path, configure):
+    configure(STORE_BUCKETS_SETTING, 4)
+    MatchHistory(spark, str(tmp_path)).load_listing(matches(spark, *(record(n, "Ash", "Birch") for n in range(40))))
+    files = [path for path in tmp_path.rglob("*.parquet") if 7 not in pq.read_table(path)["match_id"].to_pylist()]
+    others = {path: path.read_bytes() for path in files}
+    assert len(others) == 6
+    for path in others:
+        path.write_bytes(b"damaged on purpose, so that reading it would fail")
+
+    configure(STORE_BUCKETS_SETTING, 5)
+    history = MatchHistory(spark, str(tmp_path))
+    history.add(updates(spark, update(1, 4, record(7, "Ash", "Birch", "1-0"))))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert values(history.read().where("match_id = 7"), "version_no", "status") == [(1, "SCHEDULED"), (2, "FINISHED")]
+    assert history.read().count() == 41
+
+
+def test_a_backlog_is_spread_over_micro_batches_and_nothing_is_lost(spark, tmp_path):
+    for n in range(3):
+        table(spark, "match_updates", [update(n, n, record(n, "A", "B"))]).write.parquet(f"{tmp_path}/in", "append")
+    job = DeliveryLog(spark, str(tmp_path / "log"))
+    query = job.start(watch_table(spark, f"{tmp_path}/in", "match_updates", trigger_bytes=1))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [1, 1, 1]
+    assert values(job.read(), "update_id") == [(0,), (1,), (2,)]
 
 
 def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):

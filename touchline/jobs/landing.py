@@ -29,7 +29,7 @@ class SheetLoader:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         typed_row = SHEET_ROW.replace("match_date string", "match_date date")
-        self._rows = BatchLog(spark, f"{folder}/rows", f"file_path string, {typed_row}", snapshot_every=None)
+        self._rows = BatchLog(spark, f"{folder}/rows", f"file_path string, {typed_row}", merge_every=None)
         self._log = BatchLog(spark, f"{folder}/log", "file_path string, load_day date, rows_loaded bigint")
 
     def load(self, landing_folder: str, max_batches: int | None = None) -> list[date]:

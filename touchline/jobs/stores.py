@@ -16,8 +16,9 @@ from touchline.operators.standings import BY_GOAL_DIFF, TOTALS, totals, with_pos
 from touchline.operators.versions import current_versions, listed_versions, state_periods, supersedes
 from touchline.rules import LEAGUE, STANDARD, TEAM, Rules
 from touchline.storage.batches import BatchLog, KeyedTable
-from touchline.storage.scratch import materialize, scratch_scope
+from touchline.storage.scratch import materialize, scratch_scope, stored_keys
 
+BY_MATCH = ["match_id"]
 MATCH_STATE = "status string, kickoff timestamp_ntz, home_goals int, away_goals int"
 STORED_MATCH = (
     "match_id bigint, competition string, season int, kickoff timestamp_ntz, status string, matchday int, "
@@ -30,7 +31,7 @@ class MatchStore:
     """The current version of every match, partitioned by season."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, STORED_MATCH, ["match_id"], partition_by=("season",))
+        self.table = KeyedTable(spark, folder, STORED_MATCH, BY_MATCH, bucket_by=BY_MATCH, partition_by=["season"])
 
     def load_listing(self, listing: DataFrame) -> None:
         """Store the listing as the starting state, unless the store has one."""
@@ -81,13 +82,13 @@ class PerMatchView:
     def add(self, versions: DataFrame) -> None:
         """Log the versions that are not known yet, and revise the view for their matches."""
         batch = self._view.next_batch()
-        known = self._versions.read(before=batch)
-        unseen = versions.select(self._versions.columns).distinct().join(known, "update_id", "left_anti")
-        self._versions.write(batch, unseen)
-        added = self._versions.read_batch(batch)
-        touched = added.select("match_id").distinct()
         with scratch_scope(self._view.spark):
-            revised = self._compute(known.join(touched, "match_id", "left_semi").unionByName(added))
+            known = materialize(self._versions.read(before=batch, matching=versions.select(BY_MATCH)))
+            unseen = versions.select(self._versions.columns).distinct().join(known, "update_id", "left_anti")
+            self._versions.write(batch, unseen)
+            added = self._versions.read_batch(batch)
+            touched = stored_keys(added, BY_MATCH)
+            revised = self._compute(known.join(touched, BY_MATCH, "left_semi").unionByName(added))
             self._view.replace(batch, self._view.read(before=batch, matching=touched), revised)
 
     def read(self) -> DataFrame:
@@ -105,8 +106,8 @@ class MatchHistory(PerMatchView):
             "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
         )
         super().__init__(
-            BatchLog(spark, f"{folder}/versions", version),
-            KeyedTable(spark, f"{folder}/periods", period, ["match_id", "version_no"]),
+            BatchLog(spark, f"{folder}/versions", version, bucket_by=BY_MATCH),
+            KeyedTable(spark, f"{folder}/periods", period, ["match_id", "version_no"], bucket_by=BY_MATCH),
             state_periods,
         )
 
@@ -119,7 +120,7 @@ class StandingsStore:
         schema = f"competition string, season int, team string, {counts}, position int, refreshed boolean"
         self._spark, self._aliases, self._rules = spark, aliases, rules
         self._matches = MatchStore(spark, f"{folder}/matches")
-        self._tables = KeyedTable(spark, f"{folder}/standings", schema, TEAM)
+        self._tables = KeyedTable(spark, f"{folder}/standings", schema, TEAM, bucket_by=LEAGUE)
 
     def load_listing(self, listing: DataFrame) -> None:
         """Store the listing and its tables, unless the store has been started."""
@@ -133,7 +134,7 @@ class StandingsStore:
         with scratch_scope(self._spark):
             batch, compared = self._merge(updates)
             stored_leagues = compared.select("stored.*").select(LEAGUE).dropna()
-            touched = materialize(updates.select(LEAGUE).unionByName(stored_leagues).distinct())
+            touched = stored_keys(updates.select(LEAGUE).unionByName(stored_leagues), LEAGUE)
             seasons = [row.season for row in touched.select("season").distinct().collect()]
             current = self._matches.table.read(before=batch + 1).where(F.col("season").isin(seasons))
             tables = self._ranked(self._totals(current.join(touched, LEAGUE, "left_semi")), refreshed=True)
@@ -150,7 +151,7 @@ class StandingsStore:
             versions = compared.where("wins").select(F.explode(signed).alias("sign", "version"))
             amounts = self._totals(versions.select("sign", "version.*"), "sign")
             changes = materialize(amounts.select(*TEAM, *((F.col(n) * F.col("sign")).alias(n) for n in TOTALS)))
-            before = materialize(self._tables.read(before=batch, matching=changes.select(LEAGUE).distinct()))
+            before = materialize(self._tables.read(before=batch, matching=changes.select(LEAGUE)))
             teams = before.select(changes.columns).unionByName(changes).groupBy(TEAM)
             after = teams.agg(*(F.sum(name).alias(name) for name in TOTALS)).where(F.col("played") > 0)
             self._tables.replace(batch, before, self._ranked(after, refreshed=True))

@@ -1,52 +1,76 @@
 """Text files with names of the caller's choosing, which Spark's own writers cannot give."""
 
 import posixpath
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from operator import itemgetter
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.tasks import shipped
-from touchline.storage.folders import Folder
+from touchline.storage.folders import Folder, opened_in_task
 
+LINES_PER_PIECE = 1000
 
-def _write_file(file_system: FileSystem, root: str, file_path: str, parts: Iterable[str | None]) -> None:
+
+def _write_file(file_system: FileSystem, root: str, file_path: str, parts: Iterable[pa.Buffer]) -> None:
     """Write under a hidden name and then rename, so that a lost or repeated task leaves no partial file."""
     if any(not name or name.startswith((".", "_")) for name in file_path.split("/")):
         raise ValueError(f"{file_path!r} would lie outside the folder or be hidden from Spark")
     target = posixpath.join(root, file_path)
     draft = posixpath.join(posixpath.dirname(target), f".{uuid4().hex}")
     file_system.create_dir(posixpath.dirname(target))
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-        for part in filter(None, parts):
-            stream.write(part.encode())
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        for part in parts:
+            stream.write(part)
     file_system.move(draft, target)
 
 
-def write_files(files: DataFrame, folder: str, part_order: Sequence[str] = ()) -> int:
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each stretch of rows with one path, and their bodies, which Arrow already holds end to end."""
+    paths = pc.run_end_encode(batch["file_path"])
+    bodies = batch["body"].cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = bodies.buffers()
+    borders = np.frombuffer(offsets, np.int64)[bodies.offset :][[0, *paths.run_ends.to_pylist()]].tolist()
+    return zip(paths.values.to_pylist(), (data[start:stop] for start, stop in pairwise(borders)), strict=True)
+
+
+def write_files(files: DataFrame, folder: str) -> int:
     """Write each ``body`` to its ``file_path`` under a folder, and return the number of files.
 
-    With ``part_order``, a file may be made of many rows. They are streamed into it in that order.
+    Rows with the same path that follow each other in a partition are streamed into one file.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
-    origin, path = target.origin.replace("s3a://", "s3://"), target.path
+    address = target.address
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, bucket = FileSystem.from_uri(f"{origin}/")
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        file_system, root = opened_in_task(address)
         written = 0
-        for file_path, parts in groupby(rows, key=itemgetter(0)):
-            _write_file(file_system, bucket.rstrip("/") + path, file_path, map(itemgetter(1), parts))
+        for file_path, parts in groupby((part for batch in batches for part in _stretches(batch)), key=itemgetter(0)):
+            _write_file(file_system, root, file_path, map(itemgetter(1), parts))
             written += 1
         yield pa.record_batch({"written": [written]})
 
-    if part_order:
-        files = files.repartition("file_path").sortWithinPartitions("file_path", *part_order)
     counts = files.select("file_path", "body").mapInArrow(shipped(write_partition), "written bigint")
     return counts.agg(F.sum("written")).first()[0] or 0
+
+
+def write_framed_lines(lines: DataFrame, frames: DataFrame, folder: str) -> int:
+    """Write each ``file_path``'s ``opening``, every ``line`` by its ``position`` from 1, and its ``closing``.
+
+    Ranges of positions are ordered and joined by many tasks. The task that writes a file only strings those pieces
+    together, and never holds them all, so a file may have any length.
+    """
+    piece = F.ceil(F.col("position") / LINES_PER_PIECE).alias("piece")
+    body = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "").alias("body")
+    pieces = lines.groupBy("file_path", piece).agg(body)
+    ends = F.explode(F.create_map(F.lit(0), "opening", F.lit(2**62), "closing")).alias("piece", "body")
+    parts = pieces.unionByName(frames.select("file_path", ends))
+    return write_files(parts.repartition("file_path").sortWithinPartitions("file_path", "piece"), folder)

@@ -1,21 +1,27 @@
 """Folders of text files as tables. ``file_path`` is always a file's path within the folder that was read."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.storage.folders import Folder
+from touchline.operators.tasks import shipped
+from touchline.storage.folders import Folder, opened_in_task
 
 SCHEME_AND_AUTHORITY = r"\A[^:/]+:(//[^/]*)?"
+# A stream takes on at most this much of a backlog per micro-batch. The other files wait for the next one.
+TRIGGER_BYTES = 32 << 30
 
 
 def _reader(spark: SparkSession, extension: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
 
 
-def _file_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+def _file_path(spark: SparkSession, folder: str) -> Column:
     # In a URI a plus sign stands for itself, whereas url_decode would read it as a space.
-    encoded = F.replace(F.regexp_replace(uri, SCHEME_AND_AUTHORITY, ""), F.lit("+"), F.lit("%2B"))
+    encoded = F.replace(F.regexp_replace("_metadata.file_path", SCHEME_AND_AUTHORITY, ""), F.lit("+"), F.lit("%2B"))
     start = len(Folder(spark, folder).path.rstrip("/")) + 2
     return F.substr(F.url_decode(encoded), F.lit(start)).alias("file_path")
 
@@ -29,7 +35,7 @@ def scan_files(spark: SparkSession, folder: str, extension: str, max_bytes: int
 
 
 def scan_lines(
-    spark: SparkSession, folder: str, extension: str, above_bytes: int = 0, separator: str | None = None
+    spark: SparkSession, folder: str, extension: str, above_bytes: int = 0, separator: str = "\n"
 ) -> DataFrame:
     """``file_path`` and each ``line`` of the files larger than ``above_bytes``, split among many tasks.
 
@@ -45,25 +51,52 @@ def scan_lines(
     )
 
 
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _opened_folders(entries: DataFrame, address: tuple[str, str], recursive: bool) -> DataFrame:
+    """Replace the folders among entries, whose ``file_path`` is empty or ends in a slash, by what is in them."""
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = opened_in_task(address)
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            folders = batch["file_path"].filter(batch["size"].is_null()).to_pylist()
+            for folder in folders:
+                inside = file_system.get_file_info(FileSelector(f"{root}/{folder}"))
+                found = [
+                    {"file_path": folder + entry.base_name + ("" if entry.is_file else "/"), "size": entry.size}
+                    for entry in inside
+                    if not _is_hidden(entry.base_name)
+                ]
+                folders.extend(entry["file_path"] for entry in found if recursive and entry["size"] is None)
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    return entries.mapInArrow(shipped(open_folders), entries.schema)
+
+
 def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The ``file_path`` of every file. It comes from Spark's listing, because scans pass over empty files."""
-    uris = pa.array(_reader(spark, extension).text(folder).inputFiles(), pa.string())
-    return spark.createDataFrame(pa.table({"uri": uris})).select(_file_path(spark, folder, "uri"))
+    """The ``file_path`` and ``size`` of every file. Tasks list the subfolders, and the list is never collected."""
+    address = Folder(spark, folder).address
+    root = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(None).cast("long").alias("size"))
+    top_level = _opened_folders(root, address, recursive=False).repartition(spark.sparkContext.defaultParallelism)
+    return _opened_folders(top_level, address, recursive=True).where(F.col("file_path").endswith(f".{extension}"))
 
 
 def empty_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The ``file_path`` of every file without a single byte, which is what a failed download leaves behind."""
-    filled = _reader(spark, extension).format("binaryFile").load(folder).where(F.col("length") > 0)
-    return list_files(spark, folder, extension).join(filled.select(_file_path(spark, folder)), "file_path", "anti")
+    """``file_path`` and ``body`` of the files without a byte, which failed downloads leave and scans pass over."""
+    return list_files(spark, folder, extension).where(F.col("size") == 0).select("file_path", F.lit("").alias("body"))
 
 
 def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """``file_path`` and whole ``body`` of every file, empty ones included."""
-    empty = empty_files(spark, folder, extension).withColumn("body", F.lit(""))
-    return scan_files(spark, folder, extension).unionByName(empty)
+    return scan_files(spark, folder, extension).unionByName(empty_files(spark, folder, extension))
 
 
-def watch_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, extension: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """`scan_files` as a stream, which delivers each file once, when it appears."""
-    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
+    reader = spark.readStream.option("maxBytesPerTrigger", trigger_bytes)
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
     return files.select(_file_path(spark, folder), F.col("value").alias("body"))

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.matches import flatten_records, games, team_games
 from touchline.operators.names import with_canonical_names
+from touchline.sources.files import TRIGGER_BYTES
 from touchline.sources.responses import FIXTURE_PROVIDER, MATCH_PROVIDER
 from touchline.sources.sheets import COUNT_COLUMNS, SHEET_COLUMNS
 
+RESOLVED_MATCHES_SETTING = "spark.touchline.resolvedMatches"
+
 MATCH_RECORD = (
     "match_id bigint, competition string, season int, utc_date string, status string, matchday int, "
     "home_team struct<short_name string>, away_team struct<short_name string>, "
@@ -33,7 +36,20 @@ SCHEMAS = {
     "team_logos": "team string, logo_url string",
     "focus_teams": "competition string, team string",
     "division_names": "division string, division_name string",
+    "points_deductions": (
+        "deduction_id bigint, competition string, season int, team string, points int, effective_date date, "
+        "reason string"
+    ),
+    "linked_fixture_payloads": f"{FIXTURE_PROVIDER.request}, body string",
+    "linked_catalogue_matches": (
+        "match_id bigint, league_id bigint, season int, match_date date, kick_off string, "
+        "home_team string, away_team string, home_score int, away_score int"
+    ),
+    "provider_links": (
+        "link_id bigint, provider string, league_id bigint, competition string, provider_team string, team string"
+    ),
 }
+LINKED_TABLES = ("linked_fixture_payloads", "linked_catalogue_matches", "provider_links")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,9 +57,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def watch_table(spark: SparkSession, folder: str, name: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, under the named table's schema."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", trigger_bytes).parquet(folder)
 
 
 def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +73,13 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider's matches, flat, with team names replaced through the aliases."""
+    """The provider's matches, flat, with team names replaced through the aliases.
+
+    If the session's `RESOLVED_MATCHES_SETTING` names a folder where these rows were stored, they are read from there,
+    which spares every job the two joins with the aliases.
+    """
+    if stored := spark.conf.get(RESOLVED_MATCHES_SETTING, None):
+        return spark.read.parquet(stored)
     return with_canonical_names(read_listing(spark, data_dir), read_table(spark, data_dir, "team_aliases"))
 
 

@@ -1,35 +1,53 @@
-"""Parquet tables that grow by one folder per batch.
+"""Parquet tables that grow by one folder per batch, at a cost that follows what the batch changes.
 
-A batch writes only its own folder, ``batch=N``, and counts once Spark has put its success marker there. A job
-that stops halfway therefore leaves the table as it was, and repeating a batch replaces just that batch. Now and
-then the whole table is saved as ``snapshot=N``, so that readers never have many folders to merge. Superseded
-folders are left for their owner to expire.
+A batch writes only its own folder, ``batch=N``, and counts once Spark has put its success marker there. A job that
+stops halfway therefore leaves the table as it was, and repeating a batch replaces just that batch.
+
+Rows that are looked up by key lie in subfolders ``bucket=B`` by a hash of that key, and a look-up opens only the
+buckets of its keys. So that readers never have many folders to open, every few batches are merged into one, such
+as ``merged=1-16``, every few of those again, and so on. Batch 0, the starting state, is never copied, and any other
+row only a logarithmic number of times. Folders within a merged range are left for their owner to expire.
 """
 
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property, reduce
-from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.groups import first_rows
 from touchline.sinks.tables import write_table
 from touchline.storage.folders import Folder
+from touchline.storage.scratch import stored_keys
+from touchline.storage.sizes import store_buckets
+
+BUCKET_COUNT_MARKER = "_buckets-"
+
+
+def _folder_name(span: range) -> str:
+    return f"batch={span[0]}" if len(span) == 1 else f"merged={span[0]}-{span[-1]}"
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with the declared ``schema``. Set ``snapshot_every`` to None to take no snapshots."""
+    """An append-only table with the declared ``schema``, which can be looked up by the columns ``bucket_by``.
+
+    Set ``merge_every`` to None to merge no folders.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     _: KW_ONLY
-    partition_by: tuple[str, ...] = ()
-    snapshot_every: int | None = 24
+    bucket_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    merge_every: int | None = 16
+
+    def __post_init__(self) -> None:
+        if self.merge_every is not None and self.merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
 
     @cached_property
     def columns(self) -> list[str]:
@@ -38,47 +56,86 @@ class BatchLog:
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return self._newest("batch", before=None) + 1
+        return max((span.stop for span in self._spans(before=None)), default=0)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of one batch."""
         self._write_batch(batch, rows.select(self.columns))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that were stored before the given batch."""
-        return self._scan(self._current_folders(before), self.schema)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those stored before a batch. ``matching`` narrows them to its keys, ``bucket_by`` or more."""
+        return self._narrowed([self._spans(before)], matching)[0].select(self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([f"batch={batch}"], self.schema)
+        return self._scan([range(batch, batch + 1)]).select(self.columns)
 
-    def _newest(self, kind: str, before: int | None) -> int:
-        """The number of the last complete batch or snapshot; -1 if there is none."""
+    @cached_property
+    def _stored_fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @cached_property
+    def _bucket(self) -> Column:
+        """A row's bucket. Their number is noted in the table's folder on first use, and never changes."""
+        markers = [name for name in Folder(self.spark, self.folder).children() if name.startswith(BUCKET_COUNT_MARKER)]
+        count = int(markers[0].removeprefix(BUCKET_COUNT_MARKER)) if markers else store_buckets(self.spark)
+        Folder(self.spark, f"{self.folder}/{BUCKET_COUNT_MARKER}{count}").create()
+        keys = (F.col(name).cast(self._stored_fields[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*keys), F.lit(count)).alias("bucket")
+
+    def _spans(self, before: int | None) -> list[range]:
+        """The ranges of batches in the fewest complete folders that hold everything before a batch."""
         folder = Folder(self.spark, self.folder)
-        numbers = (int(name.partition("=")[2]) for name in folder.children() if name.startswith(f"{kind}="))
-        candidates = sorted((number for number in numbers if before is None or number < before), reverse=True)
-        return next((number for number in candidates if folder.holds(f"{kind}={number}/_SUCCESS")), -1)
-
-    def _current_folders(self, before: int | None) -> list[str]:
-        snapshot = self._newest("snapshot", before)
-        batches = [f"batch={number}" for number in range(snapshot + 1, self._newest("batch", before) + 1)]
-        return batches if snapshot < 0 else [f"snapshot={snapshot}", *batches]
-
-    def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
-        fields = StructType.fromDDL(schema)
-        if not names:
-            return self.spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
-        reader = self.spark.read.schema(fields).option("basePath", self.folder)
-        by_kind = (group for _, group in groupby(names, key=lambda name: name.partition("=")[0]))
-        scans = (reader.parquet(*(f"{self.folder}/{name}" for name in group)).select(fields.names) for group in by_kind)
-        return reduce(DataFrame.unionByName, scans)
+        ends = (name.partition("=")[2].split("-") for name in folder.children() if "=" in name)
+        spans = []
+        for span in sorted((range(int(e[0]), int(e[-1]) + 1) for e in ends), key=lambda s: (s.start, -s.stop)):
+            wanted = (not spans or span.start >= spans[-1].stop) and (before is None or span.stop <= before)
+            if wanted and folder.holds(f"{_folder_name(span)}/_SUCCESS"):
+                spans.append(span)
+        return spans
+
+    def _narrowed(self, parts: Sequence[Sequence[range]], matching: DataFrame | None) -> list[DataFrame]:
+        """A scan of each list of folders, with only the matching buckets and rows."""
+        if matching is None or not any(parts):
+            return [self._scan(spans) for spans in parts]
+        keys, buckets = stored_keys(matching, matching.columns), None
+        if self.bucket_by:
+            buckets = {f"bucket={row.bucket}" for row in keys.select(self._bucket).distinct().collect()}
+        return [self._scan(spans, buckets).join(keys, keys.columns, "left_semi") for spans in parts]
+
+    def _scan(self, spans: Sequence[range], buckets: set[str] | None = None) -> DataFrame:
+        """The stored rows, each with the last ``batch`` of its folder."""
+        fields = self._stored_fields
+        scans = []
+        for kind in ("batch", "merged"):
+            paths = [f"{self.folder}/{name}" for name in map(_folder_name, spans) if name.startswith(kind)]
+            if buckets is not None:
+                paths = [f"{p}/{name}" for p in paths for name in Folder(self.spark, p).children() if name in buckets]
+            if paths:
+                reader = self.spark.read.schema(StructType(list(fields)).add(kind, "string"))
+                batch = F.substring_index(kind, "-", -1).cast("bigint").alias("batch")
+                scans.append(reader.option("basePath", self.folder).parquet(*paths).select(*fields.names, batch))
+        if scans:
+            return reduce(DataFrame.unionByName, scans)
+        return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(fields))), F.col("id").alias("batch"))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _write_batch(self, batch: int, rows: DataFrame) -> None:
-        # This batch may yet be redone after a stop. Only the one before it is settled enough for a snapshot.
-        settled = batch - 1
-        if self.snapshot_every and settled - max(self._newest("snapshot", before=None), 0) >= self.snapshot_every:
-            write_table(self.read(batch), f"{self.folder}/snapshot={settled}", self.partition_by, replace="folder")
-        write_table(rows, f"{self.folder}/batch={batch}", self.partition_by, replace="folder")
+        # This batch may yet be redone after a stop. Only those before it are settled enough to be merged.
+        length = 1
+        while self.merge_every and batch > 1 and (batch - 1) % (length * self.merge_every) == 0:
+            length *= self.merge_every
+        if length > 1 and len(parts := [span for span in self._spans(batch) if span.start >= batch - length]) > 1:
+            self._write_folder(range(parts[0].start, batch), self._merged(self._scan(parts)).drop("batch"))
+        self._write_folder(range(batch, batch + 1), rows)
+
+    def _write_folder(self, span: range, rows: DataFrame) -> None:
+        partition_by = self.partition_by
+        if self.bucket_by:
+            rows, partition_by = rows.select("*", self._bucket), ("bucket", *partition_by)
+        write_table(rows, f"{self.folder}/{_folder_name(span)}", partition_by, replace="folder")
 
 
 @dataclass(frozen=True)
@@ -101,20 +158,16 @@ class KeyedTable(BatchLog):
         self._write_batch(batch, changed.select(*values, F.isnull("now").alias("removed")))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before the given batch.
-
-        ``matching`` holds some or all key columns. It narrows the table before the batches are merged.
-        """
-        names = self._current_folders(before)
-
-        def scan(part: Sequence[str], schema: str) -> DataFrame:
-            rows = self._scan(part, schema)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        base = scan(names[:1], self.schema)
-        if len(names) <= 1:
-            return base.select(self.columns)
-        changes = scan(names[1:], f"{self.schema}, removed boolean, batch bigint")
-        standing = first_rows(changes, self.keys, [F.desc("batch")]).where(~F.col("removed"))
-        untouched = base.join(changes, self.keys, "left_anti")
-        return untouched.select(self.columns).unionByName(standing.select(self.columns))
+        """The current rows, or those before a batch. ``matching`` narrows the table before its batches are merged."""
+        spans = self._spans(before)
+        base, changes = self._narrowed([spans[:1], spans[1:]], matching)
+        if len(spans) > 1:
+            base = base.join(changes, self.keys, "left_anti").unionByName(self._merged(changes))
+        return base.where(~F.col("removed")).select(self.columns)
+
+    @cached_property
+    def _stored_fields(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, removed boolean")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self.keys, [F.desc("batch")])

@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +15,10 @@ class Folder:
         self._path = self._file_system.makeQualified(path)
 
     @property
-    def origin(self) -> str:
-        """The scheme and authority, such as ``hdfs://namenode:8020``."""
+    def address(self) -> tuple[str, str]:
+        """The file system's URI, such as ``hdfs://namenode:8020/``, and the path: what `opened_in_task` needs."""
         uri = self._path.toUri()
-        return f"{uri.getScheme()}://{uri.getAuthority() or ''}"
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}/", self.path
 
     @property
     def path(self) -> str:
@@ -39,6 +40,12 @@ class Folder:
         return self._file_system.exists(self._path.suffix(f"/{relative_path}"))
 
 
+def opened_in_task(address: tuple[str, str]) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a `Folder.address`, and the folder's path there."""
+    file_system, bucket = FileSystem.from_uri(address[0].replace("s3a://", "s3://"))
+    return file_system, bucket.rstrip("/") + address[1]
+
+
 class OwnFolder(Folder):
     """A new, uniquely named folder. Only this kind can be removed, since nobody else has data in it."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.jobs.stores import PerMatchView
+from touchline.jobs.stores import BY_MATCH, PerMatchView
 from touchline.operators import feed
 from touchline.operators.matches import flatten_records, has_final_score
 from touchline.operators.versions import score_corrections
@@ -66,8 +66,8 @@ class ScoreCorrections(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = STANDARD) -> None:
         super().__init__(spark, folder, rules)
         self._alerts = PerMatchView(
-            BatchLog(spark, f"{folder}/final_scores", self.SCORE),
-            KeyedTable(spark, f"{folder}/alerts", self.ALERT, ["match_id", "update_id"]),
+            BatchLog(spark, f"{folder}/final_scores", self.SCORE, bucket_by=BY_MATCH),
+            KeyedTable(spark, f"{folder}/alerts", self.ALERT, ["match_id", "update_id"], bucket_by=BY_MATCH),
             score_corrections,
         )
 
@@ -97,8 +97,8 @@ class OverdueResults(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = STANDARD) -> None:
         super().__init__(spark, folder, rules)
         self._durations = PerMatchView(
-            BatchLog(spark, f"{folder}/events", self.EVENT),
-            KeyedTable(spark, f"{folder}/durations", self.DURATION, ["match_id"]),
+            BatchLog(spark, f"{folder}/events", self.EVENT, bucket_by=BY_MATCH),
+            KeyedTable(spark, f"{folder}/durations", self.DURATION, BY_MATCH, bucket_by=BY_MATCH),
             lambda events: feed.match_durations(events, rules),
         )
 
@@ -123,14 +123,15 @@ class MatchdaySessions(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = STANDARD) -> None:
         super().__init__(spark, folder, rules)
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", self.SCHEMA, ["competition", "first_update"])
+        keys = ["competition", "first_update"]
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", self.SCHEMA, keys, bucket_by=["competition"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         live = stream.where(F.col("status").isin(*self.rules.live_statuses, *self.rules.finished_statuses))
         return feed.distinct_deliveries(live, "competition", "status", "last_updated")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        stored = self._sessions.read(before=batch, matching=rows.select("competition").distinct())
+        stored = self._sessions.read(before=batch, matching=rows.select("competition"))
         merged = feed.merged_sessions(stored.unionByName(feed.hourly_bursts(rows, self.rules)))
         self._sessions.replace(batch, stored, merged)
 

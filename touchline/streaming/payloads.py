@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.rules import LEAGUE
-from touchline.sources.files import empty_files, watch_files
+from touchline.sources.files import TRIGGER_BYTES, empty_files, watch_files
 from touchline.sources.responses import MATCH_PROVIDER, match_elements, parse, payloads_of, unusable
 from touchline.storage.batches import BatchLog, KeyedTable
+from touchline.storage.scratch import materialize, scratch_scope
 from touchline.streaming.job import BatchwiseJob
 
 MATCH_KEY = [*LEAGUE, "match_id"]
@@ -28,8 +29,9 @@ class PayloadIngest(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._matches = KeyedTable(spark, f"{folder}/matches", self.MATCH, MATCH_KEY)
-        self._quarantine = BatchLog(spark, f"{folder}/quarantine", f"{MATCH_PROVIDER.request}, verdict string")
+        self._matches = KeyedTable(spark, f"{folder}/matches", self.MATCH, MATCH_KEY, bucket_by=LEAGUE)
+        verdict = f"{MATCH_PROVIDER.request}, verdict string"
+        self._quarantine = BatchLog(spark, f"{folder}/quarantine", verdict, bucket_by=["payload_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse(payloads_of(stream, MATCH_PROVIDER), MATCH_PROVIDER)
@@ -38,17 +40,18 @@ class PayloadIngest(BatchwiseJob):
         self._set_aside(rows)
         listed = match_elements(rows, [*LEAGUE, "payload_id", "fetched_at"]).dropna(subset="match_id")
         sightings = listed.withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")})
-        stored = self._matches.read(before=batch, matching=sightings.select(MATCH_KEY).distinct())
+        stored = self._matches.read(before=batch, matching=sightings.select(MATCH_KEY))
         by_match = stored.unionByName(sightings.select(stored.columns)).groupBy(MATCH_KEY)
         latest = by_match.agg(
             F.min("first_seen").alias("first_seen"), F.max(F.struct(*SIGHTING_ORDER, *MATCH_DETAILS)).alias("last")
         )
         self._matches.write(batch, latest.select(*MATCH_KEY, "first_seen", "last.*"))
 
-    def catch_up(self, responses_folder: str) -> None:
+    def catch_up(self, responses_folder: str, trigger_bytes: int = TRIGGER_BYTES) -> None:
         """Process the folder's new files and stop. This also quarantines empty files, which a stream never shows."""
-        self.start(watch_files(self.spark, responses_folder, "json")).awaitTermination()
-        self._set_aside(self.prepare(empty_files(self.spark, responses_folder, "json").withColumn("body", F.lit(""))))
+        self.start(watch_files(self.spark, responses_folder, "json", trigger_bytes)).awaitTermination()
+        with scratch_scope(self.spark):
+            self._set_aside(materialize(self.prepare(empty_files(self.spark, responses_folder, "json"))))
 
     def read(self) -> DataFrame:
         return self._matches.read().drop("payload_id", "element_no")
@@ -58,5 +61,6 @@ class PayloadIngest(BatchwiseJob):
         return self._quarantine.read()
 
     def _set_aside(self, responses: DataFrame) -> None:
-        new = unusable(responses).join(self.quarantined(), "payload_id", "left_anti")
-        self._quarantine.write(self._quarantine.next_batch(), new.hint("rebalance"))
+        failed = unusable(responses)
+        known = self._quarantine.read(matching=failed.select("payload_id"))
+        self._quarantine.write(self._quarantine.next_batch(), failed.join(known, "payload_id", "left_anti"))

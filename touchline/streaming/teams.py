@@ -49,8 +49,8 @@ class TeamForm(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, aliases: DataFrame, rules: Rules = STANDARD) -> None:
         super().__init__(spark, folder, rules)
         self._aliases = aliases
-        self._games = KeyedTable(spark, f"{folder}/recent_games", self.GAME, ["team", "match_id"])
-        self._form = KeyedTable(spark, f"{folder}/form", self.FORM, ["team"])
+        self._games = KeyedTable(spark, f"{folder}/recent_games", self.GAME, ["team", "match_id"], bucket_by=["team"])
+        self._form = KeyedTable(spark, f"{folder}/form", self.FORM, ["team"], bucket_by=["team"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         matches = with_canonical_names(flatten_records(stream), self._aliases)
