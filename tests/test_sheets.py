@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from tests.building import table, values, write_texts
-from touchline.jobs.exports import export_team_results
+from touchline.jobs.exports import export_all_columns, export_team_results
 from touchline.jobs.ingest import build_history, ingest_sheets, quarantine_sheet_rows
 from touchline.jobs.landing import SheetLoader
+from touchline.operators.odds import ODDS_FIELDS, odds_backtest
 from touchline.sinks.tables import read_csv
-from touchline.sources.sheets import SHEET_FIELDS, read_sheet_headers
+from touchline.sources.files import list_files
+from touchline.sources.sheets import SHEET_FIELDS, SheetFolder, read_sheet_lines
 from touchline.storage.batches import BatchLog
 
 SHORT_HEADER = "Div,Date,HomeTeam,AwayTeam,FTHG,FTAG\n"
@@ -43,11 +45,52 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path, either_plan):
     ]
     per_file = spark.read.parquet(str(tmp_path / "out/unreadable"))
     assert values(per_file) == [("0001/E 1+%é.csv", 2, 1, 1), ("9394/E0.csv", 1, 0, 0)]
-    headers = dict(read_sheet_headers(spark, folder).collect())
-    assert headers.keys() == AWKWARD_FILES.keys()
+    headers = dict(SheetFolder(spark, folder).headers().collect())
+    assert headers.keys() == {name for name, text in AWKWARD_FILES.items() if text}
     assert headers["9394/E0.csv"] == ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "", ""]
 
 
+def test_tasks_list_every_file_that_spark_would_read_and_the_empty_ones(spark, tmp_path):
+    listed = {**AWKWARD_FILES, "top.csv": "x", "a/b/_c=1/deep.csv": ""}
+    folder = write_texts(tmp_path / "sheet archive", {**listed, ".draft.csv": "", "_work/a.csv": "", "a/b.txt": ""})
+    sizes = sorted((name, len(text.encode())) for name, text in listed.items())
+    assert values(list_files(spark, folder, "csv")) == sizes
+
+
+def test_every_column_is_kept_and_size_does_not_decide_where_lines_end(spark, tmp_path, configure, either_plan):
+    configure("spark.sql.files.maxPartitionBytes", 30)
+    files = {
+        "9900/E0.csv": '﻿Div,Over2.5,,div\r\nE0,2.0,x,"a,b"\r\n\r\nE\r0, NA\r\r\n,,,,surplus\r\nE0\r\n',
+        "9900/E1.csv": "line_no,`Odd` name,Div\n7,8,E1",
+        "9900/E2.csv": "<html>\nNot found",
+    }
+    result = export_all_columns(spark, write_texts(tmp_path / "in", files), str(tmp_path / "out"))
+    assert values(result.rows) == [
+        ("9900/E0.csv", 1, "Div", "E0"),
+        ("9900/E0.csv", 1, "Over2.5", "2.0"),
+        ("9900/E0.csv", 1, "div", "a,b"),
+        ("9900/E0.csv", 3, "Div", "E\r0"),
+        ("9900/E0.csv", 3, "Over2.5", " NA\r"),
+        ("9900/E0.csv", 5, "Div", "E0"),
+        ("9900/E1.csv", 1, "Div", "E1"),
+        ("9900/E1.csv", 1, "`Odd` name", "8"),
+        ("9900/E1.csv", 1, "line_no", "7"),
+    ]
+    assert result.figures == {"rows": 6, "columns": 5}
+    assert values(read_sheet_lines(spark, str(tmp_path / "in")), "division") == [("E\r0",), ("E0",), ("E0",), ("E1",)]
+
+
+def test_only_plainly_priced_results_are_backtested(spark, tmp_path):
+    sheet = "OddsA,OddsD,OddsH,FTAG,FTHG\n4,4,2,0,1\n20,4.0,2.5,1,1\n4,4,1,0,1\n4,4,2.,0,1\n4, 4,2,0,1\n4,4,2,NA,1\n"
+    lines = read_sheet_lines(spark, write_texts(tmp_path, {"9900/E0.csv": sheet}), ODDS_FIELDS)
+    assert values(odds_backtest(lines)) == [
+        pytest.approx(("9900", "A", 4, 1, 0, 0, 0.25, 0)),
+        pytest.approx(("9900", "A", 10, 1, 0, 0, 0.05 / 0.7, 0)),
+        pytest.approx(("9900", "D", 4, 2, 1, 0.5, (0.25 + 0.25 / 0.7) / 2, 2)),
+        pytest.approx(("9900", "H", 2, 2, 1, 0.5, (0.5 + 0.4 / 0.7) / 2, 1)),
+    ]
+
+
 def test_a_large_file_is_split_among_tasks_and_loses_only_its_first_line(spark, tmp_path, configure, limit_groups):
     limit_groups(10)
     configure("spark.sql.files.maxPartitionBytes", 2000)

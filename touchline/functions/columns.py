@@ -14,6 +14,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """The sum of a group's values, which is 0 rather than null when it has none."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -1,4 +1,4 @@
-"""Exports. Each writes the same rows twice: to ``parquet``, which keeps their types, and to ``csv``."""
+"""Exports. Rows go to ``parquet``, which keeps their types, and those with fixed columns also to ``csv``."""
 
 from datetime import date, datetime
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import day_label
 from touchline.jobs.result import JobResult, counts_by, reported
-from touchline.operators.archive import missing_fields, team_results
+from touchline.operators.archive import filled_cells, team_results
 from touchline.operators.fetches import daily_results, result_lists
 from touchline.rules import STANDARD, Rules
 from touchline.sinks.tables import dated_folder, stored_table, write_csv, write_table
+from touchline.sources import sheets
+from touchline.sources.files import empty_files
 from touchline.sources.responses import FIXTURE_PROVIDER, fixture_elements, read_responses, unusable
-from touchline.sources.sheets import read_sheet_headers, read_sheet_lines, typed
 from touchline.storage.scratch import cached
 
 
@@ -24,19 +25,35 @@ def export_team_results(
     The CSV is ordered by date and referee. A sheet that lacks any of the 24 fields is left out whole and
     listed under ``rejected`` with what it lacks.
     """
-    headers = read_sheet_headers(spark, sheets_folder)
-    lacking = headers.select("file_path", F.array_join(missing_fields(), " ").alias("missing_fields"))
-    rejected = lacking.where(F.col("missing_fields") != "").hint("rebalance")
-    write_csv(rejected, dated_folder(f"{output_folder}/rejected", run_date), replace="folder")
-
-    rows = team_results(typed(read_sheet_lines(spark, sheets_folder).where("has_all_fields")), rules)
-    snapshot = stored_table(rows, dated_folder(f"{output_folder}/parquet", run_date), replace="folder")
+    complete = F.array_min("places") >= 0
+    lines = sheets.SheetFolder(spark, sheets_folder).lines()
+    # One scan gives the lines of the complete sheets and the headers of the others.
+    with cached(lines.where(complete == (F.col("line_no") > 0))) as wanted:
+        rows = team_results(sheets.typed(sheets.bound_lines(wanted)), rules)
+        snapshot = stored_table(rows, dated_folder(f"{output_folder}/parquet", run_date), replace="folder")
+        lacking = wanted.where(~complete).unionByName(sheets.placed_lines(empty_files(spark, sheets_folder, "csv")))
+        missing = F.filter(F.lit(list(sheets.SHEET_FIELDS)), lambda _, at: F.col("places")[at] < 0)
+        rejected = lacking.select("file_path", F.array_join(missing, " ").alias("missing_fields")).hint("rebalance")
+        write_csv(rejected, dated_folder(f"{output_folder}/rejected", run_date), replace="folder")
     # The further keys let the sort split a date or referee that holds a large share of the rows.
     order = map(F.asc_nulls_last, ("match_date", "referee", "division", "team"))
     write_csv(snapshot.orderBy(*order), dated_folder(f"{output_folder}/csv", run_date), replace="folder")
     return reported("team results export", snapshot, rows=snapshot.count())
 
 
+def export_all_columns(spark: SparkSession, sheets_folder: str, output_folder: str) -> JobResult:
+    """Stack the sheets into one table with a row per line and a text column for every header name.
+
+    A file is a sheet if its header has ``Div``. Returns the stored table's filled cells, one per row.
+    """
+    archive = sheets.SheetFolder(spark, sheets_folder)
+    fields = {"Div": "Div"} | sheets.every_field(archive.headers().where(F.array_contains("header", "Div")))
+    lines = archive.lines(fields, numbered=True).where(F.col("places")[0] >= 0)
+    write_table(sheets.stacked_lines(lines, fields), f"{output_folder}/parquet")
+    stored = spark.read.parquet(f"{output_folder}/parquet")
+    return reported("all-columns export", filled_cells(stored), rows=stored.count(), columns=len(fields))
+
+
 def export_fixtures(spark: SparkSession, responses_folder: str, output_folder: str) -> JobResult:
     """Flatten all saved fixture responses into one export, replacing the last. The rest go to ``unreadable``."""
     with cached(read_responses(spark, responses_folder, FIXTURE_PROVIDER)) as responses:

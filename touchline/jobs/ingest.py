@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.jobs.result import JobResult, counts_by, reported
 from touchline.operators import archive, quality
+from touchline.operators.names import with_division_names
 from touchline.rules import LEAGUE, STANDARD, Rules
 from touchline.sinks.tables import stored_table, write_csv, write_table
 from touchline.sources import sheets
@@ -19,7 +20,7 @@ from touchline.sources.responses import (
     read_responses,
     unusable,
 )
-from touchline.storage.scratch import cached, materialize
+from touchline.storage.scratch import cached
 
 SOUND_VERDICTS = ("ok", "empty")
 
@@ -72,11 +73,11 @@ def build_history(
 ) -> JobResult:
     """Stack a whole archive into numbered team rows, newest date first. Its divisions are listed in ``divisions``."""
     numbered = archive.numbered_matches(sheets.typed(sheets.read_sheet_lines(spark, archive_folder)))
-    history = materialize(archive.historic_team_results(numbered, division_names, rules))
-    with cached(history.where(F.col("venue") == "H").groupBy("division").agg(F.count("*").alias("lines"))) as divisions:
+    matches = with_division_names(numbered, division_names)
+    with cached(matches.groupBy("division").agg(F.count("*").alias("lines"))) as divisions:
         write_csv(divisions, f"{output_folder}/divisions")
         lines, named = divisions.agg(F.zeroifnull(F.sum("lines")), F.count("division")).first()
-    newest_first = history.orderBy(F.desc_nulls_last("match_date"), "match_no", F.desc("venue"))
+    newest_first = archive.historic_team_results(matches.orderBy(F.desc_nulls_last("match_date"), "match_no"), rules)
     return reported("archive history", newest_first, lines=lines, divisions=named)
 
 

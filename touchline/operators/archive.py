@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import named
 from touchline.functions.dates import day_first_date, season_code, season_of
 from touchline.functions.results import scoreline
 from touchline.operators.groups import Groups, top_rows
 from touchline.operators.matches import has_two_teams, team_rows
-from touchline.operators.names import with_division_names
 from touchline.operators.standings import BY_GOALS_SCORED, RECORD, totals, with_positions
 from touchline.rules import STANDARD, Rules
-from touchline.sources.sheets import SHEET_FIELDS, path_season_code, typed
+from touchline.sources.sheets import LINE_KEY, SHEET_FIELDS, path_season_code, typed
 from touchline.storage.scratch import materialize
 
 ARCHIVE_SEASONS = range(1993, 2023)
@@ -50,6 +50,14 @@ def team_results(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
+def filled_cells(stacked: DataFrame) -> DataFrame:
+    """Stacked lines as one row per cell that is not null, with its header name as ``column_name``."""
+    columns = [column for column in stacked.schema if column.name not in LINE_KEY]
+    names = F.lit([column.metadata["field"] for column in columns])
+    cells = F.map_from_arrays(names, F.array(*(named(column.name) for column in columns)))
+    return stacked.select(*LINE_KEY, F.explode(cells).alias("column_name", "value")).dropna(subset="value")
+
+
 def numbered_matches(lines: DataFrame) -> DataFrame:
     """The typed lines of a whole archive with a ``match_no`` that counts from 0 in time order, without gaps."""
     # A stored serial tells repeated lines apart, so that even a mass of copies can be split among tasks.
@@ -59,9 +67,9 @@ def numbered_matches(lines: DataFrame) -> DataFrame:
     return numbered.select((F.col("match_no") - 1).alias("match_no"), *TIME_ORDER)
 
 
-def historic_team_results(numbered: DataFrame, division_names: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Each of the `numbered_matches` from either side, with its division's name and the season of its date."""
-    return _team_rows(with_division_names(numbered, division_names), rules).select(
+def historic_team_results(numbered: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Each of the `numbered_matches` from either side, home first, with the season of its date. Order is kept."""
+    return _team_rows(numbered, rules).select(
         "match_no",
         "division",
         "match_date",
@@ -99,7 +107,7 @@ def sheet_edges(sheet_rows: DataFrame, count: int = 5) -> DataFrame:
     return first.unionByName(last)
 
 
-def missing_fields(wanted: Sequence[str] = tuple(SHEET_FIELDS)) -> Column:
+def missing_fields(wanted: Sequence[str]) -> Column:
     """The wanted fields that a file's ``header`` lacks."""
     return F.array_except(F.lit(list(wanted)), "header")
 

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs.exports import export_team_results
+from touchline.jobs.exports import export_all_columns, export_team_results
 from touchline.jobs.ingest import build_history, ingest_sheets
 from touchline.jobs.landing import SheetLoader, landing_files
 from touchline.models.styles import cluster_styles
-from touchline.operators import archive, match_stats
+from touchline.operators import archive, match_stats, odds
 from touchline.plans.unpack import unpacked, unpacked_sheets
 from touchline.sources.sheets import read_sheet_lines, with_header
 from touchline.sources.tables import read_table
@@ -37,6 +37,16 @@ def archive_league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.sheet_tables(read_sheet_lines(spark, unpacked_sheets(spark, data_dir)))
 
 
+def archive_all_columns_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every filled cell of the archive, read back from one stored table with a column for each header name."""
+    return export_all_columns(spark, unpacked_sheets(spark, data_dir), scratch_path(spark, "export")).rows
+
+
+def archive_odds_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the archive's betting odds came true and what backing them returned, by season, outcome and price."""
+    return odds.odds_backtest(read_sheet_lines(spark, unpacked_sheets(spark, data_dir), odds.ODDS_FIELDS))
+
+
 def archive_resumable_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of loading the sheets day by day, by a run that stops after one batch and a second that resumes."""
     landing_folder = unpacked(landing_files(read_table(spark, data_dir, "sheet_files")))

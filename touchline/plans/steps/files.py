@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.jobs.publish import PLAIN_REPORT_COLUMNS
 from touchline.operators import archive
@@ -13,7 +14,7 @@ from touchline.plans.unpack import unpacked_responses, unpacked_sheets
 from touchline.rules import LEAGUE
 from touchline.sinks.reports import read_reports, write_reports
 from touchline.sinks.tables import dated_folder, read_csv, stored_table, write_csv
-from touchline.sources import responses
+from touchline.sources import responses, sheets
 from touchline.sources.responses import FIXTURE_PROVIDER, MATCH_PROVIDER
 from touchline.sources.sheets import SHEET_COLUMNS, path_season, read_sheet_lines, sheet_lines, typed
 from touchline.sources.tables import read_table, read_team_games
@@ -33,8 +34,11 @@ def scan_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of all packed sheets as text, stacked by column name; null where a sheet lacks a column."""
-    return sheet_lines(read_table(spark, data_dir, "sheet_files")).select("file_path", *SHEET_COLUMNS)
+    """The cells of all packed sheets as text, under every header name that any has; null where a sheet lacks one."""
+    is_sheet = F.arrays_overlap("header", F.lit(list(sheets.SHEET_FIELDS)))
+    files = sheets.with_header(read_table(spark, data_dir, "sheet_files")).where(is_sheet)
+    fields = sheets.every_field(files)
+    return sheets.stacked_lines(sheets.placed_lines(files.drop("header"), fields), fields)
 
 
 def team_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,20 @@
 
 Spark's CSV reader binds every file by the positions of one header, which silently shifts values when sheets
 differ. Here each file's header becomes a list of places, and its lines are bound by name in the same scan.
-The work does not depend on how many different headers there are.
+The work does not depend on how many different headers there are. Lines end at LF or CRLF, whatever a file's size.
 """
 
+from collections.abc import Mapping
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import day_first_date, full_year
 from touchline.functions.text import csv_cells, whole_number
-from touchline.sources.files import empty_files, scan_files, scan_lines
+from touchline.operators.groups import Groups, total
+from touchline.sources.files import scan_files, scan_lines
+from touchline.storage.scratch import materialize
 from touchline.storage.sizes import max_task_bytes
 
 # The 24 fields of a result sheet: the name in a file's header, and the column that it becomes.
@@ -45,15 +50,22 @@ TEXT_COLUMNS = ["division", "match_date", "match_time", "home_team", "away_team"
 COUNT_COLUMNS = [name for name in SHEET_COLUMNS if name not in TEXT_COLUMNS]
 
 BYTE_ORDER_MARK = "\ufeff"
+LINE_KEY = ["file_path", "line_no"]
+MAX_COLUMNS = 5000
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _header(first_line: Column) -> Column:
-    return csv_cells(F.ltrim(F.rtrim(first_line, F.lit("\r")), F.lit(BYTE_ORDER_MARK))).alias("header")
+    return csv_cells(F.ltrim(_without_return(first_line), F.lit(BYTE_ORDER_MARK))).alias("header")
 
 
-def _places() -> Column:
-    """Where each sheet field stands in ``header``, from 0; -1 if it is not there."""
-    return F.transform(F.lit(list(SHEET_FIELDS)), lambda name: F.array_position("header", name).cast("int") - 1)
+def _places(fields: Mapping[str, str]) -> Column:
+    """Where each field stands in ``header``, from 0; -1 if it is not there."""
+    names = F.lit(list(fields)).cast("array<string>")
+    return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1).alias("places")
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -61,64 +73,104 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.select("*", _header(F.substring_index("body", "\n", 1)))
 
 
-def _placed_lines(files: DataFrame) -> DataFrame:
-    placed = with_header(files).select("file_path", "body", _places().alias("places"))
-    lines = placed.select("file_path", "places", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line_no") > 0).select("file_path", "places", F.rtrim("line", F.lit("\r")).alias("line"))
+def placed_lines(files: DataFrame, fields: Mapping[str, str] = SHEET_FIELDS) -> DataFrame:
+    """Every ``line`` of whole files with its ``line_no``, which is 0 for the header, and the fields' ``places``."""
+    lines = F.split("body", "\n")
+    placed = with_header(files).select("file_path", _places(fields), lines.alias("lines"))
+    unended = F.when(F.element_at("lines", -1) != "", 1).otherwise(0)
+    whole = F.slice("lines", 1, F.greatest(F.size("lines") - 1 + unended, F.lit(1)))
+    return placed.select("file_path", "places", F.posexplode(whole).alias("line_no", "line"))
 
 
-def _bound(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """The placed lines after the header, each with the array of its ``fields``."""
+
     def in_field_order(cells: Column) -> Column:
         return F.transform("places", lambda place: F.when(F.get(cells, place) != "", F.get(cells, place)))
 
     # Going through a one-element array makes Spark split each line once, however many expressions use its cells.
-    split = lines.withColumn("fields", F.explode(F.transform(F.array(csv_cells("line")), in_field_order)))
-    return split.where(F.concat_ws("", "fields") != "").select(
-        "file_path",
-        (F.array_min("places") >= 0).alias("has_all_fields"),
-        *(F.col("fields")[index].alias(name) for index, name in enumerate(SHEET_COLUMNS)),
-    )
+    fields = F.transform(F.array(csv_cells(_without_return(F.col("line")))), in_field_order)
+    return lines.where(F.col("line_no") > 0).withColumn("fields", F.explode(fields))
 
 
-def sheet_lines(files: DataFrame) -> DataFrame:
-    """The lines of whole files as ``file_path``, ``has_all_fields`` and the 24 sheet columns, all as text.
+def _field_columns(fields: Mapping[str, str]) -> list[Column]:
+    cells = F.col("fields")
+    return [cells[at].alias(name, metadata={"field": field}) for at, (field, name) in enumerate(fields.items())]
+
+
+def bound_lines(lines: DataFrame, fields: Mapping[str, str] = SHEET_FIELDS) -> DataFrame:
+    """Placed lines as ``file_path``, ``has_all_fields`` and one column per field, all as text.
 
     Empty and absent cells are null, and lines that have nothing else are dropped.
     """
-    return _bound(_placed_lines(files))
-
+    filled = _with_fields(lines).where(F.concat_ws("", "fields") != "")
+    return filled.select("file_path", (F.array_min("places") >= 0).alias("has_all_fields"), *_field_columns(fields))
 
-def _large_file_headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("block") == 0).groupBy("file_path").agg(_header(F.min_by("line", "serial")))
 
+def sheet_lines(files: DataFrame) -> DataFrame:
+    """The `bound_lines` of whole files, with the 24 sheet columns."""
+    return bound_lines(placed_lines(files))
 
-def _without_first_lines(lines: DataFrame) -> DataFrame:
-    line_no = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("serial"))
-    return lines.withColumn("line_no", line_no).where((F.col("block") > 0) | (F.col("line_no") > 1))
 
+def every_field(headers: DataFrame) -> dict[str, str]:
+    """Every non-empty name in any ``header``, and a column name for it.
 
-def _small_and_large(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    limit = max_task_bytes(spark)
-    return scan_files(spark, folder, "csv", max_bytes=limit), scan_lines(spark, folder, "csv", above_bytes=limit)
+    That is the name itself, unless Spark, which ignores case, would confuse it with another; then it gets a number.
+    """
+    names = headers.select(F.explode("header").alias("name")).where(F.col("name") != "").distinct()
+    fields = sorted(row.name for row in names.limit(MAX_COLUMNS + 1).collect())
+    if len(fields) > MAX_COLUMNS:
+        raise ValueError(f"the sheets have more than {MAX_COLUMNS} different header names")
+    columns, taken = {}, set(LINE_KEY)
+    for field in fields:
+        spellings = chain([field], (f"{field}_{number}" for number in count(2)))
+        columns[field] = next(name for name in spellings if name.lower() not in taken)
+        taken.add(columns[field].lower())
+    return columns
+
+
+def stacked_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Placed lines, blank ones too, as ``file_path``, ``line_no`` and one text column per field.
+
+    Each column's metadata holds its exact header name as ``field``.
+    """
+    return _with_fields(lines).select("file_path", F.col("line_no").cast("bigint"), *_field_columns(fields))
 
 
-def read_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`sheet_lines` for every CSV file under a folder.
+class SheetFolder:
+    """The non-empty CSV files under a folder, listed once.
 
-    Ordinary files are read whole, without a shuffle. One that is too large for a task is split among many,
-    and its lines are joined to its header.
+    Ordinary files are read whole, without a shuffle. One that is too large for a task is split among many, and its
+    lines are joined to its header.
     """
-    small, large = _small_and_large(spark, folder)
-    headers = _large_file_headers(large).withColumn("places", _places())
-    body = _without_first_lines(large).join(headers, "file_path")
-    return _bound(_placed_lines(small).unionByName(body.select("file_path", "places", "line")))
-
 
-def read_sheet_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``header`` of every CSV file under a folder. An empty file has an empty header."""
-    small, large = _small_and_large(spark, folder)
-    empty = empty_files(spark, folder, "csv").select("file_path", F.array().cast("array<string>").alias("header"))
-    return with_header(small).drop("body").unionByName(_large_file_headers(large)).unionByName(empty)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        limit = max_task_bytes(spark)
+        self._small = scan_files(spark, folder, "csv", max_bytes=limit)
+        self._large = scan_lines(spark, folder, "csv", above_bytes=limit)
+
+    def headers(self) -> DataFrame:
+        """``file_path`` and ``header`` of every file."""
+        return with_header(self._small).drop("body").unionByName(self._large_headers())
+
+    def lines(self, fields: Mapping[str, str] = SHEET_FIELDS, *, numbered: bool = False) -> DataFrame:
+        """The `placed_lines` of every file. Unless ``numbered``, ``line_no`` only tells headers from other lines."""
+        if numbered:
+            files = Groups(["file_path"], hot=materialize(self._large))
+            large = files.before(["block", "serial"], line_no=total(F.lit(1))).rows
+        else:
+            in_block = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("serial"))
+            large = self._large.withColumn("line_no", F.col("block") + in_block - 1)
+        large = large.join(self._large_headers().select("file_path", _places(fields)), "file_path")
+        return placed_lines(self._small, fields).unionByName(large.drop("block", "serial"))
+
+    def _large_headers(self) -> DataFrame:
+        return self._large.where(F.col("block") == 0).groupBy("file_path").agg(_header(F.min_by("line", "serial")))
+
+
+def read_sheet_lines(spark: SparkSession, folder: str, fields: Mapping[str, str] = SHEET_FIELDS) -> DataFrame:
+    """The `bound_lines` of every CSV file under a folder."""
+    return bound_lines(SheetFolder(spark, folder).lines(fields), fields)
 
 
 def typed_cells() -> dict[str, Column]:
