@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,8 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from tests.building import match_body, matches, payload, record, table, values
-from touchline.jobs.publish import matches_from_responses, publish_dashboard, publish_league_reports
+from touchline.jobs.publish import matches_from_responses, publish_dashboard, publish_league_reports, publish_site
+from touchline.operators.names import with_canonical_names
 from touchline.plans.unpack import unpacked
 from touchline.sinks.files import write_files
 from touchline.sinks.reports import read_reports, write_reports
@@ -31,11 +33,14 @@ def reports_in(folder):
 
 def test_dashboard_report_is_ordered_and_escapes_all_but_the_logo(spark, tmp_path, dictionaries):
     listing = matches(spark, record(1, "A & <B>", "Ash FC", "0-1"), record(2, "Ash", "A & <B>"))
-    result = publish_dashboard(listing, *dictionaries, table(spark, "focus_teams", []), str(tmp_path), MONDAY)
+    named, logos = with_canonical_names(listing, dictionaries[0]), dictionaries[1]
+    result = publish_dashboard(named, logos, table(spark, "focus_teams", [("E0", "<Elm>")]), str(tmp_path), MONDAY)
     assert result.figures == {"reports": 1}
     html = reports_in(tmp_path)["run_date=20230206/season=2022/competition=E0/20230206-table.html"]
     header, first, second = (re.findall("<t[hd]>(.*?)</t[hd]>", row) for row in re.findall("<tr>.*?</tr>", html))
-    assert header == result.rows.columns[2:]
+    headings = {"focus_home_score": "&lt;Elm&gt;Home", "focus_away_score": "&lt;Elm&gt;Away"}
+    assert header == [headings.get(name, name) for name in result.rows.columns[2:]]
+    assert "<caption>E0 2022, focus team: &lt;Elm&gt;</caption>" in html
     assert first[:4] == ["1", "=", '<img src="https://logos.example/?a&b" height="30" alt="logo">', "Ash"]
     assert first[-1] == "A &amp; &lt;B&gt; (H)"
     assert second[:4] == ["2", "=", "-", "A &amp; &lt;B&gt;"]
@@ -52,16 +57,37 @@ def test_a_rerun_replaces_only_the_reports_of_its_date(spark, tmp_path):
     assert values(read_reports(spark, str(tmp_path), TUESDAY, ["position", "team"]), "team") == [("Cedar",)]
 
 
-def test_a_very_long_table_continues_on_further_complete_pages(spark, tmp_path):
+def test_a_very_long_table_is_one_complete_file_in_order(spark, tmp_path):
+    league = spark.range(500_001, 0, -1).selectExpr("'OPEN' competition", "2022 season", "int(id) position")
+    assert write_reports(league, str(tmp_path), MONDAY) == 1
+    (html,) = reports_in(tmp_path).values()
+    assert list(map(int, re.findall(r"<tr><td>(\d+)", html))) == list(range(1, 500_002))
+    assert html.count("<thead>") == html.count("</table>") == 1 and html.endswith("</table>\n")
+
+
+def test_awkward_names_survive_the_round_trip(spark, tmp_path):
     rows = [("../Öpen 1+1%", 2022, n, f"Team\n</td></tr> {n}") for n in range(1, 12)]
-    assert write_reports(table(spark, RANKED, reversed(rows)), str(tmp_path), MONDAY, rows_per_page=5) == 3
-    pages = {name.rpartition("/")[2]: html for name, html in reports_in(tmp_path).items()}
-    assert re.findall(r"<tr><td>(\d+)", pages["20230206-table-2.html"]) == ["6", "7", "8", "9", "10"]
-    assert all(html.count("<thead>") == html.count("</table>") == 1 for html in pages.values())
+    write_reports(table(spark, RANKED, reversed(rows)), str(tmp_path), MONDAY)
     read_back = read_reports(spark, str(tmp_path), MONDAY, ["position", "team"])
     assert values(read_back.selectExpr("competition", "season", "int(position)", "team")) == rows
 
 
+def test_the_index_of_a_site_leads_to_every_report(spark, tmp_path, dictionaries):
+    cup, focus = '<Cup>/1 +%"', "Elm & <Co> %s"
+    listing = matches(spark, record(1, "Ash", "A & <B>", "0-0"), record(2, "Ash", "Birch", "0-1", competition=cup))
+    focus_teams = table(spark, "focus_teams", [(cup, focus)])
+    site = publish_site(listing, dictionaries[1], focus_teams, str(tmp_path), MONDAY).rows
+    assert values(site.drop("link")) == [
+        (cup, 2022, 2, "Birch", focus, f"{focus}Home", f"{focus}Away", f"{cup} 2022, focus team: {focus}"),
+        ("E0", 2022, 2, "A & <B>", None, "Home", "Away", "E0 2022"),
+    ]
+    pages = reports_in(tmp_path / "run_date=20230206")
+    index = pages.pop("index.html")
+    links = sorted(re.findall('href="(.*?)"', index))
+    assert [(link,) for link in links] == values(site, "link")
+    assert set(map(unquote, links)) == pages.keys() and "<Cup>" not in index
+
+
 def test_reports_use_the_newest_usable_response_and_list_the_others(spark, tmp_path, dictionaries):
     payloads = [
         payload(1, 0, match_body((1, "Ash FC", "Birch", 0, 5))),
@@ -85,6 +111,14 @@ def test_saved_responses_give_the_dashboard_each_match_in_its_newest_state(spark
     assert values(listing, "match_id", "status") == [(1, "FINISHED"), (2, "SCHEDULED")]
 
 
+def test_results_without_an_id_all_reach_the_dashboard(spark, tmp_path, dictionaries):
+    body = match_body(*[(None, "Ash", "Birch", 1, 0)] * 2, *[(1, "Ash", "Birch", 0, 0)] * 2)
+    folder = unpacked(response_files(table(spark, "match_payloads", [payload(1, 0, body)])))
+    inputs = matches_from_responses(spark, folder), dictionaries[1], table(spark, "focus_teams", [])
+    dashboard = publish_dashboard(*inputs, str(tmp_path), MONDAY).rows
+    assert values(dashboard, "team", "played", "points") == [("Ash", 3, 7), ("Birch", 3, 1)]
+
+
 def test_a_task_that_dies_halfway_leaves_only_whole_files_after_its_retry(spark, tmp_path, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
     line = "x" * 100_000 + "\n"

@@ -12,7 +12,7 @@ from touchline.operators.matches import team_games
 from touchline.operators.names import with_canonical_names, with_logo
 from touchline.operators.standings import BY_GOAL_DIFF, TOTALS, totals, with_positions
 from touchline.rules import LEAGUE, STANDARD, Rules
-from touchline.sinks.reports import read_reports, write_reports
+from touchline.sinks.reports import read_reports, read_site, write_index, write_reports
 from touchline.sinks.tables import dated_folder, write_csv
 from touchline.sources.responses import MATCH_PROVIDER, match_elements, read_responses, unusable
 from touchline.storage.scratch import cached, materialize
@@ -21,13 +21,12 @@ PLAIN_REPORT_COLUMNS = ["position", "logo", "team", *TOTALS]
 
 
 def matches_from_responses(spark: SparkSession, responses_folder: str) -> DataFrame:
-    """The current matches of every league in a folder of saved responses, ready for `publish_dashboard`."""
+    """The current matches of every league in a folder of saved responses, with team names as delivered."""
     return materialize(fetches.current_matches(read_responses(spark, responses_folder, MATCH_PROVIDER)))
 
 
 def publish_dashboard(
-    listing: DataFrame,
-    aliases: DataFrame,
+    matches: DataFrame,
     logos: DataFrame,
     focus_teams: DataFrame,
     output_folder: str,
@@ -36,10 +35,25 @@ def publish_dashboard(
 ) -> JobResult:
     """Write every league's dashboard as an HTML table under the run date, replacing only that date's reports.
 
-    ``listing`` holds flat matches with names as delivered. ``rules`` carries the season length.
+    ``matches`` are flat, with their names replaced through the aliases. ``rules`` carries the season length.
     """
-    table = materialize(league_dashboard(with_canonical_names(listing, aliases), logos, focus_teams, rules))
-    return reported("dashboard", table, reports=write_reports(table, output_folder, run_date))
+    table = materialize(league_dashboard(matches, logos, focus_teams, rules))
+    return reported("dashboard", table, reports=write_reports(table, output_folder, run_date, focus_teams))
+
+
+def publish_site(
+    matches: DataFrame,
+    logos: DataFrame,
+    focus_teams: DataFrame,
+    output_folder: str,
+    run_date: date,
+    rules: Rules = STANDARD,
+) -> JobResult:
+    """`publish_dashboard`, with an index page that links to every report. Returns the reports as read back."""
+    dashboards = publish_dashboard(matches, logos, focus_teams, output_folder, run_date, rules)
+    write_index(dashboards.rows, output_folder, run_date)
+    site = read_site(matches.sparkSession, output_folder, run_date, dashboards.rows.drop(*LEAGUE).columns)
+    return JobResult(site, dashboards.figures)
 
 
 def publish_league_reports(

@@ -32,11 +32,13 @@ def current_matches(responses: DataFrame) -> DataFrame:
     """Each league's matches, from its newest usable response to each kind of request.
 
     A match that these list more than once, say as scheduled and later as finished, keeps its newest state.
+    An element without an id cannot be recognised again, so each counts as a match of its own.
     """
     request = [*LEAGUE, "fetched_at", "payload_id"]
     listed = match_elements(newest(usable(responses), [*LEAGUE, "status_filter"]), request)
     order = [*_newest_first(), F.desc("element_no")]
-    return first_rows(listed.dropna(subset="match_id"), [*LEAGUE, "match_id"], order)
+    unnamed = F.when(F.isnull("match_id"), F.struct("payload_id", "element_no"))
+    return first_rows(listed.withColumn("unnamed", unnamed), [*LEAGUE, "unnamed", "match_id"], order).drop("unnamed")
 
 
 def daily_results(responses: DataFrame) -> DataFrame:

@@ -1,37 +1,40 @@
 """The tables that readers see."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs.publish import matches_from_responses, publish_dashboard, publish_league_reports
+from touchline.jobs.publish import matches_from_responses, publish_dashboard, publish_league_reports, publish_site
+from touchline.jobs.result import JobResult
 from touchline.operators.dashboard import standings_as_of
+from touchline.operators.names import with_canonical_names
 from touchline.plans.unpack import unpacked_responses
-from touchline.sources.tables import read_listing, read_matches, read_table
+from touchline.sources.tables import read_matches, read_table
 from touchline.storage.scratch import scratch_path
 
 
-def _published_dashboard(listing: DataFrame, data_dir: str) -> DataFrame:
-    spark = listing.sparkSession
-    return publish_dashboard(
-        listing,
-        read_table(spark, data_dir, "team_aliases"),
-        read_table(spark, data_dir, "team_logos"),
-        read_table(spark, data_dir, "focus_teams"),
-        scratch_path(spark, "dashboard"),
-        date.today(),
-    ).rows
+def _published(job: Callable[..., JobResult], matches: DataFrame, data_dir: str) -> DataFrame:
+    spark = matches.sparkSession
+    logos, focus_teams = (read_table(spark, data_dir, name) for name in ("team_logos", "focus_teams"))
+    return job(matches, logos, focus_teams, scratch_path(spark, "dashboard"), date.today()).rows
 
 
 def league_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every league's display table, with movement, form, runs, focus record and projections, published as HTML."""
-    return _published_dashboard(read_listing(spark, data_dir), data_dir)
+    return _published(publish_dashboard, read_matches(spark, data_dir), data_dir)
+
+
+def league_report_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboards as a site with an index, read back: each report's size, leader, focus team, caption and link."""
+    return _published(publish_site, read_matches(spark, data_dir), data_dir)
 
 
 def response_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full dashboard straight from JSON files: each league's newest lists of finished and scheduled matches."""
     listing = matches_from_responses(spark, unpacked_responses(spark, data_dir, "match_payloads"))
-    return _published_dashboard(listing, data_dir)
+    matches = with_canonical_names(listing, read_table(spark, data_dir, "team_aliases"))
+    return _published(publish_dashboard, matches, data_dir)
 
 
 def league_html_reports(spark: SparkSession, data_dir: str) -> DataFrame:

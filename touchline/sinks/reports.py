@@ -1,24 +1,28 @@
-"""League tables as HTML files.
+"""League tables as HTML files, one complete table per league.
 
-A league's report is ``run_date=20230210/season=2022/competition=E0/20230210-table.html``. A league with more
-rows than a browser can show continues in ``20230210-table-2.html`` and so on, each a complete table.
+A league's report is ``run_date=20230210/season=2022/competition=E0/20230210-table.html``. With an ``index.html``
+beside the seasons, a run date's folder is a *site* that can be served as it is.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from html import escape
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.display import escape_html, or_placeholder, unescape_html
+from touchline.operators.groups import Groups
 from touchline.rules import LEAGUE
-from touchline.sinks.files import write_files
+from touchline.sinks.files import write_framed_lines
 from touchline.sinks.tables import dated_folder, write_csv
 from touchline.sources.files import scan_lines
 
-ROWS_PER_PAGE = 500_000
 MARKUP_COLUMNS = ("logo",)
+# These columns are headed by the focus team's name and the venue that it played at.
+FOCUS_HEADINGS = {"focus_home_score": "Home", "focus_away_score": "Away"}
+FOCUS_LABEL = ", focus team: "
+INDEX_FILE = "index.html"
+PREAMBLE = '<!DOCTYPE html>\n<meta charset="utf-8">\n'
 
 
 def html_row(columns: Sequence[str]) -> Column:
@@ -27,49 +31,110 @@ def html_row(columns: Sequence[str]) -> Column:
     return F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
 
 
-def _opening_and_closing(columns: Sequence[str]) -> Column:
-    names = "".join(f"<th>{escape(name)}</th>" for name in columns)
-    opening = f'<meta charset="utf-8">\n<table border="1">\n<thead><tr>{names}</tr></thead>\n<tbody>\n'
-    return F.create_map(F.lit(0), F.lit(opening), F.lit(2), F.lit("</tbody>\n</table>\n"))
+def _league_name() -> Column:
+    return F.concat_ws(" ", *LEAGUE)
 
 
-def write_reports(table: DataFrame, folder: str, run_date: date, rows_per_page: int = ROWS_PER_PAGE) -> int:
-    """Write each league's rows in ``position`` order, and return the number of files.
+def _report_path(run_date: date) -> Column:
+    pattern = f"season=%s/competition=%s/{run_date:%Y%m%d}-table.html"
+    return F.format_string(pattern, "season", F.url_encode("competition")).alias("file_path")
 
-    The run date's folder is replaced, and holds a CSV index of the reports too. Other dates are not touched.
-    The table is read several times, so it should be stored or cached.
+
+def _frame(caption: Column, headings: Sequence[Column]) -> list[Column]:
+    """The ``opening`` and ``closing`` of a page that is one table."""
+    opening = F.format_string(
+        f'{PREAMBLE}<title>%1$s</title>\n<table border="1">\n<caption>%1$s</caption>\n'
+        "<thead><tr><th>%2$s</th></tr></thead>\n<tbody>\n",
+        escape_html(caption),
+        F.concat_ws("</th><th>", *map(escape_html, headings)),
+    )
+    return [opening.alias("opening"), F.lit("</tbody>\n</table>\n").alias("closing")]
+
+
+def write_reports(table: DataFrame, folder: str, run_date: date, focus_teams: DataFrame | None = None) -> int:
+    """Write each league's rows in ``position`` order, and return the number of reports.
+
+    A report's caption names its league and any focus team. The run date's folder is replaced, and holds a CSV list
+    of the reports too. Other dates are not touched. The table is read several times, so it should be stored.
     """
     columns = [name for name in table.columns if name not in LEAGUE]
-    page = F.ceil(F.col("position") / rows_per_page)
-    file_path = F.format_string(
-        f"season=%s/competition=%s/{run_date:%Y%m%d}-table%s.html",
-        "season",
-        F.url_encode("competition"),
-        F.when(F.col("page") > 1, F.format_string("-%d", "page")).otherwise(""),
-    ).alias("file_path")
-    paged = table.withColumn("page", page)
-    index = paged.groupBy(*LEAGUE, "page").agg(F.count("*").alias("teams")).select("*", file_path)
-    write_csv(index, dated_folder(folder, run_date), replace="folder")
-
-    frames = index.select("file_path", F.explode(_opening_and_closing(columns)).alias("section", "body"))
-    rows = paged.select(
-        file_path, F.lit(1).alias("section"), "position", F.concat(html_row(columns), F.lit("\n")).alias("body")
+    leagues = table.groupBy(LEAGUE).agg(F.count("*").alias("teams")).select("*", _report_path(run_date))
+    write_csv(leagues, dated_folder(folder, run_date), replace="folder")
+
+    leaders = table.where(F.col("position") == 1).select(LEAGUE)
+    if focus_teams is None:
+        leaders = leaders.withColumn("team", F.lit(None).cast("string"))
+    else:
+        leaders = leaders.join(focus_teams, "competition", "left")
+    headings = [
+        F.concat_ws("", "team", F.lit(FOCUS_HEADINGS[name])) if name in FOCUS_HEADINGS else F.lit(name)
+        for name in columns
+    ]
+    frames = leaders.select(_report_path(run_date), *_frame(F.concat_ws(FOCUS_LABEL, _league_name(), "team"), headings))
+    lines = table.select(_report_path(run_date), "position", F.concat(html_row(columns), F.lit("\n")).alias("line"))
+    return write_framed_lines(lines, frames, dated_folder(folder, run_date))
+
+
+def write_index(table: DataFrame, folder: str, run_date: date) -> None:
+    """Add the page that links to every report of `write_reports`, newest season first."""
+    leaders = table.where(F.col("position") == 1).select(*LEAGUE, "team", "position")
+    listed = Groups.of(leaders, ["position"]).numbered("place", [F.desc("season"), "competition"]).rows
+    link = F.replace(_report_path(run_date), F.lit("%"), F.lit("%25"))
+    line = F.format_string(
+        '<tr><td><a href="%s">%s</a></td><td>%s</td></tr>\n', link, escape_html(_league_name()), escape_html("team")
     )
-    parts = rows.unionByName(frames, allowMissingColumns=True)
-    return write_files(parts, dated_folder(folder, run_date), part_order=["section", "position"])
+    file_path = F.lit(INDEX_FILE).alias("file_path")
+    frame = _frame(F.lit(f"League tables of {run_date}"), [F.lit("league"), F.lit("leader")])
+    lines = listed.select(file_path, F.col("place").alias("position"), line.alias("line"))
+    write_framed_lines(lines, table.sparkSession.range(1).select(file_path, *frame), dated_folder(folder, run_date))
 
 
-def read_reports(spark: SparkSession, folder: str, run_date: date, columns: Sequence[str]) -> DataFrame:
-    """One run date's reports as rows: the league, the text of each of ``columns``, and the ``row_html``."""
+def _table_rows(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
+    """Each row of each page: its league, what is ``inner`` to its outer tags, and the ``head`` above the first one."""
     pieces = scan_lines(spark, dated_folder(folder, run_date), "html", separator="</td></tr>")
-    rows = pieces.where(F.col("line").contains("<tr><td>")).select(
+    return pieces.where(F.col("line").contains("<tr><td>")).select(
+        "file_path",
         F.url_decode(F.regexp_extract("file_path", "/competition=([^/]*)/", 1)).alias("competition"),
         F.regexp_extract("file_path", r"\Aseason=([^/]*)/", 1).try_cast("int").alias("season"),
+        F.when(F.col("line").startswith(PREAMBLE), F.substring_index("line", "<tbody>", 1)).alias("head"),
         F.substring_index("line", "<tr><td>", -1).alias("inner"),
     )
+
+
+def read_reports(spark: SparkSession, folder: str, run_date: date, columns: Sequence[str]) -> DataFrame:
+    """One run date's reports as rows: the league, the text of each of ``columns``, and the ``row_html``."""
+    rows = _table_rows(spark, folder, run_date).where(F.col("file_path") != INDEX_FILE)
     cells = dict(zip(columns, map(F.split("inner", "</td><td>").getItem, range(len(columns))), strict=True))
     return rows.select(
         *LEAGUE,
         *((cell if name in MARKUP_COLUMNS else unescape_html(cell)).alias(name) for name, cell in cells.items()),
         F.concat(F.lit("<tr><td>"), "inner", F.lit("</td></tr>")).alias("row_html"),
     )
+
+
+def read_site(spark: SparkSession, folder: str, run_date: date, columns: Sequence[str]) -> DataFrame:
+    """One row per dashboard of a site, with what its page says and the ``link`` that leads there from the index."""
+    rows = _table_rows(spark, folder, run_date)
+    link = F.regexp_extract("inner", 'href="([^"]*)"', 1)
+    links = rows.where(F.col("file_path") == INDEX_FILE).select(
+        F.replace(link, F.lit("%25"), F.lit("%")).alias("file_path"), link.alias("link")
+    )
+    top = F.when(F.isnotnull("head"), F.struct("head", "inner"))
+    reports = rows.where(F.col("file_path") != INDEX_FILE).groupBy("file_path", *LEAGUE)
+    reports = reports.agg(F.count("*").alias("teams"), F.max(top).alias("top")).join(links, "file_path", "left")
+
+    caption = unescape_html(F.regexp_extract("top.head", "<caption>([^<]*)", 1))
+    headings = F.regexp_extract_all("top.head", F.lit("<th>([^<]*)"))
+    focus_from = F.length(_league_name()) + len(FOCUS_LABEL)
+    return reports.select(
+        *LEAGUE,
+        "teams",
+        unescape_html(F.split("top.inner", "</td><td>")[columns.index("team")]).alias("leader"),
+        F.when(F.length(caption) >= focus_from, F.substr(caption, focus_from + 1)).alias("focus_team"),
+        *(
+            unescape_html(headings[columns.index(name)]).alias(f"{venue.lower()}_heading")
+            for name, venue in FOCUS_HEADINGS.items()
+        ),
+        caption.alias("caption"),
+        "link",
+    )
