@@ -29,6 +29,10 @@ MATCH_VERDICTS = {
     ONE_MATCH + "}": "not_json",
     ONE_MATCH + " and more": "not_json",
     ONE_MATCH + ONE_MATCH: "not_json",
+    ONE_MATCH + "," + ONE_MATCH: "not_json",
+    ONE_MATCH + "] and more": "not_json",
+    ONE_MATCH + ',"x":1': "not_json",
+    ONE_MATCH + ',"complete":true} junk': "not_json",
     '{"message": "Slow down", "errorCode": 429}': "refused",
     "{}": "no_array",
     '{"matches": null, "errorCode": null}': "no_array",

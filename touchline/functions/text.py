@@ -39,11 +39,14 @@ def json_documents(body: ColumnOrName, fields: str) -> Column:
     """An array that holds the body parsed into ``fields`` if it is one complete JSON object, else nothing.
 
     ``from_json`` keeps the leading part of a cut-off document and ignores text after a complete one. So the
-    body is parsed as the first member of an envelope, whose last member is reached only if neither happened.
+    body is parsed as the first member of an envelope, whose last member is reached only if the body is whole.
+    Trailing text that happens to continue the envelope cannot also continue an array, which is checked as well.
     """
+    stands_alone = F.json_array_length(F.concat(F.lit("["), column(body), F.lit("]"))) == 1
     envelope = F.from_json(
         F.concat(F.lit('{"document":'), column(body), F.lit(',"complete":true}')),
         f"document struct<{fields}>, complete boolean, corrupt string",
         STRICT_JSON,
     )
-    return F.filter(F.array(envelope), lambda read: read["complete"] & read["corrupt"].isNull())["document"]
+    sound = F.filter(F.array(envelope), lambda read: read["complete"] & read["corrupt"].isNull() & stands_alone)
+    return sound["document"]
