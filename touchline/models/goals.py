@@ -5,6 +5,8 @@ strengths are 1 for an average team, and for one without history. They are fitte
 goals that a team scored and conceded with those that its opponents' current strengths lead one to expect.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,24 +16,33 @@ from touchline.jobs.result import JobResult, reported
 from touchline.operators.matches import has_final_score, has_two_teams, is_scheduled, own, team_rows
 from touchline.rules import STANDARD, Rules
 from touchline.sinks.tables import stored_table
-from touchline.storage.scratch import materialize
+from touchline.storage.scratch import materialize, scratch_path, scratch_scope
 
-# Every team is credited with this many goals scored and conceded exactly as expected.
-PRIOR_GOALS = 12.0
-HALF_LIFE_DAYS = 730
 REFINEMENTS = 2
 STRENGTHS = ["attack", "leakiness"]
 
 
+@dataclass(frozen=True)
+class Memory:
+    """How far a team's record is trusted.
+
+    Every team is credited with ``prior_goals`` scored and conceded exactly as expected, and a game loses half its
+    weight in ``half_life_days``. The defaults are what `choose_memory` picks on the last five months of 2022.
+    """
+
+    prior_goals: float = 15.0
+    half_life_days: int = 1095
+
+
 def _with_strengths(rows: DataFrame, strengths: DataFrame, side: str) -> DataFrame:
     names = [f"{side}_{name}" for name in STRENGTHS]
     return rows.join(strengths.select("team", *STRENGTHS).toDF(side, *names), side, "left").fillna(1.0, names)
 
 
-def _strengths(rows: DataFrame, home_mean: float, away_mean: float) -> DataFrame:
+def _strengths(rows: DataFrame, home_mean: float, away_mean: float, prior_goals: float) -> DataFrame:
     def ratio(goals: str, mean: Column, opposing: str) -> Column:
         weight = F.col("weight")
-        return (F.sum(weight * F.col(goals)) + PRIOR_GOALS) / (F.sum(weight * mean * F.col(opposing)) + PRIOR_GOALS)
+        return (F.sum(weight * F.col(goals)) + prior_goals) / (F.sum(weight * mean * F.col(opposing)) + prior_goals)
 
     home, away = F.lit(home_mean), F.lit(away_mean)
     return rows.groupBy("team").agg(
@@ -41,19 +52,20 @@ def _strengths(rows: DataFrame, home_mean: float, away_mean: float) -> DataFrame
     )
 
 
-def fit_strengths(games: DataFrame, as_of: date, home_mean: float, away_mean: float) -> DataFrame:
+def fit_strengths(games: DataFrame, as_of: date, home_mean: float, away_mean: float, memory: Memory) -> DataFrame:
     """Each team's ``attack`` and ``leakiness``. A game weighs less the longer before ``as_of`` it was played."""
     age = F.datediff(F.lit(as_of), F.col("kickoff").cast("date"))
-    rows = team_rows(games).withColumn("weight", F.pow(F.lit(0.5), age / HALF_LIFE_DAYS))
+    rows = team_rows(games).withColumn("weight", F.pow(F.lit(0.5), age / memory.half_life_days))
     average_opponents = {f"opponent_{name}": F.lit(1.0) for name in STRENGTHS}
-    strengths = _strengths(rows.withColumns(average_opponents), home_mean, away_mean)
+    strengths = _strengths(rows.withColumns(average_opponents), home_mean, away_mean, memory.prior_goals)
     for _ in range(REFINEMENTS):
-        strengths = _strengths(_with_strengths(rows, materialize(strengths), "opponent"), home_mean, away_mean)
+        against = _with_strengths(rows, materialize(strengths), "opponent")
+        strengths = _strengths(against, home_mean, away_mean, memory.prior_goals)
     return strengths
 
 
 def forecast_goals(
-    matches: DataFrame, held_out_from: date, strengths_folder: str, rules: Rules = STANDARD
+    matches: DataFrame, held_out_from: date, strengths_folder: str, rules: Rules = STANDARD, memory: Memory = Memory()
 ) -> JobResult:
     """Learn strengths from the games before a day, write them, and forecast the later games and all fixtures.
 
@@ -67,7 +79,7 @@ def forecast_goals(
     # One imagined 1-1 draw keeps the averages positive, whatever the training games hold.
     means = [(F.zeroifnull(F.sum(goals)) + 1) / (F.count("*") + 1) for goals in ("home_goals", "away_goals")]
     home_mean, away_mean = training.agg(*means).first()
-    strengths = stored_table(fit_strengths(training, held_out_from, home_mean, away_mean), strengths_folder)
+    strengths = stored_table(fit_strengths(training, held_out_from, home_mean, away_mean, memory), strengths_folder)
 
     coming = _with_strengths(known.where(~for_training), strengths, "home_team")
     forecasts = _with_strengths(coming, strengths, "away_team").withColumns(
@@ -87,3 +99,17 @@ def forecast_goals(
     )
     rows = forecasts.select("match_id", "held_out", "home_expected", "away_expected")
     return reported("goal forecast", rows, **errors.first().asDict())
+
+
+def choose_memory(
+    matches: DataFrame, trial_from: date, held_out_from: date, candidates: Iterable[Memory], rules: Rules = STANDARD
+) -> Memory:
+    """The candidate that best forecasts the games between two days. No game from ``held_out_from`` on is read."""
+    earlier = materialize(matches.where(has_final_score(rules) & (F.col("kickoff").cast("date") < held_out_from)))
+
+    def error(memory: Memory) -> float:
+        with scratch_scope(matches.sparkSession):
+            folder = scratch_path(matches.sparkSession, "strengths")
+            return forecast_goals(earlier, trial_from, folder, rules, memory).figures["squared_error"] or 0.0
+
+    return min(candidates, key=error)
