@@ -11,11 +11,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
+from tests.building import write_tables
 from touchline.sources.sheets import BYTE_ORDER_MARK, COUNT_COLUMNS, SHEET_FIELDS
 from touchline.sources.tables import SCHEMAS
 
@@ -33,11 +29,8 @@ class AwkwardTables:
         self.draw = random.Random(seed)
 
     def write(self, folder: Path) -> str:
-        """Write all tables into a folder. Reading their schemas needs a running Spark session."""
-        for name, schema in SCHEMAS.items():
-            rows = pa.Table.from_pylist(getattr(self, name)(), to_arrow_schema(StructType.fromDDL(schema)))
-            pq.write_table(rows, folder / f"{name}.parquet")
-        return str(folder)
+        """Write all tables into a folder."""
+        return write_tables(folder, {name: getattr(self, name)() for name in SCHEMAS})
 
     def _pick(self, *options):
         return self.draw.choice(options)
@@ -203,3 +196,45 @@ class AwkwardTables:
 
     def division_names(self) -> list[dict]:
         return [{"division": "E0", "division_name": "Top"}, {"division": "E1", "division_name": "E0"}]
+
+    def points_deductions(self) -> list[dict]:
+        def decision() -> dict:
+            day = date(2023, 2, self._pick(1, 10, 11))
+            return self._fields(team=self._pick(*TEAMS), points=self._pick(-3, 1, 3, 50), effective_date=day) or {}
+
+        leagues = [(self._pick(*COMPETITIONS), self._pick(2021, 2022)) for _ in range(80)]
+        return [{"deduction_id": n, "competition": c, "season": s, **decision()} for n, (c, s) in enumerate(leagues)]
+
+    def _nearby_day(self) -> date:
+        return date.fromisoformat(self._kickoff(2022)[:10]) + timedelta(days=self._pick(0, 0, 1, -3, 3, 4))
+
+    def linked_fixture_payloads(self) -> list[dict]:
+        def element() -> dict | None:
+            status = self._fields(short=self._pick("FT", "FT", "FT", "ABD"))
+            return self._fields(
+                fixture=self._fields(id=self._pick(1, 2), date=f"{self._nearby_day()}T23:30:00+00:00", status=status),
+                teams=self._fields(home={"name": self._pick(*TEAMS)}, away={"name": self._pick(*TEAMS)}),
+                goals=self._fields(home=self._goals(), away=self._goals()),
+            )
+
+        bodies = [self._body({"response": [element() for _ in range(self._pick(0, 40, 40))]}) for _ in range(12)]
+        return [
+            {"payload_id": n, "league_id": n % 4, "season": 2022, "fetched_at": self._moment(), "body": body}
+            for n, body in enumerate(bodies)
+        ]
+
+    def linked_catalogue_matches(self) -> list[dict]:
+        def details() -> dict:
+            teams = {"home_team": self._pick(*TEAMS), "away_team": self._pick(*TEAMS)}
+            return self._fields(match_date=self._nearby_day(), home_score=self._goals(), away_score=0, **teams) or {}
+
+        matches = [{"match_id": n, "league_id": n % 4, "season": 2022, **details()} for n in range(600)]
+        return self._with_repeats(matches)
+
+    def provider_links(self) -> list[dict]:
+        def pairs(name: str) -> dict:
+            league = {"league_id": self.draw.randrange(3), "competition": self._pick(*COMPETITIONS)}
+            return self._fields(**league, provider_team=name, team=self._pick(name, name, *TEAMS[:1])) or {}
+
+        providers = ["fixture", "catalogue"] * 30
+        return [{"link_id": n, "provider": name, **pairs(self._pick(*TEAMS))} for n, name in enumerate(providers)]

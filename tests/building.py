@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,12 +19,22 @@ OPENING_DAY = datetime(2022, 8, 6, 15)
 WINNER_BY_LEAD = {1: "HOME_TEAM", 0: "DRAW", -1: "AWAY_TEAM"}
 
 
+def _columns(fields: StructType, rows: Iterable[Mapping | tuple]) -> pa.Table:
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows under a schema, or under that of a named input table. They are stored, so their size is realistic."""
     fields = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
-    columns = pa.Table.from_pylist(records, to_arrow_schema(fields))
-    return materialize(spark.createDataFrame(columns, fields).coalesce(2))
+    return materialize(spark.createDataFrame(_columns(fields, rows), fields).coalesce(2))
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping | tuple]]) -> str:
+    """Make a data folder, in which the tables that are not given are empty. This needs a running Spark session."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_columns(StructType.fromDDL(schema), tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def record(match_id: int, home: str | None, away: str | None, score: str | None = None, **changes) -> dict:

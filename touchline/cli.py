@@ -11,17 +11,26 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs import exports, ingest, publish
+from touchline.jobs import audits, exports, ingest, publish
 from touchline.jobs.landing import SheetLoader
+from touchline.models.seasons import simulate_seasons
 from touchline.operators import catalogue
 from touchline.operators.dashboard import standings_as_of
 from touchline.operators.names import with_canonical_names
 from touchline.plans.registry import named_queries
 from touchline.rules import LEAGUE, STANDARD, Rules
-from touchline.session import build_session
+from touchline.session import build_session, temporary_setting
 from touchline.sinks.tables import write_table
-from touchline.sources.database import DatabaseTable
-from touchline.sources.tables import read_listing, read_table, watch_table
+from touchline.sources.database import CONNECTIONS, DatabaseTable
+from touchline.sources.files import TRIGGER_BYTES
+from touchline.sources.tables import (
+    LINKED_TABLES,
+    RESOLVED_MATCHES_SETTING,
+    read_listing,
+    read_matches,
+    read_table,
+    watch_table,
+)
 from touchline.streaming import feed
 from touchline.streaming.payloads import PayloadIngest
 from touchline.streaming.teams import LiveStandings, TeamForm
@@ -49,9 +58,14 @@ OPTIONS = {
     "--data": {"metavar": "FOLDER", "help": "holds the input tables, each as <name>.parquet"},
     "--output": {"metavar": "FOLDER", "help": "where to write"},
     "--responses": {"metavar": "FOLDER", "help": "holds saved JSON responses"},
+    "--matches": {"metavar": "FOLDER", "help": "holds the output of resolve-matches, to start from"},
     "--sheets": {"metavar": "FOLDER", "help": "holds CSV result sheets"},
     "--inbox": {"metavar": "FOLDER", "help": "is watched for new Parquet files"},
     "--interval": {"help": "keep running at this interval, such as '1 minute'; by default, catch up and stop"},
+    "--trigger-bytes": {"type": int, "default": TRIGGER_BYTES, "help": "most bytes of new files per micro-batch"},
+    "--as-of": {"metavar": "YYYY-MM-DD", "type": date.fromisoformat, "help": "the last day that counts"},
+    "--runs": {"type": int, "default": 2000, "help": "how often each season is played out"},
+    "--seed": {"type": int, "default": 0},
     "--run-date": {"metavar": "YYYY-MM-DD", "type": date.fromisoformat, "help": "today by default"},
     "--season-games": {"type": int, "default": STANDARD.season_games, "help": "games per team in a full season"},
     "--matchday": {"type": int, "help": "the latest by default"},
@@ -66,6 +80,7 @@ OPTIONS = {
     "--url": {"help": "the database's JDBC URL"},
     "--table": {},
     "--key": {"help": "the table's numeric primary key"},
+    "--connections": {"type": int, "default": CONNECTIONS, "help": "how many tasks read the table"},
     "--properties": {"metavar": "FILE", "type": Path, "help": "JDBC options, such as user and password, as JSON"},
 }
 
@@ -77,8 +92,11 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(truncate=40)
 
 
-def _listing(spark: SparkSession, args: Namespace) -> DataFrame:
-    return publish.matches_from_responses(spark, args.responses) if args.responses else read_listing(spark, args.data)
+def _matches(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.responses:
+        return read_matches(spark, args.data)
+    listing = publish.matches_from_responses(spark, args.responses)
+    return with_canonical_names(listing, read_table(spark, args.data, "team_aliases"))
 
 
 def _focus_teams(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -88,8 +106,8 @@ def _focus_teams(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.createDataFrame(pa.table({"competition": list(chosen), "team": list(chosen.values())}))
 
 
-def _aliases_and_logos(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, args.data, "team_aliases"), read_table(spark, args.data, "team_logos")
+def _tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:
+    return [read_table(spark, args.data, name) for name in names]
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -98,20 +116,47 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Publish every league's dashboard as HTML, from the match table or from saved responses."""
-    inputs = _listing(spark, args), *_aliases_and_logos(spark, args), _focus_teams(spark, args)
-    publish.publish_dashboard(*inputs, args.output, args.run_date, Rules(season_games=args.season_games))
+    """Publish every league's dashboard and an index as HTML, from the match table or from saved responses."""
+    inputs = _matches(spark, args), read_table(spark, args.data, "team_logos"), _focus_teams(spark, args)
+    publish.publish_site(*inputs, args.output, args.run_date, Rules(season_games=args.season_games))
 
 
 def _standings(spark: SparkSession, args: Namespace) -> None:
     """Compute every league's table as of a matchday, with the focus teams' records."""
-    matches = with_canonical_names(_listing(spark, args), read_table(spark, args.data, "team_aliases"))
-    _deliver(standings_as_of(matches, _focus_teams(spark, args), [args.matchday]).orderBy(*LEAGUE, "position"), args)
+    standings = standings_as_of(_matches(spark, args), _focus_teams(spark, args), [args.matchday])
+    _deliver(standings.orderBy(*LEAGUE, "position"), args)
+
+
+def _resolve_matches(spark: SparkSession, args: Namespace) -> None:
+    """Store the matches with their team names replaced, for other commands to start from with --matches."""
+    write_table(read_matches(spark, args.data), args.output, ["season"])
+
+
+def _deductions(spark: SparkSession, args: Namespace) -> None:
+    """Write the official tables of a day, with awarded results and deducted points counted."""
+    lists = _tables(spark, args, "points_deductions", "team_aliases")
+    audits.apply_deductions(read_matches(spark, args.data), *lists, args.as_of, args.output)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Report where the fixture provider and the catalogue contradict the listing, and what lacks a link."""
+    audits.reconcile_providers(read_matches(spark, args.data), *_tables(spark, args, *LINKED_TABLES), args.output)
+
+
+def _simulate(spark: SparkSession, args: Namespace) -> None:
+    """Play out every unfinished season many times."""
+    _deliver(simulate_seasons(read_matches(spark, args.data), args.runs, args.seed), args)
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Publish a plain HTML table from each league's newest saved response."""
-    publish.publish_league_reports(spark, args.responses, *_aliases_and_logos(spark, args), args.output, args.run_date)
+    dictionaries = _tables(spark, args, "team_aliases", "team_logos")
+    publish.publish_league_reports(spark, args.responses, *dictionaries, args.output, args.run_date)
+
+
+def _export_columns(spark: SparkSession, args: Namespace) -> None:
+    """Stack result sheets into one table that keeps every column."""
+    exports.export_all_columns(spark, args.sheets, args.output)
 
 
 def _export_results(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +192,7 @@ def _load_sheets(spark: SparkSession, args: Namespace) -> None:
 
 def _load_responses(spark: SparkSession, args: Namespace) -> None:
     """Merge the responses that are new in a folder into a table of each match's latest state."""
-    PayloadIngest(spark, args.output).catch_up(args.responses)
+    PayloadIngest(spark, args.output).catch_up(args.responses, args.trigger_bytes)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -158,13 +203,13 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         job = FEED_JOBS[args.job](spark, args.output)
     if isinstance(job, LiveStandings | feed.ScoreCorrections):
         job.load_listing(read_listing(spark, args.data))
-    stream = watch_table(spark, args.inbox, "league_matches" if args.job == "form" else "match_updates")
-    job.start(stream, args.interval).awaitTermination()
+    arriving = "league_matches" if args.job == "form" else "match_updates"
+    job.start(watch_table(spark, args.inbox, arriving, args.trigger_bytes), args.interval).awaitTermination()
 
 
 def _latest_matches(spark: SparkSession, args: Namespace) -> None:
     """List the catalogue's most recent matches, for all competition seasons or for a chosen one."""
-    matches, entries = (read_table(spark, args.data, name) for name in ("catalogue_matches", "catalogue_entries"))
+    matches, entries = _tables(spark, args, "catalogue_matches", "catalogue_entries")
     chosen = {"competition_id": args.competition_id, "season_id": args.season_id}
     _deliver(catalogue.latest_matches(matches, entries, **chosen).orderBy(*catalogue.SEASON_KEY, "recency"), args)
 
@@ -173,7 +218,7 @@ def _database(spark: SparkSession, args: Namespace) -> None:
     """Preview a database table, or copy all of it to --output."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     table = DatabaseTable(args.url, args.table, args.key, properties)
-    _deliver(table.read(spark) if args.output else table.preview(spark), args)
+    _deliver(table.read(spark, args.connections) if args.output else table.preview(spark), args)
 
 
 def _parser() -> ArgumentParser:
@@ -186,24 +231,29 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in [*required.split(), *optional.split()]:
             command.add_argument(option, required=option in required.split(), **OPTIONS[option])
-        command.set_defaults(run=run, run_date=date.today())
+        command.set_defaults(run=run, matches=None, run_date=date.today())
         return command
 
-    add("query", _query, "--data", "--output").add_argument("name", help="one of the names that 'list' shows")
-    add("dashboard", _dashboard, "--data --output", "--responses --run-date --focus --season-games")
-    add("standings", _standings, "--data", "--responses --matchday --focus --output")
+    add("query", _query, "--data", "--matches --output").add_argument("name", help="a name that 'list' shows")
+    add("dashboard", _dashboard, "--data --output", "--responses --matches --run-date --focus --season-games")
+    add("standings", _standings, "--data", "--responses --matches --matchday --focus --output")
+    add("resolve-matches", _resolve_matches, "--data --output")
+    add("deductions", _deductions, "--data --as-of --output", "--matches")
+    add("reconcile", _reconcile, "--data --output", "--matches")
+    add("simulate", _simulate, "--data", "--matches --runs --seed --output")
     add("reports", _reports, "--responses --data --output", "--run-date")
     add("export-results", _export_results, "--sheets --output", "--run-date")
+    add("export-columns", _export_columns, "--sheets --output")
     add("export-fixtures", _export_fixtures, "--responses --output")
     add("history", _history, "--sheets --data --output")
     add("ingest-sheets", _ingest_sheets, "--sheets --output")
     add("ingest-responses", _ingest_responses, "--responses --output")
     add("load-sheets", _load_sheets, "--sheets --output")
-    add("load-responses", _load_responses, "--responses --output")
-    follow = add("follow", _follow, "--inbox --data --output", "--interval")
+    add("load-responses", _load_responses, "--responses --output", "--trigger-bytes")
+    follow = add("follow", _follow, "--inbox --data --output", "--interval --trigger-bytes")
     follow.add_argument("job", choices=[*TEAM_JOBS, *FEED_JOBS])
     add("latest-matches", _latest_matches, "--data", "--competition-id --season-id --output")
-    add("database", _database, "--url --table --key", "--properties --output")
+    add("database", _database, "--url --table --key", "--properties --connections --output")
     return parser
 
 
@@ -219,4 +269,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"there is no query named {args.name!r}; 'touchline list' shows them all")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-    args.run(build_session(args.master), args)
+    spark = build_session(args.master)
+    stored_matches = args.matches or spark.conf.get(RESOLVED_MATCHES_SETTING, "")
+    with temporary_setting(spark, RESOLVED_MATCHES_SETTING, stored_matches):
+        args.run(spark, args)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.models.seasons import simulate_seasons
 from touchline.operators import schedule
 from touchline.sources.tables import read_matches, read_team_games
 
@@ -16,6 +17,11 @@ def title_race_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.title_race(read_matches(spark, data_dir))
 
 
+def season_outcome_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's final points and its chances of the title, the top four and the bottom three, over 2,000 runs."""
+    return simulate_seasons(read_matches(spark, data_dir))
+
+
 def remaining_schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong each team's remaining opponents are, in all and over its next five fixtures."""
     return schedule.schedule_strength(read_matches(spark, data_dir))

@@ -1,9 +1,13 @@
 """League tables, now and through the season."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.jobs.audits import apply_deductions
 from touchline.operators import progress, standings
-from touchline.sources.tables import read_matches, read_team_games
+from touchline.sources.tables import read_matches, read_table, read_team_games
+from touchline.storage.scratch import scratch_path
 
 
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +15,13 @@ def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.league_table(read_team_games(spark, data_dir))
 
 
+def points_deductions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every league's official table on 10 February 2023, with awarded results and deducted points counted."""
+    deductions, aliases = (read_table(spark, data_dir, name) for name in ("points_deductions", "team_aliases"))
+    folder = scratch_path(spark, "deductions")
+    return apply_deductions(read_matches(spark, data_dir), deductions, aliases, date(2023, 2, 10), folder).rows
+
+
 def team_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's win rate, clean sheets and per-game rates, unformatted."""
     return standings.team_rates(read_team_games(spark, data_dir))
