@@ -42,13 +42,24 @@ def test_recall_against_brute_force(edit_rate, least_recall):
     index = ItemIndex.of(pa.array(items), edit_rate=0.2, recall=0.95, least_words=5, seed=0)
     planted = [edited(item, int(edit_rate * len(item.split())), choices) for item in items * 4]
     texts = [f"{prose(500 + n, n % 7)} {leak} {prose(900 + n, n % 5)}" for n, leak in enumerate(planted)]
-    found = [{leak["item"]: leak["edits"] for leak in leaks} for leaks in index.search(pa.array(texts)).to_pylist()]
+    listed = index.search(pa.array(texts), names=pa.array(range(75))).to_pylist()
+    found = [{leak["item"]: leak["edits"] for leak in leaks} for leaks in listed]
     assert np.mean([n % 75 in leaks for n, leaks in enumerate(found)]) >= least_recall
     for text, leaks in zip(texts, found, strict=True):
         for item, edits in leaks.items():
             assert edits == distance_table(items[item].split(), text.split())[0] <= 0.2 * (5 + item)
 
 
+def test_a_very_long_item_is_found_whole_or_not_at_all():
+    item = prose(0, 5000)
+    index = ItemIndex.of(pa.array([item]), edit_rate=0.2, recall=0.95, least_words=5, seed=0)
+    endings = (item.split(" ", missing)[-1] for missing in (900, 1001))
+    texts = [f"{prose(1, 99)} {edited(item, 1000, random.Random(0))}", *endings]
+    ragged, beheaded, too_short = index.search(pa.array(texts), names=pa.array([7])).to_pylist()
+    assert [leak["item"] for leak in ragged] == [7] and too_short == []
+    assert beheaded == [{"item": 7, "item_words": 5000, "edits": 900, "stop": 4100}]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_leaks_among_odd_rows(spark, block_bytes):
     first, second = prose(70, 30), prose(71, 12)
@@ -66,7 +77,7 @@ def test_leaks_among_odd_rows(spark, block_bytes):
         (23, " ".join("changed" if at % 4 == 2 else word for at, word in enumerate(words))),
     ]
     search, rows = Decontaminator(benchmark, block_bytes=block_bytes), documents(spark, leaked + clean)
-    assert bag(search.leaks(rows)) == bag([*[(20, 1, 30, 0, 200_030)] * 2, (None, 1, 30, 1, 30), (None, None, 12, 0, 42)])
+    assert bag(search.leaks(rows)) == {(20, 1, 30, 0, 200_030): 2, (None, 1, 30, 1, 30): 1, (None, None, 12, 0, 42): 1}
     assert bag(search.drop_leaks(rows)) == bag(documents(spark, clean))
 
 

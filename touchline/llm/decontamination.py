@@ -4,14 +4,15 @@ The embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a sequence
 and moves on or stays by a coin that depends only on the step and that word. Walks over two similar sequences fall
 out of step at an edit and soon back in, so few edits become a small Hamming distance. The words written at a few
 sampled steps are an LSH key. Every item-sized window of every document is looked up under enough independent keys to
-reach a target recall, and each collision is verified by its exact edit distance.
+reach a target recall, and each collision is verified by its exact edit distance. Walks drift apart over very long
+sequences, so a long item is indexed in equal parts, of which one must have no more than its share of the edits.
 
 Words are compared without case or punctuation. The index of the items goes to the tasks, so no text is shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -20,17 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import sum_or_zero
-from touchline.llm.arrays import GOLDEN, bounds_of, changes, list_rows, owners_at, ranges, records
+from touchline.llm.arrays import bounds_of, changes, list_rows, owners_at, ranges, records
 from touchline.llm.columns import content_key, valid_text
 from touchline.llm.frames import lookup_table, text_function
 from touchline.llm.words import Words
+from touchline.operators.tasks import GOLDEN
 from touchline.storage.scratch import materialize
 
 SAMPLED_STEPS = 3
+LONGEST_PART = 64
 MAX_REPETITIONS = 4096
 CALIBRATION_TRIALS = 400
 WALKS_AT_ONCE = 1 << 15
-PAIR_TABLE_BITS = 23
+GRAM_WORDS, GRAM_TABLE_BITS = (2, 3), 23
 LEAKS = "array<struct<item long, item_words long, edits long, stop long>>"
 
 
@@ -62,7 +65,8 @@ class Walks:
         repetitions = 16
         while repetitions <= MAX_REPETITIONS:
             walks = cls.draw(width, repetitions, random)
-            before, after = (walks.keys(rows[:, :width].ravel(), starts, starts + width) for rows in (originals, edited))
+            before = walks.keys(originals[:, :width].ravel(), starts, starts + width)
+            after = walks.keys(edited.ravel(), starts, starts + width)
             enough = np.logical_or.accumulate(before == after).mean(axis=1) >= recall
             if enough.any():
                 needed = enough.argmax() + 1
@@ -111,21 +115,23 @@ def closest_stretch(item: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
-def _pair_slots(words: np.ndarray) -> np.ndarray:
-    return ((words[:-1] * GOLDEN + words[1:]) >> 64 - PAIR_TABLE_BITS).view(np.int64)
+def _gram_slots(words: np.ndarray, length: int) -> np.ndarray:
+    """The place in a hash table of the ``length`` words from each word on."""
+    hashes = reduce(lambda so_far, step: so_far * GOLDEN + np.roll(words, -step), range(1, length), words)
+    return (hashes >> 64 - GRAM_TABLE_BITS).view(np.int64)
 
 
 @dataclass(frozen=True)
 class SizeClass:
-    """The LSH table of the items that are at least as long as the walks' width, and less than a quarter longer."""
+    """The LSH table of the parts that are at least as long as the walks' width, and less than a quarter longer."""
 
     walks: Walks
     most_edits: int
     keys: np.ndarray
-    items: np.ndarray
+    parts: np.ndarray
 
     def collisions(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """The distinct ``item * len(words) + start`` of the items and windows that share a key."""
+        """The distinct ``part * len(words) + start`` of the parts and windows that share a key."""
         step = max(1, WALKS_AT_ONCE // self.walks.coins.shape[1])
         for first in range(0, len(starts), step):
             some = starts[first : first + step]
@@ -133,73 +139,86 @@ class SizeClass:
             keys = self.walks.keys(words, some, stops).ravel()
             low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
             windows = np.repeat(np.resize(some, len(keys)), high - low)
-            yield np.unique(self.items[ranges(low, high - low)] * len(words) + windows)
+            yield np.unique(self.parts[ranges(low, high - low)] * len(words) + windows)
+
+    def within_reach(self, known: np.ndarray, length: int) -> np.ndarray:
+        """Whether each window has enough ``known`` grams to be close to a part. An edit breaks at most ``length``."""
+        grams = max(0, self.walks.width - length + 1)
+        sums = bounds_of(np.pad(known, (0, grams)))
+        return sums[grams:][: len(known)] - sums[: len(known)] >= grams - length * self.most_edits
 
 
 @dataclass(frozen=True)
 class ItemIndex:
     """Benchmark items as hashed ``words`` within ``bounds``, with the edits allowed to each and their LSH tables.
 
-    Each slot of ``pairs`` has one bit for every eighth size class that has a pair of words with that hash.
+    A part is known by the place of its first word. Each slot of ``grams`` has a bit for the size classes that have
+    some neighbouring words with that hash.
     """
 
     words: np.ndarray
     bounds: np.ndarray
     allowed_edits: np.ndarray
     classes: list[SizeClass]
-    pairs: np.ndarray
+    grams: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, edit_rate: float, recall: float, least_words: int, seed: int) -> Self:
         """Index the texts that have enough words."""
         split = Words.folded(texts)
         words, bounds, lengths = split.hashes(), split.bounds, np.diff(split.bounds)
-        spans = 1 << np.maximum(np.frexp(lengths)[1] - 3, 0)
-        widths = np.where(lengths >= least_words, lengths - lengths % spans, 0)
-        classes, pairs, slots = [], np.zeros(1 << PAIR_TABLE_BITS, np.uint8), _pair_slots(words)
-        for number, width in enumerate(np.unique(widths[widths > 0]).tolist()):
-            items = np.flatnonzero(widths == width)
-            most_edits = int(edit_rate * (width + spans[items[0]] - 1))
+        counts = np.where(lengths >= least_words, -(-lengths // LONGEST_PART), 0)
+        sizes = np.repeat(lengths, counts) // np.repeat(counts, counts)
+        parts = np.repeat(bounds[:-1], counts) + ranges(0, counts) * sizes
+        steps = 1 << np.maximum(np.frexp(sizes)[1] - 3, 0)
+        widths = sizes - sizes % steps
+
+        classes, grams = [], np.zeros(1 << GRAM_TABLE_BITS, np.uint8)
+        slots = [_gram_slots(words, length) for length in GRAM_WORDS]
+        for number, width in enumerate(np.unique(widths).tolist()):
+            own, most_edits = parts[widths == width], int(edit_rate * (width + steps[widths == width][0]))
             walks = Walks.for_recall(width, most_edits, recall, seed)
-            keys = walks.keys(words, bounds[items], bounds[items] + width).ravel()
+            keys = walks.keys(words, own, own + width).ravel()
             order = np.argsort(keys)
-            classes.append(SizeClass(walks, most_edits, keys[order], np.resize(items, len(keys))[order]))
-            pairs[slots[ranges(bounds[items], lengths[items] - 1)]] |= 1 << number % 8
-        return cls(words, bounds, (edit_rate * lengths).astype(int), classes, pairs)
+            classes.append(SizeClass(walks, most_edits, keys[order], np.resize(own, len(keys))[order]))
+            for places in slots:
+                grams[places[ranges(own, sizes[widths == width])]] |= 1 << number % 8
+        return cls(words, bounds, (edit_rate * lengths).astype(int), classes, grams)
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the list of the items found in it, each with its closest occurrence."""
+    def search(self, texts: pa.Array, names: pa.Array) -> pa.Array:
+        """For each text, the list of the items found in it, each by its name and with its closest occurrence."""
         split = Words.folded(texts)
         words, bounds = split.hashes(), split.bounds
-        items, starts = np.divmod(self._candidates(words, bounds), max(1, len(words)))
-        rows, lengths = owners_at(bounds, starts), np.diff(self.bounds)
-        # Collisions of an item with overlapping windows are verified together.
-        opens = changes(items, rows) | (starts - np.roll(starts, 1) > lengths[items])
         leaks = {}
-        for item, row, first, last in np.stack([items[opens], rows[opens], starts[opens], starts[np.roll(opens, -1)]]).T:
-            allowed = self.allowed_edits[item]
-            start, stop = max(bounds[row], first - 2 * allowed), min(bounds[row + 1], last + lengths[item] + 2 * allowed)
+        for row, item, start, stop in self._stretches(words, bounds).T.tolist():
             item_words = self.words[self.bounds[item] : self.bounds[item + 1]]
             edits, end = closest_stretch(item_words.tolist(), words[start:stop].tolist())
-            if edits < leaks.get((row, item), [allowed + 1])[0]:
+            if edits < leaks.get((row, item), [self.allowed_edits[item] + 1])[0]:
                 leaks[row, item] = edits, start + end - bounds[row]
-        rows, items, edits, stops = np.array([(*key, *leaks[key]) for key in sorted(leaks)], np.int64).reshape(-1, 4).T
-        return list_rows(records(item=items, item_words=lengths[items], edits=edits, stop=stops), rows, len(texts))
-
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The sorted collisions of all windows.
-
-        An edit breaks at most two pairs of neighbouring words. A window with fewer of the items' pairs than that
-        leaves is too far from every item to pass verification, so its walks are spared.
-        """
-        marks = self.pairs[_pair_slots(words)]
+        found = np.array([(*key, *leaks[key]) for key in sorted(leaks)], np.int64)
+        rows, items, edits, stops = found.reshape(-1, 4).T
+        described = records(item=names.take(items), item_words=np.diff(self.bounds)[items], edits=edits, stop=stops)
+        return list_rows(described, rows, len(texts))
+
+    def _collisions(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parts and the windows that they collide with. Windows that could not pass verification are not walked."""
+        marks = {length: self.grams[_gram_slots(words, length)] for length in GRAM_WORDS}
         found = [np.empty(0, np.int64)]
         for number, size_class in enumerate(self.classes):
-            width = size_class.walks.width
-            known = bounds_of(np.pad(marks >> number % 8 & 1, (0, width)))
-            possible = known[width - 1 :][: len(words)] - known[: len(words)] >= width - 1 - 2 * size_class.most_edits
-            found.extend(size_class.collisions(words, bounds, np.flatnonzero(possible)))
-        return np.unique(np.concatenate(found))
+            reach = [size_class.within_reach(bits >> number % 8 & 1, length) for length, bits in marks.items()]
+            found.extend(size_class.collisions(words, bounds, np.flatnonzero(np.logical_and.reduce(reach))))
+        return np.divmod(np.concatenate(found), max(1, len(words)))
+
+    def _stretches(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The text, item, start and end of each stretch to verify. Collisions that overlap make one stretch."""
+        parts, windows = self._collisions(words, bounds)
+        items = owners_at(self.bounds, parts)
+        placed = np.stack([owners_at(bounds, windows), items, windows - (parts - self.bounds[items])])
+        rows, items, starts = placed[:, np.lexsort(placed[::-1])]
+        lengths, slack = np.diff(self.bounds)[items], 2 * self.allowed_edits[items]
+        opens = changes(rows, items) | (starts - np.roll(starts, 1) > lengths)
+        first, last = np.maximum(starts - slack, bounds[rows]), np.minimum(starts + lengths + slack, bounds[rows + 1])
+        return np.stack([rows[opens], items[opens], first[opens], last[np.roll(opens, -1)]])
 
 
 @dataclass(frozen=True)
@@ -225,8 +244,10 @@ class Decontaminator:
             raise ValueError("edit_rate must be below 0.5, recall between 0 and 1, and least_words positive")
 
     def leaks(self, documents: DataFrame) -> DataFrame:
-        """One row per document and leaked item: ``doc_id``, ``item_id``, ``item_words``, and the ``edits`` and
-        ``stop`` (the number of words up to its end) of the closest occurrence. A text without words has no leaks.
+        """One row per document and leaked item. A text without words has no leaks.
+
+        Beside ``doc_id``, ``item_id`` and ``item_words`` stand the ``edits`` of the closest occurrence, and the number
+        of the document's words up to its end, ``stop``.
         """
         return self._leaks(documents, F.col("doc_id"))
 
@@ -248,12 +269,4 @@ class Decontaminator:
     def _search(self, items: DataFrame) -> Column:
         block = items.select("item", "text").toArrow()
         index = ItemIndex.of(block["text"].combine_chunks(), self.edit_rate, self.recall, self.least_words, self.seed)
-        numbers = block["item"].combine_chunks()
-
-        def search(texts: pa.Array) -> pa.Array:
-            found = index.search(texts)
-            item, *measures = found.values.flatten()
-            leaks = pa.StructArray.from_arrays([numbers.take(item), *measures], fields=list(found.values.type))
-            return pa.ListArray.from_arrays(found.offsets, leaks)
-
-        return text_function(search, LEAKS)(valid_text())
+        return text_function(partial(index.search, names=block["item"].combine_chunks()), LEAKS)(valid_text())
