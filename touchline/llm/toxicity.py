@@ -1,10 +1,11 @@
 """Finding toxic passages as maximum-scoring segments.
 
-Each word scores the log-odds of appearing in a toxic rather than a clean document, under Dirichlet priors. Ordinary
-words score slightly below zero, so a stretch only adds up where telling words are close together. One scan finds
-all maximal segments (Ruzzo and Tompa, 1999). In clean text of ``n`` words, the number of segments above a score
-``s`` is Poisson with mean ``K n exp(-lambda s)``, so the best one follows a Gumbel law (Karlin and Altschul, 1990).
-That law gives every passage a p-value that allows for the document's length, and the p-values give its score.
+Each word scores the log-odds of appearing in a toxic rather than a clean document, under Dirichlet priors. A word
+that tells nothing by itself, such as a rare inflection, takes the score of its stem. Ordinary words score slightly
+below zero, so a stretch only adds up where telling words are close together. One scan finds all maximal segments
+(Ruzzo and Tompa, 1999). In clean text of ``n`` words, the number of segments above a score ``s`` is Poisson with mean
+``K n exp(-lambda s)``, so the best one follows a Gumbel law (Karlin and Altschul, 1990). That law gives every
+passage a p-value that allows for the document's length, and the p-values give the document's score.
 """
 
 from dataclasses import dataclass, replace
@@ -16,15 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, sum_or_zero
-from touchline.llm.arrays import GOLDEN, list_rows, owners, owners_at, records, scrambled
+from touchline.llm.arrays import list_rows, owners, owners_at, records
 from touchline.llm.columns import once, valid_text
 from touchline.llm.frames import Batches, lookup_table, map_batches, text_chunks, text_function
 from touchline.llm.words import Words
+from touchline.operators.tasks import GOLDEN, scrambled
 from touchline.storage.scratch import materialize
 
 # A word has a score of its own if its log-odds and its likelihood-ratio statistic are at least this far from zero.
 LEAST_LOG_ODDS, LEAST_STATISTIC = 1.0, 12.0
+STEM_BYTES = (7, 5)
 FAMILY_SHINGLE_WORDS = 5
+COUNTING_CHUNK_BYTES = 1 << 23
 # The scores of a word: as learned without one clean document that has it, without one toxic one, and from all.
 WITHOUT_CLEAN, WITHOUT_TOXIC, FROM_ALL = range(3)
 SCAN = "struct<n_words long, segments array<struct<start long, stop long, score double>>>"
@@ -50,9 +54,14 @@ def maximal_segments(before: list[float], after: list[float]) -> list[tuple[int,
     return [(first, last) for first, last, _ in segments]
 
 
+def _forms(words: Words) -> list[np.ndarray]:
+    """The hashes of the words and of their stems, from the most specific to the least."""
+    return [words.hashes(), *map(words.stems, STEM_BYTES)]
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of the telling words, their three scores, and the score of every other word."""
+    """The sorted hashes of the telling words and stems, their three scores, and the score of every other word."""
 
     hashes: np.ndarray
     scores: np.ndarray
@@ -61,18 +70,22 @@ class Lexicon:
     def scan(self, texts: pa.Array, variants: pa.Array) -> pa.Array:
         """The length and maximal segments of each text, under the scores that its variant selects."""
         words = Words.folded(texts)
-        hashes = words.hashes()
-        places = np.flatnonzero(np.isin(hashes >> 42, self.hashes >> 42, kind="table"))
-        places = places[np.isin(hashes[places], self.hashes)]
-        rows = owners_at(words.bounds, places)
-        scores = self.scores[variants.to_numpy()[rows], np.searchsorted(self.hashes, hashes[places])]
+        scores = np.full(words.bounds[-1], self.background)
+        for hashes in _forms(words):
+            places = np.flatnonzero(np.isin(hashes >> 42, self.hashes >> 42, kind="table"))
+            places = places[np.isin(hashes[places], self.hashes) & (scores[places] == self.background)]
+            variant = variants.to_numpy()[owners_at(words.bounds, places)]
+            scores[places] = self.scores[variant, np.searchsorted(self.hashes, hashes[places])]
+        places = np.flatnonzero(scores != self.background)
+        rows, scores = owners_at(words.bounds, places), scores[places]
 
         found = []
         for row, first, count in zip(*np.unique(rows, return_index=True, return_counts=True), strict=True):
             own, offsets = scores[first : first + count], places[first : first + count] - words.bounds[row]
             sums = np.cumsum(own - self.background) + (offsets + 1) * self.background
             before, after, offsets = (sums - own)[own > 0].tolist(), sums[own > 0].tolist(), offsets[own > 0]
-            found += [(row, offsets[i], offsets[j] + 1, after[j] - before[i]) for i, j in maximal_segments(before, after)]
+            ends = maximal_segments(before, after)
+            found += [(row, offsets[start], offsets[end] + 1, after[end] - before[start]) for start, end in ends]
         found = np.array(found).reshape(-1, 4).T
         rows, starts, stops = found[:3].astype(np.int64)
         segments = list_rows(records(start=starts, stop=stops, score=found[3]), rows, len(texts))
@@ -157,15 +170,17 @@ def _family(texts: pa.Array) -> pa.Array:
 
 
 def _word_weights(batches: Batches) -> Batches:
-    """For each word of a batch, the summed weights of the clean and of the toxic documents that have it."""
-    for batch in text_chunks(batches, limit=1 << 23):
+    """For each word, the summed weights of the clean and of the toxic documents that have it. Stems add up words."""
+    for batch in text_chunks(batches, limit=COUNTING_CHUNK_BYTES):
         words = Words.folded(batch["text"])
-        hashes, rows = words.hashes(), owners(words.bounds)
-        _, once = np.unique(hashes + rows.view(np.uint64) * GOLDEN, return_index=True)
-        distinct, names = np.unique(hashes[once], return_inverse=True)
-        toxic, weights = (batch[name].to_numpy(zero_copy_only=False)[rows[once]] for name in ("toxic", "weight"))
-        sums = np.bincount(2 * names + toxic, weights, 2 * len(distinct)).astype(float)
-        yield pa.record_batch({"word": distinct.view(np.int64), "clean": sums[0::2], "toxic": sums[1::2]})
+        forms, rows = _forms(words), owners(words.bounds)
+        _, firsts = np.unique(forms[0] + rows.view(np.uint64) * GOLDEN, return_index=True)
+        toxic, weights = (batch[name].to_numpy(zero_copy_only=False)[rows[firsts]] for name in ("toxic", "weight"))
+        for level, hashes in enumerate(forms):
+            distinct, names = np.unique(hashes[firsts].view(np.int64), return_inverse=True)
+            sums = np.bincount(2 * names + toxic, weights, 2 * len(distinct)).astype(float)
+            counts = {"word": distinct, "whole": np.full(len(distinct), level == 0)}
+            yield pa.record_batch(counts | {"clean": sums[0::2], "toxic": sums[1::2]}).filter(distinct != 0)
 
 
 def _word_score(clean: Column, toxic: Column, toxic_share: float, prior: float) -> Column:
@@ -182,19 +197,21 @@ def _fit_lexicon(examples: DataFrame, prior: float, max_words: int) -> Lexicon |
     weight = (1 / F.coalesce("count", F.lit(1))).alias("weight")
     weighted = examples.join(families, ["family", "toxic"], "left").select("text", "toxic", weight)
     sums = sum_or_zero("clean").alias("clean"), sum_or_zero("toxic").alias("toxic")
-    counts = map_batches(weighted, _word_weights, "word long, clean double, toxic double")
-    counts = materialize(counts.groupBy("word").agg(*sums))
-    all_clean, all_toxic = counts.agg(*sums).first()
+    counts = map_batches(weighted, _word_weights, "word long, whole boolean, clean double, toxic double")
+    counts = materialize(counts.groupBy("word", "whole").agg(*sums))
+    all_clean, all_toxic = counts.where("whole").agg(*sums).first()
     if not (all_clean and all_toxic):
         return None
 
     clean, toxic = F.col("clean"), F.col("toxic")
     variants = {WITHOUT_CLEAN: (clean - 1, toxic), WITHOUT_TOXIC: (clean, toxic - 1), FROM_ALL: (clean, toxic)}
-    scores = {f"score_{i}": _word_score(*pair, all_toxic / (all_clean + all_toxic), prior) for i, pair in variants.items()}
+    toxic_share = all_toxic / (all_clean + all_toxic)
+    scores = {f"score_{variant}": _word_score(*pair, toxic_share, prior) for variant, pair in variants.items()}
     telling = counts.withColumns(scores).dropna("all", subset=list(scores))
     table = telling.orderBy((clean + toxic).desc(), "word").limit(max_words).toArrow()
     hashes, scores = table["word"].to_numpy().view(np.uint64), np.stack([table[name].to_numpy() for name in scores])
-    own_clean, own_toxic = (table[name].to_numpy()[~np.isnan(scores[FROM_ALL])].sum() for name in ("clean", "toxic"))
+    own = ~np.isnan(scores[FROM_ALL]) & table["whole"].to_numpy()
+    own_clean, own_toxic = (table[name].to_numpy()[own].sum() for name in ("clean", "toxic"))
     background = min(-1e-3, np.log1p(-own_toxic / (all_toxic + prior)) - np.log1p(-own_clean / (all_clean + prior)))
     order = np.argsort(hashes)
     return Lexicon(hashes[order], np.nan_to_num(scores[:, order], nan=background), float(background))

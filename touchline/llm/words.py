@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from touchline.llm.arrays import GOLDEN, binary_rows, bounds_of, flat_bytes, numbers_at_each_byte, ranges, scrambled
+from touchline.llm.arrays import binary_rows, bounds_of, flat_bytes, numbers_at_each_byte, ranges
+from touchline.operators.tasks import GOLDEN, scrambled
 
 SPACE = ord(" ")
 ASCII_SIGNS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -64,3 +65,8 @@ class Words:
         remaining = np.repeat(self.starts[1:] - 1, pieces) - places
         eights = numbers_at_each_byte(self.data, "<u8")[places] & LOW_BYTES[np.minimum(remaining, 8)]
         return np.add.reduceat(scrambled(eights + (depth + 1).view(np.uint64) * GOLDEN), bounds_of(pieces)[:-1])
+
+    def stems(self, length: int) -> np.ndarray:
+        """An unsigned 64-bit hash of the first ``length`` bytes, up to eight, of each longer word; else 0."""
+        beginnings = numbers_at_each_byte(self.data, "<u8")[self.starts[:-1]] & LOW_BYTES[length]
+        return scrambled(beginnings * (np.diff(self.starts) > length + 1))
