@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
 
 def assert_exact(spark, rows: list[tuple], window: int, **options) -> None:
     found = remove_repeats(documents(spark, rows), window, **options).collect()
-    assert bag((i, n, tuple(map(tuple, spans)), bytes(kept)) for i, n, spans, kept in found) == bag(brute_force(rows, window))
+    plain = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found]
+    assert bag(plain) == bag(brute_force(rows, window))
 
 
 @settings(deadline=None, max_examples=300)
@@ -39,7 +40,7 @@ def test_runs_hold_each_window_once_and_never_hide_a_repeat(texts, window, reach
     data, bounds = flat_bytes(pa.array(texts))
     runs = list(zip(*anchored_runs(data, bounds, window, min(reach, window)), strict=True))
     places = [(at, anchor) for _, start, stop, anchor in runs for at in range(start, stop - window + 1)]
-    assert [at for at, _ in places] == [at for a, b in zip(bounds, bounds[1:], strict=False) for at in range(a, b - window + 1)]
+    assert [at for at, _ in places] == [at for low, high in pairwise(bounds) for at in range(low, high - window + 1)]
     windows = Counter((data[at : at + window].tobytes(), anchor) for at, anchor in places)
     assert len(windows) == len({spelling for spelling, _ in windows})
     sharing = Counter(run[3] for run in runs)

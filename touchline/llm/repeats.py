@@ -15,11 +15,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import (
-    GOLDEN,
     binary_rows,
     bounds_of,
     byte_lengths,
@@ -35,6 +35,7 @@ from touchline.llm.arrays import (
 from touchline.llm.columns import content_key, text_or_empty
 from touchline.llm.frames import Batches, map_batches, text_chunks
 from touchline.operators.groups import split_by_size
+from touchline.operators.tasks import GOLDEN
 from touchline.storage.scratch import materialize
 
 DIGIT_BYTES = 4
@@ -47,7 +48,7 @@ SPAN = "key binary, start long, stop long"
 RUN = f"{SPAN}, anchor long"
 
 
-def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
+def _sliding(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """One value for every ``width`` neighbours, put together from stretches of doubling length."""
     covered = 1
     while covered < width:
@@ -110,9 +111,22 @@ def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array
     return binary_rows(data[ranges(starts, stops - starts)], bounds_of(stops - starts))
 
 
+def _slabs(batches: Batches, window: int) -> Batches:
+    """Excerpts cut into ones that start at most `HASHED_BYTES` windows each, so no text is too long to hash."""
+    for batch in text_chunks(batches, limit=HASHED_BYTES):
+        if byte_lengths(batch["text"][-1:]).sum() < HASHED_BYTES + window:
+            yield batch
+            continue
+        yield batch[:-1]
+        text, start = batch["text"][-1:], batch["start"][-1].as_py()
+        for offset in range(0, byte_lengths(text)[0], HASHED_BYTES):
+            slab = pc.binary_slice(text, offset, offset + HASHED_BYTES + window - 1)
+            yield pa.record_batch({"key": batch["key"][-1:], "start": [start + offset], "text": slab})
+
+
 def _runs(batches: Batches, window: int, reach: int, with_bytes: bool = True) -> Batches:
     """The runs of excerpts, each of which holds the ``text`` from ``start`` on of the document with its ``key``."""
-    for batch in text_chunks(batches, limit=HASHED_BYTES):
+    for batch in _slabs(batches, window):
         data, bounds = flat_bytes(batch["text"])
         rows, starts, stops, anchors = anchored_runs(data, bounds, window, reach)
         shift = (batch["start"].to_numpy() - bounds[:-1])[rows]
