@@ -20,7 +20,8 @@ def test_codewords_are_far_apart_and_every_bit_divides_the_languages(languages,
 def test_decoding_corrects_wrong_bits_and_discounts_unreliable_ones():
     code = codewords(16)
     wrong, between = code[5] * np.where(np.arange(15) < 3, -9.0, 9.0), 4.0 * (code[2] + code[7])
-    corrected, tied = LanguageIdentifier([], code, None, np.full(code.shape, 1 / 15)).decode(np.stack([wrong, between])).to_pylist()
+    decoder = LanguageIdentifier([], code, None, np.full(code.shape, 1 / 15))
+    corrected, tied = decoder.decode(np.stack([wrong, between])).to_pylist()
     assert corrected["first"] == 5
     assert {tied["first"], tied["second"]} == {2, 7} and tied["lead"] == pytest.approx(0)
 
@@ -34,15 +35,18 @@ def test_decoding_corrects_wrong_bits_and_discounts_unreliable_ones():
 
 def test_held_out_texts_mixtures_and_odd_rows(spark):
     training = [(n, prose(n, 80, letters), name) for name, letters in ALPHABETS.items() for n in range(8)]
-    model = fit_language_identifier(documents(spark, [*training, *[training[0]] * 40, (1, None, "aa"), (2, "abc", None)]))
+    training += [*[training[0]] * 40, (1, None, "aa"), (2, "abc", None)]
+    model = fit_language_identifier(documents(spark, training))
     rows = [(100 + n, prose(50 + n, 30, letters).upper(), "aa") for n, letters in enumerate(ALPHABETS.values())]
     rows += [(200, prose(60, 400_000, ALPHABETS["dd"])), (201, "12 + 34 ?"), (202, "ef"), *odd_rows(100)]
     found = identify_languages(documents(spark, rows), model).collect()
     by_id = {row.doc_id: row for row in found}
-    assert [(by_id[100 + n].lang_pred, by_id[100 + n].ambiguous) for n in range(6)] == [(name, False) for name in ALPHABETS]
+    assert [by_id[100 + n].lang_pred for n in range(6)] == list(ALPHABETS)
+    assert not any(by_id[100 + n].ambiguous for n in range(6))
     assert by_id[200].lang_pred == "dd"
     assert by_id[202].ambiguous and by_id[202].lang_pred in ("aa", "bb", "cc")
-    assert bag(row[:3] for row in found if row.lang_pred not in ALPHABETS) == bag((n, "und", 0) for n in (1, 2, 3, 201, None))
+    undetermined = bag(row[:3] for row in found if row.lang_pred not in ALPHABETS)
+    assert undetermined == bag((doc_id, "und", 0) for doc_id in (1, 2, 3, 201, None))
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
 
 

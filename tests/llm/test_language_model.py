@@ -77,7 +77,8 @@ def test_states_learn_what_counts_alone_cannot(spark):
     training = [(n, prose(n, 150, "abc" if n % 2 else "xyz")) for n in range(80)]
     words = f"{prose(100, 60, 'abc')} {prose(101, 60, 'xyz')}".split()
     held_out = [(0, " ".join(words)), (1, " ".join(random.Random(0).sample(words, len(words))))]
-    ordered, shuffled = sorted(fit_language_model(documents(spark, training)).score(documents(spark, held_out)).collect())
+    model = fit_language_model(documents(spark, training))
+    ordered, shuffled = sorted(model.score(documents(spark, held_out)).collect())
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert ordered.score > max(ordered.base_score, shuffled.score) + 15
 

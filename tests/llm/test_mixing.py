@@ -49,20 +49,23 @@ def test_the_schedule_is_the_van_der_corput_sequence(spark):
 
 
 def test_every_source_meets_its_target_whatever_the_order_of_rows(spark):
-    usage, again = (plan_mixture(documents(spark, rows), RECIPE).usage().drop("row").collect() for rows in (ROWS, ROWS[::-1]))
+    plans = (plan_mixture(documents(spark, rows), RECIPE) for rows in (ROWS, ROWS[::-1]))
+    usage, again = (plan.usage().drop("row").collect() for plan in plans)
     assert_meets_targets(usage, ROWS)
     assert bag(usage) == bag(again)
 
 
 def test_blocks_are_equal_and_hold_the_words_of_their_source(spark):
-    weights = frame(spark, [("e", 1.0), ("e", 3.0), (None, 1.0), ("a", None), ("b", -1.0)], "source string, weight double")
+    given = [("e", 1.0), ("e", 3.0), (None, 1.0), ("a", None), ("b", -1.0)]
+    weights = frame(spark, given, "source string, weight double")
     blocks = mix_blocks(documents(spark, ROWS), replace(RECIPE, weights=weights)).collect()
     assert sorted(block.slot for block in blocks) == list(range(len(blocks)))
     assert sum(len(split(block.text)) != 64 for block in blocks) <= 2
     words = defaultdict(Counter)
     for block in blocks:
         words[block.source].update(split(block.text))
-    assert words == {name: Counter(w for row in ROWS if row[3] == name for w in split(row[1]) * 2) for name in ("e", None)}
+    twice = {name: Counter(w for row in ROWS if row[3] == name for w in split(row[1]) * 2) for name in ("e", None)}
+    assert words == twice
 
 
 def test_mixed_documents_are_whole_and_near_their_targets(spark):

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, frame, odd_rows, prose, split
-from touchline.llm.quality import Rule, judge_quality, log_binomial_tail, measure_documents, select_cutoffs, text_measures
+from touchline.llm.quality import (
+    Rule,
+    judge_quality,
+    log_binomial_tail,
+    measure_documents,
+    select_cutoffs,
+    text_measures,
+)
 
 LABEL = "doc_id long, quality int"
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -42,7 +49,8 @@ def test_measures_of_odd_rows_equal_a_plain_count(spark):
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 59, 0.05), (3, 200, 0.05), (40, 1000, 0.05), (0, 1, 0.5)]
     tail = log_binomial_tail(F.col("k"), F.col("n"), F.col("p"))
-    *found, large = frame(spark, [*cases, (4900, 100_000, 0.05)], "k long, n long, p double").select(F.exp(tail)).collect()
+    rows = frame(spark, [*cases, (4900, 100_000, 0.05)], "k long, n long, p double")
+    *found, large = rows.select(F.exp(tail)).collect()
     expected = [sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)) for k, n, p in cases]
     assert [row[0] for row in found] == pytest.approx(expected, rel=1e-9)
     assert large[0] == pytest.approx(0.0742, abs=0.001)
@@ -59,9 +67,11 @@ def test_each_stratum_gets_the_cutoff_that_its_holdout_certifies(spark):
         ],
     )
     cutoffs = select_cutoffs(measure_documents(rows.union(rows)), labels.union(labels), SYMBOLS)
-    assert bag(cutoffs.select("stratum", "cutoff", "good", "bad_rejected")) == bag([("prose", 0.5, 80, 25), (None, 2.5, 100, 5)])
+    chosen = cutoffs.select("stratum", "cutoff", "good", "bad_rejected")
+    assert bag(chosen) == bag([("prose", 0.5, 80, 25), (None, 2.5, 100, 5)])
     rejected = judge_quality(rows, labels, rules=SYMBOLS).where(~F.col("kept"))
-    assert bag(rejected.select("stratum", F.explode("failed_rules"))) == {("prose", "symbols"): 25, (None, "symbols"): 5}
+    failures = rejected.select("stratum", F.explode("failed_rules"))
+    assert bag(failures) == {("prose", "symbols"): 25, (None, "symbols"): 5}
 
 
 def test_measuring_runs_no_python(spark):

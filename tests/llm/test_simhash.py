@@ -30,7 +30,8 @@ def clustered_fingerprints() -> list[tuple[int, int]]:
     choices = random.Random(3)
     prints = [0, 2**64 - 1, 2**63, *(choices.getrandbits(64) for _ in range(40))]
     for _ in range(700):
-        prints.append(choices.choice(prints) ^ sum(1 << bit for bit in choices.sample(range(64), choices.randint(0, 4))))
+        drift = sum(1 << bit for bit in choices.sample(range(64), choices.randint(0, 4)))
+        prints.append(choices.choice(prints) ^ drift)
     prints += [prints[5] ^ sum(1 << bit for bit in choices.sample(range(30), 3)) for _ in range(150)]
     choices.shuffle(prints)
     return list(enumerate(prints))

@@ -34,7 +34,8 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
     for n in range(300):
         host, words = choices.choice("abc"), choices.sample(["free", "pills", "news", "shop", "wiki"], 2)
         verdict = "block" if {"free", "pills"} == set(words) or (host == "c" and n % 20) else "allow"
-        examples.append((f"http://{host}/{'/'.join(words)}/{n}", verdict, [f"host:{host}", *(f"path:{w}" for w in words)]))
+        tokens = [f"host:{host}", *(f"path:{word}" for word in words)]
+        examples.append((f"http://{host}/{'/'.join(words)}/{n}", verdict, tokens))
     subsets = [(frozenset(part), v) for _, v, tokens in examples for k in (1, 2, 3) for part in combinations(tokens, k)]
     having = Counter(tokens for tokens, _ in subsets)
     sound = {t: (v, n / having[t]) for (t, v), n in Counter(subsets).items() if n >= 10 and n >= 0.9 * having[t]}

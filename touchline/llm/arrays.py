@@ -10,17 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# 2**64 divided by the golden ratio, and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mapping of unsigned 64-bit numbers under which every bit affects all others."""
-    values = (values ^ (values >> 30)) * MIXERS[0]
-    values = (values ^ (values >> 27)) * MIXERS[1]
-    return values ^ (values >> 31)
-
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with these lengths."""

@@ -14,21 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import (
-    binary_rows,
-    byte_lengths,
-    chunks,
-    flat_bytes,
-    list_rows,
-    owners_at,
-    records,
-    row_sums,
-    scrambled,
-)
+from touchline.llm.arrays import binary_rows, byte_lengths, chunks, flat_bytes, list_rows, owners_at, records, row_sums
 from touchline.llm.columns import text_or_empty
 from touchline.llm.frames import Batches, map_batches, sum_over_tasks, text_function
 from touchline.llm.hidden_markov import HiddenMarkovModel
 from touchline.llm.words import Words
+from touchline.operators.tasks import scrambled
 from touchline.storage.scratch import materialize
 
 ENDINGS, ENDING_BYTES = 1024, 3
@@ -64,7 +55,7 @@ def _token_counts(batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The frequent ``tokens`` with their ``counts``, most frequent first, and the summed smoothed counts of each symbol.
+    """The frequent ``tokens`` with their ``counts``, most frequent first, and each symbol's sum of smoothed counts.
 
     The endings come first among the symbols. Each has room for one unknown word.
     """

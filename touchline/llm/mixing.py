@@ -48,11 +48,13 @@ def _in_order(sources: DataFrame, order: Order, **measures: Running) -> DataFram
 
 def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
     if isinstance(weights, DataFrame):
-        weighted = join_on_keys(sources, weights.groupBy("source").agg(F.max("weight").alias("weight")), ["source"], "left")
+        greatest = weights.groupBy("source").agg(F.max("weight").alias("weight"))
+        weighted = join_on_keys(sources, greatest, ["source"], "left")
     else:
         numbered = _in_order(sources, [F.asc_nulls_last("source")], number=total(F.lit(1)))
         weighted = numbered.withColumn("weight", F.lit(list(map(float, weights)))[F.col("number") % len(weights)])
-    return weighted.select("source", "source_size", F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight"))
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    return weighted.select("source", "source_size", weight.alias("weight"))
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -146,7 +148,7 @@ class Mixture:
         """One row per document: ``row``, ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``."""
         taken = self.pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
         used = join_on_keys(self.sizes.join(taken, "row", "left"), self.targets, ["source"], "inner")
-        return used.select("row", "doc_id", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"))
+        return used.select("row", "doc_id", "source", "size", "source_size", "target", "taken").fillna({"taken": 0})
 
 
 def _plan(documents: DataFrame, row: Column, recipe: Recipe) -> Mixture:
@@ -172,7 +174,8 @@ def plan_mixture(documents: DataFrame, recipe: Recipe) -> Mixture:
 
 def _planned(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, Mixture]:
     """Each whole ``document``, stored under a ``row`` number, and the plan that refers to those numbers."""
-    stored = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    row = F.monotonically_increasing_id().alias("row")
+    stored = materialize(documents.select(row, F.struct("*").alias("document")))
     flat = stored.select("row", "document.doc_id", "document.source", "document.text")
     return stored, _plan(flat, F.col("row"), recipe)
 
@@ -186,7 +189,7 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The training stream itself: each ``slot`` with its ``source`` and the ``text`` of its block, words spaced once."""
+    """The training stream itself: each ``slot`` with its ``source`` and its ``text``, one line per piece."""
     stored, mixture = _planned(documents, recipe)
     piece = F.struct("slot", "source", "position", "first_word", "n_words")
     wanted = mixture.pieces.groupBy("row").agg(F.collect_list(piece).alias("pieces"))

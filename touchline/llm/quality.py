@@ -49,7 +49,7 @@ def _equal_to_neighbour(values: Column, key: Callable[[Column], Column]) -> Colu
     """The values, in ascending order, whose key another one shares. The order must bring equal keys together."""
 
     def shared(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, at: key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        return F.filter(ordered, lambda one, at: key(one).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
 
     return once(F.sort_array(values), shared)
 
@@ -104,7 +104,8 @@ def log_binomial_tail(at_most: Column, trials: Column, chance: Column) -> Column
     def add_term(sums: Column, successes: Column) -> Column:
         term, tail = sums["term"], sums["tail"]
         following = term + F.log((trials - successes) / (successes + 1) * chance / (1 - chance))
-        return F.struct(following.alias("term"), (F.greatest(term, tail) + F.log1p(F.exp(-F.abs(term - tail)))).alias("tail"))
+        summed = F.greatest(term, tail) + F.log1p(F.exp(-F.abs(term - tail)))
+        return F.struct(following.alias("term"), summed.alias("tail"))
 
     start = F.struct(none.alias("term"), (none - float("inf")).alias("tail"))
     return F.aggregate(F.sequence(F.lit(0), at_most), start, add_term)["tail"]
@@ -139,7 +140,8 @@ def select_cutoffs(
     """
     if not (0 < confidence < 1 and rules and all(0 < rule.allowance < 1 for rule in rules)):
         raise ValueError("there must be rules, and confidence and allowances must be between 0 and 1")
-    verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg(F.max(F.col("quality").cast("boolean")).alias("good"))
+    any_good = F.max(F.col("quality").cast("boolean")).alias("good")
+    verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg(any_good)
     values = F.array(*(F.expr(rule.measure).cast("double") for rule in rules))
     holdout = measured.where(~F.col("base_failed")).join(materialize(verdicts), "doc_id")
     holdout = holdout.groupBy("stratum", "text_hash").agg(F.max("good").alias("good"), F.max(values).alias("values"))
@@ -182,7 +184,8 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule]
     passed = ~F.col("base_failed")
     failures = (F.when(passed & (F.expr(rule.measure) > F.col("cutoffs")[rule.name]), rule.name) for rule in rules)
     failed_rules = F.array_compact(F.array(*failures))
-    return joined.withColumns({"kept": passed & (F.size(failed_rules) == 0), "failed_rules": failed_rules}).drop("cutoffs")
+    verdict = {"kept": passed & (F.size(failed_rules) == 0), "failed_rules": failed_rules}
+    return joined.withColumns(verdict).drop("cutoffs")
 
 
 def judge_quality(

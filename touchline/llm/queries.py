@@ -111,7 +111,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic and its number of toxic passages, learned from four fifths of the labels."""
+    """Each document's chance of being toxic and its number of toxic passages, as four fifths of the labels teach."""
     documents, held_out = read_corpus_table(spark, data_dir), _in_fold(5, 0)
     model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(documents, model).select(

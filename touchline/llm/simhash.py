@@ -71,7 +71,9 @@ def _upper_budgets(max_distance: int) -> tuple[int, int]:
     return max_distance // 2, (max_distance - 1) // 2
 
 
-def close_leaves(paths: np.ndarray, pairs: np.ndarray, depth: int, upper_budget: int, budget: int) -> Iterator[np.ndarray]:
+def close_leaves(
+    paths: np.ndarray, pairs: np.ndarray, depth: int, upper_budget: int, budget: int
+) -> Iterator[np.ndarray]:
     """Walk pairs of nodes from ``depth`` down, and yield the indexes of the different paths that stay within budget.
 
     A node is a stretch of ``paths`` that is sorted and agrees in its first ``depth`` bits. The five rows of

@@ -85,7 +85,7 @@ def _transactions(labelled: DataFrame, min_support: float, min_count: int, max_t
     most = int(max_tokens / min_support)
     counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= least)
     frequent = [row.token for row in counts.orderBy(F.desc("count"), "token").limit(most).collect()]
-    tokens = F.slice(F.array_intersect("tokens", F.split(F.lit(" ".join(frequent)), " ")), 1, max_tokens)
+    tokens = F.slice(F.filter("tokens", lambda token: token.isin(frequent)), 1, max_tokens)
     return materialize(examples.select(F.array_append(tokens, F.col("verdict")).alias("items"))), least / total
 
 
