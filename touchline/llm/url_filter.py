@@ -53,10 +53,10 @@ def url_parts(url: str = "url") -> tuple[Column, Column, Column]:
 
 
 def url_tokens(url: str = "url") -> Column:
-    """The distinct runs of letters in a URL, in lower case and marked by their part, such as ``path:news``."""
+    """The distinct runs of up to 64 letters in a URL, in lower case and marked by their part: ``path:news``."""
 
     def marked(name: str, part: Column) -> Column:
-        letters = F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+"), 0)
+        letters = F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}{1,64}"), 0)
         return F.transform(letters, lambda token: F.concat(F.lit(f"{name}:"), token))
 
     return F.array_distinct(F.concat(*map(marked, ("host", "path", "query"), url_parts(url))))
