@@ -76,5 +76,10 @@ def test_mixed_documents_are_whole_and_near_their_targets(spark):
         assert abs(sum(size * mixed[row] for row, size in sizes.items()) - target) <= max(sizes.values()) / 2 + 1
 
 
+def test_a_mass_of_repeated_rows_is_cut_where_the_plan_cuts_it(spark):
+    rows = documents(spark, [*[(1, "same ten words " * 3 + "again", "en", "a")] * 100, (2, None, "en", "a")])
+    assert mix_documents(rows, replace(RECIPE, volume=1.334)).count() == 133
+
+
 def test_no_documents(spark):
     assert plan_mixture(documents(spark, []), RECIPE).usage().collect() == []

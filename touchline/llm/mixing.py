@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import sum_or_zero
 from touchline.llm.columns import WORD, text_or_empty, words_of
+from touchline.llm.frames import lookup_table
 from touchline.operators.groups import Groups, Order, Running, join_on_keys, total
 from touchline.storage.scratch import materialize
 
@@ -109,15 +110,23 @@ def source_schedule(quotas: DataFrame) -> DataFrame:
     )
 
 
+def _lot() -> Column:
+    return F.xxhash64("doc_id", "text").alias("lot")
+
+
+def _drawn(epoch: Column, recipe: Recipe) -> Column:
+    """Where a document's ``lot`` comes in an epoch's shuffled order."""
+    return F.xxhash64("lot", epoch.cast("int"), F.lit(recipe.seed)).alias("drawn")
+
+
 def _pieces(sizes: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
     """The parts of documents that make up each source's blocks."""
     size, quota, epoch, block = (F.col(name) for name in ("size", "quota", "epoch", "block"))
     wanted = join_on_keys(sizes.where(size > 0), quotas.where(quota > 0), ["source"], "inner")
     epochs = F.sequence(F.lit(0), F.expr("int((quota - 1) div source_size)"))
-    draws = wanted.withColumn("epoch", F.explode(epochs)).select(
-        "row", "doc_id", "source", "size", "quota", "epoch", F.xxhash64("lot", epoch, F.lit(recipe.seed)).alias("lot")
-    )
-    shuffled = Groups(["source"], hot=materialize(draws)).before(["epoch", "lot", "row"], start=total(size)).rows
+    draws = wanted.withColumn("epoch", F.explode(epochs))
+    draws = draws.select("row", "doc_id", "source", "size", "quota", "epoch", _drawn(epoch, recipe))
+    shuffled = Groups(["source"], hot=materialize(draws)).before(["epoch", "drawn", "row"], start=total(size)).rows
     start, stop = F.col("start"), F.least(F.col("start") + size, quota)
     first_block, last_block = (F.call_function("div", place, F.lit(recipe.block_words)) for place in (start, stop - 1))
     opening = F.greatest(start, block * recipe.block_words)
@@ -153,8 +162,7 @@ class Mixture:
 
 def _plan(documents: DataFrame, row: Column, recipe: Recipe) -> Mixture:
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
-    lot = F.xxhash64("doc_id", "text").alias("lot")
-    sizes = materialize(documents.select(row.alias("row"), "doc_id", "source", size, lot))
+    sizes = materialize(documents.select(row.alias("row"), "doc_id", "source", size, _lot()))
     targets = source_targets(sizes, recipe)
     quota = F.round("target").cast("long")
     quotas = targets.withColumns({"quota": quota, "blocks": F.ceil(quota / recipe.block_words)})
@@ -172,28 +180,46 @@ def plan_mixture(documents: DataFrame, recipe: Recipe) -> Mixture:
     return _plan(documents, F.monotonically_increasing_id(), recipe)
 
 
-def _planned(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, Mixture]:
-    """Each whole ``document``, stored under a ``row`` number, and the plan that refers to those numbers."""
-    row = F.monotonically_increasing_id().alias("row")
-    stored = materialize(documents.select(row, F.struct("*").alias("document")))
-    flat = stored.select("row", "document.doc_id", "document.source", "document.text")
-    return stored, _plan(flat, F.col("row"), recipe)
+def _last_draws(mixture: Mixture, recipe: Recipe) -> DataFrame:
+    """Per ``source``, the last draw that counts, and the ``surplus`` of rows that tie with it but come too late."""
+    times = F.round(F.try_divide("taken", "size")).cast("int").alias("times")
+    lots = mixture.sizes.select("row", "source", "lot")
+    counted = materialize(mixture.usage().select("row", times).join(lots, "row"))
+    epoch = F.col("times") - 1
+    last = F.max(F.struct(epoch.alias("epoch"), _drawn(epoch, recipe))).alias("last")
+    lasts = materialize(counted.where(epoch >= 0).groupBy("source").agg(last).select("source", "last.*"))
+    too_late = (_drawn(F.col("epoch"), recipe) == F.col("drawn")) & (epoch < F.col("epoch"))
+    compared = join_on_keys(counted, lasts, ["source"], "inner")
+    return compared.groupBy("source", "epoch", "drawn").agg(F.count_if(too_late).alias("surplus"))
 
 
 def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each document once for every time that `plan_mixture` takes at least half of it. Texts stay whole."""
-    stored, mixture = _planned(documents, recipe)
-    times = F.round(F.try_divide("taken", "size")).cast("int").alias("times")
-    taken = materialize(mixture.usage().select("row", times).where(F.col("times") > 0))
-    return stored.join(taken, "row").select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
+    """Each document once for every time that `plan_mixture` takes at least half of it. Texts stay whole.
+
+    A source is taken from the start of its shuffled order, so its last draw is all that a document needs to know.
+    Texts are therefore neither stored nor shuffled.
+    """
+    lasts = lookup_table(_last_draws(plan_mixture(documents, recipe), recipe))
+    worded = documents.where(F.col("text").rlike(WORD)).select(F.struct("*").alias("document"), "source", _lot())
+    rows, drawn = join_on_keys(worded, lasts, ["source"], "inner"), _drawn(F.col("epoch"), recipe)
+    rows = rows.withColumn("in_time", drawn <= F.col("drawn"))
+    if not lasts.where(F.col("surplus") > 0).isEmpty():
+        tied = (drawn == F.col("drawn")) & (F.col("surplus") > 0)
+        order = {"tie": F.xxhash64(F.to_json("document")), "row": F.monotonically_increasing_id()}
+        places = Groups(["source"], hot=materialize(rows.where(tied).withColumns(order))).numbered("place", list(order))
+        settled = places.rows.withColumn("in_time", F.col("place") > F.col("surplus"))
+        rows = rows.where(~tied).unionByName(settled.select(rows.columns))
+    times = F.col("epoch") + F.col("in_time").cast("int")
+    return rows.select("document", F.explode(F.array_repeat(F.lit(0), times))).select("document.*")
 
 
 def mix_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The training stream itself: each ``slot`` with its ``source`` and its ``text``, one line per piece."""
-    stored, mixture = _planned(documents, recipe)
+    stored = materialize(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"))
+    mixture = _plan(stored, F.col("row"), recipe)
     piece = F.struct("slot", "source", "position", "first_word", "n_words")
     wanted = mixture.pieces.groupBy("row").agg(F.collect_list(piece).alias("pieces"))
-    split = stored.join(wanted, "row").select("pieces", F.explode(F.array(words_of("document.text"))).alias("words"))
+    split = stored.join(wanted, "row").select("pieces", F.explode(F.array(words_of())).alias("words"))
     words = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int"))
     parts = F.sort_array(F.collect_list(F.struct("position", F.array_join(words, " ").alias("text"))))
     blocks = split.select("words", F.inline("pieces")).groupBy("slot", "source")
