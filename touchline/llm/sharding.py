@@ -15,7 +15,6 @@ from touchline.functions.columns import ColumnOrName, column
 from touchline.operators.groups import Groups, total
 from touchline.operators.tasks import shipped
 from touchline.storage.scratch import materialize
-from touchline.storage.sizes import shuffle_tasks
 
 # The multiplier of the published algorithm's 64-bit linear congruential generator.
 JUMP_MULTIPLIER = np.uint64(2862933555777941757)
@@ -68,12 +67,9 @@ def shard_manifest(entries: DataFrame, shards: int, key: str = "doc_id") -> Data
 
 
 def arrange_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Add each row's ``shard``, and gather the shards in one shuffle, each in a few parts of shuffled rows."""
-    tasks = shuffle_tasks(rows.sparkSession)
-    # The part depends on where a row came from, so that even the rows of a single key are spread.
-    part = F.pmod(F.xxhash64(_stable_hash(key), F.spark_partition_id()), F.lit(-(-4 * tasks // shards)))
-    sharded = rows.withColumn("shard", shard_of(key, shards))
-    return sharded.repartition(tasks, "shard", part).sortWithinPartitions("shard", _stable_hash(key))
+    """Add each row's ``shard``, and gather the shards in one shuffle, each in evenly sized parts of shuffled rows."""
+    gathered = rows.withColumn("shard", shard_of(key, shards)).hint("rebalance", "shard")
+    return gathered.sortWithinPartitions("shard", _stable_hash(key))
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:
