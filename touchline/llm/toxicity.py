@@ -22,7 +22,7 @@ from touchline.llm.columns import once, valid_text
 from touchline.llm.frames import Batches, lookup_table, map_batches, text_chunks, text_function
 from touchline.llm.words import Words
 from touchline.operators.tasks import GOLDEN, scrambled
-from touchline.storage.scratch import materialize
+from touchline.storage.scratch import materialize, scratch_scope
 
 # A word has a score of its own if its log-odds and its likelihood-ratio statistic are at least this far from zero.
 LEAST_LOG_ODDS, LEAST_STATISTIC = 1.0, 12.0
@@ -217,6 +217,13 @@ def _fit_lexicon(examples: DataFrame, prior: float, max_words: int) -> Lexicon |
     return Lexicon(hashes[order], np.nan_to_num(scores[:, order], nan=background), float(background))
 
 
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    verdicts = lookup_table(verdicts.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")))
+    labelled = documents.select("doc_id", "text").join(verdicts, "doc_id").select(valid_text().alias("text"), "toxic")
+    return materialize(labelled.withColumn("family", text_function(_family, "long")("text")))
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, prior: float = 4.0, significance: float = 0.01, max_words: int = 200_000
 ) -> ToxicityModel:
@@ -226,16 +233,14 @@ def fit_toxicity(
     document. The model holds the ``max_words`` most common telling words. It is calibrated on the same documents,
     each scored as if it had not been learned from. Without words of both kinds of document, every score is 0.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    verdicts = lookup_table(verdicts.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")))
-    labelled = documents.select("doc_id", "text").join(verdicts, "doc_id").select(valid_text().alias("text"), "toxic")
-    examples = materialize(labelled.withColumn("family", text_function(_family, "long")("text")))
-    lexicon = _fit_lexicon(examples, prior, max_words)
-    if lexicon is None:
-        return ToxicityModel(Lexicon(np.empty(0, np.uint64), np.empty((3, 0)), -1.0), significance)
-    variant = F.when(F.col("toxic"), WITHOUT_TOXIC).otherwise(WITHOUT_CLEAN)
-    scans = examples.select("toxic", text_function(lexicon.scan, SCAN)("text", variant).alias("scan"))
-    return ToxicityModel(lexicon, significance).calibrated(materialize(scans))
+    with scratch_scope(documents.sparkSession):
+        examples = _examples(documents, labels)
+        lexicon = _fit_lexicon(examples, prior, max_words)
+        if lexicon is None:
+            return ToxicityModel(Lexicon(np.empty(0, np.uint64), np.empty((3, 0)), -1.0), significance)
+        variant = F.when(F.col("toxic"), WITHOUT_TOXIC).otherwise(WITHOUT_CLEAN)
+        scans = examples.select("toxic", text_function(lexicon.scan, SCAN)("text", variant).alias("scan"))
+        return ToxicityModel(lexicon, significance).calibrated(materialize(scans))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
