@@ -58,11 +58,12 @@ def test_expected_counts_weigh_all_paths():
 
 
 def test_scores_of_odd_rows_equal_a_plain_computation(spark):
-    training, rows = odd_rows(), [*odd_rows(), (20, "unseen-word again One")]
+    training, rows = [*odd_rows(), (19, f"{'x' * 5000} " * 999)], [*odd_rows(), (20, "unseen-word again One")]
     model = fit_language_model(documents(spark, training), states=2, passes=1, own_symbols=10, held_tokens=40)
     scored = model.score(documents(spark, rows)).collect()
     assert_base_scores(scored, base_scores(training, rows))
     assert all(-math.inf < row.score < 0 for row in scored)
+    assert len(model.alphabet.tokens) <= 40 and model.alphabet.tokens.nbytes < 1000
 
     counts = Counter(token for row in training for token in [*(f"{word} " for word in split(row[1])), ""])
     assert model.alphabet.masses.sum() == pytest.approx(counts.total() + 0.1 * (len(counts) + ENDINGS))

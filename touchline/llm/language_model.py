@@ -23,6 +23,7 @@ from touchline.operators.tasks import scrambled
 from touchline.storage.scratch import materialize
 
 ENDINGS, ENDING_BYTES = 1024, 3
+LONGEST_HELD_BYTES = 64
 LOOKUP_CHUNK_BYTES = 1 << 22
 TRAINING_CHUNK_TOKENS = 1 << 20
 READING = "struct<n_tokens long, n_known long, log_counts double, log_rest double, rare array<binary>>"
@@ -130,8 +131,8 @@ class LanguageModel:
 
 
 def _band() -> Column:
-    """A token's count on a logarithmic scale of fewer than 512 steps."""
-    return F.floor(8 * F.log2("count"))
+    """A token's count on a logarithmic scale from 1 to below 512; 0 if it is too long for tasks to hold."""
+    return F.when(F.length("token") <= LONGEST_HELD_BYTES, F.floor(8 * F.log2("count")) + 1).otherwise(0)
 
 
 def _alphabet(vocabulary: DataFrame, smoothing: float, own_symbols: int, held_tokens: int) -> tuple[Alphabet, int]:
@@ -140,8 +141,8 @@ def _alphabet(vocabulary: DataFrame, smoothing: float, own_symbols: int, held_to
     bands, endings, distinct, counts = (values.to_numpy() for values in pools.columns)
     from_band_up = np.cumsum(np.bincount(bands, distinct, 512)[::-1])[::-1]
     # A token needs four sightings before the states can tell anything about it.
-    least_own = max(16, np.argmax(from_band_up <= own_symbols))
-    least_held = int(min(least_own, np.argmax(from_band_up <= held_tokens)))
+    least_own = max(17, np.argmax(from_band_up <= own_symbols))
+    least_held = int(np.clip(np.argmax(from_band_up <= held_tokens), 1, least_own))
 
     held = vocabulary.where(_band() >= least_held).select("token", "count").toArrow()
     held = held.sort_by([("count", "descending"), ("token", "ascending")])
