@@ -65,12 +65,14 @@ def write_files(files: DataFrame, folder: str) -> int:
 def write_framed_lines(lines: DataFrame, frames: DataFrame, folder: str) -> int:
     """Write each ``file_path``'s ``opening``, every ``line`` by its ``position`` from 1, and its ``closing``.
 
-    Ranges of positions are ordered and joined by many tasks. The task that writes a file only strings those pieces
-    together, and never holds them all, so a file may have any length.
+    Beyond the first few lines, which are all that most files have, ranges of positions are ordered and joined by many
+    tasks. The task that writes a file only strings the pieces together, and never holds them all.
     """
-    piece = F.ceil(F.col("position") / LINES_PER_PIECE).alias("piece")
-    body = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "").alias("body")
-    pieces = lines.groupBy("file_path", piece).agg(body)
-    ends = F.explode(F.create_map(F.lit(0), "opening", F.lit(2**62), "closing")).alias("piece", "body")
-    parts = pieces.unionByName(frames.select("file_path", ends))
-    return write_files(parts.repartition("file_path").sortWithinPartitions("file_path", "piece"), folder)
+    position = F.col("position")
+    first_lines = lines.where(position <= LINES_PER_PIECE).select("file_path", position, F.col("line").alias("body"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct(position, "line")))["line"], "")
+    ranges = lines.where(position > LINES_PER_PIECE).groupBy("file_path", F.ceil(position / LINES_PER_PIECE))
+    pieces = ranges.agg(F.min(position).alias("position"), joined.alias("body")).select(first_lines.columns)
+    ends = F.explode(F.create_map(F.lit(0), "opening", F.lit(2**62), "closing")).alias("position", "body")
+    parts = first_lines.union(pieces).union(frames.select("file_path", ends))
+    return write_files(parts.repartition("file_path").sortWithinPartitions("file_path", position), folder)
