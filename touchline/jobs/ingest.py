@@ -72,11 +72,12 @@ def build_history(
     spark: SparkSession, archive_folder: str, division_names: DataFrame, output_folder: str, rules: Rules = STANDARD
 ) -> JobResult:
     """Stack a whole archive into numbered team rows, newest date first. Its divisions are listed in ``divisions``."""
-    numbered = archive.numbered_matches(sheets.typed(sheets.read_sheet_lines(spark, archive_folder)))
-    matches = with_division_names(numbered, division_names)
-    with cached(matches.groupBy("division").agg(F.count("*").alias("lines"))) as divisions:
+    stored = archive.stored_matches(sheets.typed(sheets.read_sheet_lines(spark, archive_folder)))
+    by_division = with_division_names(stored, division_names).groupBy("division")
+    with cached(by_division.agg(F.count("*").alias("lines"))) as divisions:
         write_csv(divisions, f"{output_folder}/divisions")
         lines, named = divisions.agg(F.zeroifnull(F.sum("lines")), F.count("division")).first()
+    matches = with_division_names(archive.numbered_matches(stored), division_names)
     newest_first = archive.historic_team_results(matches.orderBy(F.desc_nulls_last("match_date"), "match_no"), rules)
     return reported("archive history", newest_first, lines=lines, divisions=named)
 

@@ -58,12 +58,15 @@ def filled_cells(stacked: DataFrame) -> DataFrame:
     return stacked.select(*LINE_KEY, F.explode(cells).alias("column_name", "value")).dropna(subset="value")
 
 
-def numbered_matches(lines: DataFrame) -> DataFrame:
-    """The typed lines of a whole archive with a ``match_no`` that counts from 0 in time order, without gaps."""
-    # A stored serial tells repeated lines apart, so that even a mass of copies can be split among tasks.
-    serial = materialize(lines.select(*TIME_ORDER, F.monotonically_increasing_id().alias("serial")))
+def stored_matches(lines: DataFrame) -> DataFrame:
+    """Typed lines, stored with a ``serial`` that tells repeats apart, so that even a mass of copies can be split."""
+    return materialize(lines.select(*TIME_ORDER, F.monotonically_increasing_id().alias("serial")))
+
+
+def numbered_matches(stored: DataFrame) -> DataFrame:
+    """The `stored_matches` of a whole archive with a ``match_no`` that counts from 0 in time order, without gaps."""
     order = [*map(F.asc_nulls_last, TIME_ORDER), "serial"]
-    numbered = Groups(keys=[], hot=serial).numbered("match_no", order).rows
+    numbered = Groups(keys=[], hot=stored).numbered("match_no", order).rows
     return numbered.select((F.col("match_no") - 1).alias("match_no"), *TIME_ORDER)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.archive import PREVIEW_ORDER, numbered_matches
+from touchline.operators.archive import PREVIEW_ORDER, numbered_matches, stored_matches
 from touchline.operators.catalogue import most_recent_first
 from touchline.operators.standings import league_table
 from touchline.rules import LEAGUE, PLAYING_ORDER
@@ -27,7 +27,7 @@ def sort_nulls_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequential_match_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's matches numbered from 0 in time order."""
-    return numbered_matches(_typed_lines(spark, data_dir))
+    return numbered_matches(stored_matches(_typed_lines(spark, data_dir)))
 
 
 def sort_recent_first(spark: SparkSession, data_dir: str) -> DataFrame:
