@@ -8,6 +8,7 @@ source meets its target, and any stretch of the schedule, such as a run that sto
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,7 @@ from touchline.llm.columns import WORD, text_or_empty, words_of
 from touchline.llm.frames import lookup_table
 from touchline.operators.groups import Groups, Order, Running, join_on_keys, total
 from touchline.storage.scratch import materialize
-
-# The intervals of the sources are spread over the tasks in stretches of this many slots.
-SLOTS_PER_ROW = 256
+from touchline.storage.sizes import shuffle_tasks
 
 
 @dataclass(frozen=True)
@@ -98,13 +97,15 @@ def source_schedule(quotas: DataFrame) -> DataFrame:
     slots = quotas.agg(sum_or_zero("blocks")).first()[0]
     intervals = _in_order(quotas.where(F.col("blocks") > 0), ["source"], low=total("blocks"))
     low, high, first, point = F.col("low"), F.col("low") + F.col("blocks"), F.col("first"), F.col("point")
-    stretches = intervals.withColumn("first", F.explode(F.sequence(low, high - 1, F.lit(SLOTS_PER_ROW))))
-    points = F.sequence(first, F.least(first + SLOTS_PER_ROW, high) - 1)
+    # Intervals are unfolded in two equal steps with a shuffle between them, so a large source takes many tasks.
+    stride = isqrt(slots) + 1
+    stretches = intervals.withColumn("first", F.explode(F.sequence(low, high - 1, F.lit(stride))))
+    points = F.sequence(first, F.least(first + stride, high) - 1)
     in_all, up_to_high, up_to_low = (
         _earlier_points_below(point, limit, slots.bit_length()) for limit in (F.lit(slots), high, low)
     )
     return (
-        stretches.repartition("first")
+        stretches.repartition(shuffle_tasks(quotas.sparkSession), "first")
         .withColumn("point", F.explode(points))
         .select(in_all.alias("slot"), "source", (up_to_high - up_to_low).alias("block"))
     )
@@ -166,7 +167,9 @@ def _plan(documents: DataFrame, row: Column, recipe: Recipe) -> Mixture:
     targets = source_targets(sizes, recipe)
     quota = F.round("target").cast("long")
     quotas = targets.withColumns({"quota": quota, "blocks": F.ceil(quota / recipe.block_words)})
-    pieces = join_on_keys(_pieces(sizes, quotas, recipe), source_schedule(quotas), ["source", "block"], "inner")
+    # Spark would judge the schedule by the few rows that it is unfolded from, and broadcast it.
+    schedule = source_schedule(quotas).hint("merge")
+    pieces = join_on_keys(_pieces(sizes, quotas, recipe), schedule, ["source", "block"], "inner")
     return Mixture(sizes, targets, pieces)
 
 
