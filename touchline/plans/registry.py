@@ -51,5 +51,7 @@ def with_shared_relations(statement: str) -> str:
 def sql_of(query: Query) -> str | None:
     """DuckDB SQL over the input tables that returns what the query does; None where SQL cannot say it."""
     package, _, module = query.__module__.rpartition(".")
+    if not package:
+        return None
     source = files(package) / "sql" / module / f"{query.__name__}.sql"
     return with_shared_relations(source.read_text(encoding="utf-8")) if source.is_file() else None
