@@ -1,4 +1,5 @@
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -29,6 +30,13 @@ def test_the_longest_listed_rule_decides(spark):
     assert bag(judged.select("host", "path", "rule", "verdict")) == bag([*cases.values()] * 2)
 
 
+def rules_by_counting(examples: list[tuple[str, str, list[str]]]) -> dict[frozenset, tuple[str, float]]:
+    subsets = [(frozenset(part), v) for _, v, tokens in examples for k in (1, 2, 3) for part in combinations(tokens, k)]
+    having = Counter(tokens for tokens, _ in subsets)
+    sound = {t: (v, n / having[t]) for (t, v), n in Counter(subsets).items() if n >= 10 and n / having[t] >= 0.9}
+    return {t: rule for t, rule in sound.items() if not any(p < t and sound[p][1] >= rule[1] for p in sound)}
+
+
 def test_mined_rules_equal_a_count_of_all_combinations(spark):
     choices, examples = random.Random(0), []
     for n in range(300):
@@ -36,10 +44,7 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
         verdict = "block" if {"free", "pills"} == set(words) or (host == "c" and n % 20) else "allow"
         tokens = [f"host:{host}", *(f"path:{word}" for word in words)]
         examples.append((f"http://{host}/{'/'.join(words)}/{n}", verdict, tokens))
-    subsets = [(frozenset(part), v) for _, v, tokens in examples for k in (1, 2, 3) for part in combinations(tokens, k)]
-    having = Counter(tokens for tokens, _ in subsets)
-    sound = {t: (v, n / having[t]) for (t, v), n in Counter(subsets).items() if n >= 10 and n >= 0.9 * having[t]}
-    expected = {t: rule for t, rule in sound.items() if not any(p < t and sound[p][1] >= rule[1] for p in sound)}
+    expected = rules_by_counting(examples)
 
     rows = [*examples, *[examples[0]] * 200, (None, None), ("http://a/free", "unsure")]
     mined = mine_url_rules(frame(spark, rows, LABELLED), min_confidence=0.9)
@@ -47,6 +52,19 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
     assert frozenset({"path:free", "path:pills"}) in expected
 
 
+@pytest.mark.parametrize("long_urls", [4, 60, 120])
+def test_long_urls_teach_with_all_their_tokens(spark, long_urls):
+    choices, examples = random.Random(1), []
+    endings = [["free", "gratis", "pills"], ["free", "gratis"], ["pills"], []]
+    for n in range(120):
+        words = [*choices.sample(string.ascii_lowercase, 16 if n < long_urls else 3), *endings[n % 4]]
+        tokens = ["host:a", *(f"path:{word}" for word in words)]
+        examples.append((f"http://a/{'/'.join(words)}/{n}", "allow" if n % 4 else "block", tokens))
+    mined = {rule.tokens: rule for rule in mine_url_rules(frame(spark, examples, LABELLED), min_confidence=0.9)}
+    assert {tokens: (rule.verdict, rule.confidence) for tokens, rule in mined.items()} == rules_by_counting(examples)
+    assert [mined[frozenset({f"path:{twin}", "path:pills"})].support for twin in ("free", "gratis")] == [0.25, 0.25]
+
+
 def test_mined_rules_decide_only_where_the_list_does_not(spark):
     rules = [
         MinedRule(frozenset({"path:free", "query:pills"}), "block", 1.0, 0.1),
@@ -64,8 +82,8 @@ def test_mined_rules_decide_only_where_the_list_does_not(spark):
 
 def test_very_long_urls_that_share_all_tokens_do_not_explode(spark):
     urls = [f"http://a/{prose(0, 3000).replace(' ', '/')}/{n}" for n in range(12)]
-    mined = mine_url_rules(frame(spark, [(url, "block") for url in urls], LABELLED), max_tokens=8)
-    assert [len(rule.tokens) for rule in mined] == [1] * 8
+    mined = mine_url_rules(frame(spark, [(url, "block") for url in urls], LABELLED))
+    assert [len(rule.tokens) for rule in mined] == [1] * (1 + len(set(prose(0, 3000).split())))
     assert bag(judge_urls(documents(spark, enumerate(urls), PAGE), [], mined).select("verdict")) == {("block",): 12}
 
 

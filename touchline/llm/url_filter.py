@@ -6,18 +6,20 @@ which each URL meets only the rules that one of its tokens is posted under.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, islice, product
+from math import ceil
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.llm.columns import ascii_lower, valid_text
+from touchline.llm.frames import lookup_table
 from touchline.operators.tasks import shipped
-from touchline.storage.scratch import materialize
+from touchline.storage.scratch import materialize, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -75,18 +77,62 @@ def listed_rule(rules: Sequence[ListedRule], url: str = "url") -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name string, verdict string>"))
 
 
-def _transactions(labelled: DataFrame, min_support: float, min_count: int, max_tokens: int) -> tuple[DataFrame, float]:
-    """The ``items`` of each distinct labelled URL, and the share of them that makes a combination frequent."""
-    distinct = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
-    examples = materialize(distinct.select(url_tokens().alias("tokens"), "verdict"))
-    total = max(examples.count(), min_count)
-    least = max(min_count, min_support * total)
-    # Only so many tokens can each be in that share of URLs that have ``max_tokens`` each.
-    most = int(max_tokens / min_support)
-    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= least)
-    frequent = [row.token for row in counts.orderBy(F.desc("count"), "token").limit(most).collect()]
-    tokens = F.slice(F.filter("tokens", lambda token: token.isin(frequent)), 1, max_tokens)
-    return materialize(examples.select(F.array_append(tokens, F.col("verdict")).alias("items"))), least / total
+def _frequent_tokens(examples: DataFrame, least: int) -> dict[str, list[str]]:
+    """The tokens of at least ``least`` URLs. Twins, which occur in the very same URLs, are listed under the first.
+
+    There are at most as many as the mean tokens per URL over the least support, however many URLs there are.
+    """
+    occurrences = examples.select(F.explode("tokens").alias("token"), "mark")
+    counts = occurrences.groupBy("token").agg(F.count("*").alias("urls"), F.bit_xor("mark").alias("marks"))
+    classes = counts.where(F.col("urls") >= least).groupBy("urls", "marks").agg(F.sort_array(F.collect_list("token")))
+    return {twins[0]: twins for *_, twins in classes.collect()}
+
+
+def _candidates(transactions: DataFrame, least: int, max_length: int, long_from: int) -> DataFrame:
+    """The ``combination``s of tokens that may go with one verdict in ``least`` URLs. None that does is missing.
+
+    FP-growth lists every subset of a frequent combination, which long URLs would make endless. Their patterns are
+    grown apart, and only to the length of a rule. What falls short of its share in both parts cannot be frequent.
+    """
+    baskets = transactions.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+    short, long = baskets.where(F.size("items") <= long_from), baskets.where(F.size("items") > long_from)
+    short_urls, long_urls = short.count(), long.count()
+    long_share = min(long_urls, least // 2)
+    found = baskets.limit(0)
+    # Spark rounds the least count up, so half a URL less keeps it clear of rounding errors.
+    if short_urls >= least - long_share:
+        growth = FPGrowth(minSupport=(least - long_share - 0.5) / short_urls)
+        found = found.union(growth.fit(short).freqItemsets.select("items"))
+    if long_urls > long_share:
+        growth = PrefixSpan(minSupport=(long_share + 0.5) / long_urls, maxPatternLength=max_length + 1)
+        patterns = growth.findFrequentSequentialPatterns(long.select(F.array("items").alias("sequence")))
+        found = found.union(patterns.select(F.flatten("sequence")))
+    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
+    with_verdict = found.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, max_length))
+    return with_verdict.select(tokens.alias("combination")).distinct()
+
+
+def _counted(candidates: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each ``combination`` with its commoner ``verdict``, that rule's ``confidence``, and the ``urls`` that agree."""
+    postings = lookup_table(candidates.withColumn("token", F.array_max("combination")))
+    kinds = transactions.groupBy("tokens", "verdict").count().withColumn("token", F.explode("tokens"))
+    having = kinds.join(postings, "token").where(F.size(F.array_except("combination", "tokens")) == 0)
+    counts = having.groupBy("combination", "verdict").agg(F.sum("count").alias("urls"))
+    return counts.groupBy("combination").agg(
+        F.max_by("verdict", "urls").alias("verdict"),
+        (F.max("urls") / F.sum("urls")).alias("confidence"),
+        F.max("urls").alias("urls"),
+    )
+
+
+def _without_redundant(ranked: Iterable[Row], twins: Mapping[str, list[str]], total: int) -> Iterator[MinedRule]:
+    """The rules that none of their parts comes before, each spelled with all the twins of its tokens."""
+    kept = set()
+    for tokens, verdict, confidence, urls in ranked:
+        if kept.isdisjoint(part for length in range(1, len(tokens)) for part in combinations(tokens, length)):
+            kept.add(tuple(tokens))
+            for spelling in product(*map(twins.get, tokens)):
+                yield MinedRule(frozenset(spelling), verdict, confidence, urls / total)
 
 
 def mine_url_rules(
@@ -95,31 +141,32 @@ def mine_url_rules(
     min_count: int = 10,
     min_confidence: float = 0.95,
     max_length: int = 3,
-    max_tokens: int = 12,
+    long_from: int = 13,
     max_rules: int = 100_000,
 ) -> list[MinedRule]:
-    """Mine up to ``max_rules`` rules of up to ``max_length`` tokens from rows with a ``url`` and a ``verdict``.
+    """Mine the ``max_rules`` best rules of up to ``max_length`` tokens from rows with a ``url`` and a ``verdict``.
 
-    They come best first: by confidence, support, brevity and spelling. A rule is left out if a part of it does as
-    well. Repeated rows count once, and verdicts other than ``allow`` and ``block`` not at all. FP-growth lists every
-    subset of a frequent combination, so it learns from the first ``max_tokens`` frequent tokens of each URL.
+    They come best first: by confidence, support and brevity. A rule is left out if a part of it does as well. Support
+    and confidence count all tokens of all URLs. Repeated rows count once, and verdicts other than ``allow`` and
+    ``block`` not at all. URLs with ``long_from`` frequent tokens or more are mined apart, which changes no result.
     """
     if not (0 < min_support <= 1 and 0.5 < min_confidence <= 1 and min_count >= 1):
         raise ValueError("min_support and min_count must be positive, and min_confidence above 0.5")
-    transactions, support = _transactions(labelled, min_support, min_count, max_tokens)
-    if transactions.count() < min_count:
-        return []
-    mined = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(transactions).associationRules
-    tokens, verdict = F.sort_array("antecedent"), F.col("consequent")[0]
-    ranked = mined.where(verdict.isin(ALLOW, BLOCK) & (F.size(tokens) <= max_length)).orderBy(
-        F.desc("confidence"), F.desc("support"), F.size(tokens), tokens
-    )
-    rules = {}
-    for tokens, *outcome in ranked.limit(max_rules).select(tokens, verdict, "confidence", "support").collect():
-        parts = (frozenset(part) for length in range(1, len(tokens)) for part in combinations(tokens, length))
-        if rules.keys().isdisjoint(parts):
-            rules[frozenset(tokens)] = MinedRule(frozenset(tokens), *outcome)
-    return list(rules.values())
+    distinct = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
+    with scratch_scope(labelled.sparkSession):
+        mark = F.xxhash64("url", "verdict").alias("mark")
+        examples = materialize(distinct.select(url_tokens().alias("tokens"), "verdict", mark))
+        total = examples.count()
+        least = max(min_count, ceil(min_support * total))
+        twins = _frequent_tokens(examples, least)
+        if not twins:
+            return []
+        frequent = F.sort_array(F.filter("tokens", lambda token: token.isin(list(twins))))
+        transactions = materialize(examples.select(frequent.alias("tokens"), "verdict"))
+        counted = _counted(_candidates(transactions, least, max_length, long_from), transactions)
+        sound = counted.where((F.col("urls") >= least) & (F.col("confidence") >= min_confidence))
+        ranked = sound.orderBy(F.desc("confidence"), F.desc("urls"), F.size("combination"), "combination")
+        return list(islice(_without_redundant(ranked.limit(max_rules).collect(), twins, total), max_rules))
 
 
 def mined_rule(rules: Sequence[MinedRule], url: str = "url") -> Column:
