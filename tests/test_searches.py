@@ -2,14 +2,15 @@
 
 import random
 from collections import defaultdict
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from tests.building import keyed, table, values
 from tests.comparing import select
-from touchline.operators.neighbours import nearest
-from touchline.operators.spelling import closest_names
+from touchline.operators.neighbours import distant_candidates, nearest
+from touchline.operators.spelling import candidate_pairs, closest_names
 from touchline.plans.history import similar_team_seasons
 from touchline.plans.quality import team_name_match_candidates
 
@@ -51,6 +52,16 @@ def test_closest_names_for_every_length_and_kind_of_edit(spark):
     assert values(found) == list(closest_by_all_pairs(unknown, known))
 
 
+def test_short_names_meet_few_names_of_a_large_league(spark):
+    draw = random.Random(4)
+    names = [("OPEN", 2022, "".join(draw.choices(ascii_lowercase, k=draw.randint(2, 8)))) for _ in range(4030)]
+    known = set(names[30:])
+    unknown = {*names[:30], ("OPEN", 2022, ""), ("OPEN", 2022, "Q")} - known
+    sides = table(spark, LEAGUE_NAME, unknown), table(spark, LEAGUE_NAME, known)
+    assert values(closest_names(*sides)) == list(closest_by_all_pairs(unknown, known))
+    assert candidate_pairs(*sides, 3).distinct().count() < 0.02 * len(unknown) * len(known)
+
+
 def test_alias_candidates_on_the_tables(spark, medium_data):
     known = set(select(medium_data, "SELECT DISTINCT competition, season, team FROM sides WHERE team IS NOT NULL"))
     written = """
@@ -77,6 +88,16 @@ def test_nearest_points_among_copies_clusters_and_outliers(spark, point_count):
     assert found.select("id", "point.id").distinct().count() == np.size(expected)
 
 
+def test_distant_queries_meet_only_the_edge_of_a_dense_cloud(spark):
+    cloud, queries = np.random.default_rng(6).uniform(-1, 1, (10_000, 2)), [(0, 9.0, 9.0), (1, -30.0, 0.1)]
+    points = table(spark, POINT, [(n, *xy) for n, xy in enumerate(cloud)])
+    met = distant_candidates(table(spark, POINT, queries), points, ["x", "y"], 1 / 16, 3).collect()
+    assert len(met) < 0.02 * len(queries) * len(cloud)
+    for _, x, y in queries:
+        expected = np.sort(np.linalg.norm(cloud - (x, y), axis=1))[:3]
+        assert sorted(row.distance for row in met if row.x == x)[:3] == pytest.approx(expected)
+
+
 def test_similar_team_seasons_on_the_tables(spark, medium_data):
     statement = """
         SELECT competition, season, team, win_rate, drawn / played, goals_for_pg, goals_against_pg

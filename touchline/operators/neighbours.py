@@ -1,13 +1,15 @@
 """Exact nearest neighbours in a few dimensions, and the team seasons that resemble each other.
 
 Points are put into the cells of a grid, and a query is joined only to the cells next to its own. That finds
-everything within one cell width. Queries with too few neighbours that close go on to a coarser grid.
+everything within one cell width. A query with too few neighbours that close descends from the coarsest grid instead,
+and keeps only the cells that may hold one of its neighbours. So it meets the near edge of a distant cloud of points,
+not the whole cloud.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import top_rows
@@ -26,6 +28,18 @@ def _cells(dimensions: Sequence[str], width: Column | float) -> list[Column]:
     return [F.floor(F.col(name) / width).alias(f"{name}_cell") for name in dimensions]
 
 
+def _cell(dimensions: Sequence[str], width: Column | float) -> Column:
+    return F.array(*(F.floor(F.col(name) / width) for name in dimensions))
+
+
+def _length(sides: Iterable[Column]) -> Column:
+    return F.sqrt(sum(side * side for side in sides))
+
+
+def _distance(dimensions: Sequence[str]) -> Column:
+    return _length(F.col(name) - F.col("point")[name] for name in dimensions).alias("distance")
+
+
 def _first_width(points: DataFrame, dimensions: Sequence[str]) -> float:
     """The widest cells of which none is crowded, so that denser data is searched on a finer grid."""
     grids = points.withColumn("width", F.explode(F.lit(CELL_WIDTHS)))
@@ -43,9 +57,48 @@ def _within(queries: DataFrame, points: DataFrame, dimensions: Sequence[str], wi
         nearby = F.explode(F.sequence(F.floor(place) - 1, F.floor(place) + 1))
         probes = probes.withColumn(f"{name}_cell", nearby).where(squared_gap <= 1)
     placed = points.select(*_cells(dimensions, width), F.struct(*points.columns).alias("point"))
-    distance = F.sqrt(sum(F.pow(F.col(name) - F.col("point")[name], 2) for name in dimensions))
     pairs = probes.join(placed, [f"{name}_cell" for name in dimensions])
-    return pairs.select(*dimensions, "point", distance.alias("distance")).where(F.col("distance") <= width)
+    return pairs.select(*dimensions, "point", _distance(dimensions)).where(F.col("distance") <= width)
+
+
+def _boxes(points: DataFrame, dimensions: Sequence[str], widths: list[float]) -> DataFrame:
+    """Each occupied ``cell`` of each ``width``, with its ``parent``, its number of ``points`` and their extent."""
+    grids, width = points.select(*dimensions, F.explode(F.lit(widths)).alias("width")), F.col("width")
+    cell, parent = _cell(dimensions, width).alias("cell"), _cell(dimensions, 2 * width).alias("parent")
+    low, high = F.array(*map(F.min, dimensions)).alias("low"), F.array(*map(F.max, dimensions)).alias("high")
+    return materialize(grids.groupBy(width, cell, parent).agg(F.count("*").alias("points"), low, high))
+
+
+def _in_reach(pairs: DataFrame, dimensions: Sequence[str], count: int) -> DataFrame:
+    """Of each query's boxes, those that begin within the distance in which it is sure of ``count`` points."""
+    gaps = [(F.col("low")[at] - F.col(name), F.col(name) - F.col("high")[at]) for at, name in enumerate(dimensions)]
+    near, far = _length(F.greatest(*gap, F.lit(0.0)) for gap in gaps), _length(F.least(*gap) for gap in gaps)
+    query = Window.partitionBy(*dimensions)
+    return (
+        pairs.select(*dimensions, "cell", "points", near.alias("near"), far.alias("far"))
+        .withColumn("enough", F.sum("points").over(query.orderBy("far")) >= count)
+        .withColumn("reach", F.min(F.when(F.col("enough"), F.col("far"))).over(query))
+        .where(F.col("near") <= F.col("reach"))
+        .select(*dimensions, "cell")
+    )
+
+
+def distant_candidates(
+    queries: DataFrame, points: DataFrame, dimensions: Sequence[str], width: float, count: int
+) -> DataFrame:
+    """Each distinct query with every ``point`` in the cells of that ``width`` that may hold its ``count`` nearest."""
+    extent = points.agg(F.max(F.array_max(F.array(*map(F.abs, dimensions))))).first()[0]
+    widths = [width * 2**level for level in range(max(1, int(extent / width).bit_length()))]
+    boxes = _boxes(points, dimensions, widths)
+    # On the next coarser grid, all points lie in the cells that touch the origin.
+    roots = F.lit([list(cell) for cell in product((-1, 0), repeat=len(dimensions))]).cast("array<array<long>>")
+    open_cells = queries.select(*dimensions, F.explode(roots).alias("cell"))
+    for level_width in reversed(widths):
+        children = boxes.where(F.col("width") == level_width)
+        pairs = open_cells.withColumnRenamed("cell", "parent").join(children, "parent")
+        open_cells = _in_reach(pairs, dimensions, count)
+    placed = points.select(_cell(dimensions, width).alias("cell"), F.struct(*points.columns).alias("point"))
+    return open_cells.join(placed, "cell").select(*dimensions, "point", _distance(dimensions))
 
 
 def nearest(queries: DataFrame, points: DataFrame, dimensions: Sequence[str], count: int) -> DataFrame:
@@ -56,14 +109,18 @@ def nearest(queries: DataFrame, points: DataFrame, dimensions: Sequence[str], co
     dimensions = list(dimensions)
     points = materialize(top_rows(points, dimensions, points.columns, count, "copy").drop("copy"))
     wanted, width = min(count, points.count()), _first_width(points, dimensions)
-    waiting, answers = queries.select(dimensions).distinct(), []
-    while not answers or (wanted and not waiting.isEmpty()):
-        near = _within(waiting.repartition(shuffle_tasks(queries.sparkSession), *dimensions), points, dimensions, width)
-        found = materialize(top_rows(near, dimensions, ["distance", "point"], count, "place"))
-        served = found.where(F.col("place") == wanted).select(dimensions)
-        answers.append(found.join(served, dimensions, "left_semi"))
-        waiting, width = materialize(waiting.join(served, dimensions, "left_anti")), width * 2
-    return queries.join(reduce(DataFrame.unionByName, answers), dimensions)
+    spots = queries.select(dimensions).distinct().repartition(shuffle_tasks(queries.sparkSession), *dimensions)
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return materialize(top_rows(candidates, dimensions, ["distance", "point"], count, "place"))
+
+    found = best(_within(spots, points, dimensions, width))
+    served = found.where(F.col("place") == wanted).select(dimensions)
+    answers = found.join(served, dimensions, "left_semi")
+    waiting = materialize(spots.join(served, dimensions, "left_anti"))
+    if wanted and not waiting.isEmpty():
+        answers = answers.unionByName(best(distant_candidates(waiting, points, dimensions, width, wanted)))
+    return queries.join(answers, dimensions)
 
 
 def similar_team_seasons(team_games: DataFrame, season: int, count: int = 5) -> DataFrame:
