@@ -249,22 +249,33 @@ class Decontaminator:
         Beside ``doc_id``, ``item_id`` and ``item_words`` stand the ``edits`` of the closest occurrence, and the number
         of the document's words up to its end, ``stop``.
         """
-        return self._leaks(documents, F.col("doc_id"))
+        items = self._items()
+        found = (documents.select("doc_id", F.inline_outer(search)) for search in self._searches(items))
+        named = reduce(DataFrame.unionByName, found).join(items.select("item", "item_id"), "item")
+        return named.select("doc_id", "item_id", "item_words", "edits", "stop")
 
     def drop_leaks(self, documents: DataFrame) -> DataFrame:
-        """The documents without any leak."""
-        leaked = lookup_table(self._leaks(documents, content_key().alias("key")).select("key").distinct())
-        keyed = documents.select(F.struct("*").alias("document"), content_key().alias("key"))
-        return keyed.join(leaked, "key", "left_anti").select("document.*")
+        """The documents without any leak.
 
-    def _leaks(self, documents: DataFrame, label: Column) -> DataFrame:
+        The first block of the benchmark filters them as they are read. Only the leaks of further blocks need a join.
+        """
+        in_first, *in_others = (F.size(search) > 0 for search in self._searches(self._items()))
+        remaining, key = documents.where(~in_first), content_key().alias("key")
+        if not in_others:
+            return remaining
+        leaked = reduce(DataFrame.union, (documents.where(found).select(key) for found in in_others))
+        keyed = remaining.select(F.struct("*").alias("document"), key)
+        return keyed.join(lookup_table(leaked.distinct()), "key", "left_anti").select("document.*")
+
+    def _items(self) -> DataFrame:
         items = self.benchmark.select("item_id", valid_text().alias("text")).distinct()
-        items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+        return materialize(items.withColumn("item", F.monotonically_increasing_id()))
+
+    def _searches(self, items: DataFrame) -> Iterator[Column]:
+        """For each block of the items, the list of those that a document holds."""
         blocks = items.agg(sum_or_zero(F.octet_length("text"))).first()[0] // self.block_bytes + 1
-        tables = (items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block) for block in range(blocks))
-        found = (documents.select(label, F.inline_outer(self._search(table))) for table in tables)
-        named = reduce(DataFrame.unionByName, found).join(items.select("item", "item_id"), "item")
-        return named.select(named.columns[1], "item_id", "item_words", "edits", "stop")
+        for block in range(blocks):
+            yield self._search(items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block))
 
     def _search(self, items: DataFrame) -> Column:
         block = items.select("item", "text").toArrow()
