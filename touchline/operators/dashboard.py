@@ -3,14 +3,14 @@
 Each shuffles the team rows once, by team, and takes all its measures from a single aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.display import fixed, half_even, or_placeholder, percent
 from touchline.operators import form, standings
-from touchline.operators.groups import Groups, tally
+from touchline.operators.groups import Groups, nested_groups, tally
 from touchline.operators.head_to_head import focus_measures
 from touchline.operators.matches import by_matchday, games, team_games, team_rows
 from touchline.operators.names import with_focus_flag, with_logo
@@ -20,14 +20,15 @@ from touchline.rules import LEAGUE, PLAYING_ORDER, STANDARD, TEAM, Rules
 GAME_FACTS = ["goals_for", "goals_against", "result", "points"]
 
 
-def _by_team(rows: DataFrame, focus_teams: DataFrame) -> Groups:
-    teams = Groups.of(rows.select(*TEAM, *PLAYING_ORDER, "matchday", "venue", "opponent", *GAME_FACTS), TEAM)
-    return teams.transform(lambda narrow: with_focus_flag(narrow, focus_teams, "opponent"))
+def _by_team(rows: DataFrame, focus_teams: DataFrame) -> tuple[Groups, Callable[..., Groups]]:
+    facts = rows.select(*TEAM, *PLAYING_ORDER, "matchday", "venue", "opponent", *GAME_FACTS)
+    teams, by_league = nested_groups(facts, TEAM, LEAGUE)
+    return teams.transform(lambda narrow: with_focus_flag(narrow, focus_teams, "opponent")), by_league
 
 
 def dashboard_measures(matches: DataFrame, focus_teams: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Everything that the dashboard shows, as numbers and nulls: one row per league and team with games."""
-    teams = _by_team(team_games(matches, rules), focus_teams)
+    teams, by_league = _by_team(team_games(matches, rules), focus_teams)
     history = standings.with_last_matchday(form.with_recency(teams))
     table = history.rows.groupBy(TEAM).agg(
         *standings.total_measures(),
@@ -38,7 +39,7 @@ def dashboard_measures(matches: DataFrame, focus_teams: DataFrame, rules: Rules
         *focus_measures(rules),
     )
     upcoming = next_fixtures(matches, rules).select(*TEAM, F.col("label").alias("next_opponent"))
-    ranked = standings.with_movement(table.join(upcoming, TEAM, "left"))
+    ranked = standings.with_movement(by_league(table.join(upcoming, TEAM, "left")))
     return standings.with_projection(standings.with_rates(ranked), rules)
 
 
@@ -91,7 +92,7 @@ def standings_as_of(
     ties, and a team that has not played by the cut is listed with zeros.
     """
     cuts = {"latest" if day is None else f"matchday_{day}": by_matchday(day) for day in matchdays}
-    teams = _by_team(team_rows(games(matches, rules), rules, trust_winner=True), focus_teams)
+    teams, by_league = _by_team(team_rows(games(matches, rules), rules, trust_winner=True), focus_teams)
     history = teams.through(form.newest_first(), **{cut: tally(inside) for cut, inside in cuts.items()})
     places = [
         F.struct(F.lit(cut).alias("cut"), F.when(inside, F.col(cut)).alias("recency"))
@@ -104,7 +105,7 @@ def standings_as_of(
     table = rows.groupBy(*TEAM, "cut").agg(
         *standings.total_measures(), *form.form_measures(rules), *focus_measures(rules, focus_goals_first=True)
     )
-    ranked = standings.with_positions(table, [*LEAGUE, "cut"], position=standings.BY_GOALS_SCORED)
+    ranked = standings.ranked_by(by_league(table, "cut"), "position", standings.BY_GOALS_SCORED).rows
     return standings.with_rates(ranked).select(
         *LEAGUE,
         "cut",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, column
-from touchline.storage.scratch import materialize
+from touchline.storage.scratch import materialize, reusable
 from touchline.storage.sizes import hot_group_rows, is_small, is_stored, shuffle_tasks
 
 Order = Sequence[ColumnOrName]
@@ -200,6 +200,22 @@ def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return sightings.where(F.col("_sightings") > limit * share).select(*keys)
 
 
+def _nested_keys_above(rows: DataFrame, keys: Sequence[str], outer_keys: Sequence[str], limit: int) -> DataFrame:
+    """`_keys_above`, and marked as ``_outer``, the values of ``outer_keys`` with more than about ``limit`` groups.
+
+    A sample of rows cannot tell how many groups there are, so whole groups are drawn as well, by their hash.
+    """
+    share = min(1.0, SIGHTINGS_AT_LIMIT / limit)
+    whole = F.shiftrightunsigned(F.xxhash64(*keys), 32) < share * 2**32
+    drawn = rows.select(*keys, whole.alias("_whole"), (F.rand(0) < share).alias("_row")).where("_whole or _row")
+    groups = drawn.groupBy(*keys, "_whole").agg(F.count_if("_row").alias("_rows"))
+    levels = groups.groupingSets([keys, outer_keys], *keys).agg(
+        (F.grouping_id() > 0).alias("_outer"), F.count_if("_whole").alias("_groups"), F.sum("_rows").alias("_seen")
+    )
+    sightings = F.when(F.col("_outer"), F.col("_groups")).otherwise(F.col("_seen"))
+    return levels.where(sightings > limit * share).select(*keys, "_outer")
+
+
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join the way rows are grouped: a null key equals a null key."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -217,7 +233,11 @@ def split_by_size(
     if not always and is_small(rows):
         return rows, None
     large_keys = materialize(_keys_above(rows, keys, limit))
-    count = large_keys.count()
+    return _split(rows, large_keys, large_keys.count())
+
+
+def _split(rows: DataFrame, large_keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame | None]:
+    keys = large_keys.columns
     if count == 0:
         return rows, None
     if count <= MAX_BROADCAST_KEYS:
@@ -226,6 +246,27 @@ def split_by_size(
     return join_on_keys(rows, large_keys, keys, "left_anti"), large if is_stored(rows) else materialize(large)
 
 
+def nested_groups(
+    rows: DataFrame, keys: Sequence[str], outer_keys: Sequence[str]
+) -> tuple[Groups, Callable[..., Groups]]:
+    """Size two levels of groups, such as teams and their leagues, in one job.
+
+    Returns the rows grouped by ``keys``, and a function that groups their summaries by ``outer_keys`` and any further
+    keys that it is given. That sizes nothing again, and stores the summaries only if an outer group is hot.
+    """
+    if is_small(rows):
+        return Groups(keys, rows), lambda summaries, *further: Groups([*outer_keys, *further], summaries)
+    large = materialize(_nested_keys_above(rows, keys, outer_keys, hot_group_rows(rows.sparkSession)))
+    outer = F.col("_outer")
+    inner_count, outer_count = large.agg(F.count_if(~outer), F.count_if(outer)).first()
+
+    def regroup(summaries: DataFrame, *further: str) -> Groups:
+        summaries = reusable(summaries) if outer_count else summaries
+        return Groups([*outer_keys, *further], *_split(summaries, large.where(outer).select(*outer_keys), outer_count))
+
+    return Groups(keys, *_split(rows, large.where(~outer).select(*keys), inner_count)), regroup
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``name``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import sum_or_zero
 from touchline.functions.display import movement_arrow
-from touchline.operators.groups import Groups
+from touchline.operators.groups import Groups, nested_groups
 from touchline.rules import LEAGUE, STANDARD, TEAM, Rules
 from touchline.storage.scratch import reusable
 
@@ -79,7 +79,8 @@ def with_projection(table: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
-def _ranked(leagues: Groups, name: str, measures: Sequence[str]) -> Groups:
+def ranked_by(leagues: Groups, name: str, measures: Sequence[str]) -> Groups:
+    """Add each team's place in its league under one ranking, as column ``name``."""
     numbered = leagues.numbered(name, [*map(F.desc_nulls_last, measures), "team"])
     return numbered.transform(lambda rows: rows.withColumn(name, F.col(name).cast("int")))
 
@@ -88,7 +89,7 @@ def with_positions(table: DataFrame, keys: Sequence[str] = LEAGUE, **rankings: S
     """Add one column of places per ranking, such as ``position=BY_GOAL_DIFF``. Places are never shared."""
     leagues = Groups.of(reusable(table), keys)
     for name, measures in rankings.items():
-        leagues = _ranked(leagues, name, measures)
+        leagues = ranked_by(leagues, name, measures)
     return leagues.rows
 
 
@@ -153,15 +154,15 @@ def _with_previous_totals(table: DataFrame) -> DataFrame:
     )
 
 
-def with_movement(table: DataFrame) -> DataFrame:
+def with_movement(leagues: Groups) -> DataFrame:
     """Rank each league with and without its highest matchday, and add the arrow between the two places.
 
     The earlier table comes from subtracting the `last_matchday_measures`, so games are aggregated only once.
     A team with no other game takes no place in it.
     """
-    leagues = Groups.of(reusable(table), LEAGUE).overall(latest_matchday=F.max("last_matchday"))
-    leagues = _ranked(leagues.transform(_with_previous_totals), "position", BY_GOAL_DIFF)
-    leagues = _ranked(leagues, "previous_position", ("previous_points", "previous_goal_diff"))
+    leagues = leagues.overall(latest_matchday=F.max("last_matchday"))
+    leagues = ranked_by(leagues.transform(_with_previous_totals), "position", BY_GOAL_DIFF)
+    leagues = ranked_by(leagues, "previous_position", ("previous_points", "previous_goal_diff"))
     previous = F.when(F.col("previous_points").isNotNull(), F.col("previous_position"))
     return leagues.rows.withColumns(
         {"previous_position": previous, "position_change": movement_arrow("position", previous)}
@@ -170,8 +171,9 @@ def with_movement(table: DataFrame) -> DataFrame:
 
 def position_movement(team_games: DataFrame) -> DataFrame:
     """Who rose and who fell in each table with the league's highest matchday."""
-    rows = with_last_matchday(Groups.of(team_games, TEAM)).rows
-    table = with_movement(rows.groupBy(TEAM).agg(*total_measures(), *last_matchday_measures()))
+    teams, by_league = nested_groups(team_games, TEAM, LEAGUE)
+    rows = with_last_matchday(teams).rows
+    table = with_movement(by_league(rows.groupBy(TEAM).agg(*total_measures(), *last_matchday_measures())))
     previous = ["previous_points", "previous_goal_diff", "previous_position"]
     return table.select(*TEAM, "latest_matchday", "position", *previous, "position_change")
 
