@@ -1,8 +1,12 @@
 """From raw documents to training shards: drop toxic, near-duplicate and leaked documents, mix the sources, and shard.
 
-Each stage is written as Parquet to the shared folder, and the next one reads it from there.
+Each stage is written as Parquet to the shared folder, and the next one reads it from there. As a script, with
+``--data FOLDER --output FOLDER``, it keeps every stage under the output folder and can be resumed after a stop.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm.decontamination import Decontaminator
@@ -10,7 +14,9 @@ from touchline.llm.mixing import mix_documents
 from touchline.llm.queries import MAX_BIT_DISTANCE, RECIPE, SHARDS, SHINGLE_WORDS, TOXIC_FROM, read_corpus_table
 from touchline.llm.sharding import arrange_shards
 from touchline.llm.simhash import drop_near_duplicates
+from touchline.llm.stages import run_stages
 from touchline.llm.toxicity import drop_toxic, fit_toxicity
+from touchline.session import build_session
 from touchline.storage.scratch import iteration_saver
 
 
@@ -55,3 +61,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that an output folder still lacks, and print how many rows each has left."""
+    parser = ArgumentParser(description="From raw documents to training shards. Run it again to resume.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds the tables, each as <name>.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="gets one subfolder per stage")
+    parser.add_argument("--master", help="Spark's master URL, unless spark-submit sets it")
+    args = parser.parse_args(arguments)
+    documents = read_corpus_table(build_session(args.master), args.data)
+    for name, rows in run_stages(STAGES, documents, args.data, args.output).figures.items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()
