@@ -1,10 +1,11 @@
 from collections import Counter, defaultdict
 from dataclasses import replace
+from math import inf, nan
 
 import pytest
 
 from tests.llm.corpus import bag, documents, frame, odd_rows, prose, split
-from touchline.llm.mixing import Recipe, mix_blocks, mix_documents, plan_mixture, source_schedule
+from touchline.llm.mixing import Recipe, mix_blocks, mix_documents, plan_mixture, source_schedule, source_targets
 
 RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2, block_words=64)
 ROWS = [*odd_rows(3000), *((100 + n, prose(n, 20 + n), "en", "cdeee"[n % 5]) for n in range(100)), (99, "", "en", "f")]
@@ -81,5 +82,18 @@ def test_a_mass_of_repeated_rows_is_cut_where_the_plan_cuts_it(spark):
     assert mix_documents(rows, replace(RECIPE, volume=1.334)).count() == 133
 
 
+def test_weights_that_are_not_finite_count_as_none(spark):
+    sizes = frame(spark, [(source, 100) for source in "abcd"], "source string, size long")
+    weights = frame(spark, [("a", 3.0), ("a", nan), ("b", 1.0), ("c", inf), ("d", nan)], "source string, weight double")
+    targets = source_targets(sizes, Recipe(weights, volume=0.25))
+    assert dict(targets.select("source", "target").collect()) == {"a": 75, "b": 25, "c": 0, "d": 0}
+
+
+@pytest.mark.parametrize("weights", [(), (1, nan), (inf,)])
+def test_a_list_of_weights_is_checked_before_any_job(weights):
+    with pytest.raises(ValueError, match="finite numbers"):
+        Recipe(weights)
+
+
 def test_no_documents(spark):
     assert plan_mixture(documents(spark, []), RECIPE).usage().collect() == []

@@ -8,7 +8,7 @@ source meets its target, and any stretch of the schedule, such as a run that sto
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import isqrt
+from math import inf, isfinite, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class Recipe:
     ``weights`` is a table of ``source`` and ``weight``, or a list that is dealt out again and again to the sources in
     the order of their names, null last. A source without a positive weight gets nothing; one with several, the
     greatest. No source is used more than ``max_epochs`` times: its excess goes to the others, as far as they have room.
+    In a table, a weight that is null, infinite or not a number counts as none.
     """
 
     weights: DataFrame | Sequence[float]
@@ -39,6 +40,8 @@ class Recipe:
     def __post_init__(self) -> None:
         if self.volume < 0 or self.max_epochs < 1 or self.block_words < 1:
             raise ValueError("volume must not be negative, and max_epochs and block_words must be positive")
+        if not (isinstance(self.weights, DataFrame) or (len(self.weights) and all(map(isfinite, self.weights)))):
+            raise ValueError("a list of weights must hold finite numbers, and at least one")
 
 
 def _in_order(sources: DataFrame, order: Order, **measures: Running) -> DataFrame:
@@ -48,7 +51,8 @@ def _in_order(sources: DataFrame, order: Order, **measures: Running) -> DataFram
 
 def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
     if isinstance(weights, DataFrame):
-        greatest = weights.groupBy("source").agg(F.max("weight").alias("weight"))
+        given = F.col("weight").cast("double")
+        greatest = weights.where(given < inf).groupBy("source").agg(F.max(given).alias("weight"))
         weighted = join_on_keys(sources, greatest, ["source"], "left")
     else:
         numbered = _in_order(sources, [F.asc_nulls_last("source")], number=total(F.lit(1)))
