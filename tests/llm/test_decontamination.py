@@ -50,6 +50,23 @@ def test_recall_against_brute_force(edit_rate, least_recall):
             assert edits == distance_table(items[item].split(), text.split())[0] <= 0.2 * (5 + item)
 
 
+@pytest.mark.parametrize("anywhere", [True, False], ids=["anywhere", "in the middle"])
+@pytest.mark.parametrize("inserted", [True, False], ids=["inserted", "deleted"])
+def test_recall_when_all_edits_are_one_run(inserted, anywhere):
+    choices, texts = random.Random(2), []
+    items = [prose(n, 30 + n % 35) for n in range(210)]
+    index = ItemIndex.of(pa.array(items), edit_rate=0.2, recall=0.95, least_words=5, seed=0)
+    for n, words in enumerate(map(str.split, items)):
+        run = len(words) // 5
+        at = choices.randrange(len(words) - run) if anywhere else (len(words) - run) // 2
+        leak = [*words[:at], *["zzz"] * run, *words[at:]] if inserted else words[:at] + words[at + run :]
+        texts.append(f"{prose(500 + n, n % 17)} {' '.join(leak)} {prose(900 + n, n % 13)}")
+    listed = index.search(pa.array(texts), names=pa.array(range(210))).to_pylist()
+    found = {n: leak["edits"] for n, leaks in enumerate(listed) for leak in leaks if leak["item"] == n}
+    assert len(found) >= 0.95 * len(items)
+    assert found == {n: distance_table(items[n].split(), texts[n].split())[0] for n in found}
+
+
 def test_a_very_long_item_is_found_whole_or_not_at_all():
     item = prose(0, 5000)
     index = ItemIndex.of(pa.array([item]), edit_rate=0.2, recall=0.95, least_words=5, seed=0)

@@ -32,7 +32,9 @@ SAMPLED_STEPS = 3
 LONGEST_PART = 64
 MAX_REPETITIONS = 4096
 CALIBRATION_TRIALS = 400
-WALKS_AT_ONCE = 1 << 15
+CALIBRATION_WALKS = 32
+WALKS_AT_ONCE = 1 << 16
+MERGING_STEPS = (3, 12, 40)
 GRAM_WORDS, GRAM_TABLE_BITS = (2, 3), 23
 LEAKS = "array<struct<item long, item_words long, edits long, stop long>>"
 
@@ -57,32 +59,64 @@ class Walks:
 
     @classmethod
     def for_recall(cls, width: int, edits: int, recall: float, seed: int) -> Self:
-        """The fewest walks under which that share of random windows still collide after ``edits`` random edits."""
+        """The fewest walks under which that share of random windows are still found, for each shape of ``edits`` edits.
+
+        Scattered edits of mixed kinds mostly cancel. A missing or added run shifts a walk by its whole length. That is
+        worst in the middle, where no neighbouring window is in step with most of the words either.
+        """
         random = np.random.default_rng([seed, width])
-        originals = random.integers(1, 2**64, size=(CALIBRATION_TRIALS, width + edits), dtype=np.uint64)
-        edited = np.array([_randomly_edited(words, width, edits, random) for words in originals.tolist()], np.uint64)
-        starts = np.arange(CALIBRATION_TRIALS) * width
-        repetitions = 16
-        while repetitions <= MAX_REPETITIONS:
-            walks = cls.draw(width, repetitions, random)
-            before = walks.keys(originals[:, :width].ravel(), starts, starts + width)
-            after = walks.keys(edited.ravel(), starts, starts + width)
-            enough = np.logical_or.accumulate(before == after).mean(axis=1) >= recall
+        originals, before, after, run = (
+            random.integers(1, 2**64, size=(CALIBRATION_TRIALS, length), dtype=np.uint64)
+            for length in (width, edits, 2 * edits, edits)
+        )
+        scattered = [_randomly_edited(words, width, edits, random) for words in np.hstack([originals, after]).tolist()]
+        middle = (width - edits) // 2
+        shapes = (
+            np.array(scattered, np.uint64),
+            np.hstack([before, originals[:, :middle], originals[:, middle + edits :], after]),
+            np.hstack([before, originals[:, :middle], run, originals[:, middle:]]),
+        )
+        walks = cls.draw(width, MAX_REPETITIONS, random)
+        needed = [walks._needed(originals, texts, recall) for texts in shapes]
+        if None in needed:
+            raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {width} words")
+        return walks._some(0, max(needed))
+
+    def _some(self, first: int, stop: int) -> Self:
+        return replace(self, coins=self.coins[:, first:stop].copy(), sampled=self.sampled[:, first:stop].copy())
+
+    def _needed(self, originals: np.ndarray, texts: np.ndarray, recall: float) -> int | None:
+        """After how many walks that share of the originals have collided with some window of their texts, if ever."""
+        trials, offsets = len(originals), np.arange(texts.shape[1] - self.width + 1)
+        for first in range(0, self.coins.shape[1], CALIBRATION_WALKS):
+            walks, rows = self._some(first, first + CALIBRATION_WALKS), np.arange(len(texts))
+            starts = np.add.outer(rows * texts.shape[1], offsets).ravel()
+            wanted = walks.keys(originals.ravel(), rows * self.width, (rows + 1) * self.width)
+            met = walks.keys(texts.ravel(), starts, starts + self.width).reshape(*wanted.shape, -1)
+            missed = np.logical_and.accumulate((met != wanted[..., None]).all(axis=2))
+            enough = (trials - missed.sum(axis=1)) / trials >= recall
             if enough.any():
-                needed = enough.argmax() + 1
-                return replace(walks, coins=walks.coins[:, :needed], sampled=walks.sampled[:, :needed])
-            repetitions *= 4
-        raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {width} words")
+                return first + int(enough.argmax()) + 1
+            originals, texts = originals[missed[-1]], texts[missed[-1]]
+        return None
 
     def keys(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """For each walk and window, a hash of the embedding at the sampled steps. Beyond a window's end that is 0."""
+        """For each walk and window, a hash of the embedding at the sampled steps. Beyond a window's end that is 0.
+
+        Once a walk stands on the same word in neighbouring windows, it stays so, and is carried on for one of them.
+        """
         repetitions = self.coins.shape[1]
-        places = np.tile(starts, (repetitions, 1))
+        walks, places = np.repeat(np.arange(repetitions), len(starts)), np.tile(starts, repetitions)
+        followed = np.arange(len(places)).reshape(repetitions, len(starts))
         keys = np.tile(self.coins[0], (1, len(starts)))
-        for coins, sampled in zip(self.coins, self.sampled, strict=True):
-            written = words.take(places, mode="clip")
-            keys[sampled] = keys[sampled] * GOLDEN + written[sampled] * (places[sampled] < stops)
-            places += (written * coins >> 63).view(np.int64)
+        for step, (coins, sampled) in enumerate(zip(self.coins, self.sampled, strict=True)):
+            if step in MERGING_STEPS:
+                apart = changes(walks, places)
+                kept = np.flatnonzero(apart)
+                walks, places, followed = walks[kept], places[kept], (np.cumsum(apart) - 1)[followed]
+            at = places[followed[sampled]]
+            keys[sampled] = keys[sampled] * GOLDEN + words.take(at, mode="clip") * (at < stops)
+            places += (words.take(places, mode="clip") * coins.take(walks, mode="clip") >> 63).view(np.int64)
         return keys
 
 
@@ -137,8 +171,11 @@ class SizeClass:
             some = starts[first : first + step]
             stops = np.minimum(some + self.walks.width, bounds[owners_at(bounds, some) + 1])
             keys = self.walks.keys(words, some, stops).ravel()
-            low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
-            windows = np.repeat(np.resize(some, len(keys)), high - low)
+            fresh = changes(keys)
+            known = self.keys.take(np.searchsorted(self.keys, keys[fresh]), mode="clip") == keys[fresh]
+            hits = np.flatnonzero(known[np.cumsum(fresh) - 1])
+            low, high = (np.searchsorted(self.keys, keys[hits], side) for side in ("left", "right"))
+            windows = np.repeat(some[hits % len(some)], high - low)
             yield np.unique(self.parts[ranges(low, high - low)] * len(words) + windows)
 
     def within_reach(self, known: np.ndarray, length: int) -> np.ndarray:
@@ -227,9 +264,9 @@ class Decontaminator:
 
     An item has leaked into a document if some stretch of it differs from the item in at most ``edit_rate`` of the
     item's words. Unedited leaks are always found, and no false one is reported. Of the leaks with the most edits
-    allowed, about ``recall`` are found. Items that are null or under ``least_words`` long would match by chance, and
-    match nothing. Repeated items count once. A large benchmark is searched for in blocks of about ``block_bytes``,
-    each in its own pass.
+    allowed, about ``recall`` or more are found, whether the edits are scattered or in one run. Items that are null or
+    under ``least_words`` long would match by chance, and match nothing. Repeated items count once. A large benchmark
+    is searched for in blocks of about ``block_bytes``, each in its own pass.
     """
 
     benchmark: DataFrame
