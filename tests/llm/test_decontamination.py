@@ -98,6 +98,19 @@ def test_leaks_among_odd_rows(spark, block_bytes):
     assert bag(search.drop_leaks(rows)) == bag(documents(spark, clean))
 
 
+def test_items_of_few_words_are_found_unedited_and_the_rest_are_counted(spark, caplog):
+    # These items and texts are made up for the test.
+    phrase, clause, clauses = "define orbital eccentricity", "蓝色的河流经过几座城市", "春天，夏天，秋天，冬天，晴天"
+    benchmark = frame(spark, enumerate([phrase, clause, clauses, "yes or no", None]), ITEM)
+    leaked = [(0, f"Now: {phrase.upper()}! {phrase}"), (1, f"你好，请问{clause}呢"), (2, f"我爱{clauses}也好")]
+    clean = [(3, f"re{phrase}"), (4, f"{phrase}s"), (5, "define orbital"), (6, "eccentricity"), (7, "yes or no")]
+    rows = documents(spark, leaked + clean + odd_rows(10))
+    assert bag(Decontaminator(benchmark).leaks(rows)) == bag([(0, 0, 3, 0, 4), (1, 1, 1, 0, 2), (2, 2, 5, 0, 5)])
+    assert "2 of 5 benchmark items" in caplog.text
+    assert bag(Decontaminator(benchmark).drop_leaks(rows)) == bag(documents(spark, clean + odd_rows(10)))
+    assert (7, 3, 3, 0, 3) in bag(Decontaminator(benchmark, least_bytes=1).leaks(rows))
+
+
 def test_no_items_and_no_documents(spark):
     rows = documents(spark, odd_rows(10))
     assert bag(Decontaminator(frame(spark, [], ITEM)).drop_leaks(rows)) == bag(rows)

@@ -7,9 +7,12 @@ sampled steps are an LSH key. Every item-sized window of every document is looke
 reach a target recall, and each collision is verified by its exact edit distance. Walks drift apart over very long
 sequences, so a long item is indexed in equal parts, of which one must have no more than its share of the edits.
 
+Items of very few words, and those in scripts without spaces, are also searched for letter by letter, without edits.
+
 Words are compared without case or punctuation. The index of the items goes to the tasks, so no text is shuffled.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -17,14 +20,15 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import sum_or_zero
-from touchline.llm.arrays import bounds_of, changes, list_rows, owners_at, ranges, records
+from touchline.llm.arrays import binary_rows, bounds_of, changes, list_rows, owners_at, ranges, records
 from touchline.llm.columns import content_key, valid_text
 from touchline.llm.frames import lookup_table, text_function
-from touchline.llm.words import Words
+from touchline.llm.words import SPACE, Words
 from touchline.operators.tasks import GOLDEN
 from touchline.storage.scratch import materialize
 
@@ -37,6 +41,12 @@ WALKS_AT_ONCE = 1 << 16
 MERGING_STEPS = (3, 12, 40)
 GRAM_WORDS, GRAM_TABLE_BITS = (2, 3), 23
 LEAKS = "array<struct<item long, item_words long, edits long, stop long>>"
+# An item of very few words is taken not to occur by chance if its letters have this many bytes in UTF-8.
+LEAST_BYTES = 16
+ANCHOR_BYTES, ANCHOR_TABLE_BITS = 16, 22
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -185,12 +195,66 @@ class SizeClass:
         return sums[grams:][: len(known)] - sums[: len(known)] >= grams - length * self.most_edits
 
 
+def _anchors(data: np.ndarray, length: int) -> np.ndarray:
+    """The place in a hash table of the ``length`` bytes from each byte on."""
+    hashes = np.zeros(max(0, len(data) - length + 1), np.uint64)
+    for step in range(length):
+        hashes += data[step : step + len(hashes)]
+        hashes *= GOLDEN
+    return (hashes >> 64 - ANCHOR_TABLE_BITS).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Phrases:
+    """Items to find letter by letter. One may begin or end inside a word only with a letter of a script without spaces.
+
+    ``known`` marks the hashes of their first ``anchor`` bytes, and ``sizes`` has their lengths under those hashes.
+    ``items`` lists, for each spelling, its items and whether they may begin, and end, inside a word.
+    """
+
+    anchor: int
+    known: np.ndarray
+    sizes: dict[int, set[int]]
+    items: dict[bytes, list[tuple[int, bool, bool]]]
+
+    @classmethod
+    def of(cls, split: Words, searched: np.ndarray, short: np.ndarray) -> Self | None:
+        """Those of the ``searched`` items that are ``short`` or may lie inside words, if there are any."""
+        edges = split.starts[split.bounds]
+        texts = binary_rows(split.data, edges).cast(pa.string())
+        opens, closes = (
+            pc.match_substring_regex(texts, edge).to_numpy(zero_copy_only=False)
+            for edge in (rf"^\pN*{UNSPACED}", rf"{UNSPACED}\pN* $")
+        )
+        chosen = np.flatnonzero(searched & (short | opens | closes))
+        if not len(chosen):
+            return None
+        anchor = min(ANCHOR_BYTES, int(np.diff(edges)[chosen].min()) - 1)
+        known, sizes, items = np.zeros(1 << ANCHOR_TABLE_BITS, bool), {}, {}
+        for item, slot in zip(chosen.tolist(), _anchors(split.data, anchor)[edges[chosen]].tolist(), strict=True):
+            spelling = split.data[edges[item] : edges[item + 1] - 1].tobytes()
+            known[slot] = True
+            sizes.setdefault(slot, set()).add(len(spelling))
+            items.setdefault(spelling, []).append((item, bool(opens[item]), bool(closes[item])))
+        return cls(anchor, known, sizes, items)
+
+    def occurrences(self, split: Words) -> Iterator[tuple[int, int, int]]:
+        """The text and item of each occurrence, and the number of the text's words up to its end."""
+        data, slots = split.data.tobytes(), _anchors(split.data, self.anchor)
+        starts, edges = np.flatnonzero(self.known[slots]), split.starts[split.bounds]
+        for start, row in zip(starts.tolist(), owners_at(edges, starts).tolist(), strict=True):
+            for stop in (start + size for size in self.sizes[slots[start]] if start + size < edges[row + 1]):
+                for item, opens, closes in self.items.get(data[start:stop], ()):
+                    if (opens or start == 0 or data[start - 1] == SPACE) and (closes or data[stop] == SPACE):
+                        yield row, item, np.searchsorted(split.starts, stop) - split.bounds[row]
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Benchmark items as hashed ``words`` within ``bounds``, with the edits allowed to each and their LSH tables.
 
     A part is known by the place of its first word. Each slot of ``grams`` has a bit for the size classes that have
-    some neighbouring words with that hash.
+    some neighbouring words with that hash. ``skipped`` counts the items that are too short to search for.
     """
 
     words: np.ndarray
@@ -198,10 +262,20 @@ class ItemIndex:
     allowed_edits: np.ndarray
     classes: list[SizeClass]
     grams: np.ndarray
+    phrases: Phrases | None
+    skipped: int
 
     @classmethod
-    def of(cls, texts: pa.Array, edit_rate: float, recall: float, least_words: int, seed: int) -> Self:
-        """Index the texts that have enough words."""
+    def of(
+        cls,
+        texts: pa.Array,
+        edit_rate: float,
+        recall: float,
+        least_words: int,
+        seed: int,
+        least_bytes: int = LEAST_BYTES,
+    ) -> Self:
+        """Index the texts that have enough words or enough bytes."""
         split = Words.folded(texts)
         words, bounds, lengths = split.hashes(), split.bounds, np.diff(split.bounds)
         counts = np.where(lengths >= least_words, -(-lengths // LONGEST_PART), 0)
@@ -220,7 +294,10 @@ class ItemIndex:
             classes.append(SizeClass(walks, most_edits, keys[order], np.resize(own, len(keys))[order]))
             for places in slots:
                 grams[places[ranges(own, sizes[widths == width])]] |= 1 << number % 8
-        return cls(words, bounds, (edit_rate * lengths).astype(int), classes, grams)
+
+        searched = (counts > 0) | (np.diff(split.starts[bounds]) - lengths >= least_bytes)
+        phrases = Phrases.of(split, searched, counts == 0)
+        return cls(words, bounds, (edit_rate * lengths).astype(int), classes, grams, phrases, int((~searched).sum()))
 
     def search(self, texts: pa.Array, names: pa.Array) -> pa.Array:
         """For each text, the list of the items found in it, each by its name and with its closest occurrence."""
@@ -232,6 +309,8 @@ class ItemIndex:
             edits, end = closest_stretch(item_words.tolist(), words[start:stop].tolist())
             if edits < leaks.get((row, item), [self.allowed_edits[item] + 1])[0]:
                 leaks[row, item] = edits, start + end - bounds[row]
+        for row, item, stop in self.phrases.occurrences(split) if self.phrases else ():
+            leaks[row, item] = min(leaks.get((row, item), (0, stop)), (0, stop))
         found = np.array([(*key, *leaks[key]) for key in sorted(leaks)], np.int64)
         rows, items, edits, stops = found.reshape(-1, 4).T
         described = records(item=names.take(items), item_words=np.diff(self.bounds)[items], edits=edits, stop=stops)
@@ -264,9 +343,10 @@ class Decontaminator:
 
     An item has leaked into a document if some stretch of it differs from the item in at most ``edit_rate`` of the
     item's words. Unedited leaks are always found, and no false one is reported. Of the leaks with the most edits
-    allowed, about ``recall`` or more are found, whether the edits are scattered or in one run. Items that are null or
-    under ``least_words`` long would match by chance, and match nothing. Repeated items count once. A large benchmark
-    is searched for in blocks of about ``block_bytes``, each in its own pass.
+    allowed, about ``recall`` or more are found, whether the edits are scattered or in one run. An item under
+    ``least_words`` long must occur unedited. If its letters also take under ``least_bytes``, it would match by chance
+    and matches nothing; a warning gives the number of such items. Repeated items count once. A large benchmark is
+    searched for in blocks of about ``block_bytes``, each in its own pass.
     """
 
     benchmark: DataFrame
@@ -275,10 +355,11 @@ class Decontaminator:
     least_words: int = 5
     block_bytes: int = 8 << 20
     seed: int = 0
+    least_bytes: int = LEAST_BYTES
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_rate < 0.5 and 0 < self.recall < 1 and self.least_words >= 1):
-            raise ValueError("edit_rate must be below 0.5, recall between 0 and 1, and least_words positive")
+        if not (0 <= self.edit_rate < 0.5 and 0 < self.recall < 1 and min(self.least_words, self.least_bytes) >= 1):
+            raise ValueError("edit_rate must be below 0.5, recall between 0 and 1, and the least sizes positive")
 
     def leaks(self, documents: DataFrame) -> DataFrame:
         """One row per document and leaked item. A text without words has no leaks.
@@ -316,5 +397,8 @@ class Decontaminator:
 
     def _search(self, items: DataFrame) -> Column:
         block = items.select("item", "text").toArrow()
-        index = ItemIndex.of(block["text"].combine_chunks(), self.edit_rate, self.recall, self.least_words, self.seed)
+        texts = block["text"].combine_chunks()
+        index = ItemIndex.of(texts, self.edit_rate, self.recall, self.least_words, self.seed, self.least_bytes)
+        if index.skipped:
+            logger.warning("%d of %d benchmark items are too short to search for.", index.skipped, len(texts))
         return text_function(partial(index.search, names=block["item"].combine_chunks()), LEAKS)(valid_text())
