@@ -1,13 +1,13 @@
 import random
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from tests.llm.corpus import bag, documents, frame, prose
 from touchline.llm.queries import URL_LIST
-from touchline.llm.url_filter import MinedRule, judge_urls, mine_url_rules
+from touchline.llm.url_filter import MinedRule, judge_urls, mine_rule_table, mine_url_rules
 
 PAGE, LABELLED = "page_id long, url string", "url string, verdict string"
 
@@ -87,6 +87,32 @@ def test_very_long_urls_that_share_all_tokens_do_not_explode(spark):
     assert bag(judge_urls(documents(spark, enumerate(urls), PAGE), [], mined).select("verdict")) == {("block",): 12}
 
 
+def test_many_spellings_of_one_rule_crowd_out_no_other(spark):
+    words = ["".join(letters) for letters in product(string.ascii_lowercase, repeat=2)]
+    left, right = "/".join(words[:320]), "/".join(words[320:640])
+    kinds = [(f"{left}/{right}", "block", 12), (left, "allow", 12), (right, "allow", 12), ("pills", "block", 10)]
+    rows = [(f"http://a/{path}/{n}", verdict) for path, verdict, count in kinds for n in range(count)]
+    assert len(mine_url_rules(frame(spark, rows, LABELLED))) == 320 * 320 + 1
+    table = mine_rule_table(frame(spark, rows, LABELLED))
+    assert table.rows.count() == 2
+    judged = judge_urls(documents(spark, enumerate(["http://b/pills", "http://b/xp/mh/mg"]), PAGE), [], table)
+    assert bag(judged.select("verdict", "mined_rule")) == bag([("block", "path:pills"), ("block", "path:mg path:xp")])
+
+
+@pytest.mark.parametrize("max_rules", [0, 3])
+def test_rules_that_tasks_do_not_hold_decide_all_the_same(spark, max_rules):
+    choices, rows = random.Random(2), []
+    for n in range(300):
+        host, words = choices.choice("abc"), choices.sample(["free/gratis", "pills", "news", "shop", "wiki"], 2)
+        verdict = "block" if {"free/gratis", "pills"} == set(words) or (host == "c" and n % 30) else "allow"
+        rows.append((f"http://{host}/{'/'.join(words)}/{n}", verdict))
+    urls = [*(url for url, _ in rows), "http://d/gratis/pills", "http://d/", "", None]
+    labelled, pages = frame(spark, rows, LABELLED), documents(spark, [(None, url) for url in urls] * 2, PAGE)
+    expected = judge_urls(pages, [], mine_url_rules(labelled)).collect()
+    assert len({row.mined_rule for row in expected}) > 6
+    assert bag(judge_urls(pages, [], mine_rule_table(labelled, max_rules=max_rules))) == bag(expected)
+
+
 def test_no_pages(spark):
     assert mine_url_rules(frame(spark, [], LABELLED)) == []
     assert judge_urls(documents(spark, [], PAGE), URL_LIST, []).collect() == []

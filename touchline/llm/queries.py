@@ -13,7 +13,7 @@ from touchline.llm.repeats import remove_repeats
 from touchline.llm.sharding import shard_manifest, shard_of
 from touchline.llm.simhash import near_duplicate_groups
 from touchline.llm.toxicity import fit_toxicity, score_toxicity
-from touchline.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, listed_rule, mine_url_rules
+from touchline.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, listed_rule, mine_rule_table
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 REPEAT_BYTES = 200
@@ -53,7 +53,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict: that of the list, or else of the rules mined from the URLs that the list labels."""
     pages = read_corpus_table(spark, data_dir, "pages")
     labelled = pages.select("url", listed_rule(URL_LIST)["verdict"].alias("verdict"))
-    return judge_urls(pages, URL_LIST, mine_url_rules(labelled))
+    return judge_urls(pages, URL_LIST, mine_rule_table(labelled))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,29 @@
 
 A URL is a set of tokens from its host, path and query. A mined rule says that a combination of tokens goes with a
 verdict. The rules that survive pruning by support, confidence and redundancy go into an inverted index, through
-which each URL meets only the rules that one of its tokens is posted under.
+which each URL meets only the rules that one of its tokens is posted under. Tasks hold the best rules;
+any further ones stay a table and are joined.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations, islice, product
+from itertools import combinations, product
 from math import ceil
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.columns import ascii_lower, valid_text
 from touchline.llm.frames import lookup_table
 from touchline.operators.tasks import shipped
-from touchline.storage.scratch import materialize, scratch_scope
+from touchline.storage.scratch import materialize, scratch_path, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+RULE = "combination array<string>, verdict string, confidence double, support double"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,27 @@ class MinedRule:
     support: float
 
 
+@dataclass(frozen=True)
+class RuleTable:
+    """All mined rules, as ``rows`` of a ``combination`` of tokens, its ``verdict``, ``confidence`` and ``support``.
+
+    Each token stands for any of its ``twins``. Tasks hold the ``max_rules`` best rows, which changes no result.
+    """
+
+    rows: DataFrame
+    twins: Mapping[str, list[str]]
+    max_rules: int
+
+    def ranked(self) -> DataFrame:
+        """The rows, best first: by confidence, support and brevity."""
+        return self.rows.orderBy(*_rank())
+
+
+def _rank() -> list[Column]:
+    doubt, rarity = (-F.col("confidence")).alias("doubt"), (-F.col("support")).alias("rarity")
+    return [doubt, rarity, F.size("combination").alias("length"), F.col("combination")]
+
+
 def url_parts(url: str = "url") -> tuple[Column, Column, Column]:
     """The host with A to Z in lower case, the path and the query. All are empty if the URL is null or lacks ``://``."""
     host, path, query = (F.regexp_extract(valid_text(url), URL_PARTS, group) for group in (1, 2, 3))
@@ -125,17 +148,21 @@ def _counted(candidates: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def _without_redundant(ranked: Iterable[Row], twins: Mapping[str, list[str]], total: int) -> Iterator[MinedRule]:
-    """The rules that none of their parts comes before, each spelled with all the twins of its tokens."""
-    kept = set()
-    for tokens, verdict, confidence, urls in ranked:
-        if kept.isdisjoint(part for length in range(1, len(tokens)) for part in combinations(tokens, length)):
-            kept.add(tuple(tokens))
-            for spelling in product(*map(twins.get, tokens)):
-                yield MinedRule(frozenset(spelling), verdict, confidence, urls / total)
+def _without_redundant(sound: DataFrame, max_length: int) -> DataFrame:
+    """The rules that are more confident than all their parts. A part never has less support."""
+    tokens = F.col("combination")
+    parts = (
+        F.when(F.size(tokens) > max(length, places[-1]), F.array(*(F.get(tokens, place) for place in places)))
+        for length in range(1, max_length)
+        for places in combinations(range(max_length), length)
+    )
+    wholes = sound.withColumn("part", F.explode(F.array_compact(F.array(*parts).cast("array<array<string>>"))))
+    rivals = sound.where(F.size(tokens) < max_length).select(tokens.alias("part"), F.col("confidence").alias("rival"))
+    beaten = wholes.join(rivals, "part").where(F.col("rival") >= F.col("confidence"))
+    return sound.join(beaten.select("combination"), "combination", "left_anti")
 
 
-def mine_url_rules(
+def mine_rule_table(
     labelled: DataFrame,
     min_support: float = 0.005,
     min_count: int = 10,
@@ -143,55 +170,116 @@ def mine_url_rules(
     max_length: int = 3,
     long_from: int = 13,
     max_rules: int = 100_000,
-) -> list[MinedRule]:
-    """Mine the ``max_rules`` best rules of up to ``max_length`` tokens from rows with a ``url`` and a ``verdict``.
+) -> RuleTable:
+    """Mine all rules of up to ``max_length`` tokens from rows with a ``url`` and a ``verdict``.
 
-    They come best first: by confidence, support and brevity. A rule is left out if a part of it does as well. Support
-    and confidence count all tokens of all URLs. Repeated rows count once, and verdicts other than ``allow`` and
-    ``block`` not at all. URLs with ``long_from`` frequent tokens or more are mined apart, which changes no result.
+    A rule is left out if a part of it does as well. Support and confidence count all tokens of all URLs. Repeated rows
+    count once, and verdicts other than ``allow`` and ``block`` not at all. URLs with ``long_from`` frequent tokens or
+    more are mined apart, and rules beyond the ``max_rules`` best are matched by a join. Neither changes any result.
     """
     if not (0 < min_support <= 1 and 0.5 < min_confidence <= 1 and min_count >= 1):
         raise ValueError("min_support and min_count must be positive, and min_confidence above 0.5")
     distinct = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
-    with scratch_scope(labelled.sparkSession):
+    spark = labelled.sparkSession
+    path = scratch_path(spark, "rules")
+    with scratch_scope(spark):
         mark = F.xxhash64("url", "verdict").alias("mark")
         examples = materialize(distinct.select(url_tokens().alias("tokens"), "verdict", mark))
         total = examples.count()
         least = max(min_count, ceil(min_support * total))
         twins = _frequent_tokens(examples, least)
         if not twins:
-            return []
+            return RuleTable(spark.createDataFrame([], RULE), twins, max_rules)
         frequent = F.sort_array(F.filter("tokens", lambda token: token.isin(list(twins))))
         transactions = materialize(examples.select(frequent.alias("tokens"), "verdict"))
         counted = _counted(_candidates(transactions, least, max_length, long_from), transactions)
         sound = counted.where((F.col("urls") >= least) & (F.col("confidence") >= min_confidence))
-        ranked = sound.orderBy(F.desc("confidence"), F.desc("urls"), F.size("combination"), "combination")
-        return list(islice(_without_redundant(ranked.limit(max_rules).collect(), twins, total), max_rules))
+        sound = materialize(sound.withColumn("support", F.col("urls") / total).drop("urls"))
+        _without_redundant(sound, max_length).write.parquet(path)
+    return RuleTable(spark.read.schema(RULE).parquet(path), twins, max_rules)
+
+
+def mine_url_rules(labelled: DataFrame, **settings: float) -> list[MinedRule]:
+    """Every rule of `mine_rule_table` in every spelling, best first. This is for reading; the table scales further."""
+    table = mine_rule_table(labelled, **settings)
+    return [
+        MinedRule(frozenset(spelling), *outcome)
+        for combination, *outcome in table.ranked().collect()
+        for spelling in product(*map(table.twins.get, combination))
+    ]
+
 
+def _first_twins(twins: Mapping[str, list[str]]) -> dict[str, str]:
+    return {token: first for first, tokens in twins.items() for token in tokens}
 
-def mined_rule(rules: Sequence[MinedRule], url: str = "url") -> Column:
-    """The ``tokens``, ``verdict`` and ``confidence`` of the first rule whose tokens a URL all has; else null."""
+
+def _spellings(tokens: list[str], firsts: Mapping[str, str]) -> dict[str, str]:
+    """For each class of twins among a URL's tokens, the least one that the URL has."""
+    return {firsts[token]: token for token in sorted(tokens, reverse=True) if token in firsts}
+
+
+def mined_rule(rules: Sequence[MinedRule], url: str = "url", twins: Mapping[str, list[str]] | None = None) -> Column:
+    """The ``tokens``, ``verdict`` and ``confidence`` of the first rule whose tokens a URL all has; else null.
+
+    Any of a token's ``twins`` does in its place.
+    """
     uses = Counter(token for rule in rules for token in rule.tokens)
+    firsts = {token: token for token in uses} | _first_twins(twins or {})
     postings = defaultdict(list)
     for number, rule in enumerate(rules):
         postings[min(sorted(rule.tokens), key=uses.get)].append((number, rule.tokens))
     fields = pa.struct({"tokens": pa.string(), "verdict": pa.string(), "confidence": pa.float64()})
-    outcomes = pa.array([(" ".join(sorted(rule.tokens)), rule.verdict, rule.confidence) for rule in rules], fields)
 
-    def first_match(tokens: set[str]) -> int | None:
+    def first_match(own: dict[str, str]) -> tuple[str, str, float] | None:
+        tokens = set(own)
         posted = (posting for token in tokens for posting in postings.get(token, ()))
-        return min((number for number, needed in posted if needed <= tokens), default=None)
+        first = min((number for number, needed in posted if needed <= tokens), default=None)
+        if first is None:
+            return None
+        return " ".join(sorted(map(own.get, rules[first].tokens))), rules[first].verdict, rules[first].confidence
 
     def match(token_lists: pa.Array) -> pa.Array:
-        return outcomes.take(pa.array([first_match(set(tokens)) for tokens in token_lists.to_pylist()], pa.int32()))
+        return pa.array([first_match(_spellings(tokens, firsts)) for tokens in token_lists.to_pylist()], fields)
 
     return F.arrow_udf(shipped(match), "struct<tokens string, verdict string, confidence double>")(url_tokens(url))
 
 
+def _joined_rule(pages: DataFrame, table: RuleTable) -> DataFrame:
+    """Add `mined_rule` as ``mined``, through a table of postings. URLs with the same frequent tokens meet it once."""
+    firsts = _first_twins(table.twins)
+
+    def spell(token_lists: pa.Array) -> pa.Array:
+        spelled = [list(_spellings(tokens, firsts).items()) for tokens in token_lists.to_pylist()]
+        return pa.array(spelled, pa.map_(pa.string(), pa.string()))
+
+    spelled = pages.withColumn("own", F.arrow_udf(shipped(spell), "map<string, string>")(url_tokens()))
+    spelled = materialize(spelled.withColumn("kind", F.sort_array(F.map_keys("own"))))
+    kinds = spelled.select("kind").distinct().withColumn("token", F.explode("kind"))
+    postings = table.rows.withColumn("token", F.array_max("combination"))
+    having = kinds.join(postings, "token").where(F.size(F.array_except("combination", "kind")) == 0)
+    best = materialize(having.groupBy("kind").agg(F.min(F.struct(*_rank(), "verdict", "confidence")).alias("best")))
+    tokens = F.array_join(F.sort_array(F.transform("best.combination", lambda token: F.col("own")[token])), " ")
+    mined = F.when(F.isnotnull("best"), F.struct(tokens.alias("tokens"), "best.verdict", "best.confidence"))
+    return spelled.join(best, "kind", "left").select(*pages.columns, mined.alias("mined"))
+
+
+def _with_mined_rule(pages: DataFrame, mined: RuleTable | Sequence[MinedRule]) -> DataFrame:
+    if not isinstance(mined, RuleTable):
+        return pages.withColumn("mined", mined_rule(mined))
+    best = mined.ranked().limit(mined.max_rules + 1).collect()
+    held = [MinedRule(frozenset(combination), *outcome) for combination, *outcome in best[: mined.max_rules]]
+    matched = pages.withColumn("mined", mined_rule(held, twins=mined.twins))
+    if len(held) == len(best):
+        return matched
+    matched = materialize(matched)
+    others = _joined_rule(matched.where(F.isnull("mined")).drop("mined"), mined)
+    return matched.where(F.isnotnull("mined")).unionByName(others)
+
+
 def judge_urls(
     pages: DataFrame,
     listed: Sequence[ListedRule],
-    mined: Sequence[MinedRule],
+    mined: RuleTable | Sequence[MinedRule],
     default: str = ALLOW,
     id_column: str = "page_id",
 ) -> DataFrame:
@@ -200,13 +288,8 @@ def judge_urls(
     A listed rule decides first, then a mined one, then the ``default``, which is what null and malformed URLs get.
     """
     host, path, _ = url_parts()
-    judged = pages.select(
-        F.col(id_column).alias("id"),
-        host.alias("host"),
-        path.alias("path"),
-        listed_rule(listed).alias("listed"),
-        mined_rule(mined).alias("mined"),
-    )
+    matched = _with_mined_rule(pages.select(F.col(id_column).alias("id"), "url"), mined)
+    judged = matched.select("id", host.alias("host"), path.alias("path"), listed_rule(listed).alias("listed"), "mined")
     deciding = F.when(F.isnull("listed"), F.col("mined"))
     return judged.select(
         F.col("id").alias(id_column),
