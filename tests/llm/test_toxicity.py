@@ -65,6 +65,24 @@ def test_only_toxic_rows_are_dropped(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_words_that_tasks_do_not_hold_score_all_the_same(spark):
+    clean = [(n, f"kindly {prose(n, 60)} thankful", 0) for n in range(120)]
+    toxic = [(n, with_rude_words(prose(n, 60), [10, 12, 14]), 1) for n in range(120, 160)]
+    known = documents(spark, [row[:2] for row in clean + toxic])
+    labels = frame(spark, [row[::2] for row in clean + toxic], LABEL)
+    civil = odd_rows(100)
+    rude = [(20, with_rude_words(prose(500, 60), [5, 6, 7])), (None, "snarxxes blöxxing snarxxed")] * 2
+    rows = documents(spark, civil + rude)
+    held, joined = fit_toxicity(known, labels), fit_toxicity(known, labels, max_words=2)
+    assert len(joined.lexicon.hashes) == 2
+    assert bag(drop_toxic(rows, joined)) == bag(documents(spark, civil))
+    expected, scored = (
+        bag((row.doc_id, round(row.score, 9), *(one[:2] for one in row.passages)) for row in scores.collect())
+        for scores in (score_toxicity(rows, held), score_toxicity(rows, joined))
+    )
+    assert scored == expected
+
+
 @pytest.mark.parametrize("labels", [[], [(6, 1)]])
 def test_nothing_is_toxic_without_both_kinds_of_label(spark, labels):
     rows = documents(spark, odd_rows(10))

@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import ColumnOrName, sum_or_zero
-from touchline.llm.arrays import list_rows, owners, owners_at, records
+from touchline.functions.columns import sum_or_zero
+from touchline.llm.arrays import changes, list_rows, owners, owners_at, records
 from touchline.llm.columns import once, valid_text
 from touchline.llm.frames import Batches, lookup_table, map_batches, text_chunks, text_function
 from touchline.llm.words import Words
 from touchline.operators.tasks import GOLDEN, scrambled
-from touchline.storage.scratch import materialize, scratch_scope
+from touchline.storage.scratch import materialize, scratch_path, scratch_scope
 
 # A word has a score of its own if its log-odds and its likelihood-ratio statistic are at least this far from zero.
 LEAST_LOG_ODDS, LEAST_STATISTIC = 1.0, 12.0
@@ -31,6 +31,7 @@ FAMILY_SHINGLE_WORDS = 5
 COUNTING_CHUNK_BYTES = 1 << 23
 # The scores of a word: as learned without one clean document that has it, without one toxic one, and from all.
 WITHOUT_CLEAN, WITHOUT_TOXIC, FROM_ALL = range(3)
+SCORES = ("without_clean", "without_toxic", "from_all")
 SCAN = "struct<n_words long, segments array<struct<start long, stop long, score double>>>"
 
 
@@ -59,6 +60,16 @@ def _forms(words: Words) -> list[np.ndarray]:
     return [words.hashes(), *map(words.stems, STEM_BYTES)]
 
 
+def _distinct_forms(texts: pa.Array) -> pa.Array:
+    """For each text, the list of the distinct hashes of its words and stems."""
+    words = Words.folded(texts)
+    forms = _forms(words)
+    pairs = np.stack([np.concatenate(forms).view(np.int64), np.tile(owners(words.bounds), len(forms))])
+    hashes, rows = pairs[:, np.lexsort(pairs)]
+    distinct = changes(rows, hashes)
+    return list_rows(pa.array(hashes[distinct]), rows[distinct], len(texts))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The sorted hashes of the telling words and stems, their three scores, and the score of every other word."""
@@ -67,6 +78,22 @@ class Lexicon:
     scores: np.ndarray
     background: float
 
+    @classmethod
+    def empty(cls, background: float) -> Self:
+        """A lexicon in which no word tells anything."""
+        return cls(np.empty(0, np.uint64), np.empty((len(SCORES), 0)), background)
+
+    def extended(self, entries: pa.Table) -> Self:
+        """With further entries, each a ``word`` and its `SCORES`, which are null where it tells nothing."""
+        hashes = np.concatenate([self.hashes, entries["word"].to_numpy().view(np.uint64)])
+        scores = np.nan_to_num(np.stack([entries[name].to_numpy() for name in SCORES]), nan=self.background)
+        hashes, firsts = np.unique(hashes, return_index=True)
+        return replace(self, hashes=hashes, scores=np.hstack([self.scores, scores])[:, firsts])
+
+    def scan_with(self, texts: pa.Array, variants: pa.Array, entries: pa.Array) -> pa.Array:
+        """`scan`, for texts that each bring a list of further entries."""
+        return self.extended(pa.Table.from_struct_array(entries.flatten())).scan(texts, variants)
+
     def scan(self, texts: pa.Array, variants: pa.Array) -> pa.Array:
         """The length and maximal segments of each text, under the scores that its variant selects."""
         words = Words.folded(texts)
@@ -97,6 +124,7 @@ class ToxicityModel:
     """A lexicon, the law of its segments in clean text, and the logistic curve from evidence to a probability.
 
     Clean text has ``rate`` segments per word, and their scores fall off by ``decay`` from `LEAST_LOG_ODDS`.
+    Tasks hold the ``lexicon``. Telling words and stems that it has no room for are the table ``rare``.
     """
 
     lexicon: Lexicon
@@ -105,16 +133,34 @@ class ToxicityModel:
     decay: float = 1.0
     intercept: float = -np.inf
     slope: float = 0.0
+    rare: DataFrame | None = None
+
+    def assess(self, documents: DataFrame) -> DataFrame:
+        """Each ``document`` as a struct, and its ``assessment``.
 
-    def assess(self, text: ColumnOrName = "text") -> Column:
-        """A struct of a text's ``score`` from 0 to 1 and its significant ``passages``, as ranges of word numbers."""
+        That is a struct of its ``score`` from 0 to 1 and its significant ``passages``, as ranges of word numbers.
+        """
 
         def judged(scan: Column) -> Column:
             score = 1 / (1 + F.exp(-self.intercept - self.slope * self._evidence(scan)))
             passages = F.filter(self._passages(scan), lambda passage: passage["log_p"] <= np.log(self.significance))
             return F.struct(score.alias("score"), passages.alias("passages"))
 
-        return once(text_function(self.lexicon.scan, SCAN)(valid_text(text), F.lit(FROM_ALL)), judged)
+        scans = self.scans(documents, F.lit(FROM_ALL))
+        return scans.select("document", once(F.col("scan"), judged).alias("assessment"))
+
+    def scans(self, documents: DataFrame, variant: Column) -> DataFrame:
+        """Each ``document`` as a struct, and its ``scan`` under all entries. The rare ones are joined to its text."""
+        rows = documents.select(F.struct("*").alias("document"), variant.alias("variant"))
+        text = valid_text("document.text")
+        if self.rare is None:
+            return rows.select("document", text_function(self.lexicon.scan, SCAN)(text, "variant").alias("scan"))
+        keyed = rows.withColumn("key", F.unhex(F.sha2(text, 256)))
+        forms = keyed.select("key", F.explode_outer(text_function(_distinct_forms, "array<long>")(text)).alias("word"))
+        found = forms.join(lookup_table(self.rare), "word").distinct()
+        entries = materialize(found.groupBy("key").agg(F.collect_list(F.struct("word", *SCORES)).alias("entries")))
+        scan = text_function(self.lexicon.scan_with, SCAN)(text, "variant", "entries")
+        return keyed.join(entries, "key", "left").select("document", scan.alias("scan"))
 
     def _passages(self, scan: Column) -> Column:
         """The segments, each with the logarithm of the chance that a clean text this long has one as high."""
@@ -192,7 +238,8 @@ def _word_score(clean: Column, toxic: Column, toxic_share: float, prior: float)
     return F.when((F.abs(in_toxic - in_clean) >= LEAST_LOG_ODDS) & (statistic >= LEAST_STATISTIC), in_toxic - in_clean)
 
 
-def _fit_lexicon(examples: DataFrame, prior: float, max_words: int) -> Lexicon | None:
+def _telling_words(examples: DataFrame, prior: float) -> tuple[DataFrame, float] | None:
+    """Every telling ``word`` or stem with its counts and `SCORES`, and the score of all other words."""
     families = lookup_table(examples.groupBy("family", "toxic").count().where(F.col("count") > 1))
     weight = (1 / F.coalesce("count", F.lit(1))).alias("weight")
     weighted = examples.join(families, ["family", "toxic"], "left").select("text", "toxic", weight)
@@ -206,15 +253,11 @@ def _fit_lexicon(examples: DataFrame, prior: float, max_words: int) -> Lexicon |
     clean, toxic = F.col("clean"), F.col("toxic")
     variants = {WITHOUT_CLEAN: (clean - 1, toxic), WITHOUT_TOXIC: (clean, toxic - 1), FROM_ALL: (clean, toxic)}
     toxic_share = all_toxic / (all_clean + all_toxic)
-    scores = {f"score_{variant}": _word_score(*pair, toxic_share, prior) for variant, pair in variants.items()}
-    telling = counts.withColumns(scores).dropna("all", subset=list(scores))
-    table = telling.orderBy((clean + toxic).desc(), "word").limit(max_words).toArrow()
-    hashes, scores = table["word"].to_numpy().view(np.uint64), np.stack([table[name].to_numpy() for name in scores])
-    own = ~np.isnan(scores[FROM_ALL]) & table["whole"].to_numpy()
-    own_clean, own_toxic = (table[name].to_numpy()[own].sum() for name in ("clean", "toxic"))
+    scores = {SCORES[variant]: _word_score(*pair, toxic_share, prior) for variant, pair in variants.items()}
+    telling = materialize(counts.withColumns(scores).dropna("all", subset=list(scores)))
+    own_clean, own_toxic = telling.where(F.col("whole") & F.isnotnull(SCORES[FROM_ALL])).agg(*sums).first()
     background = min(-1e-3, np.log1p(-own_toxic / (all_toxic + prior)) - np.log1p(-own_clean / (all_clean + prior)))
-    order = np.argsort(hashes)
-    return Lexicon(hashes[order], np.nan_to_num(scores[:, order], nan=background), float(background))
+    return telling, float(background)
 
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -230,24 +273,33 @@ def fit_toxicity(
     """Learn from all documents whose ``doc_id`` has a non-null ``toxic`` in ``labels``.
 
     Any label other than 0 makes a document toxic. A word counts once per document, and a family of copies as one
-    document. The model holds the ``max_words`` most common telling words. It is calibrated on the same documents,
-    each scored as if it had not been learned from. Without words of both kinds of document, every score is 0.
+    document. Tasks hold the ``max_words`` most common telling words; the others are joined, which changes no score.
+    The model is calibrated on the same documents, each scored as if it had not been learned from. Without words of
+    both kinds of document, every score is 0.
     """
-    with scratch_scope(documents.sparkSession):
+    spark = documents.sparkSession
+    path = scratch_path(spark, "lexicon")
+    with scratch_scope(spark):
         examples = _examples(documents, labels)
-        lexicon = _fit_lexicon(examples, prior, max_words)
-        if lexicon is None:
-            return ToxicityModel(Lexicon(np.empty(0, np.uint64), np.empty((3, 0)), -1.0), significance)
-        variant = F.when(F.col("toxic"), WITHOUT_TOXIC).otherwise(WITHOUT_CLEAN)
-        scans = examples.select("toxic", text_function(lexicon.scan, SCAN)("text", variant).alias("scan"))
-        return ToxicityModel(lexicon, significance).calibrated(materialize(scans))
+        learned = _telling_words(examples, prior)
+        if learned is None:
+            return ToxicityModel(Lexicon.empty(-1.0), significance)
+        telling, background = learned
+        common = telling.orderBy((F.col("clean") + F.col("toxic")).desc(), "word").limit(max_words)
+        model = ToxicityModel(Lexicon.empty(background).extended(common.toArrow()), significance)
+        if telling.count() > max_words:
+            rare = telling.join(common.select("word"), "word", "left_anti").select("word", *SCORES)
+            rare.write.parquet(path)
+            model = replace(model, rare=spark.read.schema(rare.schema).parquet(path))
+        scans = model.scans(examples, F.when(F.col("toxic"), WITHOUT_TOXIC).otherwise(WITHOUT_CLEAN))
+        return model.calibrated(materialize(scans.select("document.toxic", "scan")))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: ``doc_id``, ``score`` and ``passages``. A text without words scores as a clean one."""
-    return documents.select("doc_id", model.assess().alias("assessment")).select("doc_id", "assessment.*")
+    return model.assess(documents.select("doc_id", "text")).select("document.doc_id", "assessment.*")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The documents that score below the threshold."""
-    return documents.where(model.assess()["score"] < threshold)
+    return model.assess(documents).where(F.col("assessment.score") < threshold).select("document.*")
