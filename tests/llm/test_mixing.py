@@ -69,6 +69,13 @@ def test_blocks_are_equal_and_hold_the_words_of_their_source(spark):
     assert words == twice
 
 
+def test_each_document_lists_the_slots_that_hold_its_words(spark):
+    rows = documents(spark, [(n, f"{n} " * (7 * n), "en", "abc"[n % 3]) for n in range(30)])
+    blocks = sorted(mix_blocks(rows, RECIPE).collect())
+    expected = {n: ", ".join(str(block.slot) for block in blocks if str(n) in split(block.text)) for n in range(30)}
+    assert dict(plan_mixture(rows, RECIPE).usage().select("doc_id", "slots").collect()) == expected
+
+
 def test_mixed_documents_are_whole_and_near_their_targets(spark):
     mixed, given = bag(mix_documents(documents(spark, ROWS), RECIPE)), bag(documents(spark, ROWS))
     assert all(count <= 2 * given[row] for row, count in mixed.items())

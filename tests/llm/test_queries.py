@@ -64,7 +64,10 @@ def test_quality_cutoffs_reject_bad_documents_and_spare_good_ones(spark, medium_
 
 
 def test_the_mixture_meets_its_targets(spark, medium_data, corpus):
-    test_mixing.assert_meets_targets(queries.source_mixture(spark, medium_data).collect(), corpus)
+    usage = queries.source_mixture(spark, medium_data).collect()
+    test_mixing.assert_meets_targets(usage, corpus)
+    dealt = {(int(slot), row.source) for row in usage if row.taken for slot in row.slots.split(", ")}
+    assert dealt and sorted(slot for slot, _ in dealt) == list(range(len(dealt)))
 
 
 def test_repeated_passages_equal_a_count_of_all_windows(spark, small_data):

@@ -159,10 +159,15 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """One row per document: ``row``, ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``."""
-        taken = self.pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
+        """One row per document: ``row``, ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``.
+
+        ``slots`` lists the slots that hold its words, in order and with commas between; it is empty if none does.
+        """
+        slots = F.array_join(F.sort_array(F.collect_set("slot")).cast("array<string>"), ", ")
+        taken = self.pieces.groupBy("row").agg(F.sum("n_words").alias("taken"), slots.alias("slots"))
         used = join_on_keys(self.sizes.join(taken, "row", "left"), self.targets, ["source"], "inner")
-        return used.select("row", "doc_id", "source", "size", "source_size", "target", "taken").fillna({"taken": 0})
+        used = used.select("row", "doc_id", "source", "size", "source_size", "target", "taken", "slots")
+        return used.fillna({"taken": 0, "slots": ""})
 
 
 def _plan(documents: DataFrame, row: Column, recipe: Recipe) -> Mixture:
@@ -204,7 +209,7 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Each document once for every time that `plan_mixture` takes at least half of it. Texts stay whole.
 
     A source is taken from the start of its shuffled order, so its last draw is all that a document needs to know.
-    Texts are therefore neither stored nor shuffled.
+    Texts are therefore neither stored nor shuffled, and do not come in the order of the slots; see `mix_blocks`.
     """
     lasts = lookup_table(_last_draws(plan_mixture(documents, recipe), recipe))
     worded = documents.where(F.col("text").rlike(WORD)).select(F.struct("*").alias("document"), "source", _lot())

@@ -71,9 +71,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the scheduled mix takes from each document, beside its source's size and target."""
+    """How many words the scheduled mix takes from each document, and into which slots, beside its source's target."""
     usage = plan_mixture(read_corpus_table(spark, data_dir), RECIPE).usage()
-    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
