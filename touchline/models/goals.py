@@ -36,32 +36,39 @@ class Memory:
 
 def _with_strengths(rows: DataFrame, strengths: DataFrame, side: str) -> DataFrame:
     names = [f"{side}_{name}" for name in STRENGTHS]
-    return rows.join(strengths.select("team", *STRENGTHS).toDF(side, *names), side, "left").fillna(1.0, names)
-
-
-def _strengths(rows: DataFrame, home_mean: float, away_mean: float, prior_goals: float) -> DataFrame:
-    def ratio(goals: str, mean: Column, opposing: str) -> Column:
-        weight = F.col("weight")
-        return (F.sum(weight * F.col(goals)) + prior_goals) / (F.sum(weight * mean * F.col(opposing)) + prior_goals)
-
-    home, away = F.lit(home_mean), F.lit(away_mean)
-    return rows.groupBy("team").agg(
-        F.count("*").alias("games"),
-        ratio("goals_for", own(home, away), "opponent_leakiness").alias("attack"),
-        ratio("goals_against", own(away, home), "opponent_attack").alias("leakiness"),
-    )
+    # Each task holds its share of the teams and streams the games past them, so those are never sorted or spilled.
+    of_side = strengths.select("team", *STRENGTHS).toDF(side, *names).hint("shuffle_hash")
+    return rows.join(of_side, side, "left").fillna(1.0, names)
 
 
 def fit_strengths(games: DataFrame, as_of: date, home_mean: float, away_mean: float, memory: Memory) -> DataFrame:
     """Each team's ``attack`` and ``leakiness``. A game weighs less the longer before ``as_of`` it was played."""
-    age = F.datediff(F.lit(as_of), F.col("kickoff").cast("date"))
-    rows = team_rows(games).withColumn("weight", F.pow(F.lit(0.5), age / memory.half_life_days))
-    average_opponents = {f"opponent_{name}": F.lit(1.0) for name in STRENGTHS}
-    strengths = _strengths(rows.withColumns(average_opponents), home_mean, away_mean, memory.prior_goals)
+
+    def weighted(goals: Column) -> Column:
+        return F.sum(F.pow(F.lit(0.5), F.col("age") / memory.half_life_days) * goals) + memory.prior_goals
+
+    def expected(opponent_attack: Column | float, opponent_leakiness: Column | float) -> list[Column]:
+        home, away = F.lit(home_mean), F.lit(away_mean)
+        return [
+            weighted(own(home, away) * opponent_leakiness).alias("expected_for"),
+            weighted(own(away, home) * opponent_attack).alias("expected_against"),
+        ]
+
+    rows = team_rows(games).withColumn("age", F.datediff(F.lit(as_of), F.col("kickoff").cast("date")))
+    actual = [weighted(F.col(name)).alias(name) for name in ("goals_for", "goals_against")]
+    records = materialize(rows.groupBy("team").agg(F.count("*").alias("games"), *actual, *expected(1.0, 1.0)))
+    ratios = {
+        "attack": F.col("goals_for") / F.col("expected_for"),
+        "leakiness": F.col("goals_against") / F.col("expected_against"),
+    }
+    strengths = records.withColumns(ratios)
+    # The refinements stay in one plan, where they all read the same shuffle of the games.
     for _ in range(REFINEMENTS):
-        against = _with_strengths(rows, materialize(strengths), "opponent")
-        strengths = _strengths(against, home_mean, away_mean, memory.prior_goals)
-    return strengths
+        against = _with_strengths(rows, strengths, "opponent").groupBy("team")
+        revised = against.agg(*expected(F.col("opponent_attack"), F.col("opponent_leakiness")))
+        strengths = records.drop("expected_for", "expected_against").join(revised.hint("shuffle_hash"), "team")
+        strengths = strengths.withColumns(ratios)
+    return strengths.select("team", "games", *STRENGTHS)
 
 
 def forecast_goals(
@@ -89,6 +96,8 @@ def forecast_goals(
             "away_expected": away_mean * F.col("away_team_attack") * F.col("home_team_leakiness"),
         }
     )
+    shown = ["match_id", "held_out", "home_expected", "away_expected"]
+    forecasts = materialize(forecasts.select(*shown, "home_goals", "away_goals"))
 
     def squared_error(home: Column | float, away: Column | float) -> Column:
         return F.avg(F.pow(F.col("home_goals") - home, 2) + F.pow(F.col("away_goals") - away, 2)) / 2
@@ -97,8 +106,7 @@ def forecast_goals(
         squared_error(F.col("home_expected"), F.col("away_expected")).alias("squared_error"),
         squared_error(home_mean, away_mean).alias("baseline_squared_error"),
     )
-    rows = forecasts.select("match_id", "held_out", "home_expected", "away_expected")
-    return reported("goal forecast", rows, **errors.first().asDict())
+    return reported("goal forecast", forecasts.select(shown), **errors.first().asDict())
 
 
 def choose_memory(
