@@ -15,7 +15,8 @@ from touchline.operators.groups import Groups
 from touchline.rules import LEAGUE
 from touchline.sinks.files import write_framed_lines
 from touchline.sinks.tables import dated_folder, write_csv
-from touchline.sources.files import scan_lines
+from touchline.sources.files import list_files, read_lines
+from touchline.storage.scratch import materialize
 
 MARKUP_COLUMNS = ("logo",)
 # These columns are headed by the focus team's name and the venue that it played at.
@@ -89,9 +90,14 @@ def write_index(table: DataFrame, folder: str, run_date: date) -> None:
     write_framed_lines(lines, table.sparkSession.range(1).select(file_path, *frame), dated_folder(folder, run_date))
 
 
-def _table_rows(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
+def _pages(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
+    """The files of a run date. There is a folder for every league, so tasks share out the seasons and the leagues."""
+    return list_files(spark, dated_folder(folder, run_date), "html", levels=2)
+
+
+def _table_rows(pages: DataFrame, folder: str, run_date: date) -> DataFrame:
     """Each row of each page: its league, what is ``inner`` to its outer tags, and the ``head`` above the first one."""
-    pieces = scan_lines(spark, dated_folder(folder, run_date), "html", separator="</td></tr>")
+    pieces = read_lines(pages, dated_folder(folder, run_date), separator="</td></tr>")
     return pieces.where(F.col("line").contains("<tr><td>")).select(
         "file_path",
         F.url_decode(F.regexp_extract("file_path", "/competition=([^/]*)/", 1)).alias("competition"),
@@ -103,7 +109,7 @@ def _table_rows(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
 
 def read_reports(spark: SparkSession, folder: str, run_date: date, columns: Sequence[str]) -> DataFrame:
     """One run date's reports as rows: the league, the text of each of ``columns``, and the ``row_html``."""
-    rows = _table_rows(spark, folder, run_date).where(F.col("file_path") != INDEX_FILE)
+    rows = _table_rows(_pages(spark, folder, run_date).where(F.col("file_path") != INDEX_FILE), folder, run_date)
     cells = dict(zip(columns, map(F.split("inner", "</td><td>").getItem, range(len(columns))), strict=True))
     return rows.select(
         *LEAGUE,
@@ -114,13 +120,13 @@ def read_reports(spark: SparkSession, folder: str, run_date: date, columns: Sequ
 
 def read_site(spark: SparkSession, folder: str, run_date: date, columns: Sequence[str]) -> DataFrame:
     """One row per dashboard of a site, with what its page says and the ``link`` that leads there from the index."""
-    rows = _table_rows(spark, folder, run_date)
+    pages, is_index = materialize(_pages(spark, folder, run_date)), F.col("file_path") == INDEX_FILE
     link = F.regexp_extract("inner", 'href="([^"]*)"', 1)
-    links = rows.where(F.col("file_path") == INDEX_FILE).select(
+    links = _table_rows(pages.where(is_index), folder, run_date).select(
         F.replace(link, F.lit("%25"), F.lit("%")).alias("file_path"), link.alias("link")
     )
     top = F.when(F.isnotnull("head"), F.struct("head", "inner"))
-    reports = rows.where(F.col("file_path") != INDEX_FILE).groupBy("file_path", *LEAGUE)
+    reports = _table_rows(pages.where(~is_index), folder, run_date).groupBy("file_path", *LEAGUE)
     reports = reports.agg(F.count("*").alias("teams"), F.max(top).alias("top")).join(links, "file_path", "left")
 
     caption = unescape_html(F.regexp_extract("top.head", "<caption>([^<]*)", 1))

@@ -1,6 +1,8 @@
 """Folders of text files as tables. ``file_path`` is always a file's path within the folder that was read."""
 
+import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -9,10 +11,14 @@ from pyspark.sql import functions as F
 
 from touchline.operators.tasks import shipped
 from touchline.storage.folders import Folder, opened_in_task
+from touchline.storage.sizes import shuffle_tasks
 
 SCHEME_AND_AUTHORITY = r"\A[^:/]+:(//[^/]*)?"
 # A stream takes on at most this much of a backlog per micro-batch. The other files wait for the next one.
 TRIGGER_BYTES = 32 << 30
+BLOCK_BYTES = 256 << 10
+BLOCKS_PER_BATCH = 32
+PROBE_BYTES = 4096
 
 
 def _reader(spark: SparkSession, extension: str) -> DataFrameReader:
@@ -34,15 +40,13 @@ def scan_files(spark: SparkSession, folder: str, extension: str, max_bytes: int
     return files.select(_file_path(spark, folder), F.col("value").alias("body"))
 
 
-def scan_lines(
-    spark: SparkSession, folder: str, extension: str, above_bytes: int = 0, separator: str = "\n"
-) -> DataFrame:
+def scan_lines(spark: SparkSession, folder: str, extension: str, above_bytes: int = 0) -> DataFrame:
     """``file_path`` and each ``line`` of the files larger than ``above_bytes``, split among many tasks.
 
     ``block`` is the offset at which a line's split of the file starts, and ``serial`` ascends within a split.
     Both may differ between two scans of the same files.
     """
-    lines = _reader(spark, extension).text(folder, lineSep=separator)
+    lines = _reader(spark, extension).text(folder, lineSep="\n")
     return lines.where(F.col("_metadata.file_size") > above_bytes).select(
         _file_path(spark, folder),
         F.col("value").alias("line"),
@@ -77,12 +81,54 @@ def _opened_folders(entries: DataFrame, address: tuple[str, str], recursive: boo
     return entries.mapInArrow(shipped(open_folders), entries.schema)
 
 
-def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The ``file_path`` and ``size`` of every file. Tasks list the subfolders, and the list is never collected."""
+def list_files(spark: SparkSession, folder: str, extension: str, levels: int = 1) -> DataFrame:
+    """The ``file_path`` and ``size`` of every file. Tasks list the subfolders, and the list is never collected.
+
+    The subfolders of the first ``levels`` are dealt out anew, and each deeper one stays with the task that finds it.
+    """
     address = Folder(spark, folder).address
-    root = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(None).cast("long").alias("size"))
-    top_level = _opened_folders(root, address, recursive=False).repartition(spark.sparkContext.defaultParallelism)
-    return _opened_folders(top_level, address, recursive=True).where(F.col("file_path").endswith(f".{extension}"))
+    root = F.lit("").alias("file_path"), F.lit(None).cast("long").alias("size")
+    entries = spark.range(1, numPartitions=1).select(*root)
+    for _ in range(levels):
+        entries = _opened_folders(entries, address, recursive=False).repartition(spark.sparkContext.defaultParallelism)
+    return _opened_folders(entries, address, recursive=True).where(F.col("file_path").endswith(f".{extension}"))
+
+
+def _line_start(file: pa.NativeFile, offset: int, separator: bytes) -> int:
+    """Where the first line from an offset on starts, or else the end of the file."""
+    size = file.size()
+    if not 0 < offset < size:
+        return min(offset, size)
+    for start in range(max(0, offset - len(separator)), size, PROBE_BYTES):
+        if (found := file.read_at(PROBE_BYTES + len(separator), start).find(separator)) >= 0:
+            return start + found + len(separator)
+    return size
+
+
+def read_lines(files: DataFrame, folder: str, separator: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``file_path`` and each ``line`` that is not empty, of files that `list_files` found in a folder.
+
+    Spark's readers gather the status of every file in one JVM, whereas here the list stays on the executors. A long
+    file is read by many tasks, each taking the lines that start in its blocks. Two separators must not overlap.
+    """
+    address = Folder(files.sparkSession, folder).address
+
+    def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = opened_in_task(address)
+
+        def block(file_path: str, offset: int) -> dict[str, str | bytes]:
+            with file_system.open_input_file(f"{root}/{file_path}") as file:
+                start, stop = (_line_start(file, at, separator.encode()) for at in (offset, offset + block_bytes))
+                return {"file_path": file_path, "text": file.read_at(stop - start, start)}
+
+        blocks = (block(**row) for batch in batches for row in batch.to_pylist())
+        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(blocks, BLOCKS_PER_BATCH))
+
+    offsets = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(block_bytes)))
+    starts = files.select("file_path", offsets.alias("offset")).repartition(shuffle_tasks(files.sparkSession))
+    texts = starts.mapInArrow(shipped(read_blocks), "file_path string, text binary")
+    lines = F.array_remove(F.split(F.col("text").cast("string"), re.escape(separator)), "")
+    return texts.select("file_path", F.explode(lines).alias("line"))
 
 
 def empty_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
