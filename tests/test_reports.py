@@ -139,3 +139,11 @@ def test_a_path_from_the_data_cannot_escape_or_hide(spark, tmp_path, file_path):
     with pytest.raises(PythonException, match="outside the folder or be hidden"):
         write_files(table(spark, "file_path string, body string", [(file_path, "x")]), str(tmp_path / "inside"))
     assert not list(tmp_path.rglob("*.csv"))
+
+
+def test_reports_are_read_back_without_one_list_of_them_all(spark, tmp_path):
+    rows = [(f"C{n:02}", 2020 + n % 2, 1, "Ash") for n in range(80)]
+    write_reports(table(spark, RANKED, rows), str(tmp_path), MONDAY)
+    read_back = read_reports(spark, str(tmp_path), MONDAY, ["position", "team"])
+    assert read_back.inputFiles() == []
+    assert values(read_back.selectExpr("competition", "season", "int(position)", "team")) == rows
