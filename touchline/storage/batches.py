@@ -21,7 +21,7 @@ from touchline.operators.groups import first_rows
 from touchline.sinks.tables import write_table
 from touchline.storage.folders import Folder
 from touchline.storage.scratch import stored_keys
-from touchline.storage.sizes import store_buckets
+from touchline.storage.sizes import shuffled_above, store_buckets
 
 BUCKET_COUNT_MARKER = "_buckets-"
 
@@ -34,7 +34,8 @@ def _folder_name(span: range) -> str:
 class BatchLog:
     """An append-only table with the declared ``schema``, which can be looked up by the columns ``bucket_by``.
 
-    Set ``merge_every`` to None to merge no folders.
+    Set ``merge_every`` to None to merge no folders. With ``broadcast_bytes``, reading broadcasts keys and changes only
+    while their files are no larger than that.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class BatchLog:
     bucket_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     merge_every: int | None = 16
+    broadcast_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if self.merge_every is not None and self.merge_every < 2:
@@ -101,6 +103,7 @@ class BatchLog:
         keys, buckets = stored_keys(matching, matching.columns), None
         if self.bucket_by:
             buckets = {f"bucket={row.bucket}" for row in keys.select(self._bucket).distinct().collect()}
+        keys = shuffled_above(keys, self.broadcast_bytes)
         return [self._scan(spans, buckets).join(keys, keys.columns, "left_semi") for spans in parts]
 
     def _scan(self, spans: Sequence[range], buckets: set[str] | None = None) -> DataFrame:
@@ -162,7 +165,9 @@ class KeyedTable(BatchLog):
         spans = self._spans(before)
         base, changes = self._narrowed([spans[:1], spans[1:]], matching)
         if len(spans) > 1:
-            base = base.join(changes, self.keys, "left_anti").unionByName(self._merged(changes))
+            # Changes pile up without bound, so they get the join that can spill.
+            unchanged = base.join(shuffled_above(changes, self.broadcast_bytes, "merge"), self.keys, "left_anti")
+            base = unchanged.unionByName(self._merged(changes))
         return base.where(~F.col("removed")).select(self.columns)
 
     @cached_property

@@ -11,6 +11,9 @@ from touchline.functions.dates import seconds_between
 from touchline.rules import STANDARD, Rules
 from touchline.storage.scratch import materialize, scratch_path, scratch_scope
 
+# A broadcast is gathered in one JVM again for each join of each micro-batch, so only short lists of keys get one.
+BROADCAST_BYTES = 128 << 10
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under ``folder``."""

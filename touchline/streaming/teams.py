@@ -1,5 +1,7 @@
 """Jobs that keep the teams' tables and form current. Each takes a stream of the provider's nested records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from touchline.operators.names import with_canonical_names
 from touchline.operators.standings import RECORD
 from touchline.rules import STANDARD, TEAM, Rules
 from touchline.storage.batches import KeyedTable
-from touchline.storage.scratch import materialize
-from touchline.streaming.job import BatchwiseJob
+from touchline.storage.scratch import materialize, reusable
+from touchline.storage.sizes import shuffled_above
+from touchline.streaming.job import BROADCAST_BYTES, BatchwiseJob
 
 
 class LiveStandings(BatchwiseJob):
@@ -49,8 +52,9 @@ class TeamForm(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, aliases: DataFrame, rules: Rules = STANDARD) -> None:
         super().__init__(spark, folder, rules)
         self._aliases = aliases
-        self._games = KeyedTable(spark, f"{folder}/recent_games", self.GAME, ["team", "match_id"], bucket_by=["team"])
-        self._form = KeyedTable(spark, f"{folder}/form", self.FORM, ["team"], bucket_by=["team"])
+        by_team = partial(KeyedTable, spark, bucket_by=["team"], broadcast_bytes=BROADCAST_BYTES)
+        self._games = by_team(f"{folder}/recent_games", self.GAME, ["team", "match_id"])
+        self._form = by_team(f"{folder}/form", self.FORM, ["team"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         matches = with_canonical_names(flatten_records(stream), self._aliases)
@@ -58,7 +62,7 @@ class TeamForm(BatchwiseJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         arrivals = materialize(rows.groupBy("team").agg(F.count("*").alias("new_games")))
-        kept = self._games.read(before=batch, matching=arrivals.select("team"))
+        kept = reusable(self._games.read(before=batch, matching=arrivals.select("team")))
         history = with_recency(Groups.of(kept.unionByName(rows), ["team"]))
         history = materialize(history.before(newest_first(), later_losses=tally(F.col("result") == "L")).rows)
         still_matters = (F.col("recency") <= self.rules.form_games) | (F.col("later_losses") == 0)
@@ -68,7 +72,8 @@ class TeamForm(BatchwiseJob):
             *form_measures(self.rules), *unbeaten_measures(), F.min_by("match_id", "recency").alias("last_match_id")
         )
         earlier = self._form.read(before=batch, matching=arrivals.select("team")).select("team", "played")
-        counted = current.join(arrivals, "team").join(earlier, "team", "left")
+        counted = current.join(shuffled_above(arrivals, BROADCAST_BYTES), "team")
+        counted = counted.join(shuffled_above(earlier, BROADCAST_BYTES), "team", "left")
         self._form.write(batch, counted.withColumn("played", F.zeroifnull("played") + F.col("new_games")))
 
     def read(self) -> DataFrame:
