@@ -113,3 +113,11 @@ def test_similar_team_seasons_on_the_tables(spark, medium_data):
         partners = {(row.past_competition, row.past_season, row.past_team): row.distance for row in rows}
         assert list(partners.values()) == pytest.approx(np.sort(np.linalg.norm(past - rates, axis=1))[:5])
         assert partners == pytest.approx({other: np.linalg.norm(profiles[other] - rates) for other in partners})
+
+
+def test_no_task_holds_the_sorts_of_every_level_of_the_descent(spark, capsys):
+    points = table(spark, POINT, [(n, n / 8, 0.0) for n in range(9)])
+    met = distant_candidates(table(spark, POINT, [(0, 5.0, 0.0)]), points, ["x", "y"], 1 / 8, 2)
+    met.explain()
+    assert capsys.readouterr().out.count("Window [") <= 2
+    assert values(met, "distance") == [(4.0,), (4.125,)]

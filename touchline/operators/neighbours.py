@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from touchline.operators.groups import top_rows
 from touchline.operators.standings import totals
 from touchline.rules import TEAM
-from touchline.storage.scratch import materialize
-from touchline.storage.sizes import shuffle_tasks
+from touchline.storage.scratch import iteration_saver, materialize
+from touchline.storage.sizes import tasks_for
 
 RATES = {"win_rate": "won", "draw_rate": "drawn", "scoring_rate": "goals_for", "conceding_rate": "goals_against"}
 MIN_PROFILE_GAMES = 10
@@ -40,9 +40,14 @@ def _distance(dimensions: Sequence[str]) -> Column:
     return _length(F.col(name) - F.col("point")[name] for name in dimensions).alias("distance")
 
 
+def _spread(stored: DataFrame, dimensions: Sequence[str], fan_out: int) -> DataFrame:
+    """Stored rows dealt to enough tasks for each to turn into ``fan_out`` rows, which Spark cannot foresee."""
+    return stored.repartition(tasks_for(stored.sparkSession, stored.count() * fan_out), *dimensions)
+
+
 def _first_width(points: DataFrame, dimensions: Sequence[str]) -> float:
     """The widest cells of which none is crowded, so that denser data is searched on a finer grid."""
-    grids = points.withColumn("width", F.explode(F.lit(CELL_WIDTHS)))
+    grids = _spread(points, dimensions, len(CELL_WIDTHS)).withColumn("width", F.explode(F.lit(CELL_WIDTHS)))
     filled = grids.groupBy("width", *_cells(dimensions, F.col("width"))).count()
     crowded = filled.where(F.col("count") > POINTS_PER_CELL).agg(F.min("width")).first()[0]
     return crowded / 2 if crowded else CELL_WIDTHS[0]
@@ -50,19 +55,22 @@ def _first_width(points: DataFrame, dimensions: Sequence[str]) -> float:
 
 def _within(queries: DataFrame, points: DataFrame, dimensions: Sequence[str], width: float) -> DataFrame:
     """Each query with every ``point`` at a ``distance`` of at most ``width``."""
-    probes, squared_gap = queries, F.lit(0.0)
+    tasks = tasks_for(queries.sparkSession, queries.count() * POINTS_PER_CELL)
+    probes, squared_gap = queries.repartition(tasks, *dimensions), F.lit(0.0)
     for name in dimensions:
         place, cell = F.col(name) / width, F.col(f"{name}_cell")
         squared_gap += F.pow(F.greatest(cell - place, place - cell - 1, F.lit(0.0)), 2)
         nearby = F.explode(F.sequence(F.floor(place) - 1, F.floor(place) + 1))
         probes = probes.withColumn(f"{name}_cell", nearby).where(squared_gap <= 1)
     placed = points.select(*_cells(dimensions, width), F.struct(*points.columns).alias("point"))
-    pairs = probes.join(placed, [f"{name}_cell" for name in dimensions])
+    keys = [f"{name}_cell" for name in dimensions]
+    pairs = probes.repartition(tasks, *keys).join(placed.repartition(tasks, *keys).hint("shuffle_hash"), keys)
     return pairs.select(*dimensions, "point", _distance(dimensions)).where(F.col("distance") <= width)
 
 
 def _boxes(points: DataFrame, dimensions: Sequence[str], widths: list[float]) -> DataFrame:
     """Each occupied ``cell`` of each ``width``, with its ``parent``, its number of ``points`` and their extent."""
+    points = _spread(points, dimensions, len(widths))
     grids, width = points.select(*dimensions, F.explode(F.lit(widths)).alias("width")), F.col("width")
     cell, parent = _cell(dimensions, width).alias("cell"), _cell(dimensions, 2 * width).alias("parent")
     low, high = F.array(*map(F.min, dimensions)).alias("low"), F.array(*map(F.max, dimensions)).alias("high")
@@ -70,16 +78,20 @@ def _boxes(points: DataFrame, dimensions: Sequence[str], widths: list[float]) ->
 
 
 def _in_reach(pairs: DataFrame, dimensions: Sequence[str], count: int) -> DataFrame:
-    """Of each query's boxes, those that begin within the distance in which it is sure of ``count`` points."""
+    """Of each query's boxes, those that begin within the ``reach`` in which it is sure of ``count`` points.
+
+    That only shrinks from one grid to the next, so the boxes beyond the last reach are dropped before the sort.
+    """
     gaps = [(F.col("low")[at] - F.col(name), F.col(name) - F.col("high")[at]) for at, name in enumerate(dimensions)]
     near, far = _length(F.greatest(*gap, F.lit(0.0)) for gap in gaps), _length(F.least(*gap) for gap in gaps)
     query = Window.partitionBy(*dimensions)
     return (
-        pairs.select(*dimensions, "cell", "points", near.alias("near"), far.alias("far"))
+        pairs.where(near <= F.col("reach"))
+        .select(*dimensions, "cell", "points", near.alias("near"), far.alias("far"))
         .withColumn("enough", F.sum("points").over(query.orderBy("far")) >= count)
         .withColumn("reach", F.min(F.when(F.col("enough"), F.col("far"))).over(query))
         .where(F.col("near") <= F.col("reach"))
-        .select(*dimensions, "cell")
+        .select(*dimensions, "cell", "reach")
     )
 
 
@@ -92,13 +104,16 @@ def distant_candidates(
     boxes = _boxes(points, dimensions, widths)
     # On the next coarser grid, all points lie in the cells that touch the origin.
     roots = F.lit([list(cell) for cell in product((-1, 0), repeat=len(dimensions))]).cast("array<array<long>>")
-    open_cells = queries.select(*dimensions, F.explode(roots).alias("cell"))
+    open_cells = queries.select(*dimensions, F.explode(roots).alias("cell"), F.lit(float("inf")).alias("reach"))
+    # Each level is stored, or one task would hold the sorts of all levels at once.
+    save = iteration_saver(queries.sparkSession)
     for level_width in reversed(widths):
-        children = boxes.where(F.col("width") == level_width)
-        pairs = open_cells.withColumnRenamed("cell", "parent").join(children, "parent")
-        open_cells = _in_reach(pairs, dimensions, count)
+        parents = _spread(open_cells, dimensions, 2 ** len(dimensions)).withColumnRenamed("cell", "parent")
+        pairs = parents.join(boxes.where(F.col("width") == level_width), "parent")
+        open_cells = save(_in_reach(pairs, dimensions, count))
     placed = points.select(_cell(dimensions, width).alias("cell"), F.struct(*points.columns).alias("point"))
-    return open_cells.join(placed, "cell").select(*dimensions, "point", _distance(dimensions))
+    met = open_cells.join(placed, "cell").select(*dimensions, "point", _distance(dimensions), "reach")
+    return met.where(F.col("distance") <= F.col("reach")).drop("reach")
 
 
 def nearest(queries: DataFrame, points: DataFrame, dimensions: Sequence[str], count: int) -> DataFrame:
@@ -109,7 +124,7 @@ def nearest(queries: DataFrame, points: DataFrame, dimensions: Sequence[str], co
     dimensions = list(dimensions)
     points = materialize(top_rows(points, dimensions, points.columns, count, "copy").drop("copy"))
     wanted, width = min(count, points.count()), _first_width(points, dimensions)
-    spots = queries.select(dimensions).distinct().repartition(shuffle_tasks(queries.sparkSession), *dimensions)
+    spots = materialize(queries.select(dimensions).distinct())
 
     def best(candidates: DataFrame) -> DataFrame:
         return materialize(top_rows(candidates, dimensions, ["distance", "point"], count, "place"))
