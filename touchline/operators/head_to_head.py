@@ -12,6 +12,7 @@ from touchline.operators.names import with_focus_flag
 from touchline.operators.standings import BY_GOALS_SCORED, totals, with_positions
 from touchline.rules import LEAGUE, PLAYING_ORDER, STANDARD, TEAM, Rules
 from touchline.storage.scratch import reusable
+from touchline.storage.sizes import source_rows, tasks_for
 
 
 def _points_measures(meetings: Column, taken: Column, rules: Rules) -> list[Column]:
@@ -62,11 +63,17 @@ def head_to_head_matrix(team_games: DataFrame, rules: Rules = STANDARD) -> DataF
         first = F.min(F.when(F.col("venue") == venue, F.struct(*PLAYING_ORDER, home_goals, away_goals)))
         return scoreline(first[home_goals], first[away_goals])
 
-    return team_games.groupBy(*TEAM, "opponent").agg(
+    pair = [*TEAM, "opponent"]
+    facts = team_games.select(*pair, *PLAYING_ORDER, "venue", "goals_for", "goals_against", "points")
+    # Finding first meetings takes a sort, and a pair has too few games for combining them ahead of the shuffle to pay.
+    # So the games are dealt out first, to a number of tasks that grows with them, instead of sorted split by split.
+    tasks = tasks_for(facts.sparkSession, 2 * source_rows(facts))
+    records = facts.repartition(tasks, *pair).groupBy(*reversed(pair)).agg(
         *_points_measures(F.count("*"), F.sum("points"), rules),
         first_score("H", "goals_for", "goals_against").alias("home_score"),
         first_score("A", "goals_against", "goals_for").alias("away_score"),
     )
+    return records.select(*pair, *records.columns[len(pair) :])
 
 
 def tiebreak_table(team_games: DataFrame) -> DataFrame:
