@@ -1,11 +1,13 @@
 """Folders of text files as tables. ``file_path`` is always a file's path within the folder that was read."""
 
+import os
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ TRIGGER_BYTES = 32 << 30
 BLOCK_BYTES = 256 << 10
 BLOCKS_PER_BATCH = 32
 PROBE_BYTES = 4096
+ENTRIES_PER_BATCH = 2000
 
 
 def _reader(spark: SparkSession, extension: str) -> DataFrameReader:
@@ -60,6 +63,29 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
+def _children(file_system: FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of everything directly in a folder. Subfolders have no size."""
+    if isinstance(file_system, LocalFileSystem):
+        # PyArrow lists a folder only as a whole, but a disk can be asked for one entry at a time.
+        with os.scandir(path) as entries:
+            for entry in entries:
+                # A draft may be renamed while its folder is being listed.
+                with suppress(FileNotFoundError):
+                    yield entry.name, None if entry.is_dir() else entry.stat().st_size
+    else:
+        yield from ((entry.base_name, entry.size) for entry in file_system.get_file_info(FileSelector(path)))
+
+
+def _entries(file_system: FileSystem, root: str, folder: str, recursive: bool) -> Iterator[dict]:
+    for name, size in _children(file_system, f"{root}/{folder}"):
+        if _is_hidden(name):
+            continue
+        if size is None and recursive:
+            yield from _entries(file_system, root, f"{folder}{name}/", recursive)
+        else:
+            yield {"file_path": folder + name + ("/" if size is None else ""), "size": size}
+
+
 def _opened_folders(entries: DataFrame, address: tuple[str, str], recursive: bool) -> DataFrame:
     """Replace the folders among entries, whose ``file_path`` is empty or ends in a slash, by what is in them."""
 
@@ -68,15 +94,9 @@ def _opened_folders(entries: DataFrame, address: tuple[str, str], recursive: boo
         for batch in batches:
             yield batch.filter(batch["size"].is_valid())
             folders = batch["file_path"].filter(batch["size"].is_null()).to_pylist()
-            for folder in folders:
-                inside = file_system.get_file_info(FileSelector(f"{root}/{folder}"))
-                found = [
-                    {"file_path": folder + entry.base_name + ("" if entry.is_file else "/"), "size": entry.size}
-                    for entry in inside
-                    if not _is_hidden(entry.base_name)
-                ]
-                folders.extend(entry["file_path"] for entry in found if recursive and entry["size"] is None)
-                yield pa.RecordBatch.from_pylist(found, batch.schema)
+            found = (entry for folder in folders for entry in _entries(file_system, root, folder, recursive))
+            for some in batched(found, ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(some), batch.schema)
 
     return entries.mapInArrow(shipped(open_folders), entries.schema)
 
