@@ -132,3 +132,21 @@ def test_an_older_response_that_comes_late_changes_only_when_a_match_was_first_s
         (2, None, hours_in(1), hours_in(1)),
     ]
     assert values(job.quarantined(), "payload_id", "verdict") == [(2, "no_body"), (4, "not_json")]
+
+
+def test_many_small_responses_share_a_few_tasks(spark, folder, tmp_path, configure, monkeypatch):
+    configure("spark.sql.sources.parallelPartitionDiscovery.parallelism", 10_000)
+    configure("spark.sql.files.openCostInBytes", "4m")
+    configure("spark.sql.files.minPartitionNum", 8)
+    payloads = [payload(n, n, match_body((n, "A", "B", 1, 0))) for n in range(800)]
+    write_files(response_files(table(spark, "match_payloads", payloads)), str(tmp_path / "inbox"))
+    job, started = PayloadIngest(spark, folder), []
+    start = job.start
+    monkeypatch.setattr(job, "start", lambda stream: started.append(start(stream)) or started[0])
+    job.catch_up(str(tmp_path / "inbox"))
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(started[0].runId)))
+    stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 16
+    assert job.read().count() == 800
